@@ -1,0 +1,374 @@
+"""Boosted regression trees for many groups and many settings at once.
+
+MLlib fits one model per call, at one Spark job per tree level, which is too slow for thousands of
+stores or hundreds of trials. Here groups are measured first:
+
+- A group of at most ``task_rows`` rows is one block. Each of its models grows inside a task, and
+  the models of all such groups are spread over the cluster.
+- A larger group is cut into many blocks. Its trees grow level by level from histograms that Spark
+  adds up, and one pass over the blocks serves many models.
+
+Both ways use every training row and give the same model.
+"""
+
+import itertools
+from collections.abc import Iterable, Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from demandlab.functions.numbers import is_finite
+from demandlab.operators.blocks import (
+    meet_in_blocks,
+    pack,
+    records,
+    sum_over_blocks,
+    to_matrix,
+    to_vector,
+    unpack,
+)
+from demandlab.operators.joins import lookup_join
+from demandlab.operators.quantiles import ranked_values
+from demandlab.operators.trees import (
+    MODEL_TYPE,
+    N_CUTS,
+    Block,
+    Predictor,
+    Tree,
+    TreeSettings,
+    quantile_cuts,
+    to_bins,
+    to_model,
+)
+from demandlab.session import checkpoint, materialize, task_count
+from demandlab.sources.schemas import schema_text
+
+TASK_ROWS = 1_000_000
+MAX_BROADCAST_NODES = 200_000
+_BLOCKS_PER_TASK = 8
+_MODELS_PER_PASS = 32
+_TREES_PER_CHECKPOINT = 4
+_BLOCK_KEY = ("_group", "_block")
+_GROUP_FACTS = ("_group", "_n_rows", "_n_train", "_base", "_label_range")
+_FIT_COLUMNS = {
+    "model": MODEL_TYPE,
+    "gains": "array<double>",
+    "train_rmse": "array<double>",
+    "valid_rmse": "array<double>",
+}
+
+
+def settings_column(defaults: TreeSettings, **overrides: Column) -> Column:
+    """Express settings as a struct. Overrides may vary by row; where null, the default holds."""
+    fields = []
+    for name, default in defaults._asdict().items():
+        value = F.coalesce(overrides.get(name, F.lit(None)), F.lit(default))
+        is_whole = TreeSettings.__annotations__[name] is int
+        fields.append(value.cast("bigint" if is_whole else "double").alias(name))
+    return F.struct(*fields)
+
+
+class TrainingSet:
+    """Binned rows by group, ready for any number of fits.
+
+    ``rows`` holds the ``by`` columns, a unique ``key``, the ``label`` and ``features``, an array of
+    doubles that is equally long within a group. It is read more than once. Rows that fail
+    ``is_train`` only measure errors, and groups without training rows get no model.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        by: Sequence[str],
+        key: str,
+        label: str,
+        is_train: Column | bool = True,
+        task_rows: int = TASK_ROWS,
+    ):
+        self._by = list(by)
+        rows = rows.select(
+            *by,
+            F.xxhash64(key).alias("ticket"),
+            "features",
+            F.col(label).cast("double").alias("label"),
+            F.lit(is_train).alias("is_train"),
+        )
+        known = F.when(F.col("is_train"), F.col("label"))
+        self._groups = materialize(
+            rows.groupBy(*by)
+            .agg(
+                F.count("*").alias("_n_rows"),
+                F.count(known).alias("_n_train"),
+                F.avg(known).alias("_base"),
+                (F.max(known) - F.min(known)).alias("_label_range"),
+            )
+            .withColumns({"_group": _group_name(by), "_large": F.col("_n_rows") > task_rows})
+        )
+        self._trainable = self._groups.where(F.col("_n_train") > 0)
+        n_rows, self._has_large = self._trainable.agg(F.sum("_n_rows"), F.max("_large")).first()
+        self._n_tasks = task_count(rows.sparkSession, n_rows or 0, task_rows)
+        self._blocks = checkpoint(self._pack(rows, task_rows))
+
+    @property
+    def sizes(self) -> DataFrame:
+        """Every group with its ``n_rows`` and ``n_train``."""
+        return self._groups.selectExpr(*self._by, "_n_rows as n_rows", "_n_train as n_train")
+
+    def fit_each(self, settings: TreeSettings, min_rows: int = 1) -> DataFrame:
+        """Fit one model for each group with enough rows, all alike. See :meth:`fit`."""
+        groups = self.sizes.where(F.col("n_rows") >= min_rows)
+        return self.fit(groups.withColumn("settings", settings_column(settings)))
+
+    def fit(self, requests: DataFrame) -> DataFrame:
+        """Fit a model for each row of ``requests``, which names a group and holds ``settings``.
+
+        Adds ``model``; ``gains``, the squared error that each feature's splits remove; and
+        ``train_rmse`` and ``valid_rmse``, the errors after 0, 1, 2, ... trees.
+        """
+        schema = schema_text({**dict(requests.dtypes), **_FIT_COLUMNS})
+        located = lookup_join(requests, self._trainable, self._by)
+        wanted = [*requests.columns, *_GROUP_FACTS]
+        fits = (
+            located.where(~F.col("_large"))
+            .select(*wanted)
+            .join(self._blocks.where(~F.col("_large")).drop("_large"), "_group")
+            .repartition(self._n_tasks)
+            .mapInPandas(_fit_in_task, schema)
+        )
+        if self._has_large:
+            large = located.where("_large").select(*wanted).orderBy("_group").toLocalIterator()
+            for chunk in itertools.batched(large, _MODELS_PER_PASS):
+                grown = _fit_across_tasks(self._blocks, [row.asDict(True) for row in chunk])
+                fits = fits.unionByName(
+                    materialize(requests.sparkSession.createDataFrame(grown, schema))
+                )
+        return fits
+
+    def _pack(self, rows: DataFrame, task_rows: int) -> DataFrame:
+        pieces = F.ceil(F.col("_n_rows") * _BLOCKS_PER_TASK / task_rows)
+        groups = self._trainable.select(
+            *self._by, "_group", "_large", F.when(F.col("_large"), pieces).otherwise(1).alias("_n")
+        )
+        rows = lookup_join(rows, groups, self._by).drop(*self._by)
+        if self._has_large:
+            cuts = _distributed_cuts(rows.where(F.col("_large") & F.col("is_train")))
+            groups = groups.join(cuts, "_group", "left")
+        headers = groups.withColumn("_block", _each_block())
+        members = rows.withColumn("_block", F.pmod("ticket", "_n")).drop("_n", "_large")
+        schema = "_group string, _large boolean, cuts binary, rows binary"
+        return meet_in_blocks(members, headers, _BLOCK_KEY, self._n_tasks, _pack_block, schema)
+
+
+def predict(
+    rows: DataFrame,
+    models: DataFrame,
+    by: Sequence[str],
+    key: str,
+    max_broadcast_nodes: int = MAX_BROADCAST_NODES,
+) -> DataFrame:
+    """Replace ``features`` by the ``prediction`` of the row's group's model, null if it has none.
+
+    The models are measured. If they are small they are broadcast and no row moves; otherwise each
+    meets its rows in blocks of bounded size.
+    """
+    spark, kept = rows.sparkSession, rows.drop("features").columns
+    schema = rows.select(*kept, F.lit(None).cast("double").alias("prediction")).schema
+    rows = rows.withColumn("_group", _group_name(by))
+    models = models.select(_group_name(by).alias("_group"), "model")
+
+    size = F.aggregate("model.trees", F.length("_group"), lambda n, tree: n + F.size(tree.left))
+    if (models.agg(F.sum(size)).first()[0] or 0) <= max_broadcast_nodes:
+        shared = spark.sparkContext.broadcast(models.toArrow())
+
+        def score_in_place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            predictors = _predictors(shared.value)
+            return (_with_predictions(batch, kept, predictors) for batch in batches)
+
+        return rows.mapInArrow(score_in_place, schema)
+
+    def score_block(members: pa.Table, model: pa.Table) -> pa.Table:
+        return _with_predictions(members, kept, _predictors(model))
+
+    n_blocks = F.ceil(F.col("count") * _BLOCKS_PER_TASK / TASK_ROWS)
+    sizes = materialize(rows.groupBy("_group").count().withColumn("_n", n_blocks))
+    n_tasks = task_count(spark, sizes.agg(F.sum("count")).first()[0] or 0, TASK_ROWS)
+    members = lookup_join(rows, sizes.drop("count"), ["_group"])
+    members = members.withColumn("_block", F.pmod(F.xxhash64(key), "_n"))
+    copies = models.join(sizes, "_group").withColumn("_block", _each_block())
+    return meet_in_blocks(members, copies, _BLOCK_KEY, n_tasks, score_block, schema)
+
+
+def _group_name(by: Sequence[str]) -> Column:
+    return F.to_json(F.struct(*by))
+
+
+def _each_block() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("_n") - 1))
+
+
+def _predictors(models: pa.Table) -> dict[str, Predictor]:
+    return dict(zip(models["_group"].to_pylist(), map(Predictor, models["model"])))
+
+
+def _with_predictions(
+    rows: pa.Table | pa.RecordBatch, kept: list[str], predictors: dict[str, Predictor]
+) -> pa.Table | pa.RecordBatch:
+    features, prediction = to_matrix(rows["features"]), np.full(rows.num_rows, np.nan)
+    names = rows["_group"].to_pandas()
+    for group, members in names.groupby(names).indices.items():
+        if group in predictors:
+            prediction[members] = predictors[group](features[members])
+    return rows.select(kept).append_column("prediction", pa.array(prediction, from_pandas=True))
+
+
+def _distributed_cuts(rows: DataFrame) -> DataFrame:
+    """Find the order statistics of :func:`quantile_cuts` for groups that no task can hold."""
+    values = rows.select("_group", F.posexplode("features").alias("feature", "value"))
+    ranked = ranked_values(values.where(is_finite("value")), ["_group", "feature"], "value")
+
+    def cuts_below(position: str) -> Column:
+        steps = f"({position}) * {N_CUTS - 1}"
+        count = F.expr(f"({steps} + greatest(n_overall - 2, 0)) div greatest(n_overall - 1, 1)")
+        return F.when(F.expr(f"{position} = n_overall"), N_CUTS).otherwise(count)
+
+    first, end = cuts_below("n_before"), cuts_below("n_before + n")
+    span = F.struct("feature", first.alias("first"), end.alias("end"), "value")
+    return ranked.where(first < end).groupBy("_group").agg(F.collect_list(span).alias("spans"))
+
+
+def _pack_block(members: pa.Table, headers: pa.Table) -> pa.Table:
+    header = headers.to_pylist()[0]
+    members = members.sort_by("ticket")
+    features, is_train = to_matrix(members["features"]), to_vector(members["is_train"])
+    if header["_large"]:
+        cuts = np.zeros((features.shape[1], N_CUTS))
+        for span in header["spans"] or []:
+            cuts[span["feature"], span["first"] : span["end"]] = span["value"]
+    else:
+        cuts = quantile_cuts(features[is_train])
+    tickets = to_vector(members["ticket"]).view(np.uint64)
+    block = Block(to_bins(features, cuts), to_vector(members["label"]), is_train, tickets)
+    packed = {"cuts": [pack([cuts])], "rows": [pack(block)]}
+    return pa.table({"_group": headers["_group"], "_large": headers["_large"], **packed})
+
+
+def _fit_row(request: dict, cuts: np.ndarray, trees: list[Tree], errors: np.ndarray) -> dict:
+    n_valid = request["_n_rows"] - request["_n_train"]
+    return {
+        **{name: value for name, value in request.items() if name not in _GROUP_FACTS},
+        "model": to_model(request["_base"], cuts, trees),
+        "gains": sum((tree.gains for tree in trees), np.zeros(len(cuts))).tolist(),
+        "train_rmse": np.sqrt(errors[:, 0] / request["_n_train"]).tolist(),
+        "valid_rmse": np.sqrt(errors[:, 1] / n_valid).tolist() if n_valid else None,
+    }
+
+
+def _fit_in_task(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        yield pd.DataFrame([_fit_block(request) for request in frame.to_dict("records")])
+
+
+def _fit_block(request: dict) -> dict:
+    settings = TreeSettings(**request["settings"])
+    block, (cuts,) = Block(*unpack(request.pop("rows"))), unpack(request.pop("cuts"))
+    prediction = np.full(len(block.label), request["_base"])
+    trees, errors = [], [block.squared_errors(prediction)]
+    for number in range(settings.n_trees):
+        tree = Tree(settings, number, len(cuts), request["_label_range"])
+        sample, nodes = tree.sample(block, prediction), tree.route(block)
+        while tree.n_open:
+            tree.split(tree.histogram(sample, nodes))
+            nodes = tree.descend(block, nodes)
+        prediction += tree.value.take(nodes)
+        trees.append(tree)
+        errors.append(block.squared_errors(prediction))
+    return _fit_row(request, cuts, trees, np.array(errors))
+
+
+def _fit_across_tasks(blocks: DataFrame, requests: list[dict]) -> list[dict]:
+    """Grow the requested models side by side, with one pass over their blocks per tree level.
+
+    Each block carries every model's predictions as of the last checkpoint; a pass replays the few
+    trees that were finished since.
+    """
+    groups = sorted({request["_group"] for request in requests})
+    blocks = blocks.where(F.col("_group").isin(groups)).withColumn("predictions", F.lit(b""))
+    first_cuts = blocks.groupBy("_group").agg(F.first("cuts")).collect()
+    cuts = {group: unpack(content)[0] for group, content in first_cuts}
+    settings = [TreeSettings(**request["settings"]) for request in requests]
+    forests = [[] for _ in requests]
+
+    state, n_applied = blocks, 0
+    for number in range(max(each.n_trees for each in settings)):
+        if number - n_applied == _TREES_PER_CHECKPOINT:
+            state = _advance(state, requests, [forest[n_applied:] for forest in forests])
+            n_applied = number
+        pending = [forest[n_applied:] for forest in forests]
+        trees = {
+            model: Tree(each, number, len(cuts[request["_group"]]), request["_label_range"])
+            for model, (each, request) in enumerate(zip(settings, requests))
+            if number < each.n_trees
+        }
+        while growing := {model: tree for model, tree in trees.items() if tree.n_open}:
+            for model, histogram in _histograms(state, requests, pending, growing).items():
+                growing[model].split(histogram)
+        for model, tree in trees.items():
+            forests[model].append(tree)
+
+    errors = _error_curves(blocks, requests, forests)
+    return [
+        _fit_row(request, cuts[request["_group"]], forests[model], errors[model])
+        for model, request in enumerate(requests)
+    ]
+
+
+def _replay(
+    record: dict, requests: list[dict], pending: list[list[Tree]]
+) -> Iterator[tuple[int, Block, np.ndarray]]:
+    """Give a block's current predictions under each model of its group."""
+    block, saved = Block(*unpack(record["rows"])), unpack(record["predictions"])
+    for model, request in enumerate(requests):
+        if request["_group"] == record["_group"]:
+            prediction = saved.pop(0) if saved else np.full(len(block.label), request["_base"])
+            for tree in pending[model]:
+                prediction += tree.value.take(tree.route(block))
+            yield model, block, prediction
+
+
+def _advance(state: DataFrame, requests: list[dict], pending: list[list[Tree]]) -> DataFrame:
+    def update(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for record in records(batches):
+            predictions = pack(each for _, _, each in _replay(record, requests, pending))
+            yield pa.RecordBatch.from_pylist([{**record, "predictions": predictions}])
+
+    return checkpoint(state.mapInArrow(update, state.schema.toNullable()))
+
+
+def _histograms(
+    state: DataFrame, requests: list[dict], pending: list[list[Tree]], growing: dict[int, Tree]
+) -> dict[int, np.ndarray]:
+    def measure(record: dict) -> Iterator[tuple[int, np.ndarray]]:
+        for model, block, prediction in _replay(record, requests, pending):
+            if tree := growing.get(model):
+                yield model, tree.histogram(tree.sample(block, prediction), tree.route(block))
+
+    shapes = {model: tree.histogram_shape for model, tree in growing.items()}
+    return sum_over_blocks(state, measure, shapes)
+
+
+def _error_curves(
+    blocks: DataFrame, requests: list[dict], forests: list[list[Tree]]
+) -> dict[int, np.ndarray]:
+    def measure(record: dict) -> Iterator[tuple[int, np.ndarray]]:
+        for model, block, prediction in _replay(record, requests, [[] for _ in requests]):
+            errors = [block.squared_errors(prediction)]
+            for tree in forests[model]:
+                prediction += tree.value.take(tree.route(block))
+                errors.append(block.squared_errors(prediction))
+            yield model, np.array(errors)
+
+    shapes = {model: (len(forest) + 1, 2) for model, forest in enumerate(forests)}
+    return sum_over_blocks(blocks, measure, shapes)

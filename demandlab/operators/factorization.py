@@ -1,0 +1,364 @@
+"""Training factorization machines on data with any number of users.
+
+MLlib keeps all of a machine's parameters in one broadcast vector, which grows with the users. Here
+the examples are shuffled once, so that each ordinary user lies within one block. In every pass a
+task solves for its users' terms on the spot and reports only the slope and curvature of the loss
+for the shared terms: games, devices, attributes, and users too busy for one block. Those take a
+damped Newton step, and only they are broadcast. One pass serves several settings at once.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from demandlab.operators.blocks import from_matrix, pack, records, sum_over_blocks
+from demandlab.operators.blocks import to_matrix, to_vector, unpack
+from demandlab.operators.joins import lookup_join
+from demandlab.operators.machine import BIAS, compressed, encoded_number, term_name
+from demandlab.session import checkpoint, materialize, task_count
+
+BLOCK_ROWS = 200_000
+BUSY_ROWS = 10_000
+MAX_SHARED_TERMS = 100_000
+_MOMENTUM = 0.5
+_INITIAL_SPREAD = 0.1
+# A shared term's factor penalty grows by one share per this many examples. With a fixed penalty,
+# more users would inflate the game factors until the users' own penalty had no effect.
+_EXAMPLES_PER_PENALTY = 150
+_MIN_CURVATURE = 0.1
+_LOGISTIC_SOLVES = 3
+_BIAS_SLOT = 0
+
+
+class MachineSettings(NamedTuple):
+    """How to train. With ``logistic``, labels are 0 or 1 and scores are log-odds."""
+
+    n_factors: int = 8
+    learning_rate: float = 0.5
+    penalty: float = 4.0
+    n_passes: int = 8
+    logistic: bool = False
+    seed: int = 42
+
+
+class Fit(NamedTuple):
+    """Trained shared terms: a column per term, with the weight in row 0 and the factors below."""
+
+    settings: MachineSettings
+    shared: np.ndarray
+
+    @property
+    def has_diverged(self) -> bool:
+        """Whether the steps were too large for the parameters to stay finite."""
+        return not np.isfinite(self.shared).all()
+
+
+class _Examples(NamedTuple):
+    """A block's examples in the order of their owners, with a row of slots per shared field."""
+
+    owner: np.ndarray
+    is_private: np.ndarray
+    label: np.ndarray
+    slots: np.ndarray
+    values: np.ndarray
+
+
+class _Block(NamedTuple):
+    """The ids that ``owner`` indexes, and the examples on both sides of the split."""
+
+    owners: np.ndarray
+    train: _Examples
+    valid: _Examples
+
+
+class MachineTrainer:
+    """Examples in blocks, ready for any number of fits.
+
+    ``examples`` holds a unique ``key``, ``label``, ``is_train`` and the fields; it is read more than
+    once. Of the ``categorical`` fields, the first (the owner, such as the user) has integer values
+    of any number, and the second is the item. Everything is learned from training rows alone.
+    ``max_shared_terms`` bounds the model that is broadcast: values beyond the most frequent ones
+    get no term of their own, and their examples are explained by their other fields.
+    """
+
+    def __init__(
+        self,
+        examples: DataFrame,
+        key: str,
+        categorical: Sequence[str],
+        numeric: Sequence[str] = (),
+        busy_rows: int = BUSY_ROWS,
+        max_shared_terms: int = MAX_SHARED_TERMS,
+    ):
+        self._spark = examples.sparkSession
+        self._categorical, self._owner = list(categorical), categorical[0]
+        label = F.when(F.col("is_train"), F.col("label"))
+        numbers = [F.when(F.col("is_train"), compressed(name)) for name in numeric]
+        n_rows, self.train_mean, *moments = examples.agg(
+            F.count("*"), F.avg(label), *[F.struct(F.avg(x), F.stddev_pop(x)) for x in numbers]
+        ).first()
+        self._scaling = {
+            name: (mean or 0.0, 2 * (spread or 1.0)) for name, (mean, spread) in zip(numeric, moments)
+        }
+
+        self._values = materialize(self._shared_values(examples, busy_rows))
+        frequent = self._values.where("n_train > 0").orderBy(F.desc("n_train"), "digest")
+        chosen = frequent.select("digest", "term", "n_train").limit(max_shared_terms).toArrow()
+        self._vocabulary = chosen.sort_by("digest")
+        self._n_fixed = 1 + len(numeric)
+        self._blocks = checkpoint(self._pack(examples, key, n_rows))
+
+    def fit(self, candidates: Sequence[MachineSettings]) -> list[Fit]:
+        """Train the shared terms under each of the settings. A diverged fit holds NaN."""
+        fixed = np.zeros(self._n_fixed)
+        item = term_name(self._categorical[1])
+        is_item = np.concatenate([fixed, to_vector(self._vocabulary["term"]) == item]) > 0
+        counts = np.concatenate([fixed, to_vector(self._vocabulary["n_train"])])
+        # Fields other than the item all move the same mean, so they share one step between them.
+        damping = np.where(is_item, 1.0, 1 / (len(self._categorical) + len(self._scaling)))
+
+        fits = [self._start(settings, is_item) for settings in candidates]
+        velocities = [np.zeros_like(fit.shared) for fit in fits]
+        for number in range(max(settings.n_passes for settings in candidates)):
+            active = {i: fit for i, fit in enumerate(fits) if number < fit.settings.n_passes}
+            totals = self._sum(active, _slope_and_curvature, lambda fit: (2, *fit.shared.shape))
+            for model, (slope, curvature) in totals.items():
+                settings, shared = fits[model]
+                penalties = _penalties(settings)[:, None] * np.ones_like(counts)
+                penalties[1:] *= 1 + counts / _EXAMPLES_PER_PENALTY
+                penalties[0, _BIAS_SLOT] = 0.0
+                with np.errstate(all="ignore"):
+                    step = (slope + penalties * shared) / np.maximum(curvature + penalties, 1e-9)
+                    step[1:, _BIAS_SLOT] = 0.0
+                    velocities[model] *= _MOMENTUM
+                    velocities[model] -= settings.learning_rate * damping * step
+                    shared += velocities[model]
+        return fits
+
+    def validation_rmse(self, fits: Sequence[Fit]) -> list[float | None]:
+        """Measure each fit on the rows that are not for training; None if it diverged."""
+        totals = self._sum(dict(enumerate(fits)), _validation_errors, lambda _: (2,))
+        return [
+            float(np.sqrt(squares / n)) if n and np.isfinite(squares) else None
+            for squares, n in totals.values()
+        ]
+
+    def terms(self, fit: Fit) -> DataFrame:
+        """Build the whole model as the table that :class:`Machine` scores with."""
+        shared = self._spark.sparkContext.broadcast(fit.shared)
+        owner, settings = self._owner, fit.settings
+
+        def owner_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for owners, train, _ in map(_unpack_block, records(batches)):
+                part = _shared_part(train, shared.value)
+                own = _solve_owners(train, *part, settings, len(owners))
+                solved = np.unique(train.owner[train.is_private])
+                yield pa.record_batch({owner: owners[solved], **_parameters(own[:, solved])})
+
+        private = self._blocks.mapInArrow(
+            owner_terms, f"{owner} bigint, weight double, factors array<double>"
+        ).withColumn("term", F.lit(term_name(owner)))
+
+        centers, scales = zip((None, None), *self._scaling.values())
+        fixed = {
+            "term": [BIAS, *self._scaling],
+            **_parameters(fit.shared[:, : self._n_fixed]),
+            "center": pa.array(centers, pa.float64()),
+            "scale": pa.array(scales, pa.float64()),
+        }
+        learned = {
+            "digest": self._vocabulary["digest"],
+            **_parameters(fit.shared[:, self._n_fixed :]),
+        }
+        return (
+            self._values.join(self._spark.createDataFrame(pa.table(learned)), "digest")
+            .select("term", *self._categorical, "weight", "factors")
+            .unionByName(self._spark.createDataFrame(pa.table(fixed)), allowMissingColumns=True)
+            .unionByName(private, allowMissingColumns=True)
+        )
+
+    def _shared_values(self, examples: DataFrame, busy_rows: int) -> DataFrame:
+        """Count the values that may get a shared term: all but those of ordinary owners."""
+        fields = self._categorical
+        term = F.coalesce(*[F.when(F.col(c).isNotNull(), term_name(c)) for c in fields])
+        return (
+            examples.groupingSets([[name] for name in fields], *fields)
+            .agg(F.count("*").alias("n_rows"), F.count_if("is_train").alias("n_train"))
+            .dropna(how="all", subset=fields)
+            .where(F.col(self._owner).isNull() | (F.col("n_rows") > busy_rows))
+            .withColumns({"term": term, "digest": F.coalesce(*map(_digest, fields))})
+        )
+
+    def _pack(self, examples: DataFrame, key: str, n_rows: int) -> DataFrame:
+        busy = self._values.select(self._owner, F.lit(True).alias("_busy")).dropna()
+        is_private = F.col("_busy").isNull()
+        numbers = [encoded_number(name, *scaling) for name, scaling in self._scaling.items()]
+        encoded = lookup_join(examples, busy, [self._owner], "left").select(
+            F.col(self._owner).cast("bigint").alias("owner"),
+            F.xxhash64(key).alias("ticket"),
+            is_private.alias("is_private"),
+            F.col("label").cast("double"),
+            "is_train",
+            F.array(*[F.coalesce(_digest(c), F.lit(0)) for c in self._categorical]).alias("digests"),
+            F.array(F.lit(1.0), *numbers).alias("numbers"),
+        )
+        home = F.when(F.col("is_private"), F.col("owner")).otherwise(F.col("ticket"))
+        digests = self._spark.sparkContext.broadcast(to_vector(self._vocabulary["digest"]))
+        return encoded.repartition(task_count(self._spark, n_rows, BLOCK_ROWS), home).mapInArrow(
+            lambda batches: _pack_block(list(batches), digests.value), "examples binary"
+        )
+
+    def _start(self, settings: MachineSettings, is_item: np.ndarray) -> Fit:
+        if settings.n_factors < 1 or settings.learning_rate <= 0 or settings.penalty < 0:
+            raise ValueError(f"Settings out of range: {settings}")
+        random = np.random.default_rng(settings.seed % 2**32)
+        shared = random.normal(0, _INITIAL_SPREAD, (1 + settings.n_factors, len(is_item))) * is_item
+        shared[0] = 0.0
+        mean = self.train_mean or 0.0
+        share = np.clip(mean, 0.001, 0.999)
+        shared[0, _BIAS_SLOT] = np.log(share / (1 - share)) if settings.logistic else mean
+        return Fit(settings, shared)
+
+    def _sum(
+        self,
+        fits: dict[int, Fit],
+        measure: Callable[[_Block, Fit], np.ndarray],
+        shape: Callable[[Fit], tuple[int, ...]],
+    ) -> dict[int, np.ndarray]:
+        """Make one pass over the blocks for all the given fits."""
+        settings = {model: fit.settings for model, fit in fits.items()}
+        shared = self._spark.sparkContext.broadcast({m: fit.shared for m, fit in fits.items()})
+
+        def measure_each(record: dict) -> list[tuple[int, np.ndarray]]:
+            block = _unpack_block(record)
+            with np.errstate(all="ignore"):
+                return [(m, measure(block, Fit(settings[m], shared.value[m]))) for m in settings]
+
+        shapes = {model: shape(fit) for model, fit in fits.items()}
+        try:
+            return sum_over_blocks(self._blocks, measure_each, shapes)
+        finally:
+            shared.destroy()
+
+
+def _digest(column: str) -> Column:
+    """Stand for a field's value by 64 bits, so that long texts never reach the tasks."""
+    return F.when(F.col(column).isNotNull(), F.xxhash64(F.lit(column), column))
+
+
+def _parameters(terms: np.ndarray) -> dict[str, pa.Array]:
+    return {"weight": pa.array(terms[0]), "factors": from_matrix(terms[1:].T)}
+
+
+def _penalties(settings: MachineSettings) -> np.ndarray:
+    return max(settings.penalty, 1e-6) * np.array([0.5] + [1.0] * settings.n_factors)
+
+
+def _pack_block(batches: list[pa.RecordBatch], vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:
+    if not batches:
+        return
+    rows = pa.Table.from_batches(batches).sort_by([("owner", "ascending"), ("ticket", "ascending")])
+    owners, owner = np.unique(to_vector(rows["owner"]), return_inverse=True)
+    numbers, digests = to_matrix(rows["numbers"]).T, to_matrix(rows["digests"]).T
+    known = np.isin(digests, vocabulary)
+    found = (len(numbers) + np.searchsorted(vocabulary, digests)) * known
+    slots = np.vstack([np.indices(numbers.shape)[0], found]).astype(np.int32)
+    values = np.vstack([numbers, known])
+    used = values.any(axis=1)
+    is_private, label = to_vector(rows["is_private"]), to_vector(rows["label"])
+    examples = _Examples(owner, is_private, label, slots[used], values[used])
+    is_train = to_vector(rows["is_train"])
+    halves = [array.compress(side, axis=-1) for side in (is_train, ~is_train) for array in examples]
+    yield pa.record_batch({"examples": [pack([owners, *halves])]})
+
+
+def _unpack_block(record: dict) -> _Block:
+    owners, *halves = unpack(record["examples"])
+    width = len(_Examples._fields)
+    return _Block(owners, _Examples(*halves[:width]), _Examples(*halves[width:]))
+
+
+def _shared_part(examples: _Examples, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give each example's score from its shared terms, and what its owner's term multiplies."""
+    inputs = np.zeros((len(shared), len(examples.label)))
+    inputs[0] = 1.0
+    scores = np.zeros(len(examples.label))
+    for slots, values in zip(examples.slots, examples.values):
+        term = shared.take(slots, axis=1) * values
+        scores += np.einsum("kn,kn->n", term, inputs)
+        inputs[1:] += term[1:]
+    return scores, inputs
+
+
+def _scores(
+    examples: _Examples, partial: np.ndarray, inputs: np.ndarray, own: np.ndarray
+) -> np.ndarray:
+    return partial + np.einsum("kn,kn->n", own.take(examples.owner, axis=1), inputs)
+
+
+def _loss_derivatives(
+    scores: np.ndarray, label: np.ndarray, settings: MachineSettings
+) -> tuple[np.ndarray, np.ndarray]:
+    if not settings.logistic:
+        return scores - label, np.ones_like(scores)
+    chance = 0.5 + 0.5 * np.tanh(scores / 2)
+    return chance - label, np.maximum(chance * (1 - chance), _MIN_CURVATURE)
+
+
+def _solve_owners(
+    train: _Examples,
+    partial: np.ndarray,
+    inputs: np.ndarray,
+    settings: MachineSettings,
+    n_owners: int,
+) -> np.ndarray:
+    """Find each private owner's best term for the given shared terms: a small ridge regression."""
+    penalties = _penalties(settings)
+    own = np.zeros((len(inputs), n_owners))
+    present, starts = np.unique(train.owner, return_index=True)
+    for _ in range(_LOGISTIC_SOLVES if settings.logistic else 1):
+        scores = _scores(train, partial, inputs, own)
+        slope, curvature = np.array(_loss_derivatives(scores, train.label, settings))
+        gradient = np.add.reduceat(inputs * (slope * train.is_private), starts, axis=1).T
+        gradient += own[:, present].T * penalties
+        hessian = np.tile(np.diag(penalties), (len(present), 1, 1))
+        for row, weighted in enumerate(inputs * curvature):
+            hessian[:, row, row:] += np.add.reduceat(inputs[row:] * weighted, starts, axis=1).T
+            hessian[:, row:, row] = hessian[:, row, row:]
+        try:
+            own[:, present] -= np.linalg.solve(hessian, gradient[..., None])[..., 0].T
+        except np.linalg.LinAlgError:
+            return np.full_like(own, np.nan)
+    return own
+
+
+def _validation_errors(block: _Block, fit: Fit) -> np.ndarray:
+    """Give the sum of the squared validation errors, and their number."""
+    owners, train, valid = block
+    own = _solve_owners(train, *_shared_part(train, fit.shared), fit.settings, len(owners))
+    errors = _scores(valid, *_shared_part(valid, fit.shared), own) - valid.label
+    return np.array([errors @ errors, len(errors)])
+
+
+def _slope_and_curvature(block: _Block, fit: Fit) -> np.ndarray:
+    """Sum the first and second derivative of the loss for every shared parameter."""
+    owners, train, _ = block
+    partial, inputs = _shared_part(train, fit.shared)
+    own = _solve_owners(train, partial, inputs, fit.settings, len(owners))
+    scores = _scores(train, partial, inputs, own)
+    slope, curvature = _loss_derivatives(scores, train.label, fit.settings)
+    inputs[1:] += own[1:].take(train.owner, axis=1)
+
+    totals = np.zeros((2, *fit.shared.shape))
+    n_slots = fit.shared.shape[1]
+    for slots, values in zip(train.slots.astype(np.intp), train.values):
+        for row, total in enumerate(inputs):
+            others = total - fit.shared[row].take(slots) * values if row else total
+            change = others * values
+            totals[0, row] += np.bincount(slots, change * slope, n_slots)
+            totals[1, row] += np.bincount(slots, change * change * curvature, n_slots)
+    return totals

@@ -1,0 +1,107 @@
+"""Scoring with a second-order factorization machine (Rendle 2010) that is held as a table.
+
+The table has one row per term: ``term`` names the field, that field's own column holds the value
+(``user_id`` for 'user', ``device`` for 'device'), and ``weight`` and ``factors`` are the
+parameters. The row of term 'bias' is the intercept. A numeric field has one row, whose ``center``
+and ``scale`` say how its values are encoded. Because scoring is a join, a model may have any
+number of users.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from demandlab.functions.numbers import finite_or_null
+from demandlab.operators.joins import lookup_join
+
+BIAS = "bias"
+_NOT_FIELDS = ("term", "weight", "factors", "center", "scale")
+
+
+def term_name(column: str) -> str:
+    """Name the term that a column of examples selects."""
+    return column.removesuffix("_id")
+
+
+def compressed(column: str) -> Column:
+    """Pull in the long tails of a numeric field; null unless the value is finite."""
+    value = finite_or_null(column)
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
+def encoded_number(column: str, center: float, scale: float) -> Column:
+    """The value with which a numeric field enters the model. A missing value has no effect."""
+    return F.coalesce((compressed(column) - center) / scale, F.lit(0.0))
+
+
+@dataclass(frozen=True)
+class Machine:
+    """A table of terms, with the few constants that every score needs."""
+
+    terms: DataFrame
+    n_factors: int
+    bias: float
+    numeric: dict[str, Row] = field(default_factory=dict)
+
+    @classmethod
+    def from_terms(cls, terms: DataFrame) -> "Machine":
+        """Read the constants of a table. Without a bias row, the bias is 0."""
+        is_numeric = F.col("scale").isNotNull() if "scale" in terms.columns else F.lit(False)
+        n_factors, bias, numeric = terms.agg(
+            F.max(F.size("factors")),
+            F.max(F.when(F.col("term") == BIAS, F.col("weight"))),
+            F.collect_list(F.when(is_numeric, F.struct("*"))),
+        ).first()
+        return cls(terms, n_factors or 1, bias or 0.0, {row.term: row for row in numeric})
+
+    @property
+    def categorical(self) -> list[str]:
+        """The columns whose values select terms."""
+        return [name for name in self.terms.columns if name not in _NOT_FIELDS]
+
+    def terms_of(self, column: str) -> DataFrame:
+        """The value, ``weight`` and ``factors`` of every term of one categorical field."""
+        is_own = (F.col("term") == term_name(column)) & F.col(column).isNotNull()
+        return self.terms.where(is_own).select(column, "weight", "factors")
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the model's ``score`` and ``n_terms``. Values without a term contribute nothing."""
+        combined = self.combine(rows, [*self.categorical, *self.numeric])
+        return combined.withColumn("score", F.col("weight") + self.bias).drop("weight", "factors")
+
+    def combine(
+        self, rows: DataFrame, columns: Sequence[str], partitioned_by: str | None = None
+    ) -> DataFrame:
+        """Fold the terms that ``columns`` select into one ``weight`` and one array of ``factors``.
+
+        The weight includes the products of all pairs among these terms, so the result stands in
+        for them in any score. A user's attributes can thus be combined once instead of once per
+        game. Rows that are already evenly ``partitioned_by`` one column stay where they are.
+        """
+        indexes = range(self.n_factors)
+        kept = [f"`{name}`" for name in rows.columns]
+        rows = rows.selectExpr(*kept, "0 n_terms", "0d weight", *[f"0d _sum{i}" for i in indexes])
+        products = " + ".join(f"_sum{i} * _factor{i}" for i in indexes)
+        for column in columns:
+            rows = self._with_term(rows, column, column == partitioned_by).selectExpr(
+                *kept,
+                "n_terms + int(_weight is not null) n_terms",
+                f"weight + coalesce(_weight + {products}, 0d) weight",
+                *[f"_sum{i} + coalesce(_factor{i}, 0d) _sum{i}" for i in indexes],
+            )
+        sums = ", ".join(f"_sum{i}" for i in indexes)
+        return rows.selectExpr(*kept, "n_terms", "weight", f"array({sums}) factors")
+
+    def _with_term(self, rows: DataFrame, column: str, in_place: bool) -> DataFrame:
+        if term := self.numeric.get(column):
+            values = {f"_factor{i}": factor for i, factor in enumerate(term.factors)}
+            values["_weight"] = term.weight
+            rows = rows.withColumn("_value", encoded_number(column, term.center, term.scale))
+            return rows.withColumns({name: F.col("_value") * each for name, each in values.items()})
+        factors = [f"coalesce(get(factors, {i}), 0d) _factor{i}" for i in range(self.n_factors)]
+        terms = self.terms_of(column).selectExpr(column, "weight _weight", *factors)
+        if in_place:
+            return rows.join(terms, column, "left")
+        return lookup_join(rows, terms, [column], "left")
