@@ -3,6 +3,7 @@
 import os
 import posixpath
 import re
+from functools import lru_cache
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -15,7 +16,7 @@ def qualify(spark: SparkSession, path: str) -> str:
     path = os.fspath(path).rstrip("/")
     if _SCHEME.match(path):
         return path
-    default = spark.sql("SET fs.defaultFS").first()["value"]
+    default = _default_filesystem(spark)
     if default.startswith("file:") or not _SCHEME.match(default):
         return f"file:{os.path.abspath(path)}"
     if not path.startswith("/"):
@@ -51,3 +52,8 @@ def write_whole(filesystem: fs.FileSystem, path: str, content: bytes, staged: st
     with filesystem.open_output_stream(staged, compression=None) as stream:
         stream.write(content)
     filesystem.move(staged, path)
+
+
+@lru_cache(maxsize=1)
+def _default_filesystem(spark: SparkSession) -> str:
+    return spark.sql("SET fs.defaultFS").first()["value"]
