@@ -40,7 +40,7 @@ from demandlab.operators.trees import (
     Tree,
     TreeSettings,
     quantile_cuts,
-    to_bins,
+    to_cells,
     to_model,
 )
 from demandlab.session import checkpoint, materialize, task_count
@@ -250,7 +250,7 @@ def _pack_block(members: pa.Table, headers: pa.Table) -> pa.Table:
     else:
         cuts = quantile_cuts(features[is_train])
     tickets = to_vector(members["ticket"]).view(np.uint64)
-    block = Block(to_bins(features, cuts), to_vector(members["label"]), is_train, tickets)
+    block = Block(to_cells(features, cuts), to_vector(members["label"]), is_train, tickets)
     packed = {"cuts": [pack([cuts])], "rows": [pack(block)]}
     return pa.table({"_group": headers["_group"], "_large": headers["_large"], **packed})
 
@@ -279,10 +279,10 @@ def _fit_block(request: dict) -> dict:
     for number in range(settings.n_trees):
         tree = Tree(settings, number, len(cuts), request["_label_range"])
         sample, nodes = tree.sample(block, prediction), tree.route(block)
-        while tree.n_open:
+        while tree.is_growing:
             tree.split(tree.histogram(sample, nodes))
             nodes = tree.descend(block, nodes)
-        prediction += tree.value.take(nodes)
+        prediction += tree.value[nodes]
         trees.append(tree)
         errors.append(block.squared_errors(prediction))
     return _fit_row(request, cuts, trees, np.array(errors))
@@ -312,7 +312,7 @@ def _fit_across_tasks(blocks: DataFrame, requests: list[dict]) -> list[dict]:
             for model, (each, request) in enumerate(zip(settings, requests))
             if number < each.n_trees
         }
-        while growing := {model: tree for model, tree in trees.items() if tree.n_open}:
+        while growing := {model: tree for model, tree in trees.items() if tree.is_growing}:
             for model, histogram in _histograms(state, requests, pending, growing).items():
                 growing[model].split(histogram)
         for model, tree in trees.items():
@@ -334,7 +334,7 @@ def _replay(
         if request["_group"] == record["_group"]:
             prediction = saved.pop(0) if saved else np.full(len(block.label), request["_base"])
             for tree in pending[model]:
-                prediction += tree.value.take(tree.route(block))
+                prediction += tree.value[tree.route(block)]
             yield model, block, prediction
 
 
@@ -366,7 +366,7 @@ def _error_curves(
         for model, block, prediction in _replay(record, requests, [[] for _ in requests]):
             errors = [block.squared_errors(prediction)]
             for tree in forests[model]:
-                prediction += tree.value.take(tree.route(block))
+                prediction += tree.value[tree.route(block)]
                 errors.append(block.squared_errors(prediction))
             yield model, np.array(errors)
 

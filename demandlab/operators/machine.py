@@ -18,6 +18,10 @@ from demandlab.operators.joins import lookup_join
 
 BIAS = "bias"
 _NOT_FIELDS = ("term", "weight", "factors", "center", "scale")
+# Spark fuses a chain of joins into one generated method, and the JVM does not compile methods of
+# more than 8,000 bytes. A lambda ends the fusion, so one is put in before a method grows that long.
+_FACTORS_PER_METHOD = 24
+_WEIGHT_IN_NEW_METHOD = "transform(array(weight), same -> same)[0]"
 
 
 def term_name(column: str) -> str:
@@ -84,11 +88,13 @@ class Machine:
         kept = [f"`{name}`" for name in rows.columns]
         rows = rows.selectExpr(*kept, "0 n_terms", "0d weight", *[f"0d _sum{i}" for i in indexes])
         products = " + ".join(f"_sum{i} * _factor{i}" for i in indexes)
-        for column in columns:
+        fields_per_method = max(1, _FACTORS_PER_METHOD // self.n_factors)
+        for number, column in enumerate(columns, start=1):
+            weight = "weight" if number % (fields_per_method + 1) else _WEIGHT_IN_NEW_METHOD
             rows = self._with_term(rows, column, column == partitioned_by).selectExpr(
                 *kept,
                 "n_terms + int(_weight is not null) n_terms",
-                f"weight + coalesce(_weight + {products}, 0d) weight",
+                f"{weight} + coalesce(_weight + {products}, 0d) weight",
                 *[f"_sum{i} + coalesce(_factor{i}, 0d) _sum{i}" for i in indexes],
             )
         sums = ", ".join(f"_sum{i}" for i in indexes)

@@ -46,10 +46,10 @@ def top_per_group(
 def with_running_sums(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], *columns: str
 ) -> DataFrame:
-    """For each column add ``<name>_before``, its sum over the group's earlier rows, and
-    ``<name>_overall``, its sum over the whole group.
+    """Add ``<name>_before`` and ``<name>_overall`` for each column.
 
-    ``order`` must tell a group's rows apart; aggregate ties first.
+    They are its sums over the group's earlier rows and over all of them. ``order`` must tell a
+    group's rows apart; aggregate ties first.
     """
 
     def add(left: Column, right: Column) -> Column:
@@ -100,31 +100,39 @@ def _scan(
     ranged = rows.repartitionByRange(*by, *order)
     sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
 
-    group = Window.partitionBy(*by)
-    earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    subtotals = sliced.groupBy(*by, "_slice").agg(*[aggregate(c).alias(c) for c in columns])
-    carries = subtotals.select(
-        F.struct(*by, "_slice").alias("_piece"),
-        F.count("*").over(group).alias("_n_slices"),
-        F.struct(*[aggregate(c).over(earlier_slices).alias(c) for c in columns]).alias("_before"),
-        F.struct(*[aggregate(c).over(group).alias(c) for c in columns]).alias("_overall"),
-    ).where(F.col("_n_slices") > 1)
-
     piece = Window.partitionBy(*by, "_slice").orderBy(*order)
     earlier_rows = piece.rowsBetween(Window.unboundedPreceding, -1)
     all_rows = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     local, completed = {}, {}
     for name in columns:
         before, overall = f"{name}_before", f"{name}_overall"
-        local[before] = aggregate(name).over(earlier_rows)
+        local[before] = combine(aggregate(name).over(earlier_rows), F.lit(None))
         local[overall] = aggregate(name).over(all_rows)
         completed[before] = combine(F.col(before), F.col("_before")[name])
         completed[overall] = F.coalesce(F.col("_overall")[name], F.col(overall))
+    scanned = sliced.withColumns(local)
 
-    # Only the first and last group of a slice can reach beyond it: at most two carries per slice.
-    return (
-        sliced.withColumns(local)
-        .join(F.broadcast(carries), F.struct(*by, "_slice") == F.col("_piece"), "left")
-        .withColumns(completed)
-        .drop("_slice", *carries.columns)
-    )
+    if sliced.rdd.getNumPartitions() > 1:
+        # Only the first and last group of a slice reach beyond it: at most two carries per slice.
+        carries = F.broadcast(_carries(sliced, by, columns, aggregate))
+        scanned = scanned.join(carries, F.struct(*by, "_slice") == F.col("_piece"), "left")
+        scanned = scanned.withColumns(completed).drop(*carries.columns)
+    return scanned.drop("_slice")
+
+
+def _carries(
+    sliced: DataFrame,
+    by: Sequence[str],
+    columns: Sequence[str],
+    aggregate: Callable[[Column | str], Column],
+) -> DataFrame:
+    """For each piece of a group that spans slices, aggregate the earlier pieces and all pieces."""
+    group = Window.partitionBy(*by)
+    earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    subtotals = sliced.groupBy(*by, "_slice").agg(*[aggregate(c).alias(c) for c in columns])
+    return subtotals.select(
+        F.struct(*by, "_slice").alias("_piece"),
+        F.count("*").over(group).alias("_n_slices"),
+        F.struct(*[aggregate(c).over(earlier_slices).alias(c) for c in columns]).alias("_before"),
+        F.struct(*[aggregate(c).over(group).alias(c) for c in columns]).alias("_overall"),
+    ).where(F.col("_n_slices") > 1)

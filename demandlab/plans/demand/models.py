@@ -169,9 +169,8 @@ def demand_feature_importance(
 def _split_rows(
     sales: DataFrame, by: Sequence[str], test_size: float, seed: int
 ) -> tuple[DataFrame, DataFrame]:
-    sales = checkpoint(sales)
-    codes = stock_codes(sales, by)
     split = holdout_split(sales, "sale_id", by, test_size, seed).drop("n_rows", "n_valid")
+    codes = stock_codes(split, by)
     return as_model_rows(split, codes), codes
 
 

@@ -109,6 +109,6 @@ def split_interactions_per_user(
 ) -> DataFrame:
     """Hold out an exact share of every user's rated plays for validating the recommender."""
     rated = identified(read_table(spark, data_dir, "interactions")).where(is_finite("rating"))
-    examples = checkpoint(distinct_plays(rated, "user_id"))
+    examples = distinct_plays(rated, "user_id")
     split = holdout_split(examples, "interaction_id", ["user_id"], test_size, seed)
     return split.selectExpr("interaction_id", "user_id", "n_rows as n_user", "split")

@@ -1,8 +1,6 @@
 """Bringing the model in service up to date without training a new one."""
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlab.functions.numbers import is_finite
@@ -35,9 +33,10 @@ def fm_warm_start(
     The refreshed model is saved as ``fm_weights``.
     """
     interactions = read_table(spark, data_dir, "interactions")
-    model, trace = warm_start(read_service_model(spark, data_dir), interactions, n_steps, learning_rate)
+    model = read_service_model(spark, data_dir)
+    refreshed, trace = warm_start(model, interactions, n_steps, learning_rate)
     with Store(spark, output).transaction() as change:
-        change.replace("fm_weights", model.terms)
+        change.replace("fm_weights", refreshed.terms)
     return trace
 
 
@@ -51,20 +50,22 @@ def warm_start(
     """
     spark = interactions.sparkSession
     cells = _rating_cells(model, interactions)
-    n_tasks = task_count(spark, cells.count(), _CELLS_PER_TASK)
-    cells = cells.repartition(n_tasks, "user_id").persist()
+    cells = cells.repartition(task_count(spark, cells.count(), _CELLS_PER_TASK), "user_id").persist()
     trace = []
     try:
         for step in range(n_steps + 1):
             errors = model.combine(cells, SERVICE_FIELDS, partitioned_by="user_id").withColumn(
                 "error", F.col("weight") + model.bias - F.col("mean_rating")
             )
-            sums = materialize(_error_sums(errors, model.n_factors, SERVICE_FIELDS if step < n_steps else ()))
-            totals = sums.where(F.col("term") == BIAS).first()
-            n, rmse = (totals.n, math.sqrt(totals.squares / totals.n)) if totals else (0, None)
-            trace.append((step, n, model.bias, rmse))
-            if totals and step < n_steps:
-                model = _descend(model, sums, totals.errors / n, learning_rate)
+            if step < n_steps:
+                moved = materialize(_descend(model, errors, learning_rate))
+                totals = moved.where(F.col("term") == BIAS).first()
+            else:
+                totals = errors.agg(*_error_totals()).first()
+            n, rmse = (totals.n, totals.rmse) if totals else (None, None)
+            trace.append((step, n or 0, model.bias, rmse))
+            if n and step < n_steps:
+                model = Machine(moved.drop("n", "rmse"), model.n_factors, totals.weight)
     finally:
         cells.unpersist()
     return model, local_table(spark, trace, "step int, n bigint, bias double, rmse double")
@@ -79,7 +80,8 @@ def _rating_cells(model: Machine, interactions: DataFrame) -> DataFrame:
     plays = distinct_plays(interactions.where(is_finite("rating")), *SERVICE_FIELDS, "rating")
     for name in ("game_id", "device"):
         known = model.terms_of(name).select(name, F.col(name).alias("known"))
-        plays = lookup_join(plays, known, [name], "left").drop(name).withColumnRenamed("known", name)
+        matched = lookup_join(plays, known, [name], "left")
+        plays = matched.drop(name).withColumnRenamed("known", name)
     return materialize(
         plays.groupBy(*SERVICE_FIELDS).agg(
             F.count("*").alias("n"),
@@ -89,38 +91,36 @@ def _rating_cells(model: Machine, interactions: DataFrame) -> DataFrame:
     )
 
 
-def _error_sums(errors: DataFrame, n_factors: int, fields: tuple[str, ...]) -> DataFrame:
-    """Sum errors per term of the given fields, and over all plays for the bias."""
-    pulls = ", ".join(f"sum(n * error * factors[{index}])" for index in range(n_factors))
-    terms = [F.when(F.grouping(name) == 0, term_name(name)) for name in SERVICE_FIELDS]
-    return errors.groupingSets([[], *[[name] for name in fields]], *SERVICE_FIELDS).agg(
-        F.coalesce(*terms, F.lit(BIAS)).alias("term"),
-        F.sum("n").alias("n"),
-        F.expr("sum(n * error)").alias("errors"),
-        F.expr("sum(n * (error * error + variance))").alias("squares"),
-        F.expr(f"array({pulls})").alias("pulls"),
-    )
+def _error_totals() -> list[Column]:
+    rmse = F.expr("sqrt(sum(n * (error * error + variance)) / sum(n))")
+    return [F.sum("n").alias("n"), rmse.alias("rmse")]
 
 
-def _descend(model: Machine, sums: DataFrame, mean_error: float, learning_rate: float) -> Machine:
-    rate, errors = learning_rate / F.col("n"), F.col("errors")
-    weight = F.col("weight") - rate * errors
-    # A pull sums over all of a play's factors; the term's own share is taken out again.
-    factors = F.zip_with("factors", "pulls", lambda own, pull: own - rate * (pull - own * errors))
-    moved = lookup_join(model.terms.where(F.col("term") != BIAS), sums, ["term", *SERVICE_FIELDS], "left").select(
-        "term",
-        *SERVICE_FIELDS,
-        F.coalesce(weight, "weight").alias("weight"),
-        F.coalesce(factors, "factors").alias("factors"),
+def _descend(model: Machine, errors: DataFrame, learning_rate: float) -> DataFrame:
+    """Give the terms after one step, each with the ``n`` and ``rmse`` of its plays before it.
+
+    The bias has all plays, and gets a row if the model had none.
+    """
+    pulls = [f"sum(n * error * factors[{index}]) / sum(n)" for index in range(model.n_factors)]
+    terms = [F.when(F.grouping(name) == 0, term_name(name)) for name in SERVICE_FIELDS]
+    means = errors.groupingSets([[], *[[name] for name in SERVICE_FIELDS]], *SERVICE_FIELDS).agg(
+        F.coalesce(*terms, F.lit(BIAS)).alias("term"),
+        F.expr("sum(n * error) / sum(n)").alias("mean_error"),
+        F.expr(f"array({', '.join(pulls)})").alias("pulls"),
+        *_error_totals(),
     )
-    bias = model.bias - learning_rate * mean_error
-    bias_row = sums.sparkSession.range(1, numPartitions=1).select(
-        F.lit(BIAS).alias("term"),
-        F.lit(bias).alias("weight"),
-        F.array_repeat(F.lit(0.0), model.n_factors).alias("factors"),
+    key = ["term", *SERVICE_FIELDS]
+    both = model.terms.unionByName(means, allowMissingColumns=True)
+    matched = both.groupBy(*key).agg(*[F.max(c).alias(c) for c in both.drop(*key).columns])
+
+    # A pull covers all factors of a play, so the term's own share is taken out again.
+    error = F.col("mean_error")
+    moved = F.zip_with("factors", "pulls", lambda v, pull: v - learning_rate * (pull - v * error))
+    factors = F.coalesce(
+        F.when(F.col("term") != BIAS, moved), "factors", F.array_repeat(F.lit(0.0), model.n_factors)
     )
-    terms = materialize(moved.unionByName(bias_row, allowMissingColumns=True))
-    return Machine(terms, model.n_factors, bias)
+    weight = F.zeroifnull("weight") - learning_rate * F.zeroifnull(error)
+    return matched.select(*key, weight.alias("weight"), factors.alias("factors"), "n", "rmse")
 
 
 def fold_in_new_users(spark: SparkSession, data_dir: str, *, penalty: float = 1.0) -> DataFrame:

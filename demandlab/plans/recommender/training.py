@@ -30,7 +30,7 @@ from demandlab.plans.studies.search import (
     with_identity,
 )
 from demandlab.plans.tracking.run_log import as_runs, log_runs, run_id_of
-from demandlab.session import checkpoint, local_table
+from demandlab.session import local_table
 from demandlab.sources.schemas import SEARCH_SPACE_TYPE
 from demandlab.sources.store import Store, Transaction
 from demandlab.sources.tables import read_tables
@@ -169,7 +169,7 @@ def split_examples(
     seed: int = 42,
 ) -> DataFrame:
     """Give the rated plays their ``split`` and the current attributes among ``fields``."""
-    examples = checkpoint(with_attributes(rated_examples(interactions), users, games, fields))
+    examples = with_attributes(rated_examples(interactions), users, games, fields)
     split = holdout_split(examples, "interaction_id", test_size=test_size, seed=seed)
     return split.drop("n_rows", "n_valid").withColumn("is_train", is_train())
 
