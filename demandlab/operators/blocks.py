@@ -74,10 +74,9 @@ def meet_in_blocks(
         return combine(own, other) if own.num_rows else pa.table({})
 
     # Naming the columns anew keeps them apart where both sides stem from one table.
-    left, right = (
-        side.toDF(*side.columns).repartition(n_tasks, *keys).groupBy(*keys) for side in (left, right)
-    )
-    return left.cogroup(right).applyInArrow(apply, schema)
+    sides = (left, right.toDF(*right.columns))
+    own, other = (side.repartition(n_tasks, *keys).groupBy(*keys) for side in sides)
+    return own.cogroup(other).applyInArrow(apply, schema)
 
 
 def sum_over_blocks(

@@ -78,9 +78,9 @@ class _Block(NamedTuple):
 class MachineTrainer:
     """Examples in blocks, ready for any number of fits.
 
-    ``examples`` holds a unique ``key``, ``label``, ``is_train`` and the fields; it is read more than
-    once. Of the ``categorical`` fields, the first (the owner, such as the user) has integer values
-    of any number, and the second is the item. Everything is learned from training rows alone.
+    ``examples`` holds a unique ``key``, ``label``, ``is_train`` and the fields; it is read more
+    than once. Of the ``categorical`` fields, the first (the owner, such as the user) has any number
+    of integer values, and the second is the item. Everything is learned from training rows alone.
     ``max_shared_terms`` bounds the model that is broadcast: values beyond the most frequent ones
     get no term of their own, and their examples are explained by their other fields.
     """
@@ -102,7 +102,7 @@ class MachineTrainer:
             F.count("*"), F.avg(label), *[F.struct(F.avg(x), F.stddev_pop(x)) for x in numbers]
         ).first()
         self._scaling = {
-            name: (mean or 0.0, 2 * (spread or 1.0)) for name, (mean, spread) in zip(numeric, moments)
+            name: (mean or 0.0, 2 * (sd or 1.0)) for name, (mean, sd) in zip(numeric, moments)
         }
 
         self._values = materialize(self._shared_values(examples, busy_rows))
@@ -203,7 +203,7 @@ class MachineTrainer:
             is_private.alias("is_private"),
             F.col("label").cast("double"),
             "is_train",
-            F.array(*[F.coalesce(_digest(c), F.lit(0)) for c in self._categorical]).alias("digests"),
+            F.array(*[F.zeroifnull(_digest(name)) for name in self._categorical]).alias("digests"),
             F.array(F.lit(1.0), *numbers).alias("numbers"),
         )
         home = F.when(F.col("is_private"), F.col("owner")).otherwise(F.col("ticket"))

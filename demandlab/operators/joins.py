@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandlab.operators.ranking import with_running_max
+from demandlab.operators.ranking import top_per_group, with_running_max
 from demandlab.session import materialize
 
 MAX_INLINE_VERSIONS = 32
@@ -40,39 +40,39 @@ def as_of_join(
     Ties go to the greatest ``tiebreak``. Null keys and times never match, and rows without a match
     get nulls. Most keys have a short history, which is joined on as one array and searched in
     place. The rows of keys with a long history are instead sorted in among their versions and take
-    the last one before them, so no row is ever paired with all versions of a busy key.
+    the last one before them, so no row is ever paired with all versions of a busy key. In that
+    case ``rows`` is read more than once.
     """
-    fields = [tiebreak, *[name for name in versions.columns if name not in (key, time, tiebreak)]]
+    fields = [tiebreak, *versions.drop(key, time, tiebreak).columns]
     changes = (
-        versions.dropna(subset=[key, time])
+        versions.where(F.col(key).isNotNull() & F.col(time).isNotNull())
         .groupBy(key, time)
         .agg(F.max(F.struct(time, *fields)).alias("_version"))
     )
-    long_keys = materialize(
-        changes.groupBy(key).count().where(F.col("count") > max_inline_versions).select(key)
-    )
-    histories = (
-        lookup_join(changes, long_keys, [key], "left_anti")
+    # One version beyond the limit shows that a history is long; the others need not be gathered.
+    is_long = F.count("*") > max_inline_versions
+    histories = materialize(
+        top_per_group(changes, [key], [time], max_inline_versions + 1)
         .groupBy(key)
-        .agg(F.collect_list("_version").alias("_history"))
+        .agg(F.collect_list("_version").alias("_history"), is_long.alias("_long"))
     )
 
-    def search(probes: DataFrame) -> DataFrame:
-        latest = F.array_max(F.filter("_history", lambda version: version[time] <= F.col(time)))
-        joined = lookup_join(probes, materialize(histories), [key], "left")
-        return joined.select(*rows.columns, F.inline_outer(F.array(latest.dropFields(time))))
+    def matched(probes: DataFrame, version: Column) -> DataFrame:
+        found = [F.col("_match")[name].alias(name) for name in fields]
+        return probes.withColumn("_match", version).select(*rows.columns, *found)
 
+    latest = F.array_max(F.filter("_history", lambda version: version[time] <= F.col(time)))
+    joined = lookup_join(rows, histories, [key], "left")
+    searched = matched(joined.where(~F.col("_long").eqNullSafe(True)), latest)
+    long_keys = histories.where("_long").select(key)
     if long_keys.isEmpty():
-        return search(rows)
+        return searched
 
-    # Versions sort before rows of the same instant. The row hash lets such rows be cut into slices.
-    probes = lookup_join(rows, long_keys, [key], "left_semi")
-    timeline = probes.withColumn("_probe", F.xxhash64(F.to_json(F.struct("*")))).unionByName(
-        lookup_join(changes, long_keys, [key], "left_semi"), allowMissingColumns=True
-    )
-    merged = (
-        with_running_max(timeline, [key], [time, "_probe"], "_version")
-        .where(F.col("_probe").isNotNull())
-        .select(*rows.columns, *[F.col("_version_before")[name].alias(name) for name in fields])
-    )
-    return search(lookup_join(rows, long_keys, [key], "left_anti")).unionByName(merged)
+    # Versions sort before rows of the same instant. The hash lets such rows be cut into slices.
+    long_keys = materialize(long_keys)
+    probes, events = (lookup_join(side, long_keys, [key], "left_semi") for side in (rows, changes))
+    probe = F.xxhash64(*[name for name, kind in rows.dtypes if "map<" not in kind])
+    timeline = probes.withColumn("_probe", probe).unionByName(events, allowMissingColumns=True)
+    scanned = with_running_max(timeline, [key], [time, "_probe"], "_version")
+    merged = matched(scanned.where(F.col("_probe").isNotNull()), F.col("_version_before"))
+    return searched.unionByName(merged)

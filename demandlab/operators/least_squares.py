@@ -48,7 +48,7 @@ def fit_linear(
 def fit_ridge(
     rows: DataFrame, by: Sequence[str], features: Sequence[Column], label: Column, penalty: float
 ) -> DataFrame:
-    """Minimize squared errors plus ``penalty`` times the squared ``coefficients``; also give ``n``."""
+    """Give ``n`` and the ``coefficients`` with the least squared errors plus penalized squares."""
     if penalty <= 0:
         raise ValueError(f"penalty must be positive, not {penalty}")
 

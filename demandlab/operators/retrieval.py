@@ -109,12 +109,15 @@ def nearest_neighbors(
         rows, _, columns, _ = _best_columns(cosines, k)
         # Unlike the matrix product, this sum gives a pair the same last bit in every block.
         similarity = (units[rows] * units[columns]).sum(axis=1).clip(-1.0, 1.0)
-        found = {"neighbor_id": ids[columns], "opposite": -similarity}
-        return pa.table({key: ids, **{c: from_matrix(v.reshape(len(ids), -1)) for c, v in found.items()}})
+        neighbors, opposites = (
+            from_matrix(values.reshape(len(ids), -1)) for values in (ids[columns], -similarity)
+        )
+        return pa.table({key: ids, "neighbor_id": neighbors, "opposite": opposites})
 
-    placed = vectors.mapInArrow(
-        lambda batches: map(place, batches), f"{key} bigint, unit array<double>, places array<bigint>"
-    ).select(key, "unit", F.posexplode("places").alias("order", "place"))
+    schema = f"{key} bigint, unit array<double>, places array<bigint>"
+    placed = vectors.mapInArrow(lambda batches: map(place, batches), schema).select(
+        key, "unit", F.posexplode("places").alias("order", "place")
+    )
     block = F.expr(f"cast(position as decimal(20)) * {n_blocks} div group_size")
     n_tasks = task_count(vectors.sparkSession, n_vectors * n_orders, 10 * BLOCK_USERS)
     found = (

@@ -27,7 +27,7 @@ ONE_HOT_FIELDS = ("user_id", "game_id", "device", "segment", "game_type")
 def fm_encode_interactions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Encode rated plays as sparse vectors; save them as ``examples`` with their ``feature_map``."""
+    """Encode rated plays as sparse vectors; save the ``examples`` and their ``feature_map``."""
     interactions, users, games = read_tables(spark, data_dir, *FEATURE_TABLES)
     fields = (*ONE_HOT_FIELDS, *NUMERIC_ATTRIBUTES)
     examples = checkpoint(with_attributes(rated_examples(interactions), users, games, fields))
@@ -84,7 +84,7 @@ def extend_feature_index(
 
 
 def extend_index(interactions: DataFrame, store: Store) -> DataFrame:
-    """Append the users and games that ``feature_index`` lacks, in the order of their first month."""
+    """Append the users and games that ``feature_index`` lacks, ordered by their first month."""
     ids = named_map(user=F.col("user_id"), game=F.col("game_id"))
     entities = (
         interactions.select("event_time", F.explode(ids).alias("field", "entity_id"))

@@ -37,15 +37,17 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def features_as_of(interactions: DataFrame, users: DataFrame, games: DataFrame) -> DataFrame:
     """Take the latest user and game record at or before each play's ``event_time``."""
-    plays = distinct_plays(interactions, "user_id", "game_id", "event_time")
-    sides = (("game", games, GAME_ATTRIBUTES), ("user", users, ("segment", "balance")))
-    for side, records, attributes in sides:
+
+    def as_of(plays: DataFrame, side: str, records: DataFrame, *attributes: str) -> DataFrame:
         key, record_id = f"{side}_id", f"{side}_record_id"
-        versions = feature_versions(records, key, attributes).withColumnRenamed("record_id", record_id)
-        plays = as_of_join(plays, versions, key, "event_time", record_id)
-    return plays.select(
-        "interaction_id", "user_record_id", "segment", "balance", "game_record_id", *GAME_ATTRIBUTES
-    )
+        versions = feature_versions(records, key, attributes)
+        named = versions.withColumnRenamed("record_id", record_id)
+        return as_of_join(plays, named, key, "event_time", record_id)
+
+    plays = checkpoint(distinct_plays(interactions, "user_id", "game_id", "event_time"))
+    with_users = as_of(plays, "user", users, "segment", "balance")
+    with_games = as_of(with_users, "game", games, *GAME_ATTRIBUTES)
+    return with_games.drop("user_id", "game_id", "event_time")
 
 
 def user_game_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,10 @@ WITH users AS (
 ), entries(interaction_id, index, value) AS (
     SELECT interaction_id, dense_rank() OVER (ORDER BY block, number, word) + 1, 1e0
     FROM fields WHERE number IS NOT NULL OR word IS NOT NULL
-    UNION ALL SELECT interaction_id, 0, balance FROM examples WHERE isfinite(balance) AND balance <> 0
-    UNION ALL SELECT interaction_id, 1, price FROM examples WHERE isfinite(price) AND price <> 0
+    UNION ALL
+    SELECT interaction_id, 0, balance FROM examples WHERE isfinite(balance) AND balance <> 0
+    UNION ALL
+    SELECT interaction_id, 1, price FROM examples WHERE isfinite(price) AND price <> 0
 )
 SELECT interaction_id, rating AS label, (SELECT max(index) + 1 FROM entries) AS n_features,
     list(index ORDER BY index) AS feature_indices, list(value ORDER BY index) AS feature_values

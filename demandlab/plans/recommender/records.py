@@ -71,4 +71,5 @@ def with_attributes(
 
 def read_service_model(spark: SparkSession, data_dir: str) -> Machine:
     """Load the factorization machine that is in service."""
-    return Machine.from_terms(read_table(spark, data_dir, "fm_weights").select(*SCHEMAS["fm_weights"]))
+    terms = read_table(spark, data_dir, "fm_weights")
+    return Machine.from_terms(terms.select(*SCHEMAS["fm_weights"]))

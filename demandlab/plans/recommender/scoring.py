@@ -52,7 +52,8 @@ def rating_errors(model: Machine, interactions: DataFrame, users: DataFrame) ->
 
 def fm_like_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure for each game how well the model's scores separate liked plays from the others."""
-    return like_auc(read_service_model(spark, data_dir), read_table(spark, data_dir, "interactions"))
+    interactions = read_table(spark, data_dir, "interactions")
+    return like_auc(read_service_model(spark, data_dir), interactions)
 
 
 def like_auc(model: Machine, interactions: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ A saved model is the table ``model``. It holds its own feature encoding, so
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlab.functions.dates import utc_now
@@ -65,7 +65,7 @@ def train_recommender(
     tables = read_tables(spark, data_dir, *FEATURE_TABLES)
     examples = split_examples(*tables, ALL_FIELDS, test_size, seed)
     with Store(spark, output).transaction() as change:
-        model = fit_and_save(change, examples.withColumn("label", F.col("rating")), ALL_FIELDS, settings)
+        model = fit_and_save(change, examples, ALL_FIELDS, settings)
         predictions = change.replace("predictions", _rating_predictions(model, examples))
         measured = predictions.where(~is_train()).agg(*regression_metrics("rating", "prediction"))
         params = {**settings._asdict(), "test_size": test_size}
@@ -93,11 +93,12 @@ def train_like_classifier(
     seed: int = 42,
 ) -> DataFrame:
     """Train and save a model of the probability that a user likes a game."""
+    settings = settings._replace(logistic=True, seed=seed)
     tables = read_tables(spark, data_dir, *FEATURE_TABLES)
     examples = split_examples(*tables, CORE_FIELDS, test_size, seed)
     examples = examples.withColumn("label", is_liked().cast("int"))
     with Store(spark, output).transaction() as change:
-        model = fit_and_save(change, examples, CORE_FIELDS, settings._replace(logistic=True, seed=seed))
+        model = fit_and_save(change, examples, CORE_FIELDS, settings)
     probability = 1 / (1 + F.exp(-F.col("score")))
     return model.score(examples).select(
         "interaction_id", F.col("label").alias("liked"), "split", probability.alias("probability")
@@ -123,30 +124,20 @@ def tune_recommender(
         raise ValueError(f"n_trials must be positive, not {n_trials}")
     tables = read_tables(spark, data_dir, *FEATURE_TABLES)
     examples = split_examples(*tables, CORE_FIELDS, test_size, seed)
-    trainer = _trainer(examples.withColumn("label", F.col("rating")), CORE_FIELDS)
-
-    def objective(proposals: DataFrame) -> Evaluation:
-        trials = sorted(proposals.collect())
-        fits = trainer.fit([_settings(trial.params, seed) for trial in trials])
-        errors = trainer.validation_rmse(fits)
-        scores = [(*trial[:2], rmse) for trial, rmse in zip(trials, errors)]
-        best = min(range(len(fits)), key=lambda index: (errors[index] is None, errors[index] or 0))
-        owner = {name: F.lit(trials[best][name]).cast("bigint") for name in TRIAL_KEY}
-        return Evaluation(
-            local_table(spark, scores, SCORES_SCHEMA),
-            trainer.terms(fits[best]).withColumns(owner),
-        )
-
+    trainer = _trainer(examples, CORE_FIELDS)
+    study = _study(spark, experiment_name, n_trials, test_size, seed)
     store = Store(spark, output)
-    search = Search(store, _study(spark, experiment_name, n_trials, test_size, seed), objective, seed)
+    search = Search(store, study, lambda proposals: _evaluate(trainer, proposals, seed), seed)
     results = search.run()
     with store.transaction() as change:
         search.record(change, results)
-        model = Machine.from_terms(change.replace("model", search.best_models(results).drop(*TRIAL_KEY)))
-        change.replace("predictions", _rating_predictions(model, examples.where(~is_train())))
+        terms = change.replace("model", search.best_models(results).drop(*TRIAL_KEY))
+        held_out = examples.where(~is_train())
+        change.replace("predictions", _rating_predictions(Machine.from_terms(terms), held_out))
 
     mean = F.when(~is_train(), F.lit(trainer.train_mean).cast("double"))
-    baseline = examples.agg(F.count_if(is_train()).alias("n_train"), *regression_metrics("rating", mean)).first()
+    n_train = F.count_if(is_train()).alias("n_train")
+    baseline = examples.agg(n_train, *regression_metrics("rating", mean)).first()
     return results.select(
         "trial_number",
         F.lit(baseline.n_train).cast("bigint").alias("n_train"),
@@ -168,10 +159,11 @@ def split_examples(
     test_size: float = 0.25,
     seed: int = 42,
 ) -> DataFrame:
-    """Give the rated plays their ``split`` and the current attributes among ``fields``."""
+    """Label rated plays by their rating, split them and attach the attributes in ``fields``."""
     examples = with_attributes(rated_examples(interactions), users, games, fields)
     split = holdout_split(examples, "interaction_id", test_size=test_size, seed=seed)
-    return split.drop("n_rows", "n_valid").withColumn("is_train", is_train())
+    labelled = split.withColumns({"label": F.col("rating"), "is_train": is_train()})
+    return labelled.drop("n_rows", "n_valid")
 
 
 def fit_and_save(
@@ -197,6 +189,19 @@ def _rating_predictions(model: Machine, examples: DataFrame) -> DataFrame:
     )
 
 
+def _evaluate(trainer: MachineTrainer, proposals: DataFrame, seed: int) -> Evaluation:
+    trials = sorted(proposals.select(*TRIAL_KEY, "params").collect())
+    fits = trainer.fit([_settings(trial.params, seed) for trial in trials])
+    errors = trainer.validation_rmse(fits)
+    scores = [(trial.study_id, trial.trial_number, rmse) for trial, rmse in zip(trials, errors)]
+    best = min(range(len(fits)), key=lambda index: (errors[index] is None, errors[index] or 0))
+    owner = {name: F.lit(trials[best][name]).cast("bigint") for name in TRIAL_KEY}
+    return Evaluation(
+        local_table(proposals.sparkSession, scores, SCORES_SCHEMA),
+        trainer.terms(fits[best]).withColumns(owner),
+    )
+
+
 def _settings(params: dict[str, str], seed: int) -> MachineSettings:
     return MachineSettings(
         n_factors=int(params["n_factors"]),

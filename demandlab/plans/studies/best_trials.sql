@@ -1,6 +1,7 @@
 WITH valued AS (
     SELECT *,
-        if(state = 'COMPLETE' AND isfinite(objective_values[1]), objective_values[1], NULL) AS value,
+        if(state = 'COMPLETE' AND isfinite(objective_values[1]), objective_values[1], NULL)
+            AS value,
         if(directions[1] = 'MAXIMIZE', -value, value) AS loss
     FROM studies LEFT JOIN trials USING (study_id)
 )

@@ -45,7 +45,7 @@ def read_bytes(filesystem: fs.FileSystem, path: str) -> bytes:
 
 
 def write_whole(filesystem: fs.FileSystem, path: str, content: bytes, staged: str) -> None:
-    """Write content to ``staged`` and then move it to ``path``, which is never seen half written."""
+    """Write content to ``staged``, then move it to ``path``, which is never seen half written."""
     filesystem.create_dir(posixpath.dirname(path))
     if filesystem.get_file_info(path).type == fs.FileType.Directory:
         raise IsADirectoryError(f"A folder is in the way: {path}")

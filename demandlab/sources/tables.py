@@ -1,7 +1,6 @@
 """Input tables, checked against their declared schemas before any work starts."""
 
-import re
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlab.sources.schemas import SCHEMAS, check_schema, schema_text
@@ -26,12 +25,21 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a table's Parquet files as a stream with the table's declared schema."""
+    """Follow a table's Parquet files as a stream with the table's declared schema.
+
+    The table must exist, and files that are already there must match the declaration.
+    """
+    path = table_path(data_dir, table)
+    try:
+        check_schema(spark.read.parquet(path), table)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     reader = spark.readStream.schema(schema_text(SCHEMAS[table]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # File streams refuse the path of a single file, but take a pattern that matches file or folder.
-    return reader.parquet(re.sub(r"parquet$", "{parquet}", table_path(data_dir, table)))
+    return reader.parquet(path.removesuffix("parquet") + "{parquet}")
 
 
 def table_path(data_dir: str, table: str) -> str:

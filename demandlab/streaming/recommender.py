@@ -41,7 +41,8 @@ def stream_game_activity(
     """Maintain each game's plays, stakes and ratings over the seven days up to every day."""
     plays = stream_table(spark, data_dir, "interactions", pace.files_per_batch)
     totals = feed(plays, output, update_game_activity, pace).read("game_activity")
-    return totals.withColumn("mean_rating", F.try_divide("rating_sum", "n_ratings")).drop("rating_sum")
+    mean_rating = F.try_divide("rating_sum", "n_ratings")
+    return totals.withColumn("mean_rating", mean_rating).drop("rating_sum")
 
 
 def update_game_activity(change: Transaction, interactions: DataFrame) -> None:
@@ -68,7 +69,8 @@ def update_game_activity(change: Transaction, interactions: DataFrame) -> None:
         .withColumn("last_day", F.date_add("day", "offset"))
         .drop("day", "offset")
     )
-    upsert_sums(change, "game_activity", windows, ["game_id", "last_day"], parts.by_month("last_day"))
+    month = parts.by_month("last_day")
+    upsert_sums(change, "game_activity", windows, ["game_id", "last_day"], month)
 
 
 def stream_rating_errors(
@@ -77,7 +79,8 @@ def stream_rating_errors(
     """Score plays as they arrive with the model in service, and keep its daily error current."""
     plays = stream_table(spark, data_dir, "interactions", pace.files_per_batch)
     update = partial(update_rating_errors, model=read_service_model(spark, data_dir))
-    return feed(plays, output, update, pace).read("daily_errors").select(
+    totals = feed(plays, output, update, pace).read("daily_errors")
+    return totals.select(
         "event_day",
         "n_scored",
         (F.col("score_sum") / F.col("n_scored")).alias("mean_score"),

@@ -14,7 +14,11 @@ from demandlab.plans.studies.outcomes import with_loss
 from demandlab.reporting import report
 from demandlab.session import materialize
 from demandlab.sources.store import Transaction
-from demandlab.sources.study_files import archived_study_columns, archived_trial_columns, decode_files
+from demandlab.sources.study_files import (
+    archived_study_columns,
+    archived_trial_columns,
+    decode_files,
+)
 from demandlab.sources.tables import read_table, stream_table
 from demandlab.streaming.runner import CATCH_UP, Pace, feed
 
@@ -59,10 +63,11 @@ def stream_study_files(
     folder: str = STUDY_FOLDER,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Decode study files as runs upload them; a newer upload replaces its study's earlier trials."""
+    """Decode study files as runs upload them; a newer upload replaces the study's trials."""
     artifacts = stream_table(spark, data_dir, "run_artifacts", pace.files_per_batch)
     store = feed(study_files(artifacts, folder, "uploaded_at"), output, update_studies, pace)
-    return store.read("current_trials").select("study_name", "trial_number", "run_id", "state", "value")
+    current = store.read("current_trials")
+    return current.select("study_name", "trial_number", "run_id", "state", "value")
 
 
 def update_studies(change: Transaction, files: DataFrame) -> None:
@@ -79,7 +84,8 @@ def update_studies(change: Transaction, files: DataFrame) -> None:
     uploads = studies.where("is_first").select(*order, *archived_study_columns())
     current = upsert_latest(change, "current_studies", uploads, ["study_name"], order, part)
     winners = current.join(uploads, order, "left_semi")
-    fresh = lookup_join(trials.where("is_first"), winners.select(*order), order, "left_semi").select(
+    winning = lookup_join(trials.where("is_first"), winners.select(*order), order, "left_semi")
+    fresh = winning.select(
         "study_name",
         "run_id",
         finite_or_null(F.col("values")[0]).alias("value"),
