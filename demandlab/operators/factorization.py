@@ -42,7 +42,6 @@ class MachineSettings(NamedTuple):
     penalty: float = 4.0
     n_passes: int = 8
     logistic: bool = False
-    seed: int = 42
 
 
 class Fit(NamedTuple):
@@ -112,7 +111,7 @@ class MachineTrainer:
         self._n_fixed = 1 + len(numeric)
         self._blocks = checkpoint(self._pack(examples, key, n_rows))
 
-    def fit(self, candidates: Sequence[MachineSettings]) -> list[Fit]:
+    def fit(self, candidates: Sequence[MachineSettings], seed: int = 42) -> list[Fit]:
         """Train the shared terms under each of the settings. A diverged fit holds NaN."""
         fixed = np.zeros(self._n_fixed)
         item = term_name(self._categorical[1])
@@ -121,7 +120,7 @@ class MachineTrainer:
         # Fields other than the item all move the same mean, so they share one step between them.
         damping = np.where(is_item, 1.0, 1 / (len(self._categorical) + len(self._scaling)))
 
-        fits = [self._start(settings, is_item) for settings in candidates]
+        fits = [self._start(settings, is_item, seed) for settings in candidates]
         velocities = [np.zeros_like(fit.shared) for fit in fits]
         for number in range(max(settings.n_passes for settings in candidates)):
             active = {i: fit for i, fit in enumerate(fits) if number < fit.settings.n_passes}
@@ -212,10 +211,10 @@ class MachineTrainer:
             lambda batches: _pack_block(list(batches), digests.value), "examples binary"
         )
 
-    def _start(self, settings: MachineSettings, is_item: np.ndarray) -> Fit:
+    def _start(self, settings: MachineSettings, is_item: np.ndarray, seed: int) -> Fit:
         if settings.n_factors < 1 or settings.learning_rate <= 0 or settings.penalty < 0:
             raise ValueError(f"Settings out of range: {settings}")
-        random = np.random.default_rng(settings.seed % 2**32)
+        random = np.random.default_rng(seed % 2**32)
         shared = random.normal(0, _INITIAL_SPREAD, (1 + settings.n_factors, len(is_item))) * is_item
         shared[0] = 0.0
         mean = self.train_mean or 0.0

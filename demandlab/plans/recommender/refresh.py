@@ -1,5 +1,8 @@
 """Bringing the model in service up to date without training a new one."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,7 +103,7 @@ def _error_totals() -> list[Column]:
 def _descend(model: Machine, errors: DataFrame, learning_rate: float) -> DataFrame:
     """Give the terms after one step, each with the ``n`` and ``rmse`` of its plays before it.
 
-    The bias has all plays, and gets a row if the model had none.
+    The bias has all plays, and gets a row if the model had none. No other term is added.
     """
     pulls = [f"sum(n * error * factors[{index}]) / sum(n)" for index in range(model.n_factors)]
     terms = [F.when(F.grouping(name) == 0, term_name(name)) for name in SERVICE_FIELDS]
@@ -110,18 +113,22 @@ def _descend(model: Machine, errors: DataFrame, learning_rate: float) -> DataFra
         F.expr(f"array({', '.join(pulls)})").alias("pulls"),
         *_error_totals(),
     )
-    key = ["term", *SERVICE_FIELDS]
-    both = model.terms.unionByName(means, allowMissingColumns=True)
+    key, is_bias = ["term", *SERVICE_FIELDS], F.col("term") == BIAS
+    has_value = reduce(or_, [F.col(name).isNotNull() for name in SERVICE_FIELDS])
+    both = model.terms.unionByName(means.where(is_bias | has_value), allowMissingColumns=True)
     matched = both.groupBy(*key).agg(*[F.max(c).alias(c) for c in both.drop(*key).columns])
 
     # A pull covers all factors of a play, so the term's own share is taken out again.
     error = F.col("mean_error")
     moved = F.zip_with("factors", "pulls", lambda v, pull: v - learning_rate * (pull - v * error))
-    factors = F.coalesce(
-        F.when(F.col("term") != BIAS, moved), "factors", F.array_repeat(F.lit(0.0), model.n_factors)
+    zeros = F.array_repeat(F.lit(0.0), model.n_factors)
+    return matched.where(is_bias | F.col("weight").isNotNull()).select(
+        *key,
+        (F.zeroifnull("weight") - learning_rate * F.zeroifnull(error)).alias("weight"),
+        F.coalesce(F.when(~is_bias, moved), "factors", zeros).alias("factors"),
+        "n",
+        "rmse",
     )
-    weight = F.zeroifnull("weight") - learning_rate * F.zeroifnull(error)
-    return matched.select(*key, weight.alias("weight"), factors.alias("factors"), "n", "rmse")
 
 
 def fold_in_new_users(spark: SparkSession, data_dir: str, *, penalty: float = 1.0) -> DataFrame:

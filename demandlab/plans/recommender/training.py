@@ -61,14 +61,14 @@ def train_recommender(
     The ``predictions`` come from the model as saved. Settings and validation metrics are logged as
     a run.
     """
-    started, settings = utc_now(), settings._replace(seed=seed)
+    started = utc_now()
     tables = read_tables(spark, data_dir, *FEATURE_TABLES)
     examples = split_examples(*tables, ALL_FIELDS, test_size, seed)
     with Store(spark, output).transaction() as change:
-        model = fit_and_save(change, examples, ALL_FIELDS, settings)
+        model = fit_and_save(change, examples, ALL_FIELDS, settings, seed)
         predictions = change.replace("predictions", _rating_predictions(model, examples))
         measured = predictions.where(~is_train()).agg(*regression_metrics("rating", "prediction"))
-        params = {**settings._asdict(), "test_size": test_size}
+        params = {**settings._asdict(), "test_size": test_size, "seed": seed}
         run = as_runs(
             measured.withColumn("experiment_name", F.lit(experiment_name)),
             run_id=run_id_of("training", "experiment_name", started),
@@ -93,12 +93,12 @@ def train_like_classifier(
     seed: int = 42,
 ) -> DataFrame:
     """Train and save a model of the probability that a user likes a game."""
-    settings = settings._replace(logistic=True, seed=seed)
+    settings = settings._replace(logistic=True)
     tables = read_tables(spark, data_dir, *FEATURE_TABLES)
     examples = split_examples(*tables, CORE_FIELDS, test_size, seed)
     examples = examples.withColumn("label", is_liked().cast("int"))
     with Store(spark, output).transaction() as change:
-        model = fit_and_save(change, examples, CORE_FIELDS, settings)
+        model = fit_and_save(change, examples, CORE_FIELDS, settings, seed)
     probability = 1 / (1 + F.exp(-F.col("score")))
     return model.score(examples).select(
         "interaction_id", F.col("label").alias("liked"), "split", probability.alias("probability")
@@ -167,11 +167,15 @@ def split_examples(
 
 
 def fit_and_save(
-    change: Transaction, examples: DataFrame, fields: Sequence[str], settings: MachineSettings
+    change: Transaction,
+    examples: DataFrame,
+    fields: Sequence[str],
+    settings: MachineSettings,
+    seed: int = 42,
 ) -> Machine:
     """Fit ``label`` on the rows marked ``is_train``; save the ``model`` and load it again."""
     trainer = _trainer(examples, fields)
-    (fit,) = trainer.fit([settings])
+    (fit,) = trainer.fit([settings], seed)
     if fit.has_diverged:
         raise ArithmeticError(f"Training diverged; try a lower learning rate: {settings}")
     return Machine.from_terms(change.replace("model", trainer.terms(fit)))
@@ -191,7 +195,7 @@ def _rating_predictions(model: Machine, examples: DataFrame) -> DataFrame:
 
 def _evaluate(trainer: MachineTrainer, proposals: DataFrame, seed: int) -> Evaluation:
     trials = sorted(proposals.select(*TRIAL_KEY, "params").collect())
-    fits = trainer.fit([_settings(trial.params, seed) for trial in trials])
+    fits = trainer.fit([_settings(trial.params) for trial in trials], seed)
     errors = trainer.validation_rmse(fits)
     scores = [(trial.study_id, trial.trial_number, rmse) for trial, rmse in zip(trials, errors)]
     best = min(range(len(fits)), key=lambda index: (errors[index] is None, errors[index] or 0))
@@ -202,12 +206,11 @@ def _evaluate(trainer: MachineTrainer, proposals: DataFrame, seed: int) -> Evalu
     )
 
 
-def _settings(params: dict[str, str], seed: int) -> MachineSettings:
+def _settings(params: dict[str, str]) -> MachineSettings:
     return MachineSettings(
         n_factors=int(params["n_factors"]),
         learning_rate=float(params["learning_rate"]),
         penalty=float(params["penalty"]),
-        seed=seed,
     )
 
 

@@ -1,8 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -90,11 +92,27 @@ def assert_matches_sql(result: pa.Table, statement: str, data_dir: str) -> None:
     assert_same_rows(result, rows)
 
 
+def final_plan(rows: DataFrame) -> str:
+    """Run a query and give its plan as adaptive execution left it."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def assert_mean(values, mean: float, variance: float) -> None:
     """Require a sample mean within five standard errors of its expectation."""
     assert abs(np.mean(values) - mean) <= 5 * math.sqrt(variance / len(values))
 
 
+def assert_quantile(values, share: float, estimate: float) -> None:
+    """Require one of the values whose rank is within half a percent of the share."""
+    values = np.asarray(values)
+    assert estimate in values
+    assert (values < estimate).sum() <= (share + 0.005) * len(values) + 1
+    assert (values <= estimate).sum() >= (share - 0.005) * len(values) - 1
+
+
 def rmse(errors) -> float:
     """The root of the mean squared error."""
     return math.sqrt(np.mean(np.square(errors)))
