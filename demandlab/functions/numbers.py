@@ -1,8 +1,8 @@
-"""Checking, parsing, clipping and rounding numbers."""
+"""Checking, parsing, clipping, rounding and deriving numbers."""
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _UNSIGNED = r"(?:[0-9]+\.?[0-9]*|\.[0-9]+)"
@@ -41,6 +41,11 @@ def stable_id(*values: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*values), 2)
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """Hash whole rows, except for their maps, which Spark cannot hash."""
+    return F.xxhash64(*[name for name, data_type in rows.dtypes if "map<" not in data_type])
+
+
 def parse_count(text: Column | str) -> Column:
     """Read a positive integer written in plain digits; anything else gives null."""
     return F.nullif(_parse(text, "[0-9]+", "bigint"), F.lit(0))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from demandlab.functions.numbers import finite_or_null
+from demandlab.functions.numbers import as_column, finite_or_null
 
 ENDED_STATES = ("COMPLETE", "PRUNED", "FAIL")
 
@@ -23,10 +23,10 @@ def maximizes() -> Column:
     return F.get("directions", 0).eqNullSafe("MAXIMIZE")
 
 
-def standing(*carried: Column | str) -> Column:
+def standing(loss: Column | str = "loss") -> Column:
     """A struct that is least for the best trial, and null for trials without a score.
 
-    It reads ``loss``, ``trial_number`` and ``value``; ties go to the lowest number.
+    It carries ``trial_number`` and ``value``; ties go to the lowest number.
     """
-    fields = F.struct("loss", "trial_number", "value", *carried)
-    return F.when(F.col("loss").isNotNull(), fields)
+    loss = as_column(loss)
+    return F.when(loss.isNotNull(), F.struct(loss.alias("loss"), "trial_number", "value"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandlab.functions.numbers import row_hash
 from demandlab.operators.ranking import top_per_group, with_running_max
 from demandlab.session import materialize
 
@@ -71,8 +72,8 @@ def as_of_join(
     # Versions sort before rows of the same instant. The hash lets such rows be cut into slices.
     long_keys = materialize(long_keys)
     probes, events = (lookup_join(side, long_keys, [key], "left_semi") for side in (rows, changes))
-    probe = F.xxhash64(*[name for name, kind in rows.dtypes if "map<" not in kind])
-    timeline = probes.withColumn("_probe", probe).unionByName(events, allowMissingColumns=True)
+    probes = probes.withColumn("_probe", row_hash(rows))
+    timeline = probes.unionByName(events, allowMissingColumns=True)
     scanned = with_running_max(timeline, [key], [time, "_probe"], "_version")
     merged = matched(scanned.where(F.col("_probe").isNotNull()), F.col("_version_before"))
     return searched.unionByName(merged)

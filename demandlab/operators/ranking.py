@@ -5,8 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandlab.functions.numbers import row_hash
 from demandlab.session import checkpoint
 
+_SALTS = 512
+
 
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
@@ -34,12 +37,12 @@ def top_per_group(
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
 
-    def cut(candidates: DataFrame, *salt: Column) -> DataFrame:
+    def cut(candidates: DataFrame, *salt: str) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*by, *salt).orderBy(*order))
         return candidates.withColumn("rank", rank).where(F.col("rank") <= k)
 
     if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = cut(rows.withColumn("_salt", F.spark_partition_id()), F.col("_salt")).drop("_salt")
+        rows = cut(rows.withColumn("_salt", row_hash(rows) % _SALTS), "_salt").drop("_salt")
     return cut(rows)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from demandlab.operators.blocks import from_matrix, meet_in_blocks, to_matrix, to_vector
 from demandlab.operators.joins import lookup_join
 from demandlab.operators.ranking import top_per_group, with_positions
-from demandlab.session import task_count
+from demandlab.session import materialize, task_count
 
 SHARD_ITEMS = 8192
 BLOCK_USERS = 50_000
@@ -24,14 +24,14 @@ def top_items(
 ) -> DataFrame:
     """List each user's ``k`` best unseen items exactly, with ``rank`` and ``score``.
 
-    ``users`` and ``items`` hold an integer id, ``weight`` and ``factors``, in that order, and are
-    read more than once. ``seen`` holds pairs of the two ids. A score is both weights plus the dot
-    product of the factors; ties go to the lowest item id.
+    ``users`` and ``items`` hold an integer id, ``weight`` and ``factors``, in that order; ``users``
+    is read twice. ``seen`` holds pairs of the two ids. A score is both weights plus the dot product
+    of the factors; ties go to the lowest item id.
 
-    Nothing is broadcast. The items are cut into shards of bounded size, each block of users meets
-    each shard as one matrix product, and the shards' short lists are merged.
+    The items are cut into shards of bounded size, each block of users meets each shard as one
+    matrix product, and the shards' short lists are merged.
     """
-    user, item = users.columns[0], items.columns[0]
+    user, item, items = users.columns[0], items.columns[0], materialize(items)
     n_shards = max(1, math.ceil(items.count() / shard_items))
     n_blocks = task_count(users.sparkSession, users.count(), BLOCK_USERS)
     shard = F.pmod(F.hash(item), F.lit(n_shards)).alias("shard")

@@ -65,7 +65,8 @@ def pair_features(interactions: DataFrame) -> DataFrame:
     pairs = checkpoint(
         plays.groupBy("user_id", "game_id").agg(
             F.count("*").alias("n_plays"),
-            F.count_distinct(day_of("event_time")).alias("n_days"),
+            # The calendar bounds this set, and it saves the second shuffle of a distinct count.
+            F.size(F.collect_set(day_of("event_time"))).cast("bigint").alias("n_days"),
             F.coalesce(F.sum("stake_cents"), F.lit(0)).alias("stake_cents"),
             F.count("rating").alias("n_ratings"),
             F.avg("rating").alias("mean_rating"),

@@ -1,10 +1,9 @@
 """Feature groups: the full history and the current record of users, games and plays."""
 
-from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlab.functions import parts
@@ -16,14 +15,14 @@ from demandlab.sources.tables import read_table
 
 
 class FeatureGroup(NamedTuple):
-    """How one input table is stored. All records of a key must fall into the same ``part``."""
+    """How one input table is stored. The tables of a group that ``grows`` are kept in parts."""
 
     name: str
     table: str
     key: str
-    record_id: str
-    required: tuple[str, ...]
-    part: Callable[[], Column]
+    record_id: str = "record_id"
+    also_required: tuple[str, ...] = ()
+    grows: bool = True
 
     @property
     def has_versions(self) -> bool:
@@ -36,13 +35,15 @@ class FeatureGroup(NamedTuple):
         Writes ``<name>_rejected``, ``<name>_history`` and, with versions, ``<name>_current``.
         """
         check_schema(records, self.table)
-        reason = F.coalesce(*[F.when(F.col(c).isNull(), f"{c} is null") for c in self.required])
-        unusable = records.withColumn("reason", reason).dropna(subset=["reason"]).distinct()
+        required = [self.key, "event_time", *self.also_required]
+        reason = F.coalesce(*[F.when(F.col(name).isNull(), f"{name} is null") for name in required])
+        unusable = records.where(reason.isNotNull()).distinct().withColumn("reason", reason)
         rejected = change.append_new(f"{self.name}_rejected", unusable, [self.record_id])
         report(rejected, f"Records of {self.table} rejected", ["reason"])
 
-        accepted = records.dropna(subset=self.required).distinct()
-        fresh = change.append_new(f"{self.name}_history", accepted, [self.record_id], self.part())
+        accepted = records.where(reason.isNull()).distinct()
+        month = parts.by_month("event_time") if self.grows else None
+        fresh = change.append_new(f"{self.name}_history", accepted, [self.record_id], month)
         if self.has_versions:
             upsert_latest(
                 change,
@@ -50,7 +51,7 @@ class FeatureGroup(NamedTuple):
                 fresh.withColumn("n_versions", F.lit(1)),
                 [self.key],
                 ["event_time", self.record_id],
-                self.part(),
+                parts.by_hash(self.key) if self.grows else None,
                 n_versions=F.sum("n_versions"),
             )
 
@@ -61,29 +62,14 @@ class FeatureGroup(NamedTuple):
         return store.read(f"{self.name}_history").withColumn("n_versions", F.lit(1).cast("bigint"))
 
 
-USERS = FeatureGroup(
-    name="user",
-    table="user_features",
-    key="user_id",
-    record_id="record_id",
-    required=("user_id", "event_time"),
-    part=partial(parts.by_hash, "user_id"),
-)
-GAMES = FeatureGroup(
-    name="game",
-    table="game_features",
-    key="game_id",
-    record_id="record_id",
-    required=("game_id", "event_time"),
-    part=partial(parts.by_hash, "game_id", 1),
-)
+USERS = FeatureGroup("user", "user_features", key="user_id")
+GAMES = FeatureGroup("game", "game_features", key="game_id", grows=False)
 INTERACTIONS = FeatureGroup(
-    name="interaction",
-    table="interactions",
+    "interaction",
+    "interactions",
     key="interaction_id",
     record_id="interaction_id",
-    required=("interaction_id", "event_time", "user_id", "game_id"),
-    part=partial(parts.by_month, "event_time"),
+    also_required=("user_id", "game_id"),
 )
 FEATURE_GROUPS = (USERS, GAMES, INTERACTIONS)
 

@@ -76,7 +76,9 @@ def _encode(trials: DataFrame, min_trials: int) -> tuple[DataFrame, DataFrame]:
     word = F.when(F.col("number").isNull(), F.col("setting"))
     settings = scored_settings(trials).withColumn("word", word).drop("setting")
     key = [*AXIS, "number", "word"]
-    distinct = settings.groupBy(*key).agg(F.count("*").alias("n"), F.avg("value").alias("mean"))
+    # Single precision hides the rounding that depends on the order of a sum.
+    mean = F.avg("value").cast("float").alias("mean")
+    distinct = settings.groupBy(*key).agg(F.count("*").alias("n"), mean)
     ranked = with_running_sums(distinct, AXIS, ["number", "mean", "word"], "n")
     levels = materialize(ranked.select(*key, "n", frequency_bin(N_LEVELS).alias("level")))
     by_trial = checkpoint(
@@ -91,7 +93,8 @@ def _encode(trials: DataFrame, min_trials: int) -> tuple[DataFrame, DataFrame]:
         return F.coalesce(F.col("levels")[param], F.lit(N_LEVELS)).cast("double")
 
     rows = lookup_join(by_trial, spaces.select("study_id", "params"), ["study_id"])
-    return rows.withColumn("features", F.transform("params", level_of)), spaces
+    features = F.transform("params", level_of).alias("features")
+    return checkpoint(rows.select("study_id", "trial_id", "value", features)), spaces
 
 
 def _spaces(levels: DataFrame, sizes: DataFrame) -> DataFrame:

@@ -74,6 +74,26 @@ def contours(trials: DataFrame, n_bins: int = 3) -> DataFrame:
     )
 
 
+def param_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place each scored trial on one axis per hyperparameter, for parallel-coordinate plots."""
+    return coordinates(read_table(spark, data_dir, "trials"))
+
+
+def coordinates(trials: DataFrame) -> DataFrame:
+    """Give every setting a ``position`` between 0 and 1: its mid-rank among the study's settings.
+
+    Ranks put linear, logarithmic and categorical parameters on one scale. Words come first, in
+    code point order, then numbers by size.
+    """
+    word = F.when(F.col("number").isNull(), F.col("setting")).alias("word")
+    settings = scored_settings(trials).withColumn("order", F.struct("number", word))
+    position = (F.col("n_before") + F.col("n") / 2) / F.col("n_overall")
+    axes = ranked_values(settings, AXIS, "order").select(*AXIS, "order", position.alias("position"))
+    return lookup_join(settings, axes, [*AXIS, "order"]).select(
+        "study_id", "trial_id", "param", "setting", "position", "value"
+    )
+
+
 def param_variance_explained(
     spark: SparkSession, data_dir: str, *, n_bins: int = 4, min_trials: int = 10
 ) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from demandlab.session import local_table, scratch_folder
 from demandlab.sources import files
 
+FOLDERS_PER_TIER = 16
 _PART = "table_part"
 _WHOLE = ""
 
@@ -45,10 +46,10 @@ class Store:
         """Read a table, or only the named parts of it."""
         if table not in self:
             raise KeyError(f"{self.folder} has no table {table!r}")
-        entry = self._tables[table]
-        names = entry["parts"] if parts is None else parts
-        paths = [path for name in names for path in entry["parts"].get(name, [])]
-        return self._scan(paths, StructType.fromJson(entry["schema"]))
+        folders = self._tables[table]["parts"]
+        names = folders if parts is None else parts
+        paths = [path for name in names for path in folders.get(name, [])]
+        return self._scan(paths, self._schema(table))
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
@@ -58,6 +59,9 @@ class Store:
         change.publish()
         self._version, self._tables = self._load()
 
+    def _schema(self, table: str) -> StructType:
+        return StructType.fromJson(self._tables[table]["schema"])
+
     def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         if not paths:
             return local_table(self.spark, [], schema)
@@ -86,7 +90,7 @@ class Transaction(Store):
 
     def append(self, table: str, rows: DataFrame, part: Column | None = None) -> DataFrame:
         """Add rows to a table."""
-        path = f"{table}/{self._version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        path = self._new_path(table, tier=0)
         if part is None:
             rows.write.parquet(f"{self.folder}/{path}")
             written = {_WHOLE: path}
@@ -101,6 +105,8 @@ class Transaction(Store):
             }
         schema = rows.schema.toNullable()
         self._register(table, schema, written.items())
+        for name in written:
+            self._compact(table, self._tables[table]["parts"][name])
         return self._scan(list(written.values()), schema)
 
     def append_new(
@@ -138,10 +144,23 @@ class Transaction(Store):
         content = json.dumps(self._tables).encode()
         files.write_whole(filesystem, f"{name}.json", content, staged=f"{name}.staged")
 
+    def _new_path(self, table: str, tier: int) -> str:
+        return f"{table}/tier{tier}-{self._version + 1:08d}-{uuid.uuid4().hex[:12]}"
+
+    def _compact(self, table: str, paths: list[str]) -> None:
+        """Merge a run of like folders into one of the next tier, or streams would pile them up."""
+        tier = 0
+        while sum(path.startswith(f"{table}/tier{tier}-") for path in paths) >= FOLDERS_PER_TIER:
+            tier += 1
+            merged = self._new_path(table, tier)
+            rows = self._scan(paths[-FOLDERS_PER_TIER:], self._schema(table))
+            rows.hint("rebalance").write.parquet(f"{self.folder}/{merged}")
+            paths[-FOLDERS_PER_TIER:] = [merged]
+
     def _register(self, table: str, schema: StructType, paths: Iterable[tuple[str, str]]) -> None:
         """List folders under their parts. New columns widen the table; older files read as null."""
         entry = self._tables.setdefault(table, {"schema": schema.jsonValue(), "parts": {}})
-        known = StructType.fromJson(entry["schema"]).names
+        known = self._schema(table).names
         entry["schema"]["fields"] += [f.jsonValue() for f in schema if f.name not in known]
         for name, path in paths:
             entry["parts"].setdefault(name, []).append(path)

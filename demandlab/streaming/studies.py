@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from demandlab.functions import parts
 from demandlab.functions.numbers import finite_or_null
 from demandlab.functions.paths import STUDY_FOLDER
-from demandlab.functions.trials import standing
+from demandlab.functions.trials import maximizes, scored_value, standing
 from demandlab.operators.joins import lookup_join
 from demandlab.operators.upserts import replace_keys, upsert_latest
 from demandlab.plans.studies.files import FILE_KEY, study_files
-from demandlab.plans.studies.outcomes import with_loss
 from demandlab.reporting import report
 from demandlab.session import materialize
 from demandlab.sources.store import Transaction
@@ -28,31 +27,38 @@ def stream_best_trials(
 ) -> DataFrame:
     """Keep each study's best trial and state counts current as trials stream in.
 
-    The state is one small row per study, which Spark's streaming aggregation holds. After each
-    batch the changed studies are published to ``study_standings``.
+    The state is one small row per study, which Spark's streaming aggregation holds. It keeps the
+    lowest and the highest trial, so that trials are reduced before they meet their study's
+    direction. After each batch the changed studies are published to ``study_standings``.
     """
+    aims = read_table(spark, data_dir, "studies").select("study_id", maximizes().alias("maximizes"))
     trials = stream_table(spark, data_dir, "trials", pace.files_per_batch)
-    best = F.min(standing())
-    standings = (
-        with_loss(read_table(spark, data_dir, "studies"), trials)
+    counts = {
+        "n_trials": F.count("*"),
+        "n_scored": F.count("value"),
+        "n_pruned": F.count_if(F.col("state") == "PRUNED"),
+        "n_failed": F.count_if(F.col("state") == "FAIL"),
+    }
+    totals = (
+        trials.withColumn("value", scored_value())
         .groupBy("study_id")
         .agg(
-            F.count("*").alias("n_trials"),
-            F.count("value").alias("n_scored"),
-            F.count_if(F.col("state") == "PRUNED").alias("n_pruned"),
-            F.count_if(F.col("state") == "FAIL").alias("n_failed"),
-            best.trial_number.alias("best_number"),
-            best.value.alias("best_value"),
+            *[count.alias(name) for name, count in counts.items()],
+            F.min(standing(F.col("value"))).alias("lowest"),
+            F.min(standing(-F.col("value"))).alias("highest"),
             F.max("completed_at").alias("last_completed"),
         )
     )
 
-    def publish(change: Transaction, batch: DataFrame) -> None:
-        changed = materialize(batch)
-        keys = changed.select("study_id")
-        replace_keys(change, "study_standings", changed, keys, parts.by_hash("study_id"))
+    def publish(change: Transaction, changed: DataFrame) -> None:
+        best = F.when(F.col("maximizes"), F.col("highest")).otherwise(F.col("lowest"))
+        leader = best.trial_number.alias("best_number"), best.value.alias("best_value")
+        known = materialize(changed).join(aims, "study_id")
+        standings = known.select("study_id", *counts, *leader, "last_completed")
+        keys, part = known.select("study_id"), parts.by_hash("study_id")
+        replace_keys(change, "study_standings", standings, keys, part)
 
-    return feed(standings, output, publish, pace).read("study_standings")
+    return feed(totals, output, publish, pace).read("study_standings")
 
 
 def stream_study_files(

@@ -53,6 +53,17 @@ def test_an_update_rewrites_only_the_parts_that_it_touches(spark):
     assert_same_rows(store.read("totals"), [("a", 1), ("b", 5), ("c", 4)])
 
 
+def test_many_appends_leave_few_folders(spark, monkeypatch):
+    monkeypatch.setattr("demandlab.sources.store.FOLDERS_PER_TIER", 2)
+    store = Store(spark)
+    for number in range(5):
+        with store.transaction() as change:
+            fresh = change.append_new("a", spark.range(number + 1), ["id"], F.lit("only"))
+        assert_same_rows(fresh, [(number,)])
+    assert_same_rows(store.read("a"), spark.range(5))
+    assert len({Path(file).parent for file in store.read("a").inputFiles()}) == 2
+
+
 def test_a_second_writer_is_refused(spark):
     store = Store(spark)
     with pytest.raises(RuntimeError, match="Another job"), store.transaction() as slow:

@@ -6,11 +6,21 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from demandlab.functions.numbers import parse_decimal
+from demandlab.functions.text import without_nulls
 from demandlab.plans.studies.consolidation import append_new_studies, consolidate_studies
+from demandlab.plans.studies.export import export_study_files
 from demandlab.plans.studies.files import audit_study_files, read_study_params, read_study_trials
 from demandlab.plans.tracking.artifacts import collect_run_artifacts
+from demandlab.sources.artifacts import read_artifacts
 from demandlab.sources.store import Store
+from demandlab.sources.study_files import (
+    archived_study_columns,
+    archived_trial_columns,
+    decode_files,
+)
 from demandlab.sources.tables import read_table
 from demandlab.streaming.studies import stream_study_files
 from tests.databases import opened, status_of
@@ -172,6 +182,33 @@ def test_appending_twice_adds_each_new_study_once(spark, data_dir, intact, tmp_p
     assert not stored["studies"].keys() & {t["study_id"] for t in read_records(data_dir, "trials")}
 
 
+def test_exported_files_decode_to_the_archive(spark, data_dir, tmp_path):
+    manifest = export_study_files(spark, data_dir, destination=str(tmp_path), trials_per_file=100)
+    assert max(row.n_trials for row in manifest.collect()) <= 100
+    located = manifest.selectExpr("study_id", "string(study_id) as run_id", "path")
+    rejected, studies, trials = decode_files(read_artifacts(located, str(tmp_path)))
+    assert rejected.isEmpty()
+
+    names = ["study_id", "study_name", "directions"]
+    archive = read_table(spark, data_dir, "studies").select(*names)
+    decoded = studies.select("study_id", *archived_study_columns())
+    assert_same_rows(decoded.select(*names).distinct(), archive)
+
+    def comparable(rows):
+        params = F.transform_values(
+            without_nulls("params"), lambda _, x: F.nvl((parse_decimal(x) + 0).cast("string"), x)
+        )
+        maps = [params, "intermediate", "attrs"]
+        lists = ["objective_values", *[F.sort_array(F.map_entries(each)) for each in maps]]
+        plain = ["study_id", "trial_number", "state", "started_at", "completed_at"]
+        return rows.select(*plain, *[F.nvl(each, F.array()) for each in lists]).collect()
+
+    assert_same_rows(
+        comparable(trials.select("study_id", *archived_trial_columns())),
+        comparable(read_table(spark, data_dir, "trials").join(archive, "study_id")),
+    )
+
+
 def test_the_stream_keeps_the_latest_upload_of_each_study(spark, data_dir, intact):
     current = last_per(intact, lambda f: f["name"], lambda f: (f["uploaded_at"], f["key"]))
     expected = [

@@ -7,7 +7,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from demandlab.plans.demand.tuning import tune_demand_job, tune_demand_models
+from demandlab.plans.demand.tuning import (
+    score_with_best_models,
+    tune_demand_job,
+    tune_demand_models,
+)
 from demandlab.plans.recommender.training import tune_recommender
 from demandlab.plans.studies.consolidation import consolidate_studies
 from demandlab.plans.studies.outcomes import best_trials
@@ -16,6 +20,7 @@ from demandlab.plans.tracking.runs import experiment_leaderboard
 from demandlab.session import local_table
 from demandlab.sources.schemas import SEARCH_SPACE_TYPE
 from demandlab.sources.store import Store
+from demandlab.sources.tables import read_table
 from tests.support import assert_same_rows, read_records, rmse, to_frame
 
 
@@ -61,6 +66,15 @@ def test_saved_predictions_are_those_of_the_best_trials(tuned):
     assert_same_rows(found, trials[trials.is_best][["n_valid", "rmse"]].itertuples(index=False))
 
 
+def test_a_jobs_best_models_score_any_records(spark, tuned, medium_dir):
+    _, store = tuned
+    sales = read_table(spark, medium_dir, "daily_sales").distinct()
+    scored = to_frame(score_with_best_models(sales, store, "train-home-office"))
+    assert (scored.prediction.notna() == scored.category.isin(["headsets", "routers"])).all()
+    both = scored.dropna().merge(to_frame(store.read("predictions")), on="sale_id")
+    assert len(both) and (both.prediction_x == both.prediction_y).all()
+
+
 def test_a_search_can_be_consolidated_and_analysed(spark, tuned, tmp_path):
     trials, store = tuned
     names = sorted(set(trials.experiment_name))
