@@ -78,7 +78,7 @@ def top_items(
 
 
 def nearest_neighbors(
-    vectors: DataFrame, k: int, n_orders: int = 10, block_size: int = 1024, seed: int = 42
+    vectors: DataFrame, k: int, n_orders: int = 8, block_size: int = 1024, seed: int = 42
 ) -> DataFrame:
     """Find ``k`` neighbours of high cosine ``similarity`` for each vector that is not all zero.
 
