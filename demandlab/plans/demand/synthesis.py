@@ -13,7 +13,8 @@ from demandlab.functions.numbers import finite_or_null, round_scaled
 from demandlab.operators.joins import lookup_join
 from demandlab.operators.ranking import with_positions
 from demandlab.plans.demand.records import distinct_sales, with_profiles
-from demandlab.session import materialize, task_count
+from demandlab.session import local_table, materialize, task_count
+from demandlab.sources.schemas import SCHEMAS, schema_text
 from demandlab.sources.tables import read_table, read_tables
 
 # The market that synthetic sales are drawn from: shares, ranges, shapes and decimal places.
@@ -25,6 +26,14 @@ SPEND_SHAPES = (2, 5)
 NOISE_SHARE = 0.1
 DECIMALS = {"price": 2, "competitor_price": 2, "marketing_spend": 3, "avg_rating": 2}
 
+# Four consumer electronics categories to start from, with the columns of ``category_profiles``.
+ELECTRONICS_PROFILES = (
+    ("smartphones", 500, 299, 1299, -0.3, 150, 80),
+    ("laptops", 200, 499, 2499, -0.15, 100, 40),
+    ("tablets", 300, 199, 999, -0.25, 120, 60),
+    ("accessories", 400, 9, 149, -0.2, 150, 80),
+)
+
 _ROWS_PER_TASK = 5_000_000
 
 
@@ -44,6 +53,11 @@ def synthesize_sales_table(
     return synthesize_sales(sales.select("store_id").distinct(), profiles, end, n_days, seed)
 
 
+def electronics_profiles(spark: SparkSession) -> DataFrame:
+    """Give the built-in profiles, for synthesizing sales before there are any of one's own."""
+    return local_table(spark, ELECTRONICS_PROFILES, schema_text(SCHEMAS["category_profiles"]))
+
+
 def select_profiles(profiles: DataFrame, categories: Sequence[str]) -> DataFrame:
     """Keep the profiles of the given categories; a category without one is an error."""
     selected = profiles.where(F.col("category").isin(list(categories)))
@@ -90,6 +104,14 @@ def synthesize_sales(
     )
 
 
+def as_sales_feed(synthetic: DataFrame) -> DataFrame:
+    """Give synthetic days the columns of ``daily_sales``, so that every demand job accepts them."""
+    numbered = with_positions(synthetic, [], ["sale_day", "store_id", "category"])
+    midnight = F.col("sale_day").cast("timestamp_ntz")
+    added = {"sale_id": F.col("position"), "sale_date": midnight, "received_at": midnight}
+    return numbered.withColumns(added).select(*SCHEMAS["daily_sales"])
+
+
 def perturb_market_inputs(spark: SparkSession, data_dir: str, *, seed: int = 42) -> DataFrame:
     """Vary the prices, ratings and demand of reported records, for stress tests of models."""
     return perturb(*read_tables(spark, data_dir, "daily_sales", "category_profiles"), seed)

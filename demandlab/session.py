@@ -4,6 +4,7 @@ import math
 import tempfile
 import uuid
 from collections.abc import Iterable, Mapping
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,14 @@ from pyspark.sql.types import StructType
 
 SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.ui.enabled": "false",
+    # Training and searching run many short queries; these three lower the fixed cost of each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.ui.enabled": "false",
 }
 
 
@@ -36,12 +38,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting unset: a cluster has no temporary folder that all
     executors see and that outlives them.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
+    context, folder = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if folder and not (current and urlsplit(folder).path.strip("./") in current):
+        context.setCheckpointDir(folder)
+    elif not current:
+        if context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="demandlab-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="demandlab-"))
     return context.getCheckpointDir()
 
 

@@ -167,6 +167,15 @@ def test_synthetic_days_do_not_depend_on_what_else_is_asked_for(spark, small_dir
         synthesize(categories=["phones", "cameras"])
 
 
+def test_built_in_profiles_give_a_feed_to_train_on(spark, tmp_path):
+    stores, profiles = spark.range(1).toDF("store_id"), synthesis.electronics_profiles(spark)
+    feed = synthesis.as_sales_feed(synthesis.synthesize_sales(stores, profiles, date(2024, 3, 1)))
+    feed.write.parquet(f"{tmp_path}/daily_sales.parquet")
+    table = to_frame(prepare_training_table(spark, str(tmp_path)))
+    assert list(table.groupby(["category", "split"]).size()) == [750, 250] * 4
+    assert set(table.stock_code) == {0, 1, 2}
+
+
 def test_perturbations_stay_in_their_ranges(spark, medium_dir):
     sales = read_frame(medium_dir, "daily_sales").drop_duplicates("sale_id")
     sales = sales.merge(read_frame(medium_dir, "category_profiles"))
