@@ -9,10 +9,12 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from demandlab.functions.numbers import as_column
+
 _TASKS_PER_CORE = 4
 
 
@@ -57,6 +59,16 @@ def records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(index, 1).to_pylist()[0]
 
 
+def group_name(by: Sequence[str]) -> Column:
+    """Identify a group by one text, whatever the types of its key."""
+    return F.to_json(F.struct(*by))
+
+
+def each_block(n_blocks: Column | str) -> Column:
+    """Repeat a row once for every block number."""
+    return F.explode(F.sequence(F.lit(0), as_column(n_blocks) - 1))
+
+
 def meet_in_blocks(
     left: DataFrame,
     right: DataFrame,

@@ -1,4 +1,4 @@
-"""Scoring with a second-order factorization machine (Rendle 2010) that is held as a table.
+"""Scoring with a factorization machine that is held as a table.
 
 The table has one row per term: ``term`` names the field, that field's own column holds the value
 (``user_id`` for 'user', ``device`` for 'device'), and ``weight`` and ``factors`` are the

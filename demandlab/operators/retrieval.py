@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlab.operators.blocks import from_matrix, meet_in_blocks, to_matrix, to_vector
+from demandlab.operators.blocks import each_block, from_matrix, meet_in_blocks, to_matrix, to_vector
 from demandlab.operators.joins import lookup_join
 from demandlab.operators.ranking import top_per_group, with_positions
 from demandlab.session import materialize, task_count
@@ -44,13 +44,11 @@ def top_items(
         .agg(F.collect_set(item).alias("seen"))
     )
     askers = (
-        users.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
+        users.withColumn("shard", each_block(F.lit(n_shards)))
         .join(seen_lists, [user, "shard"], "left")
         .withColumn("block", block)
     )
-    offers = items.select(
-        "*", shard, F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block")
-    )
+    offers = items.select("*", shard, each_block(F.lit(n_blocks)).alias("block"))
 
     def best_of_shard(asking: pa.Table, offered: pa.Table) -> pa.Table:
         if not offered.num_rows:

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from demandlab.functions import parts
 from demandlab.functions.demand import FEATURES, LABEL
 from demandlab.functions.metrics import regression_metrics
-from demandlab.operators.boosting import TrainingSet, predict
+from demandlab.operators.boosting import TrainingSet, TreeSettings, predict
 from demandlab.operators.splits import holdout_split, is_train
-from demandlab.operators.trees import TreeSettings
 from demandlab.plans.demand.records import complete_sales, distinct_sales
 from demandlab.plans.demand.training import as_model_rows, stock_codes
 from demandlab.reporting import report
@@ -19,9 +18,8 @@ from demandlab.session import checkpoint
 from demandlab.sources.store import Store, Transaction
 from demandlab.sources.tables import read_table
 
-CATEGORY_SETTINGS = TreeSettings(n_trees=100, max_depth=4, learning_rate=0.1, min_leaf=5)
+CATEGORY_SETTINGS = TreeSettings(n_trees=50, max_depth=4, learning_rate=0.2, min_leaf=5)
 STORE_SETTINGS = TreeSettings(n_trees=50, max_depth=3, learning_rate=0.15, min_leaf=5)
-CURVE_SETTINGS = TreeSettings(n_trees=50, max_depth=4, learning_rate=0.2, min_leaf=5)
 _CATEGORY = ("category",)
 _SERIES = ("store_id", "category")
 
@@ -123,7 +121,7 @@ def boosting_learning_curve(
     spark: SparkSession,
     data_dir: str,
     *,
-    settings: TreeSettings = CURVE_SETTINGS,
+    settings: TreeSettings = CATEGORY_SETTINGS,
     test_size: float = 0.25,
     min_rows: int = 50,
 ) -> DataFrame:

@@ -7,9 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlab.operators.factorization import MachineSettings
+from demandlab.operators.factorization import Machine, MachineSettings
 from demandlab.operators.joins import lookup_join
-from demandlab.operators.machine import Machine
 from demandlab.operators.ranking import top_per_group, with_positions
 from demandlab.operators.retrieval import nearest_neighbors, top_items
 from demandlab.plans.recommender.records import (

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlab.functions.numbers import finite_or_null, is_finite
+from demandlab.operators.factorization import Machine
 from demandlab.operators.joins import lookup_join
-from demandlab.operators.machine import Machine
 from demandlab.operators.ranking import latest_per_key
 from demandlab.sources.schemas import SCHEMAS
 from demandlab.sources.tables import read_table

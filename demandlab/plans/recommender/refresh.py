@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlab.functions.numbers import is_finite
+from demandlab.operators.factorization import BIAS, Machine, term_name
 from demandlab.operators.joins import lookup_join
 from demandlab.operators.least_squares import fit_ridge
-from demandlab.operators.machine import BIAS, Machine, term_name
 from demandlab.plans.recommender.records import (
     SERVICE_FIELDS,
     distinct_plays,

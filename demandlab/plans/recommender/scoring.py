@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from demandlab.functions.metrics import regression_metrics
 from demandlab.functions.numbers import is_finite
+from demandlab.operators.factorization import Machine
 from demandlab.operators.joins import lookup_join
-from demandlab.operators.machine import Machine
 from demandlab.operators.quantiles import area_under_roc
 from demandlab.plans.recommender.records import (
     SERVICE_FIELDS,

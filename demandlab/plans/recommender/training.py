@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from demandlab.functions.dates import utc_now
 from demandlab.functions.metrics import regression_metrics
 from demandlab.functions.text import named_map
-from demandlab.operators.factorization import MachineSettings, MachineTrainer
-from demandlab.operators.machine import Machine
+from demandlab.operators.factorization import Machine, MachineSettings, MachineTrainer
 from demandlab.operators.splits import holdout_split, is_train
 from demandlab.plans.recommender.records import (
     FEATURE_TABLES,

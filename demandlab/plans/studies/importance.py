@@ -11,11 +11,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlab.operators.boosting import TrainingSet, settings_column
+from demandlab.operators.boosting import TrainingSet, TreeSettings, settings_column
 from demandlab.operators.joins import lookup_join
 from demandlab.operators.quantiles import frequency_bin
 from demandlab.operators.ranking import with_running_sums
-from demandlab.operators.trees import TreeSettings
 from demandlab.plans.studies.parameters import AXIS, scored_settings
 from demandlab.session import checkpoint, materialize
 from demandlab.sources.tables import read_tables

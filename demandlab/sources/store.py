@@ -15,6 +15,7 @@ from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandlab.session import local_table, scratch_folder
@@ -96,10 +97,10 @@ class Transaction(Store):
             written = {_WHOLE: path}
         else:
             # Rebalancing gathers a part's rows into few files, yet splits parts that are large.
-            labelled = rows.withColumn(_PART, part).hint("rebalance", _PART)
+            labelled = rows.withColumn(_PART, _label(part)).hint("rebalance", _PART)
             labelled.write.partitionBy(_PART).parquet(f"{self.folder}/{path}")
             written = {
-                name.removeprefix(f"{_PART}="): f"{path}/{name}"
+                unquote(name.removeprefix(f"{_PART}=")): f"{path}/{name}"
                 for name in files.list_names(f"{self.folder}/{path}")
                 if name.startswith(f"{_PART}=")
             }
@@ -169,4 +170,9 @@ class Transaction(Store):
     def _parts_of(rows: DataFrame, part: Column | None) -> list[str]:
         if part is None:
             return [_WHOLE]
-        return [row[0] for row in rows.select(part).distinct().collect()]
+        return [row[0] for row in rows.select(_label(part)).distinct().collect()]
+
+
+def _label(part: Column) -> Column:
+    """Spark would give null and empty values a folder name of its own."""
+    return F.coalesce(F.nullif(part.cast("string"), F.lit("")), F.lit("none"))

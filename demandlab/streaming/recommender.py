@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from demandlab.functions import parts
 from demandlab.functions.dates import day_of
 from demandlab.functions.numbers import finite_or_null
-from demandlab.operators.machine import Machine
+from demandlab.operators.factorization import Machine
 from demandlab.operators.upserts import upsert_sums
 from demandlab.plans.recommender.ingest import USERS
 from demandlab.plans.recommender.records import SERVICE_FIELDS, distinct_plays, read_service_model

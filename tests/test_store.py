@@ -46,11 +46,11 @@ def test_an_update_rewrites_only_the_parts_that_it_touches(spark):
         with store.transaction() as change:
             rows = local_table(spark, amounts, "key string, n long")
             upsert_sums(change, "totals", rows, ["key"], part)
-        return {name: store.read("totals", [name]).inputFiles() for name in "ab"}
+        return {name: store.read("totals", [name]).inputFiles() for name in ("a", "b/%")}
 
-    before, after = add(("a", 1), ("b", 2)), add(("b", 3), ("c", 4))
-    assert before["a"] == after["a"] and before["b"] != after["b"]
-    assert_same_rows(store.read("totals"), [("a", 1), ("b", 5), ("c", 4)])
+    before, after = add(("a", 1), ("b/%", 2), (None, 3)), add(("b/%", 3), (None, 4), ("c", 5))
+    assert before["a"] == after["a"] and before["b/%"] != after["b/%"]
+    assert_same_rows(store.read("totals"), [("a", 1), ("b/%", 5), (None, 7), ("c", 5)])
 
 
 def test_many_appends_leave_few_folders(spark, monkeypatch):
