@@ -21,7 +21,8 @@ def lookup_join(
     adaptive execution splits the partitions of hot keys over many tasks. It can only do so where
     both sides are shuffled for the join alone, which a plain join loses as soon as an aggregation
     on the same key comes before or after it. The null-safe comparison gives the join shuffle keys
-    of its own, so the split always applies.
+    of its own, which keeps the split possible. Two lookups on one key in a row do share a shuffle;
+    they need ``forceOptimizeSkewedJoin``, or another key between them.
     """
     aliases = {name: f"_lookup_{name}" for name in on}
     condition = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]

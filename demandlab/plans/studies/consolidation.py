@@ -149,7 +149,7 @@ def _current_files(
         return materialize(latest.select(*FILE_KEY, "experiment_name"))
 
     if artifact_root is not None:
-        listed = materialize(list_artifacts(owners, artifact_root))
+        listed = list_artifacts(owners, artifact_root)
         failed = F.col("error").isNotNull()
         report(listed.where(failed), "Folder not listed", [*FILE_KEY, "error"], logging.ERROR)
         return read_artifacts(newest(listed.where(~failed & is_study_file(folder))), artifact_root)

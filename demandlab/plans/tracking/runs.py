@@ -43,6 +43,7 @@ def read_live_runs(change: Transaction, data_dir: str, names: Sequence[str] | No
     if names is None:
         wanted = read_table(spark, data_dir, "tuning_configs").select("experiment_name")
     else:
+        names = [names] if isinstance(names, str) else names
         wanted = local_table(spark, [(name,) for name in names], "experiment_name string")
     experiments, runs = read_tables(spark, data_dir, "experiments", "runs")
     unknown = wanted.join(experiments, "experiment_name", "left_anti").distinct()

@@ -17,7 +17,7 @@ def stream_daily_demand(
 ) -> DataFrame:
     """Keep daily units per category current under late, repeated and restated sales records."""
     sales = stream_table(spark, data_dir, "daily_sales", pace.files_per_batch)
-    return feed(sales, output, update_daily_totals, pace).read("daily_totals")
+    return feed("daily_demand", sales, output, update_daily_totals, pace).read("daily_totals")
 
 
 def update_daily_totals(change: Transaction, sales: DataFrame) -> None:

@@ -24,7 +24,7 @@ def stream_user_features(
 ) -> DataFrame:
     """Keep each user's current features up to date as records stream in."""
     records = stream_table(spark, data_dir, USERS.table, pace.files_per_batch)
-    return USERS.current(feed(records, output, USERS.ingest, pace)).select(
+    return USERS.current(feed("user_features", records, output, USERS.ingest, pace)).select(
         "user_id",
         "record_id",
         "event_time",
@@ -40,7 +40,7 @@ def stream_game_activity(
 ) -> DataFrame:
     """Maintain each game's plays, stakes and ratings over the seven days up to every day."""
     plays = stream_table(spark, data_dir, "interactions", pace.files_per_batch)
-    totals = feed(plays, output, update_game_activity, pace).read("game_activity")
+    totals = feed("game_activity", plays, output, update_game_activity, pace).read("game_activity")
     mean_rating = F.try_divide("rating_sum", "n_ratings")
     return totals.withColumn("mean_rating", mean_rating).drop("rating_sum")
 
@@ -79,7 +79,7 @@ def stream_rating_errors(
     """Score plays as they arrive with the model in service, and keep its daily error current."""
     plays = stream_table(spark, data_dir, "interactions", pace.files_per_batch)
     update = partial(update_rating_errors, model=read_service_model(spark, data_dir))
-    totals = feed(plays, output, update, pace).read("daily_errors")
+    totals = feed("rating_errors", plays, output, update, pace).read("daily_errors")
     return totals.select(
         "event_day",
         "n_scored",

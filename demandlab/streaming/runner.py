@@ -30,12 +30,16 @@ CATCH_UP = Pace()
 
 
 def feed(
+    name: str,
     stream: DataFrame,
     output: str | None,
     update: Callable[[Transaction, DataFrame], None],
     pace: Pace = CATCH_UP,
 ) -> Store:
-    """Apply ``update`` to every batch of the stream, and return the store when the stream ends."""
+    """Apply ``update`` to every batch of the stream, and return the store when the stream ends.
+
+    The store remembers under ``name`` how far the stream has come.
+    """
     spark = stream.sparkSession
     folder = Store(spark, output).folder
 
@@ -46,7 +50,7 @@ def feed(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{folder}/_stream")
+        .option("checkpointLocation", f"{folder}/_streams/{name}")
         .trigger(**trigger)
         .foreachBatch(apply)
         .start()

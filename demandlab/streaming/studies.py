@@ -58,7 +58,7 @@ def stream_best_trials(
         keys, part = known.select("study_id"), parts.by_hash("study_id")
         replace_keys(change, "study_standings", standings, keys, part)
 
-    return feed(totals, output, publish, pace).read("study_standings")
+    return feed("best_trials", totals, output, publish, pace).read("study_standings")
 
 
 def stream_study_files(
@@ -71,7 +71,8 @@ def stream_study_files(
 ) -> DataFrame:
     """Decode study files as runs upload them; a newer upload replaces the study's trials."""
     artifacts = stream_table(spark, data_dir, "run_artifacts", pace.files_per_batch)
-    store = feed(study_files(artifacts, folder, "uploaded_at"), output, update_studies, pace)
+    files = study_files(artifacts, folder, "uploaded_at")
+    store = feed("study_files", files, output, update_studies, pace)
     current = store.read("current_trials")
     return current.select("study_name", "trial_number", "run_id", "state", "value")
 

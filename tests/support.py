@@ -93,8 +93,7 @@ def assert_matches_sql(result: pa.Table, statement: str, data_dir: str) -> None:
 
 
 def final_plan(rows: DataFrame) -> str:
-    """Run a query and give its plan as adaptive execution left it."""
-    rows.collect()
+    """Give the plan of a query that has run, as adaptive execution left it."""
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain()
     return printed.getvalue().partition("== Initial Plan ==")[0]

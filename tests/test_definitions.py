@@ -1,10 +1,12 @@
 """Every job that has a SQL definition returns what it states."""
 
+import re
+
 import pytest
 
 from demandlab.cli import find_jobs
 from demandlab.definitions import sql_definitions
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, final_plan
 
 JOBS = find_jobs()
 DEFINITIONS = sql_definitions()
@@ -12,7 +14,9 @@ DEFINITIONS = sql_definitions()
 
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_sample_tables(spark, small_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_dir).toArrow(), DEFINITIONS[name], small_dir)
+    result = JOBS[name](spark, small_dir)
+    assert_matches_sql(result.toArrow(), DEFINITIONS[name], small_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", final_plan(result))
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
@@ -20,3 +24,12 @@ def test_awkward_tables(spark, awkward_dir, many_partitions, name):
     result = JOBS[name](spark, awkward_dir).toArrow()
     assert result.num_rows > 0
     assert_matches_sql(result, DEFINITIONS[name], awkward_dir)
+
+
+def test_filters_and_columns_reach_the_scan(spark, small_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
+    result = JOBS["promotion_scenario"](spark, small_dir)
+    result.collect()
+    (scan,) = [line for line in final_plan(result).splitlines() if "daily_sales" in line]
+    assert "EqualTo(is_promo,0)" in scan and "LessThan(price,Infinity)" in scan
+    assert "received_at" not in scan
