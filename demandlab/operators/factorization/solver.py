@@ -16,9 +16,9 @@ class MachineSettings(NamedTuple):
     """How to train. With ``logistic``, labels are 0 or 1 and scores are log-odds."""
 
     n_factors: int = 8
-    learning_rate: float = 0.5
+    learning_rate: float = 0.7
     penalty: float = 4.0
-    n_passes: int = 8
+    n_passes: int = 6
     logistic: bool = False
 
     @property
@@ -33,6 +33,12 @@ class Fit(NamedTuple):
     settings: MachineSettings
     shared: np.ndarray
 
+    @property
+    def derivatives_shape(self) -> tuple[int, ...]:
+        """The shape of what :func:`slope_and_curvature` gives."""
+        width, n_terms = self.shared.shape
+        return n_terms, 1 + width, width
+
     @property
     def has_diverged(self) -> bool:
         """Whether the steps were too large for the parameters to stay finite."""
@@ -130,13 +136,18 @@ def _solve_owners(
         for row, weighted in enumerate(inputs * curvature):
             hessian[:, row, row:] += np.add.reduceat(inputs[row:] * weighted, starts, axis=1).T
             hessian[:, row:, row] = hessian[:, row, row:]
-        try:
-            own[:, present] -= np.linalg.solve(hessian, gradient[..., None])[..., 0].T
-        except np.linalg.LinAlgError:
-            return np.full_like(own, np.nan)
+        own[:, present] -= solve_each(hessian, gradient).T
     return own
 
 
+def solve_each(matrices: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Solve a stack of linear systems. Only a diverged fit has singular ones; it gets NaN."""
+    try:
+        return np.linalg.solve(matrices, targets[..., None])[..., 0]
+    except np.linalg.LinAlgError:
+        return np.full_like(targets, np.nan)
+
+
 def owner_terms(block: Block, fit: Fit) -> np.ndarray:
     """Give the term of each of the block's owners, zero for those that have none of their own."""
     part = _shared_part(block.train, fit.shared)
@@ -151,7 +162,11 @@ def validation_errors(block: Block, fit: Fit) -> np.ndarray:
 
 
 def slope_and_curvature(block: Block, fit: Fit) -> np.ndarray:
-    """Sum the first and second derivative of the loss for every shared parameter."""
+    """Give every shared term its gradient of the loss, followed by the rows of its Hessian.
+
+    The diagonal alone would not do. Where one user dominates a game, its factors all pull the same
+    way, and a step that treats them as independent overshoots several times.
+    """
     owners, train, _ = block
     partial, inputs = _shared_part(train, fit.shared)
     own = _solve_owners(train, partial, inputs, fit.settings, len(owners))
@@ -159,12 +174,14 @@ def slope_and_curvature(block: Block, fit: Fit) -> np.ndarray:
     slope, curvature = _loss_derivatives(scores, train.label, fit.settings)
     inputs[1:] += own[1:].take(train.owner, axis=1)
 
-    totals = np.zeros((2, *fit.shared.shape))
-    n_slots = fit.shared.shape[1]
-    for slots, values in zip(train.slots.astype(np.intp), train.values):
-        for row, total in enumerate(inputs):
-            others = total - fit.shared[row].take(slots) * values if row else total
-            change = others * values
-            totals[0, row] += np.bincount(slots, change * slope, n_slots)
-            totals[1, row] += np.bincount(slots, change * change * curvature, n_slots)
+    totals = np.zeros(fit.derivatives_shape)
+    for slots, values in zip(train.slots, train.values):
+        order = np.argsort(slots)
+        present, starts = np.unique(slots[order], return_index=True)
+        for slot, rows in zip(present, np.split(order, starts[1:])):
+            change, value = inputs.take(rows, axis=1), values[rows]
+            change[1:] -= fit.shared[1:, [slot]] * value
+            change *= value
+            totals[slot, 0] += change @ slope[rows]
+            totals[slot, 1:] += (change * curvature[rows]) @ change.T
     return totals

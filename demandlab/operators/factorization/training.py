@@ -23,6 +23,7 @@ from demandlab.operators.factorization.solver import (
     owner_terms,
     pack_block,
     slope_and_curvature,
+    solve_each,
     unpack_block,
     validation_errors,
 )
@@ -31,7 +32,7 @@ from demandlab.session import checkpoint, materialize, task_count
 
 BLOCK_ROWS = 200_000
 BUSY_ROWS = 10_000
-TERMS_PER_FIELD = 65_536
+TERMS_PER_FIELD = 32_768
 _MOMENTUM = 0.5
 _INITIAL_SPREAD = 0.1
 # A shared term's factor penalty grows by one share per this many examples. With a fixed penalty,
@@ -95,10 +96,10 @@ class MachineTrainer:
         velocities = [np.zeros_like(fit.shared) for fit in fits]
         for number in range(max(settings.n_passes for settings in candidates)):
             active = {i: fit for i, fit in enumerate(fits) if number < fit.settings.n_passes}
-            totals = self._sum(active, slope_and_curvature, lambda fit: (2, *fit.shared.shape))
+            totals = self._sum(active, slope_and_curvature, lambda fit: fit.derivatives_shape)
             for model, fit in active.items():
                 with np.errstate(all="ignore"):
-                    step = damping * _newton_step(fit, *totals[model], counts)
+                    step = damping * _newton_step(fit, totals[model], counts)
                     velocities[model] = _MOMENTUM * velocities[model] - step
                     fits[model] = fit._replace(shared=fit.shared + velocities[model])
         return fits
@@ -209,14 +210,16 @@ class MachineTrainer:
             shared.destroy()
 
 
-def _newton_step(fit: Fit, slope: np.ndarray, curvature: np.ndarray, n: np.ndarray) -> np.ndarray:
+def _newton_step(fit: Fit, derivatives: np.ndarray, n: np.ndarray) -> np.ndarray:
     """Add the penalties of terms with ``n`` examples each. The bias has none, and no factors."""
-    penalties = fit.settings.penalties[:, None] * np.ones_like(n)
-    penalties[1:] *= 1 + n / _EXAMPLES_PER_PENALTY
-    penalties[0, _BIAS_SLOT] = 0.0
-    step = (slope + penalties * fit.shared) / np.maximum(curvature + penalties, 1e-9)
-    step[1:, _BIAS_SLOT] = 0.0
-    return fit.settings.learning_rate * step
+    penalties = np.tile(fit.settings.penalties, (len(n), 1))
+    penalties[:, 1:] *= 1 + n[:, None] / _EXAMPLES_PER_PENALTY
+    gradients = derivatives[:, 0] + penalties * fit.shared.T
+    steps = solve_each(derivatives[:, 1:] + penalties[:, None] * np.eye(len(fit.shared)), gradients)
+    slope, curvature = derivatives[_BIAS_SLOT, :2, 0]
+    steps[_BIAS_SLOT] = 0.0
+    steps[_BIAS_SLOT, 0] = slope / (curvature or 1.0)
+    return fit.settings.learning_rate * steps.T
 
 
 def _digest(column: str, n_values: int, n_terms: int) -> Column:

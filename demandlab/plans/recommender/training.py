@@ -39,7 +39,7 @@ ALL_FIELDS = (*CORE_FIELDS, "market", *NUMERIC_ATTRIBUTES)
 RATING_SETTINGS = MachineSettings()
 SEARCH_SPACE = (
     ("n_factors", "int", 2.0, 12.0, False, None),
-    ("learning_rate", "float", 0.2, 0.8, True, None),
+    ("learning_rate", "float", 0.3, 1.0, True, None),
     ("penalty", "float", 1.0, 16.0, True, None),
 )
 _RATING_METRICS = ("mse", "rmse", "mae", "r2")
