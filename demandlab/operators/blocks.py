@@ -5,6 +5,7 @@ rows again, and sends back only sums.
 """
 
 import io
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -15,7 +16,10 @@ from pyspark.sql.types import StructType
 
 from demandlab.functions.numbers import as_column
 
+MAX_COLLECTED_CELLS = 1 << 24
 _TASKS_PER_CORE = 4
+_PIECE_CELLS = 1 << 13
+_PIECE_SCHEMA = "model bigint, start bigint, cells binary"
 
 
 def pack(arrays: Iterable[np.ndarray]) -> bytes:
@@ -98,31 +102,44 @@ def sum_over_blocks(
 ) -> dict[int, np.ndarray]:
     """Measure every block for several models at once, and add up each model's arrays.
 
-    ``measure`` yields ``(model, array)`` for one row of ``blocks``. Tasks add up their own blocks,
-    and a shuffle by array cell adds up the tasks. What is collected has the given ``shapes``,
-    however many rows there are.
+    ``measure`` yields ``(model, array)`` for one row of ``blocks``, in the given ``shapes``. Each
+    task adds up its own blocks. If the tasks' subtotals could together exceed
+    ``MAX_COLLECTED_CELLS``, they are first added up in a shuffle, piece by piece.
     """
 
     def subtotals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {}
-        for block in records(batches):
-            for model, array in measure(block):
-                totals[model] = totals.get(model, 0.0) + array.ravel()
-        for model, total in totals.items():
-            cells = np.flatnonzero(total)
-            columns = {"model": np.full(len(cells), model), "cell": cells, "value": total[cells]}
-            yield pa.record_batch(columns)
+        totals = _add_up(pair for block in records(batches) for pair in measure(block))
+        return _to_pieces(
+            ((model, start), total.ravel()[start : start + _PIECE_CELLS])
+            for model, total in totals.items()
+            for start in range(0, total.size, _PIECE_CELLS)
+        )
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _to_pieces(_add_up(_from_pieces(batches)).items())
 
     n_tasks = _TASKS_PER_CORE * blocks.sparkSession.sparkContext.defaultParallelism
-    summed = (
-        blocks.coalesce(n_tasks)
-        .mapInArrow(subtotals, "model bigint, cell bigint, value double")
-        .groupBy("model", "cell")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
-    )
-    models, cells, values = map(to_vector, summed.columns)
+    pieces = blocks.coalesce(n_tasks).mapInArrow(subtotals, _PIECE_SCHEMA)
+    if n_tasks * sum(map(math.prod, shapes.values())) > MAX_COLLECTED_CELLS:
+        pieces = pieces.repartition("model", "start").mapInArrow(merge, _PIECE_SCHEMA)
     totals = {model: np.zeros(shape) for model, shape in shapes.items()}
-    for model, total in totals.items():
-        total.flat[cells[models == model]] = values[models == model]
+    for (model, start), cells in _from_pieces(pieces.toArrow().to_batches()):
+        totals[model].ravel()[start : start + len(cells)] += cells
+    return totals
+
+
+def _add_up(pairs: Iterable[tuple]) -> dict:
+    totals = {}
+    for key, array in pairs:
+        totals[key] = totals.get(key, 0.0) + array
     return totals
+
+
+def _to_pieces(pieces: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    for (model, start), cells in pieces:
+        yield pa.record_batch({"model": [model], "start": [start], "cells": [cells.tobytes()]})
+
+
+def _from_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for piece in records(batches):
+        yield (piece["model"], piece["start"]), np.frombuffer(piece["cells"])

@@ -58,9 +58,7 @@ def warm_start(
     trace = []
     try:
         for step in range(n_steps + 1):
-            errors = model.combine(cells, SERVICE_FIELDS, partitioned_by="user_id").withColumn(
-                "error", F.col("weight") + model.bias - F.col("mean_rating")
-            )
+            errors = _with_errors(cells, model)
             if step < n_steps:
                 moved = materialize(_descend(model, errors, learning_rate))
                 totals = moved.where(F.col("term") == BIAS).first()
@@ -95,6 +93,14 @@ def _rating_cells(model: Machine, interactions: DataFrame) -> DataFrame:
     )
 
 
+def _with_errors(cells: DataFrame, model: Machine) -> DataFrame:
+    # A plain number would become part of the generated code, which every step would then compile
+    # and warm up anew. An entry of a map is passed as data.
+    bias = F.create_map(F.lit(True), F.lit(model.bias))[F.col("n") > 0]
+    combined = model.combine(cells, SERVICE_FIELDS, partitioned_by="user_id")
+    return combined.withColumn("error", F.col("weight") + bias - F.col("mean_rating"))
+
+
 def _error_totals() -> list[Column]:
     rmse = F.expr("sqrt(sum(n * (error * error + variance)) / sum(n))")
     return [F.sum("n").alias("n"), rmse.alias("rmse")]

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandlab.operators.ancestry import find_roots
+from demandlab.operators.blocks import sum_over_blocks
 from demandlab.operators.dominance import non_dominated
 from demandlab.operators.encoding import label_codes
 from demandlab.operators.joins import as_of_join, lookup_join
@@ -137,6 +138,17 @@ def test_roots_of_a_long_chain_beside_cycles(spark):
     assert_same_rows(find_roots(links, "id", "parent"), expected)
 
 
+@pytest.mark.parametrize("limit", [0, 10**9])
+def test_block_sums_with_and_without_a_shuffle(spark, monkeypatch, limit):
+    monkeypatch.setattr("demandlab.operators.blocks.MAX_COLLECTED_CELLS", limit)
+    pattern = np.arange(30_000.0).reshape(3, -1)
+    shapes = dict.fromkeys(range(3), pattern.shape)
+    totals = sum_over_blocks(
+        spark.range(0, 10, 1, 4), lambda row: [(row["id"] % 2, row["id"] * pattern)], shapes
+    )
+    assert all(np.array_equal(totals[model], n * pattern) for model, n in enumerate([20, 25, 0]))
+
+
 def test_linear_fit_is_accurate_far_from_zero_and_null_if_not_unique(spark):
     random = np.random.default_rng(4)
     a, b, noise = random.normal(size=(3, 80))
