@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from demandlab.functions.numbers import as_column
 
-MAX_COLLECTED_CELLS = 1 << 24
+MAX_COLLECTED_CELLS = 1 << 21
 _TASKS_PER_CORE = 4
 _PIECE_CELLS = 1 << 13
 _PIECE_SCHEMA = "model bigint, start bigint, cells binary"

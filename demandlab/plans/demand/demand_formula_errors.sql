@@ -1,3 +1,4 @@
+-- Grade the demand formula against what stores reported.
 WITH complete AS (
     SELECT DISTINCT * FROM daily_sales
     WHERE COLUMNS(*) IS NOT NULL AND isfinite(price) AND isfinite(competitor_price)

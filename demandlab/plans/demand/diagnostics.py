@@ -19,7 +19,11 @@ from demandlab.sources.tables import read_table, read_tables
 
 
 def demand_formula_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far the demand formula is from reported sales, per category and month."""
+    """Grade the demand formula against what stores reported.
+
+    Error metrics per category and calendar month show where a profile has drifted and should be
+    calibrated again.
+    """
     return formula_errors(*read_tables(spark, data_dir, "daily_sales", "category_profiles"))
 
 
@@ -34,7 +38,10 @@ def formula_errors(sales: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def observed_demand_lifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how reported sales move with month, promotion, weekend, discount and stock level."""
+    """Compare mean sales at each month, flag, discount and stock level with the category's mean.
+
+    No model is involved, so these lifts are a plain check on the boosts that the profiles assume.
+    """
     return demand_lifts(read_table(spark, data_dir, "daily_sales"))
 
 
@@ -62,7 +69,10 @@ def demand_lifts(sales: DataFrame) -> DataFrame:
 
 
 def feature_label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check how strongly each of the eight features moves with units sold in each category."""
+    """Correlate every feature with units sold, category by category.
+
+    Run before training, this exposes features that are constant, broken or unrelated to demand.
+    """
     return correlations(read_table(spark, data_dir, "daily_sales"))
 
 
@@ -85,7 +95,10 @@ def correlations(sales: DataFrame) -> DataFrame:
 
 
 def feature_quantile_cuts(spark: SparkSession, data_dir: str, *, n_bins: int = 32) -> DataFrame:
-    """Find approximate equal-frequency cut points of the continuous features per category."""
+    """Sketch the distribution of each continuous feature as the borders of equally full bins.
+
+    The cuts of a category profile its prices, spend and ratings, and can serve as histogram bins.
+    """
     return quantile_cuts(read_table(spark, data_dir, "daily_sales"), n_bins)
 
 
@@ -105,7 +118,11 @@ def quantile_cuts(sales: DataFrame, n_bins: int = 32) -> DataFrame:
 def calibrate_category_profiles(
     spark: SparkSession, data_dir: str, *, min_rows: int = 50
 ) -> DataFrame:
-    """Re-estimate the demand formula's coefficients for each category from reported sales."""
+    """Fit fresh constants for the demand formula by least squares.
+
+    Profiles are set by hand and age; the fitted coefficients say what the sales support. Categories
+    with fewer than ``min_rows`` usable records get no row.
+    """
     sales, profiles = read_tables(spark, data_dir, "daily_sales", "category_profiles")
     return calibrate(sales, profiles, min_rows)
 

@@ -1,3 +1,4 @@
+-- Replay past days at each discount level.
 WITH complete AS (
     SELECT DISTINCT * FROM daily_sales
     WHERE COLUMNS(*) IS NOT NULL AND isfinite(price) AND isfinite(competitor_price)

@@ -1,3 +1,4 @@
+-- Correlate every feature with units sold, category by category.
 WITH complete AS (
     SELECT DISTINCT * FROM daily_sales
     WHERE COLUMNS(*) IS NOT NULL AND isfinite(price) AND isfinite(competitor_price)

@@ -11,7 +11,11 @@ from demandlab.sources.tables import read_table
 
 
 def calendar_season_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive weekday (Monday is 0), weekend, month, seasonal factor and promotion propensity."""
+    """Turn each record's date into the calendar inputs of the demand formula.
+
+    ``day_of_week`` counts from Monday as 0. The weekend comes from the calendar, because stores
+    disagree on which days they flag.
+    """
     return distinct_sales(read_table(spark, data_dir, "daily_sales"), "sale_date").select(
         "sale_id",
         F.weekday("sale_date").alias("day_of_week"),
@@ -25,7 +29,10 @@ def calendar_season_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_effect_features(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Derive the discounted price, its effects on demand and the stock multiplier.
+    """Break out the price and stock terms of the demand formula for each record.
+
+    They explain a forecast: how much the discounted price, the competitor and scarcity each
+    contribute.
 
     Records of categories without a profile are reported and go to ``rejected_sales``.
     """
@@ -42,7 +49,9 @@ def price_effect_features(
 
 
 def score_demand(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Compute the units that the demand formula expects, and how many more were sold.
+    """Apply the demand formula to each record.
+
+    ``residual`` is sold minus expected units, so days that the formula cannot explain stand out.
 
     Records of categories without a profile are reported and go to ``rejected_sales``.
     """

@@ -1,3 +1,4 @@
+-- Give every series of a store and category a row for every day.
 WITH records AS (
     SELECT DISTINCT *, sale_date::DATE AS sale_day FROM daily_sales
 ), calendar AS (

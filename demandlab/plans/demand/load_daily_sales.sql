@@ -1,3 +1,4 @@
+-- Turn the raw feed into a clean table of store days.
 WITH valid AS (
     SELECT DISTINCT *, sale_date::DATE AS sale_day FROM daily_sales
     WHERE category IN (SELECT category FROM category_profiles)

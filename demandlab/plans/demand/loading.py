@@ -23,7 +23,11 @@ ARRIVAL_ORDER = ("received_at", "sale_id")
 
 
 def load_daily_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Validate the sales feed and keep one current record per store, category and day."""
+    """Turn the raw feed into a clean table of store days.
+
+    Stores repeat, restate and garble records. The result holds the latest valid record of each
+    store, category and day, and how many versions it has had.
+    """
     store = Store(spark, output)
     load_sales(*read_tables(spark, data_dir, "daily_sales", "category_profiles"), store)
     current = store.read("daily_sales")
@@ -71,7 +75,11 @@ def _broken_rule() -> Column:
 
 
 def fill_sales_calendar(spark: SparkSession, data_dir: str, *, n_days: int = 1000) -> DataFrame:
-    """Lay each store's category series on a gapless calendar, so missing and restated days show."""
+    """Give every series of a store and category a row for every day.
+
+    A silent store leaves no record, so gaps are invisible in the feed. Here ``n_records`` is 0 on
+    such days, and above 1 on restated ones.
+    """
     return on_calendar(read_table(spark, data_dir, "daily_sales"), n_days)
 
 
@@ -95,7 +103,10 @@ def on_calendar(sales: DataFrame, n_days: int = 1000) -> DataFrame:
 def select_job_categories(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Give each tuning job the sales records of the categories that its JSON list names.
+    """Route sales records to the tuning jobs that ask for their category.
+
+    This shows what each job would train on. A record appears once for every job that lists its
+    category.
 
     Configurations whose list does not parse select nothing and go to ``invalid_configs``.
     """

@@ -1,3 +1,4 @@
+-- Measure the simplest forecast, a category's training mean, on held-out rows.
 WITH complete AS (
     SELECT DISTINCT * FROM daily_sales
     WHERE COLUMNS(*) IS NOT NULL AND isfinite(price) AND isfinite(competitor_price)

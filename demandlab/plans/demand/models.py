@@ -33,7 +33,10 @@ def fit_category_models(
     test_size: float = 0.25,
     min_rows: int = 20,
 ) -> DataFrame:
-    """Train and validate one demand model per category, however large the category is."""
+    """Fit one boosted-tree model per category and predict all of its complete records.
+
+    Pooling all stores gives each model the most data; a category may be of any size.
+    """
     sales = complete_sales(read_table(spark, data_dir, "daily_sales"))
     return fit_and_validate(sales, _CATEGORY, Store(spark, output), settings, test_size, min_rows)
 
@@ -47,7 +50,10 @@ def fit_store_models(
     test_size: float = 0.25,
     min_rows: int = 50,
 ) -> DataFrame:
-    """Train and validate one small demand model per store and category."""
+    """Fit a separate small model for every store's category and predict its complete records.
+
+    Local models capture habits that the pooled model of a category averages away.
+    """
     sales = complete_sales(read_table(spark, data_dir, "daily_sales"), "store_id")
     return fit_and_validate(sales, _SERIES, Store(spark, output), settings, test_size, min_rows)
 
@@ -90,6 +96,9 @@ def apply_demand_models(
 ) -> DataFrame:
     """Fit category models on the records before a cutoff, then score all later ones with them.
 
+    This is how models are used in practice, so unreported days and records with missing features
+    are scored too.
+
     Saves ``models`` and ``stock_codes``, loads them again, and saves the ``predictions``.
     """
     sales, store = read_table(spark, data_dir, "daily_sales"), Store(spark, output)
@@ -125,7 +134,10 @@ def boosting_learning_curve(
     test_size: float = 0.25,
     min_rows: int = 50,
 ) -> DataFrame:
-    """Trace each category's training and validation error tree by tree, and mark the best stop."""
+    """Give the training and validation error after every tree of each category's model.
+
+    ``is_best`` marks the number of trees beyond which more of them no longer help on held-out rows.
+    """
     sales = complete_sales(read_table(spark, data_dir, "daily_sales"))
     rows, _ = _split_rows(sales, _CATEGORY, test_size, settings.seed)
     fits = TrainingSet(rows, _CATEGORY, "sale_id", LABEL, is_train()).fit_each(settings, min_rows)
@@ -148,7 +160,10 @@ def demand_feature_importance(
     settings: TreeSettings = CATEGORY_SETTINGS,
     min_rows: int = 50,
 ) -> DataFrame:
-    """Rank the features by their share of the squared error that each category's model removes."""
+    """Say which features each category's model leans on.
+
+    A feature's ``importance`` is its share of the squared error that all splits remove.
+    """
     training, _ = _unsplit_training_set(complete_sales(read_table(spark, data_dir, "daily_sales")))
     total = F.aggregate("gains", F.lit(0.0), lambda so_far, gain: so_far + gain)
 

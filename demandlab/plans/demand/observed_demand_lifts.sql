@@ -1,3 +1,4 @@
+-- Compare mean sales at each month, flag, discount and stock level with the category's mean.
 WITH reported AS (
     SELECT *, avg(units_sold) OVER (PARTITION BY category) AS category_mean
     FROM (SELECT DISTINCT * FROM daily_sales WHERE units_sold IS NOT NULL)

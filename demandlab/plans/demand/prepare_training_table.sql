@@ -1,3 +1,4 @@
+-- Build the numeric table on which demand models are trained and validated.
 WITH complete AS (
     SELECT DISTINCT * FROM daily_sales
     WHERE COLUMNS(*) IS NOT NULL AND isfinite(price) AND isfinite(competitor_price)

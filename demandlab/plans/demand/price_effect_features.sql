@@ -1,3 +1,4 @@
+-- Break out the price and stock terms of the demand formula for each record.
 SELECT DISTINCT sale_id, category,
     if(isfinite(price), price, NULL) * (1 - discount_pct / 100) AS effective_price,
     round_even(effective_price * 100, 0) / 100 AS rounded_price,

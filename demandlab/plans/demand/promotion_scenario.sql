@@ -1,3 +1,4 @@
+-- Ask what promoting every ordinary day would have gained and cost.
 WITH complete AS (
     SELECT DISTINCT * FROM daily_sales
     WHERE COLUMNS(*) IS NOT NULL AND isfinite(price) AND isfinite(competitor_price)

@@ -13,7 +13,11 @@ DISCOUNT_LEVELS = (0, 5, 10, 15, 20, 25)
 
 
 def promotion_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each store's and category's units if its ordinary days were promotion days."""
+    """Ask what promoting every ordinary day would have gained and cost.
+
+    Per store and category, it sets the expected units with and without promotions beside the extra
+    spend.
+    """
     return promote_ordinary_days(*read_tables(spark, data_dir, "daily_sales", "category_profiles"))
 
 
@@ -39,7 +43,10 @@ def promote_ordinary_days(sales: DataFrame, profiles: DataFrame) -> DataFrame:
 def discount_scenarios(
     spark: SparkSession, data_dir: str, *, levels: Sequence[int] = DISCOUNT_LEVELS
 ) -> DataFrame:
-    """Compare expected units and revenue under each discount level, per category and month."""
+    """Replay past days at each discount level.
+
+    Units and revenue per category, month and level show where a deeper discount stops paying.
+    """
     sales, profiles = read_tables(spark, data_dir, "daily_sales", "category_profiles")
     return compare_discounts(sales, profiles, levels)
 

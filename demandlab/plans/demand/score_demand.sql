@@ -1,3 +1,4 @@
+-- Apply the demand formula to each record.
 WITH scored AS (
     SELECT *, price * (1 - discount_pct / 100) AS e,
         floor(greatest(0,

@@ -1,3 +1,4 @@
+-- Route sales records to the tuning jobs that ask for their category.
 WITH lists AS (
     SELECT job_name, if(json_valid(category), category, 'null')::JSON AS listed FROM tuning_configs
 ), wanted AS (

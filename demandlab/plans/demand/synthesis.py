@@ -46,7 +46,11 @@ def synthesize_sales_table(
     seed: int = 42,
     categories: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Build a synthetic daily series for every known store and every category profile."""
+    """Generate a daily series for every known store and every category profile.
+
+    The data follows the demand formula plus noise, so models can be tested at any size against a
+    known truth.
+    """
     sales, profiles = read_tables(spark, data_dir, "daily_sales", "category_profiles")
     if categories is not None:
         profiles = select_profiles(profiles, categories)
@@ -113,7 +117,10 @@ def as_sales_feed(synthetic: DataFrame) -> DataFrame:
 
 
 def perturb_market_inputs(spark: SparkSession, data_dir: str, *, seed: int = 42) -> DataFrame:
-    """Vary the prices, ratings and demand of reported records, for stress tests of models."""
+    """Shake up the prices, ratings and units of real records.
+
+    Scoring the disturbed records shows how much a model depends on the market staying as it was.
+    """
     return perturb(*read_tables(spark, data_dir, "daily_sales", "category_profiles"), seed)
 
 
@@ -135,7 +142,11 @@ def perturb(sales: DataFrame, profiles: DataFrame, seed: int = 42) -> DataFrame:
 
 
 def draw_promotion_plan(spark: SparkSession, data_dir: str, *, seed: int = 42) -> DataFrame:
-    """Give each record a random promotion, discount, spend and stock level; peaks promote more."""
+    """Deal each record a random promotion, discount, spend and stock level.
+
+    The plan ignores what the store really did, so it suits experiments. Peak months get more
+    promotions.
+    """
     records = distinct_sales(read_table(spark, data_dir, "daily_sales"), "sale_date")
     return _with_promotion_plan(records, Draws("sale_id", seed=seed), "sale_date").select(
         "sale_id",

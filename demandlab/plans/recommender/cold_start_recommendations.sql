@@ -1,3 +1,4 @@
+-- Offer users without a term in the model what their segment plays most.
 WITH users AS (
     FROM user_features WHERE user_id IS NOT NULL AND event_time IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY event_time DESC, record_id DESC) = 1

@@ -27,7 +27,10 @@ ONE_HOT_FIELDS = ("user_id", "game_id", "device", "segment", "game_type")
 def fm_encode_interactions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Encode rated plays as sparse vectors; save the ``examples`` and their ``feature_map``."""
+    """Write rated plays as sparse vectors, the input format of most factorization machine trainers.
+
+    The store gets the ``examples`` and the ``feature_map`` that says what each index stands for.
+    """
     interactions, users, games = read_tables(spark, data_dir, *FEATURE_TABLES)
     fields = (*ONE_HOT_FIELDS, *NUMERIC_ATTRIBUTES)
     examples = checkpoint(with_attributes(rated_examples(interactions), users, games, fields))
@@ -79,7 +82,11 @@ def sparse_vectors(examples: DataFrame, mapping: DataFrame) -> DataFrame:
 def extend_feature_index(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Give users and games gapless indexes that stay as they are when new ones appear."""
+    """Number users and games without gaps, and never renumber them.
+
+    Saved models address their parameters by these indexes, so newcomers are only ever added at the
+    end.
+    """
     return extend_index(read_table(spark, data_dir, "interactions"), Store(spark, output))
 
 
@@ -107,7 +114,10 @@ def extend_index(interactions: DataFrame, store: Store) -> DataFrame:
 def split_interactions_per_user(
     spark: SparkSession, data_dir: str, *, test_size: float = 0.25, seed: int = 42
 ) -> DataFrame:
-    """Hold out an exact share of every user's rated plays for validating the recommender."""
+    """Split the rated plays of each user separately.
+
+    Every user then has held-out plays, so validation is not dominated by the most active ones.
+    """
     rated = identified(read_table(spark, data_dir, "interactions")).where(is_finite("rating"))
     examples = distinct_plays(rated, "user_id")
     split = holdout_split(examples, "interaction_id", ["user_id"], test_size, seed)

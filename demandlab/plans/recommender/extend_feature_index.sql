@@ -1,3 +1,4 @@
+-- Number users and games without gaps, and never renumber them.
 WITH mentions(field, entity_id, event_time) AS (
     SELECT 'user', user_id, event_time FROM interactions
     UNION ALL SELECT 'game', game_id, event_time FROM interactions

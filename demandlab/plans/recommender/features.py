@@ -23,7 +23,11 @@ SKETCH_BITS = 13
 
 
 def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the current user and game attributes to every play."""
+    """Describe every play by the latest attributes of its user and its game.
+
+    Plays of unknown users or games stay, with nulls. For training on the past, prefer
+    :func:`point_in_time_features`.
+    """
     interactions, users, games = read_tables(spark, data_dir, *FEATURE_TABLES)
     rating = finite_or_null("rating").alias("rating")
     plays = distinct_plays(interactions, "user_id", "game_id", rating)
@@ -31,7 +35,11 @@ def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the attributes as they stood at each play, so that training sees no future."""
+    """Describe every play by the attributes that were true when it happened.
+
+    A model trained on today's attributes would learn from values that it cannot know when it
+    serves.
+    """
     return features_as_of(*read_tables(spark, data_dir, *FEATURE_TABLES))
 
 
@@ -51,7 +59,10 @@ def features_as_of(interactions: DataFrame, users: DataFrame, games: DataFrame)
 
 
 def user_game_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Condense plays into one row per user and game."""
+    """Sum up how each user has played each game.
+
+    Counts, stakes, ratings and recency per pair are compact features for ranking models.
+    """
     return pair_features(read_table(spark, data_dir, "interactions"))
 
 
@@ -81,7 +92,11 @@ def pair_features(interactions: DataFrame) -> DataFrame:
 
 
 def game_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different users each game reached per month, and up to that month."""
+    """Count each game's distinct players approximately, per month and cumulatively.
+
+    Reach is a popularity feature that one busy account cannot inflate, and it does not need to be
+    exact.
+    """
     return game_reach(read_table(spark, data_dir, "interactions"))
 
 

@@ -1,3 +1,4 @@
+-- Write rated plays as sparse vectors, the input format of most factorization machine trainers.
 WITH users AS (
     FROM user_features WHERE user_id IS NOT NULL AND event_time IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY event_time DESC, record_id DESC) = 1

@@ -1,3 +1,4 @@
+-- Tell for each game whether plays that were liked also scored higher.
 WITH scored AS (
     SELECT i.*, list_count([u.term, g.term, d.term])::INT AS n_terms,
         (SELECT coalesce(max(weight), 0) FROM fm_weights WHERE term = 'bias')

@@ -1,3 +1,4 @@
+-- Predict the rating of every play with the model in service.
 WITH scored AS (
     SELECT i.*, list_count([u.term, g.term, d.term])::INT AS n_terms,
         (SELECT coalesce(max(weight), 0) FROM fm_weights WHERE term = 'bias')

@@ -77,7 +77,11 @@ FEATURE_GROUPS = (USERS, GAMES, INTERACTIONS)
 def ingest_feature_groups(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Load users, games and plays into their feature groups, and list every current record."""
+    """Bring the feature groups of users, games and plays up to date in one step.
+
+    Training needs every version of a record and serving needs the latest, so both are kept. The
+    result lists the current record of every key.
+    """
     inputs = [read_table(spark, data_dir, group.table) for group in FEATURE_GROUPS]
     store = Store(spark, output)
     with store.transaction() as change:

@@ -1,3 +1,4 @@
+-- Bring the feature groups of users, games and plays up to date in one step.
 WITH records(feature_group, entity_id, record_id, event_time) AS (
     SELECT 'user', user_id, record_id, event_time FROM user_features
     UNION SELECT 'game', game_id, record_id, event_time FROM game_features

@@ -1,3 +1,4 @@
+-- Describe every play by the latest attributes of its user and its game.
 WITH users AS (
     FROM user_features WHERE user_id IS NOT NULL AND event_time IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY event_time DESC, record_id DESC) = 1

@@ -1,3 +1,4 @@
+-- Describe every play by the attributes that were true when it happened.
 WITH users AS (
     FROM user_features WHERE user_id IS NOT NULL AND event_time IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY user_id, event_time ORDER BY record_id DESC) = 1

@@ -1,3 +1,4 @@
+-- Rank the games that each user of the model in service has not played, and keep the best.
 WITH pairs AS (
     SELECT u.user_id, g.game_id,
         (SELECT coalesce(max(weight), 0) FROM fm_weights WHERE term = 'bias')

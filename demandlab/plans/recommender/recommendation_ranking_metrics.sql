@@ -1,3 +1,4 @@
+-- Check the lists as of a cutoff against what users discovered and liked afterwards.
 WITH pairs AS (
     SELECT u.user_id, g.game_id,
         (SELECT coalesce(max(weight), 0) FROM fm_weights WHERE term = 'bias')

@@ -30,7 +30,10 @@ _PAIR = ["user_id", "game_id"]
 
 
 def recommend_top_games(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
-    """List every known user's best-scored unplayed games, from the model in service."""
+    """Rank the games that each user of the model in service has not played, and keep the best.
+
+    Users whom the model does not know are served by :func:`cold_start_recommendations`.
+    """
     model = read_service_model(spark, data_dir)
     played = identified(read_table(spark, data_dir, "interactions"))
     return recommend(model, model.terms_of("user_id"), model.terms_of("game_id"), played, k)
@@ -77,7 +80,10 @@ def publish_recommendations(
 def recommendation_ranking_metrics(
     spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, k: int = 10
 ) -> DataFrame:
-    """Judge each user's list by the new games that they went on to like."""
+    """Check the lists as of a cutoff against what users discovered and liked afterwards.
+
+    Rating errors say little about the top of a list; these metrics per user measure exactly that.
+    """
     interactions = read_table(spark, data_dir, "interactions")
     return ranking_metrics(read_service_model(spark, data_dir), interactions, cutoff, k)
 
@@ -124,7 +130,10 @@ def ranking_metrics(
 
 
 def cold_start_recommendations(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
-    """Recommend their segment's most played games to users whom the model does not know."""
+    """Offer users without a term in the model what their segment plays most.
+
+    Popularity among similar users is the best guess until the model has learned their own taste.
+    """
     interactions, users = read_tables(spark, data_dir, "interactions", "user_features")
     return segment_favourites(read_service_model(spark, data_dir), interactions, users, k)
 
@@ -163,5 +172,9 @@ def segment_favourites(
 
 
 def similar_users_approx(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
-    """Find users of similar taste for every user, by the cosine of their factors."""
+    """Pair every user with those whose factors point the most in the same direction.
+
+    The neighbours feed look-alike recommendations. Similarities are exact; a few true neighbours
+    may be missed.
+    """
     return nearest_neighbors(read_service_model(spark, data_dir).terms_of("user_id"), k)

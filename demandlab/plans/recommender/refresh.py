@@ -31,7 +31,10 @@ def fm_warm_start(
     n_steps: int = 10,
     learning_rate: float = 0.2,
 ) -> DataFrame:
-    """Refresh the model in service with full passes over all ratings, and trace its error.
+    """Nudge the model in service towards the current ratings by gradient steps.
+
+    That is cheaper than training anew and keeps the model's terms. The result traces the error step
+    by step.
 
     The refreshed model is saved as ``fm_weights``.
     """
@@ -138,7 +141,11 @@ def _descend(model: Machine, errors: DataFrame, learning_rate: float) -> DataFra
 
 
 def fold_in_new_users(spark: SparkSession, data_dir: str, *, penalty: float = 1.0) -> DataFrame:
-    """Give users whom the model does not know a weight and factors from their own ratings."""
+    """Compute terms for users who have rated games since the model was trained.
+
+    The rest of the model stays fixed, so newcomers get personal scores without waiting for a new
+    training.
+    """
     interactions = read_table(spark, data_dir, "interactions")
     return fold_in(read_service_model(spark, data_dir), interactions, penalty)
 

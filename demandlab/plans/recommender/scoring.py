@@ -19,14 +19,22 @@ from demandlab.sources.tables import read_table, read_tables
 
 
 def fm_score_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every play with the model in service; ``n_terms`` counts the terms that it knew."""
+    """Predict the rating of every play with the model in service.
+
+    ``n_terms`` says how many of its user, game and device the model knew, and so how personal the
+    score is.
+    """
     plays = distinct_plays(read_table(spark, data_dir, "interactions"), *SERVICE_FIELDS)
     scored = read_service_model(spark, data_dir).score(plays)
     return scored.select("interaction_id", "n_terms", "score")
 
 
 def fm_rating_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate the model in service against the ratings, per user segment and overall."""
+    """Grade the model in service against the ratings that users gave.
+
+    Metrics per segment, beside the overall ones, reveal groups of users that the model serves
+    badly.
+    """
     interactions, users = read_tables(spark, data_dir, "interactions", "user_features")
     return rating_errors(read_service_model(spark, data_dir), interactions, users)
 
@@ -51,7 +59,10 @@ def rating_errors(model: Machine, interactions: DataFrame, users: DataFrame) ->
 
 
 def fm_like_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure for each game how well the model's scores separate liked plays from the others."""
+    """Tell for each game whether plays that were liked also scored higher.
+
+    Within one game, popularity is of no help, so this isolates how well the model knows the users.
+    """
     interactions = read_table(spark, data_dir, "interactions")
     return like_auc(read_service_model(spark, data_dir), interactions)
 

@@ -1,3 +1,4 @@
+-- Split the rated plays of each user separately.
 WITH rated AS (
     SELECT DISTINCT * FROM interactions
     WHERE user_id IS NOT NULL AND game_id IS NOT NULL AND isfinite(rating)

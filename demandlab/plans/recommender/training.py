@@ -91,7 +91,11 @@ def train_like_classifier(
     test_size: float = 0.25,
     seed: int = 42,
 ) -> DataFrame:
-    """Train and save a model of the probability that a user likes a game."""
+    """Train and save a model of the probability that a user likes a game.
+
+    Unlike a predicted rating, a probability can be compared with a threshold or weighed against a
+    cost.
+    """
     settings = settings._replace(logistic=True)
     tables = read_tables(spark, data_dir, *FEATURE_TABLES)
     examples = split_examples(*tables, CORE_FIELDS, test_size, seed)

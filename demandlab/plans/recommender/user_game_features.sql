@@ -1,3 +1,4 @@
+-- Sum up how each user has played each game.
 SELECT user_id, game_id, count(*) AS n_plays, count(DISTINCT event_time::DATE) AS n_days,
     coalesce(sum(stake_cents), 0)::BIGINT AS stake_cents,
     count(*) FILTER (isfinite(rating)) AS n_ratings,

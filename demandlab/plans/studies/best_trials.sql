@@ -1,3 +1,4 @@
+-- Name the winner of every study, with its value and parameters.
 WITH valued AS (
     SELECT *,
         if(state = 'COMPLETE' AND isfinite(objective_values[1]), objective_values[1], NULL)

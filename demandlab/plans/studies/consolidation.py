@@ -35,7 +35,10 @@ def consolidate_studies(
     folder: str = STUDY_FOLDER,
     artifact_root: str | None = None,
 ) -> DataFrame:
-    """Merge the first study of each study file of the experiments' live runs into a fresh store.
+    """Collect the searches that are scattered over the runs of some experiments into one store.
+
+    Each study file contributes its first study. The store replaces any earlier one, and the result
+    has a row per merged study.
 
     Where runs of one experiment hold the same path, the run that started last counts. Files come
     from the artifact table, or from the run folders below ``artifact_root``. Bad files go to
@@ -61,7 +64,10 @@ def consolidate_studies(
 
 
 def merge_study_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the first study of every archived source, with all its trials, into a fresh store."""
+    """Rebuild the study archive so that a name identifies exactly one study.
+
+    Each source contributes its first study. The result lists the merged trials as they were stored.
+    """
     store = Store(spark, output)
     merge_first_studies(*read_tables(spark, data_dir, "studies", "trials"), store)
     owners = store.read("studies").select("study_id", "study_name", "source_file", "directions")
@@ -95,7 +101,10 @@ def merge_first_studies(studies: DataFrame, trials: DataFrame, store: Store) ->
 def append_new_studies(
     spark: SparkSession, data_dir: str, output: str | None = None, *, folder: str = STUDY_FOLDER
 ) -> DataFrame:
-    """Add uploaded studies to the archive, taking the fullest copy and refusing names in use.
+    """Extend the study archive by the studies that runs have uploaded.
+
+    A resumed search is uploaded again and again, so the copy with the most trials is taken. Names
+    that the archive already uses are refused.
 
     A new store starts as the archive, whose files it lists without copying or changing them.
     """

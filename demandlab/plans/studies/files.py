@@ -35,7 +35,11 @@ def decode_and_report(change: Transaction, files: DataFrame) -> StudyFiles:
 def audit_study_files(
     spark: SparkSession, data_dir: str, *, folder: str = STUDY_FOLDER
 ) -> DataFrame:
-    """Check which study files are broken, and which hold studies that a merge would leave out."""
+    """Give every study file a verdict before it is merged.
+
+    A merge skips broken files and takes only the first study of the others; the audit shows what
+    that would lose.
+    """
     files = study_files(read_table(spark, data_dir, "run_artifacts"), folder)
     rejected, studies, _ = decode_files(files, with_trials=False)
     is_first = F.col("is_first")
@@ -52,7 +56,10 @@ def audit_study_files(
 def read_study_trials(
     spark: SparkSession, data_dir: str, output: str | None = None, *, folder: str = STUDY_FOLDER
 ) -> DataFrame:
-    """Decode all studies in all study files into one table of trials."""
+    """Make the trials inside all study files queryable as one table.
+
+    Every study of a file counts, not only the first. Unusable files go to ``rejected_files``.
+    """
     return _read_trials(spark, data_dir, output, folder).select(
         *FILE_KEY,
         "study_name",
@@ -70,7 +77,11 @@ def read_study_trials(
 def read_study_params(
     spark: SparkSession, data_dir: str, output: str | None = None, *, folder: str = STUDY_FOLDER
 ) -> DataFrame:
-    """Decode the hyperparameters in all study files, turning choice indexes back into values."""
+    """List the parameters of all trials in all study files, with their ranges.
+
+    Files hold a categorical setting as an index into its choices; here it is the choice itself.
+    Unusable files go to ``rejected_files``.
+    """
     trial_key = [*FILE_KEY, "study_name", "trial_number"]
     params = (
         _read_trials(spark, data_dir, output, folder)

@@ -29,7 +29,10 @@ _EFFECT = pa.struct({"axes": pa.list_(pa.int32()), "importance": pa.float64()})
 def surrogate_param_importance(
     spark: SparkSession, data_dir: str, *, min_trials: int = 10
 ) -> DataFrame:
-    """Model each study's objective and report the importance of its parameters and their pairs."""
+    """Find out which hyperparameters of each study matter, alone and in pairs.
+
+    Unimportant ones can be fixed in the next search. See :func:`param_importance` for the columns.
+    """
     return param_importance(*read_tables(spark, data_dir, "studies", "trials"), min_trials)
 
 

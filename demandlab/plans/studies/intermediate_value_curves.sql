@@ -1,3 +1,4 @@
+-- Overlay the values that a study's trials reported while they ran.
 WITH entries AS (
     SELECT study_id, trial_id, state,
         unnest(map_keys(intermediate)) AS step, unnest(map_values(intermediate)) AS value

@@ -1,3 +1,4 @@
+-- Rebuild the study archive so that a name identifies exactly one study.
 WITH firsts AS (
     FROM studies QUALIFY study_id = min(study_id) OVER (PARTITION BY source_file)
 ), merged AS (

@@ -1,3 +1,4 @@
+-- Show at every trial the best result that its study had reached by then.
 WITH valued AS (
     SELECT *,
         if(state = 'COMPLETE' AND isfinite(objective_values[1]), objective_values[1], NULL)

@@ -30,7 +30,10 @@ def with_loss(studies: DataFrame, trials: DataFrame, *columns: Column | str) ->
 
 
 def best_trials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report every study's best completed trial, that trial's parameters and the trial counts."""
+    """Name the winner of every study, with its value and parameters.
+
+    Studies without a scored trial are listed too, so that failed searches are not overlooked.
+    """
     return study_outcomes(*read_tables(spark, data_dir, "studies", "trials"))
 
 
@@ -62,7 +65,10 @@ def study_outcomes(studies: DataFrame, trials: DataFrame) -> DataFrame:
 
 
 def optimization_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the best value so far at every trial of every study: the table behind history plots."""
+    """Show at every trial the best result that its study had reached by then.
+
+    A curve that still falls at the end says that the search stopped too early.
+    """
     return best_so_far(*read_tables(spark, data_dir, "studies", "trials"))
 
 
@@ -83,7 +89,11 @@ def best_so_far(studies: DataFrame, trials: DataFrame) -> DataFrame:
 
 
 def pareto_front(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the trials of multi-objective studies that no other trial beats on all objectives."""
+    """Keep the trade-offs worth considering in studies with several objectives.
+
+    Such a study has no single winner; a trial is dropped only if another is at least as good in
+    everything.
+    """
     return unbeaten_trials(*read_tables(spark, data_dir, "studies", "trials"))
 
 
@@ -105,7 +115,10 @@ def unbeaten_trials(studies: DataFrame, trials: DataFrame) -> DataFrame:
 def trial_budget_curve(
     spark: SparkSession, data_dir: str, *, budgets: Sequence[int] = BUDGETS
 ) -> DataFrame:
-    """Show how close each job's searches come to their final result within smaller budgets."""
+    """Ask how much each job would have lost by stopping its searches early.
+
+    If small budgets already reach the final best, the configured trial count wastes compute.
+    """
     return budget_curve(*read_tables(spark, data_dir, "studies", "trials"), budgets)
 
 
@@ -141,7 +154,10 @@ def budget_curve(
 def objective_quantiles(
     spark: SparkSession, data_dir: str, *, percents: Sequence[int] = PERCENTS
 ) -> DataFrame:
-    """Approximate the distribution of objective values per job and direction."""
+    """Sketch the spread of the objective values of each job's trials.
+
+    Percentiles show whether good results are typical of a search space or lucky outliers.
+    """
     return value_quantiles(*read_tables(spark, data_dir, "studies", "trials"), percents)
 
 

@@ -1,3 +1,4 @@
+-- Follow the objective from the low to the high settings of each numeric parameter.
 WITH settings AS (
     SELECT study_id, trial_id, objective_values[1] AS value,
         unnest(map_keys(params)) AS param, unnest(map_values(params)) AS setting

@@ -1,3 +1,4 @@
+-- Score each hyperparameter by a one-way analysis of variance of the objective.
 WITH settings AS (
     SELECT study_id, trial_id, objective_values[1] AS value,
         unnest(map_keys(params)) AS param, unnest(map_values(params)) AS setting

@@ -27,7 +27,10 @@ def scored_settings(trials: DataFrame) -> DataFrame:
 
 
 def param_slices(spark: SparkSession, data_dir: str, *, n_bins: int = 5) -> DataFrame:
-    """Show the objective along each numeric hyperparameter: the table behind slice plots."""
+    """Follow the objective from the low to the high settings of each numeric parameter.
+
+    If the best bin lies at an end, the range of the search should be moved.
+    """
     return slices(read_table(spark, data_dir, "trials"), n_bins)
 
 
@@ -52,7 +55,10 @@ def slices(trials: DataFrame, n_bins: int = 5) -> DataFrame:
 
 
 def param_contours(spark: SparkSession, data_dir: str, *, n_bins: int = 3) -> DataFrame:
-    """Show the objective over a grid of every two numeric hyperparameters, for contour plots."""
+    """Map the objective over each two numeric parameters of a study.
+
+    The grid reveals settings that only work together, which :func:`param_slices` cannot show.
+    """
     return contours(read_table(spark, data_dir, "trials"), n_bins)
 
 
@@ -75,7 +81,11 @@ def contours(trials: DataFrame, n_bins: int = 3) -> DataFrame:
 
 
 def param_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place each scored trial on one axis per hyperparameter, for parallel-coordinate plots."""
+    """Place each scored trial on one axis per hyperparameter.
+
+    Drawn as parallel coordinates and coloured by ``value``, the lines show what good trials have in
+    common.
+    """
     return coordinates(read_table(spark, data_dir, "trials"))
 
 
@@ -97,7 +107,10 @@ def coordinates(trials: DataFrame) -> DataFrame:
 def param_variance_explained(
     spark: SparkSession, data_dir: str, *, n_bins: int = 4, min_trials: int = 10
 ) -> DataFrame:
-    """Measure how much of a study's variation each hyperparameter explains on its own."""
+    """Score each hyperparameter by a one-way analysis of variance of the objective.
+
+    This is a quick measure of importance that needs no model, but is blind to interactions.
+    """
     return variance_explained(read_table(spark, data_dir, "trials"), n_bins, min_trials)
 
 
@@ -157,7 +170,10 @@ def variance_explained(trials: DataFrame, n_bins: int = 4, min_trials: int = 10)
 
 
 def repeated_trials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find settings that a study tried more than once, and how much their results differ."""
+    """List the sets of parameters that a study evaluated more than once.
+
+    Repeats are wasted trials, and the spread of their values is the noise of the objective.
+    """
     return repeats(read_table(spark, data_dir, "trials"))
 
 

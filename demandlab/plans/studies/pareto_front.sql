@@ -1,3 +1,4 @@
+-- Keep the trade-offs worth considering in studies with several objectives.
 WITH competing AS (
     SELECT study_id, trial_number, objective_values,
         [if(p[2] = 'MAXIMIZE', -p[1], p[1]) FOR p IN list_zip(objective_values, directions)]

@@ -14,7 +14,11 @@ from demandlab.sources.tables import read_table, read_tables
 
 
 def intermediate_value_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize the learning curves of trials step by step, and where pruning ended them."""
+    """Overlay the values that a study's trials reported while they ran.
+
+    The median of a step is the usual bar for pruning, and ``n_pruned_here`` shows where trials were
+    stopped.
+    """
     return learning_curves(read_table(spark, data_dir, "trials"))
 
 
@@ -42,7 +46,11 @@ def learning_curves(trials: DataFrame) -> DataFrame:
 
 
 def study_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each study's wall time, compute time and peak number of parallel trials."""
+    """Account for the time that each study took.
+
+    Trial time over busy time is the mean parallelism, and what remains of the span is time in which
+    nothing ran.
+    """
     return timeline(read_table(spark, data_dir, "trials"))
 
 
@@ -79,7 +87,10 @@ def timeline(trials: DataFrame) -> DataFrame:
 def study_resume_plan(
     spark: SparkSession, data_dir: str, *, stale_seconds: int = 3600
 ) -> DataFrame:
-    """Work out which studies are short of their configured trials, and where each goes on."""
+    """Say how many trials each configured study still has to start, and under which numbers.
+
+    After an outage this tells lost trials from those that are still running.
+    """
     tables = read_tables(spark, data_dir, "studies", "trials", "tuning_configs")
     return resume_plan(*tables, stale_seconds)
 

@@ -1,3 +1,4 @@
+-- List the sets of parameters that a study evaluated more than once.
 SELECT study_id, min(trial_number) AS first_number, max(trial_number) AS last_number,
     count(*) AS n_trials,
     min(objective_values[1]) FILTER (isfinite(objective_values[1])) AS min_value,

@@ -1,3 +1,4 @@
+-- Say how many trials each configured study still has to start, and under which numbers.
 WITH targets AS (
     SELECT study_id, try_cast(n_trials AS BIGINT) AS target
     FROM studies JOIN tuning_configs USING (job_name)

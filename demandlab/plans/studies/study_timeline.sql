@@ -1,3 +1,4 @@
+-- Account for the time that each study took.
 WITH timed AS (
     FROM trials WHERE completed_at > started_at
 ), measured AS (

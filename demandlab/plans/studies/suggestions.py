@@ -12,7 +12,10 @@ from demandlab.sources.tables import read_tables
 
 
 def suggest_random_trials(spark: SparkSession, data_dir: str, *, seed: int = 42) -> DataFrame:
-    """Draw a fresh random batch of the configured size for every study."""
+    """Propose another full batch of trials for every study, ignoring its history.
+
+    Random search runs entirely in parallel and is the yardstick for adaptive search.
+    """
     tables = read_tables(spark, data_dir, "studies", "trials", "tuning_configs")
     wanted = configured_studies(*tables).withColumnRenamed("trial_count", "n_new")
     return _one_row_per_setting(random_trials(use_all_cores(wanted), seed))
@@ -21,7 +24,10 @@ def suggest_random_trials(spark: SparkSession, data_dir: str, *, seed: int = 42)
 def suggest_adaptive_trials(
     spark: SparkSession, data_dir: str, *, n_trials: int = 8, seed: int = 42
 ) -> DataFrame:
-    """Propose each study's next trials from its history, favouring where good trials lie."""
+    """Propose a few further trials for every study, guided by its results so far.
+
+    Once a study has some history, this finds good settings in fewer trials than random search.
+    """
     studies, trials, configs = read_tables(spark, data_dir, "studies", "trials", "tuning_configs")
     wanted = materialize(configured_studies(studies, trials, configs))
     history = with_loss(studies, trials).where(F.col("value").isNotNull())

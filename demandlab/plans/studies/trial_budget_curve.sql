@@ -1,3 +1,4 @@
+-- Ask how much each job would have lost by stopping its searches early.
 WITH valued AS (
     SELECT *,
         if(state = 'COMPLETE' AND isfinite(objective_values[1]), objective_values[1], NULL)

@@ -1,3 +1,4 @@
+-- Reveal study artifacts that several runs of an experiment saved under one path.
 WITH files AS (
     SELECT *,
         row_number() OVER (PARTITION BY experiment_id, path ORDER BY start_time DESC, run_id DESC)

@@ -31,11 +31,14 @@ def collect_run_artifacts(
     folder: str = STUDY_FOLDER,
     destination: str | None = None,
 ) -> DataFrame:
-    """Copy the study artifacts of the experiments' live runs, with a status for every file.
+    """Copy the study artifacts of some experiments' live runs into one folder tree.
+
+    Every selected file gets a row, with the size and checksum of its copy, so that nothing goes
+    missing unnoticed.
 
     A file is taken if its top-level entry contains ``folder``. It goes to
-    ``destination/run_id/path``, by default below ``output/artifacts``, so runs never overwrite
-    each other. The table ``copies`` also says why a file could not be copied.
+    ``destination/run_id/path``, by default below ``output/artifacts``, so runs never overwrite each
+    other. The table ``copies`` also says why a file could not be copied.
     """
     artifacts = read_table(spark, data_dir, "run_artifacts").where(in_folder(folder))
     with Store(spark, output).transaction() as change:
@@ -57,7 +60,10 @@ def list_run_artifacts(
     artifact_root: str | None = None,
     folder: str = STUDY_FOLDER,
 ) -> DataFrame:
-    """Walk every run's artifact folder and mark the files that the study jobs would take.
+    """Take stock of the files in the artifact folders of all runs.
+
+    The manifest also marks what :func:`collect_run_artifacts` would copy and what counts as a study
+    file.
 
     Without an ``artifact_root``, the artifact table is first exported to ``output/artifacts``. The
     table ``manifest`` also holds the folders that could not be listed.
@@ -86,7 +92,11 @@ def list_run_artifacts(
 def artifact_path_collisions(
     spark: SparkSession, data_dir: str, *, folder: str = STUDY_FOLDER
 ) -> DataFrame:
-    """Find study artifacts that would overwrite each other in one folder per experiment."""
+    """Reveal study artifacts that several runs of an experiment saved under one path.
+
+    Consolidation keeps only the latest run's file, so more than one content means that something is
+    left out.
+    """
     return path_collisions(*read_tables(spark, data_dir, "runs", "run_artifacts"), folder)
 
 
@@ -121,7 +131,10 @@ def path_collisions(runs: DataFrame, artifacts: DataFrame, folder: str = STUDY_F
 
 
 def evaluate_logged_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each run's regression metrics from the validation predictions that it logged."""
+    """Recompute each run's validation metrics from the predictions that it saved.
+
+    Runs then compare by one definition of error, whatever metrics they logged themselves.
+    """
     return prediction_file_metrics(read_table(spark, data_dir, "run_artifacts"))
 
 

@@ -1,3 +1,4 @@
+-- Copy the study artifacts of some experiments' live runs into one folder tree.
 SELECT run_id, path, experiment_name, if(copy IS NULL, 'error', 'copied') AS status,
     octet_length(copy) AS size_bytes, sha256(copy) AS sha256
 FROM (

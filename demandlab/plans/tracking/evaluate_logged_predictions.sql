@@ -1,3 +1,4 @@
+-- Recompute each run's validation metrics from the predictions that it saved.
 WITH lines AS (
     SELECT run_id, unnest([''] || regexp_split_to_array(decode(content), '\r?\n')[2:]) AS line
     FROM run_artifacts WHERE path = 'eval/predictions.csv' AND content IS NOT NULL

@@ -1,3 +1,4 @@
+-- Pick the ``k`` runs with the lowest RMSE in each experiment.
 SELECT experiment_id,
     (row_number() OVER (PARTITION BY experiment_id ORDER BY metrics['rmse'], start_time, run_id)
         )::INT AS rank,

@@ -1,3 +1,4 @@
+-- Give the run counts and the artifact storage of every experiment.
 WITH files AS (
     SELECT *, lifecycle_stage = 'active' AS live
     FROM experiments LEFT JOIN runs USING (experiment_id) LEFT JOIN run_artifacts USING (run_id)

@@ -1,3 +1,4 @@
+-- Flatten the live runs of some experiments into plain columns.
 SELECT run_id, experiment_name, status, start_time,
     CASE WHEN end_time >= start_time THEN (epoch_us(end_time) - epoch_us(start_time)) // 1000 END
         AS duration_ms,

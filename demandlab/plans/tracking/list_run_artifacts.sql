@@ -1,3 +1,4 @@
+-- Take stock of the files in the artifact folders of all runs.
 SELECT run_id, path, experiment_id, split_part(path, '/', 1) AS top_level,
     octet_length(content) AS size_bytes, contains(top_level, 'study_db') AS in_study_folder,
     regexp_full_match(path, 'study_db/[^/]+\.db') AS is_study_file

@@ -1,3 +1,4 @@
+-- Make the trials of tuning jobs visible as runs of their experiments.
 WITH ended AS (
     SELECT *, map_concat(
         MAP {'category': category, 'n_trials': n_trials, 'test_size': test_size},

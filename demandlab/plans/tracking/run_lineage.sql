@@ -1,3 +1,4 @@
+-- Group runs into families by the first run of their chain of parents.
 WITH RECURSIVE descent AS (
     SELECT run_id, run_id AS root_run_id, 0::BIGINT AS depth FROM runs
     WHERE parent_run_id IS NULL OR parent_run_id NOT IN (SELECT run_id FROM runs)

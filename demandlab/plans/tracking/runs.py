@@ -59,7 +59,10 @@ def experiment_runs(
     *,
     experiments: Sequence[str] | None = None,
 ) -> DataFrame:
-    """List the live runs of the named or configured experiments with parameters and metrics."""
+    """Flatten the live runs of some experiments into plain columns.
+
+    The common parameters and metrics come out of their maps, so runs can be filtered and compared.
+    """
     with Store(spark, output).transaction() as change:
         runs = read_live_runs(change, data_dir, experiments)
     seconds = seconds_between("start_time", "end_time")
@@ -77,7 +80,10 @@ def experiment_runs(
 
 
 def experiment_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize how each experiment's runs ended and how much storage their artifacts hold."""
+    """Give the run counts and the artifact storage of every experiment.
+
+    ``deleted_bytes`` is the space that purging deleted runs would free.
+    """
     return overview(*read_tables(spark, data_dir, "experiments", "runs", "run_artifacts"))
 
 
@@ -112,7 +118,10 @@ def overview(experiments: DataFrame, runs: DataFrame, artifacts: DataFrame) -> D
 
 
 def experiment_leaderboard(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
-    """Rank each experiment's best runs by RMSE and show which of them saved a model."""
+    """Pick the ``k`` runs with the lowest RMSE in each experiment.
+
+    ``has_model`` tells whether a run could be deployed as it is or would have to be trained again.
+    """
     return leaderboard(*read_tables(spark, data_dir, "experiments", "runs", "run_artifacts"), k)
 
 
@@ -140,7 +149,10 @@ def leaderboard(
 
 
 def run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every run through its nested and resumed parents to the run that started it all."""
+    """Group runs into families by the first run of their chain of parents.
+
+    A search that was nested or resumed many times can then be seen as one piece of work.
+    """
     return lineage(read_table(spark, data_dir, "runs"))
 
 

@@ -15,7 +15,11 @@ from demandlab.streaming.runner import CATCH_UP, Pace, feed
 def stream_daily_demand(
     spark: SparkSession, data_dir: str, output: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep daily units per category current under late, repeated and restated sales records."""
+    """Maintain each category's daily sales totals from the live feed.
+
+    Only the latest record of a store's day counts, so late, repeated and restated records keep the
+    totals right.
+    """
     sales = stream_table(spark, data_dir, "daily_sales", pace.files_per_batch)
     return feed("daily_demand", sales, output, update_daily_totals, pace).read("daily_totals")
 

@@ -22,7 +22,10 @@ WINDOW_DAYS = 7
 def stream_user_features(
     spark: SparkSession, data_dir: str, output: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each user's current features up to date as records stream in."""
+    """Feed the user feature group from a stream of records.
+
+    Serving then sees a change after one batch. The result is every user's current record.
+    """
     records = stream_table(spark, data_dir, USERS.table, pace.files_per_batch)
     return USERS.current(feed("user_features", records, output, USERS.ingest, pace)).select(
         "user_id",
@@ -38,7 +41,10 @@ def stream_user_features(
 def stream_game_activity(
     spark: SparkSession, data_dir: str, output: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Maintain each game's plays, stakes and ratings over the seven days up to every day."""
+    """Maintain each game's plays, stakes and ratings over the seven days up to every day.
+
+    A full week evens out weekdays, which makes these sums usable as popularity features.
+    """
     plays = stream_table(spark, data_dir, "interactions", pace.files_per_batch)
     totals = feed("game_activity", plays, output, update_game_activity, pace).read("game_activity")
     mean_rating = F.try_divide("rating_sum", "n_ratings")
@@ -76,7 +82,10 @@ def update_game_activity(change: Transaction, interactions: DataFrame) -> None:
 def stream_rating_errors(
     spark: SparkSession, data_dir: str, output: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Score plays as they arrive with the model in service, and keep its daily error current."""
+    """Watch the accuracy of the model in service on live plays.
+
+    A daily error that keeps rising is the sign to refresh or retrain the model.
+    """
     plays = stream_table(spark, data_dir, "interactions", pace.files_per_batch)
     update = partial(update_rating_errors, model=read_service_model(spark, data_dir))
     totals = feed("rating_errors", plays, output, update, pace).read("daily_errors")

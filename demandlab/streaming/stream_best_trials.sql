@@ -1,3 +1,4 @@
+-- Maintain a scoreboard of the running searches.
 WITH valued AS (
     SELECT *,
         if(state = 'COMPLETE' AND isfinite(objective_values[1]), objective_values[1], NULL)

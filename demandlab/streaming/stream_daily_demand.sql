@@ -1,3 +1,4 @@
+-- Maintain each category's daily sales totals from the live feed.
 WITH latest AS (
     SELECT *, sale_date::DATE AS sale_day FROM daily_sales
     QUALIFY row_number() OVER (

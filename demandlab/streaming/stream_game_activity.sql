@@ -1,3 +1,4 @@
+-- Maintain each game's plays, stakes and ratings over the seven days up to every day.
 WITH windows AS (
     SELECT *, event_time::DATE + unnest(range(7))::INT AS last_day
     FROM (SELECT DISTINCT * FROM interactions WHERE game_id IS NOT NULL)

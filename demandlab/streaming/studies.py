@@ -25,7 +25,7 @@ from demandlab.streaming.runner import CATCH_UP, Pace, feed
 def stream_best_trials(
     spark: SparkSession, data_dir: str, output: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each study's best trial and state counts current as trials stream in.
+    """Maintain a scoreboard of the running searches.
 
     The state is one small row per study, which Spark's streaming aggregation holds. It keeps the
     lowest and the highest trial, so that trials are reduced before they meet their study's
@@ -69,7 +69,11 @@ def stream_study_files(
     folder: str = STUDY_FOLDER,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Decode study files as runs upload them; a newer upload replaces the study's trials."""
+    """Consolidate study files continuously, as runs upload them.
+
+    A resumed search uploads its study again, so the latest upload of a name replaces all of its
+    earlier trials.
+    """
     artifacts = stream_table(spark, data_dir, "run_artifacts", pace.files_per_batch)
     files = study_files(artifacts, folder, "uploaded_at")
     store = feed("study_files", files, output, update_studies, pace)
