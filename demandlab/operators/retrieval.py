@@ -1,6 +1,7 @@
 """Best matches by factor vectors. Scores are computed in blocks, and only the best leave a task."""
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ SHARD_ITEMS = 8192
 BLOCK_USERS = 50_000
 _SCORE_CELLS = 1 << 18
 _CURVE_AXES = 8
-_CURVE_BITS = 7
+_CURVE_BITS = 20
 
 
 def top_items(
@@ -92,12 +93,14 @@ def nearest_neighbors(
     n_blocks = max(1, n_vectors // max(block_size, k + 1))
     n_orders = n_orders if n_blocks > 1 else 1
 
-    def place(batch: pa.RecordBatch) -> pa.RecordBatch:
-        factors = to_matrix(batch["factors"])
-        units = factors / np.linalg.norm(factors, axis=1, keepdims=True)
-        places = np.column_stack([_curve_places(units, [seed, order]) for order in range(n_orders)])
-        columns = {key: batch[key], "unit": from_matrix(units), "places": from_matrix(places)}
-        return pa.record_batch(columns)
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            factors = to_matrix(batch["factors"])
+            units = factors / np.linalg.norm(factors, axis=1, keepdims=True)
+            own = {key: batch[key], "unit": from_matrix(units)}
+            for order in range(n_orders):
+                places = _curve_places(units, [seed, order])
+                yield pa.record_batch(own | {"order": np.full(len(units), order), "place": places})
 
     def search(block: pa.Table) -> pa.Table:
         block = block.sort_by(key)
@@ -112,10 +115,8 @@ def nearest_neighbors(
         )
         return pa.table({key: ids, "neighbor_id": neighbors, "opposite": opposites})
 
-    schema = f"{key} bigint, unit array<double>, places array<bigint>"
-    placed = vectors.mapInArrow(lambda batches: map(place, batches), schema).select(
-        key, "unit", F.posexplode("places").alias("order", "place")
-    )
+    schema = f"{key} bigint, unit array<double>, order bigint, place binary"
+    placed = vectors.mapInArrow(place, schema)
     block = F.expr(f"cast(position as decimal(20)) * {n_blocks} div group_size")
     n_tasks = task_count(vectors.sparkSession, n_vectors * n_orders, 10 * BLOCK_USERS)
     found = (
@@ -158,14 +159,14 @@ def _best_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     return rows, ranks.astype(np.int32) + 1, columns[taken], best[taken]
 
 
-def _curve_places(units: np.ndarray, seed: list[int]) -> np.ndarray:
-    """Rotate and shift unit vectors at random, then interleave the bits of their coordinates."""
+def _curve_places(units: np.ndarray, seed: list[int]) -> pa.Array:
+    """Rotate and shift unit vectors at random, then interleave the bits of their coordinates.
+
+    Each byte holds one bit of every axis, the most significant first.
+    """
     random = np.random.default_rng(seed)
     axes = np.linalg.qr(random.normal(size=(units.shape[1],) * 2))[0][:, :_CURVE_AXES]
     shifted = (units @ axes + 1.25 + random.uniform(-0.25, 0.25, axes.shape[1])) / 2.5
-    cells = (shifted * 2**_CURVE_BITS).astype(np.int64)
-    places = np.zeros(len(units), dtype=np.int64)
-    for bit in reversed(range(_CURVE_BITS)):
-        for cell in cells.T:
-            places = places << 1 | cell >> bit & 1
-    return places
+    cells = (shifted * 2**_CURVE_BITS).astype(np.int32)
+    levels = [np.packbits(cells >> bit & 1, axis=1) for bit in reversed(range(_CURVE_BITS))]
+    return pa.array([place.tobytes() for place in np.hstack(levels)], pa.binary())

@@ -29,6 +29,11 @@ class FeatureGroup(NamedTuple):
         """Whether a key can have several records. If not, the history is the current table."""
         return self.key != self.record_id
 
+    @property
+    def current_table(self) -> str:
+        """The table that holds each key's latest record."""
+        return f"{self.name}_current" if self.has_versions else f"{self.name}_history"
+
     def ingest(self, change: Transaction, records: DataFrame) -> None:
         """Load one batch. Batches may come in any order, and more than once.
 
@@ -47,7 +52,7 @@ class FeatureGroup(NamedTuple):
         if self.has_versions:
             upsert_latest(
                 change,
-                f"{self.name}_current",
+                self.current_table,
                 fresh.withColumn("n_versions", F.lit(1)),
                 [self.key],
                 ["event_time", self.record_id],
@@ -57,9 +62,8 @@ class FeatureGroup(NamedTuple):
 
     def current(self, store: Store) -> DataFrame:
         """Read each key's latest whole record, with ``n_versions``."""
-        if self.has_versions:
-            return store.read(f"{self.name}_current")
-        return store.read(f"{self.name}_history").withColumn("n_versions", F.lit(1).cast("bigint"))
+        rows = store.read(self.current_table)
+        return rows if self.has_versions else rows.withColumn("n_versions", F.lit(1).cast("bigint"))
 
 
 USERS = FeatureGroup("user", "user_features", key="user_id")

@@ -60,21 +60,23 @@ def publish_recommendations(
     Users and games without ratings are scored by their attributes. The ``model`` and the
     ``recommendations`` replace the earlier ones together, once both are complete.
     """
-    tables = read_tables(spark, data_dir, *FEATURE_TABLES)
-    history, *past_records = (rows.where(F.col("event_time") < F.lit(cutoff)) for rows in tables)
+    interactions, users, games = read_tables(spark, data_dir, *FEATURE_TABLES)
+    is_past = F.col("event_time") < F.lit(cutoff)
+    history = identified(interactions).where(is_past)
+    past_records = users.where(is_past), games.where(is_past)
     examples = checkpoint(with_attributes(rated_examples(history), *past_records, CORE_FIELDS))
     examples = examples.withColumns({"label": F.col("rating"), "is_train": F.lit(True)})
 
+    def vectors(model: Machine, records: DataFrame, key: str, attribute: str) -> DataFrame:
+        known = current_attributes(records.where(is_past), key, [attribute])
+        everyone = records.select(key).dropna().distinct().join(known, key, "left")
+        return model.combine(everyone, [key, attribute]).select(key, "weight", "factors")
+
     with Store(spark, output).transaction() as change:
         model = fit_and_save(change, examples, CORE_FIELDS, settings)
-        sides = []
-        fields = (("user_id", "segment"), ("game_id", "game_type"))
-        for records, past, (key, attribute) in zip(tables[1:], past_records, fields):
-            ids = records.select(key).dropna().distinct()
-            described = ids.join(current_attributes(past, key, [attribute]), key, "left")
-            combined = model.combine(described, [key, attribute])
-            sides.append(materialize(combined.select(key, "weight", "factors")))
-        return change.replace("recommendations", recommend(model, *sides, identified(history), k))
+        askers = materialize(vectors(model, users, "user_id", "segment"))
+        offers = vectors(model, games, "game_id", "game_type")
+        return change.replace("recommendations", recommend(model, askers, offers, history, k))
 
 
 def recommendation_ranking_metrics(

@@ -21,7 +21,7 @@ def stream_daily_demand(
     totals right.
     """
     sales = stream_table(spark, data_dir, "daily_sales", pace.files_per_batch)
-    return feed("daily_demand", sales, output, update_daily_totals, pace).read("daily_totals")
+    return feed("daily_totals", sales, output, update_daily_totals, pace)
 
 
 def update_daily_totals(change: Transaction, sales: DataFrame) -> None:

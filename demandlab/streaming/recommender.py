@@ -27,7 +27,7 @@ def stream_user_features(
     Serving then sees a change after one batch. The result is every user's current record.
     """
     records = stream_table(spark, data_dir, USERS.table, pace.files_per_batch)
-    return USERS.current(feed("user_features", records, output, USERS.ingest, pace)).select(
+    return feed(USERS.current_table, records, output, USERS.ingest, pace).select(
         "user_id",
         "record_id",
         "event_time",
@@ -46,7 +46,7 @@ def stream_game_activity(
     A full week evens out weekdays, which makes these sums usable as popularity features.
     """
     plays = stream_table(spark, data_dir, "interactions", pace.files_per_batch)
-    totals = feed("game_activity", plays, output, update_game_activity, pace).read("game_activity")
+    totals = feed("game_activity", plays, output, update_game_activity, pace)
     mean_rating = F.try_divide("rating_sum", "n_ratings")
     return totals.withColumn("mean_rating", mean_rating).drop("rating_sum")
 
@@ -88,7 +88,7 @@ def stream_rating_errors(
     """
     plays = stream_table(spark, data_dir, "interactions", pace.files_per_batch)
     update = partial(update_rating_errors, model=read_service_model(spark, data_dir))
-    totals = feed("rating_errors", plays, output, update, pace).read("daily_errors")
+    totals = feed("daily_errors", plays, output, update, pace)
     return totals.select(
         "event_day",
         "n_scored",

@@ -30,16 +30,13 @@ CATCH_UP = Pace()
 
 
 def feed(
-    name: str,
+    table: str,
     stream: DataFrame,
     output: str | None,
     update: Callable[[Transaction, DataFrame], None],
     pace: Pace = CATCH_UP,
-) -> Store:
-    """Apply ``update`` to every batch of the stream, and return the store when the stream ends.
-
-    The store remembers under ``name`` how far the stream has come.
-    """
+) -> DataFrame:
+    """Apply ``update`` to every batch; when the stream ends, return the ``table`` it maintains."""
     spark = stream.sparkSession
     folder = Store(spark, output).folder
 
@@ -50,7 +47,7 @@ def feed(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{folder}/_streams/{name}")
+        .option("checkpointLocation", f"{folder}/_streams/{table}")
         .trigger(**trigger)
         .foreachBatch(apply)
         .start()
@@ -59,6 +56,6 @@ def feed(
         query.awaitTermination()
     finally:
         query.stop()
-    if not Store(spark, folder).tables:
+    if table not in Store(spark, folder):
         apply(local_table(spark, [], stream.schema))
-    return Store(spark, folder)
+    return Store(spark, folder).read(table)

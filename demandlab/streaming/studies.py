@@ -58,7 +58,7 @@ def stream_best_trials(
         keys, part = known.select("study_id"), parts.by_hash("study_id")
         replace_keys(change, "study_standings", standings, keys, part)
 
-    return feed("best_trials", totals, output, publish, pace).read("study_standings")
+    return feed("study_standings", totals, output, publish, pace)
 
 
 def stream_study_files(
@@ -76,8 +76,7 @@ def stream_study_files(
     """
     artifacts = stream_table(spark, data_dir, "run_artifacts", pace.files_per_batch)
     files = study_files(artifacts, folder, "uploaded_at")
-    store = feed("study_files", files, output, update_studies, pace)
-    current = store.read("current_trials")
+    current = feed("current_trials", files, output, update_studies, pace)
     return current.select("study_name", "trial_number", "run_id", "state", "value")
 
 
