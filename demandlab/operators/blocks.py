@@ -68,6 +68,12 @@ def group_name(by: Sequence[str]) -> Column:
     return F.to_json(F.struct(*by))
 
 
+def group_members(names: pa.Array | pa.ChunkedArray) -> dict[str, np.ndarray]:
+    """Find the row numbers of each group in a column of group names."""
+    series = names.to_pandas()
+    return series.groupby(series).indices
+
+
 def each_block(n_blocks: Column | str) -> Column:
     """Repeat a row once for every block number."""
     return F.explode(F.sequence(F.lit(0), as_column(n_blocks) - 1))

@@ -1,30 +1,37 @@
 """Pareto fronts by sorting instead of comparing pairs (Bentley 1980)."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandlab.operators.blocks import group_members, group_name, to_matrix
 from demandlab.operators.joins import lookup_join
 from demandlab.operators.ranking import with_positions, with_running_min
 from demandlab.session import checkpoint
 
+_N_PIVOTS = 16
+
 
 def non_dominated(rows: DataFrame, by: Sequence[str], costs: str) -> DataFrame:
     """Keep the rows for which no row of their group is as low in all ``costs`` and lower in one.
 
     ``costs`` is an array of at least two finite numbers, equally long within a group.
 
-    With two costs, a point is dominated if, in the order of the first, an earlier point is as low
-    in the second: a running minimum. Each further cost is removed beforehand by halving, which
-    multiplies a group's points by the logarithm of their number. The work stays distributed even
-    if a whole group lies on its front.
+    Each task first discards what a few of its own strongest points dominate, usually nearly all.
+    The rest are decided by sorting. With two costs, a point is dominated if, in the order of the
+    first, an earlier point is as low in the second: a running minimum. Each further cost is removed
+    beforehand by halving, which multiplies a group's points by the logarithm of their number. The
+    work stays distributed even if a whole group lies on its front.
     """
-    points = checkpoint(rows.select(*by, costs).distinct())
-    n_costs = points.agg(F.max(F.size(costs))).first()[0] or 2
+    key = [*by, costs]
+    contenders = checkpoint(_thin_out(rows.select(*key), by, costs).distinct())
+    n_costs = contenders.agg(F.max(F.size(costs))).first()[0] or 2
 
     cell = list(by)
-    points = points.withColumns({"_attacks": F.lit(True), "_defends": F.lit(True)})
+    points = contenders.withColumns({"_attacks": F.lit(True), "_defends": F.lit(True)})
     for from_end in range(n_costs, 2, -1):
         has_cost = F.size(costs) >= from_end
         halved = _halve(points.where(has_cost), cell, costs, from_end)
@@ -38,9 +45,27 @@ def non_dominated(rows: DataFrame, by: Sequence[str], costs: str) -> DataFrame:
     dominated = (
         with_running_min(ordered, cell, ["_cost", costs], "_threat")
         .where(F.col("_defends") & (F.col("_threat_before") <= last))
-        .select(*by, costs)
+        .select(*key)
     )
-    return lookup_join(rows, dominated, [*by, costs], "left_anti")
+    return lookup_join(rows, lookup_join(contenders, dominated, key, "left_anti"), key, "left_semi")
+
+
+def _thin_out(points: DataFrame, by: Sequence[str], costs: str) -> DataFrame:
+    """Whatever a discarded point dominates, its dominator does too, so the front stays whole."""
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            survives = np.ones(batch.num_rows, dtype=bool)
+            for members in group_members(batch["_group"]).values():
+                if len(members) > _N_PIVOTS:
+                    own = to_matrix(batch[costs].take(members))
+                    rank_sums = own.argsort(axis=0).argsort(axis=0).sum(axis=1)
+                    pivots = own[rank_sums.argsort()[:_N_PIVOTS], None]
+                    beats = (pivots <= own).all(axis=2) & (pivots < own).any(axis=2)
+                    survives[members] = ~beats.any(axis=0)
+            yield batch.filter(survives).drop_columns("_group")
+
+    return points.withColumn("_group", group_name(by)).mapInArrow(thin, points.schema)
 
 
 def _halve(points: DataFrame, cell: Sequence[str], costs: str, from_end: int) -> DataFrame:
