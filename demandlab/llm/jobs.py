@@ -1,10 +1,17 @@
 """The corpus operators as jobs over a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandlab.llm.chat import rotate_perspectives
+from demandlab.llm.corpus import text_or_empty
+from demandlab.llm.dedup.near_texts import Likeness, near_duplicate_classes
+from demandlab.llm.dedup.near_vectors import near_duplicate_vectors
+from demandlab.llm.dedup.repeats import mark_repeats
+from demandlab.llm.quality.classifier import MAX_EXAMPLES, fit_quality_model, score_quality
 from demandlab.llm.tokens.counts import count_tokens
 from demandlab.llm.tokens.packing import cut_pieces, pack_pieces
+from demandlab.llm.tokens.pieces import decode_pieces, encode_pieces
 from demandlab.llm.tokens.records import read_records, write_records
 from demandlab.session import scratch_folder
 from demandlab.sources.tables import table_path
@@ -32,6 +39,20 @@ def token_counts(
     return count_tokens(docs, vocabulary).withColumn("over_limit", F.col("n_tokens") > max_tokens)
 
 
+def sentence_pieces(
+    spark: SparkSession, data_dir: str, *, model_file: str = PIECE_MODEL
+) -> DataFrame:
+    """Encode every document with a SentencePiece model, and check that the ids decode to it."""
+    digest = F.sha2(text_or_empty(), 256)
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text", digest.alias("sha256"))
+    return decode_pieces(encode_pieces(docs, model_file), model_file).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        "ids",
+        (digest == F.col("sha256")).alias("round_trip"),
+    )
+
+
 def packed_pieces(
     spark: SparkSession,
     data_dir: str,
@@ -57,3 +78,51 @@ def token_records(
     folder = output or scratch_folder(spark, "records")
     write_records(read_corpus_table(spark, data_dir), folder, vocabulary, end_id)
     return read_records(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def repeated_passages(
+    spark: SparkSession, data_dir: str, *, min_bytes: int = 200, keep_first: bool = False
+) -> DataFrame:
+    """Measure how much of each document also stands elsewhere, and hash what is its own."""
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    n_bytes = F.octet_length(text_or_empty()).cast("bigint")
+    return mark_repeats(docs, min_bytes, keep_first).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_documents(
+    spark: SparkSession, data_dir: str, *, likeness: Likeness = Likeness()
+) -> DataFrame:
+    """Sort the documents into classes of near duplicates, and mark the one to keep of each."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir), likeness)
+
+
+def near_duplicate_embeddings(
+    spark: SparkSession, data_dir: str, *, threshold: float = 0.93
+) -> DataFrame:
+    """Group the embeddings of each label that point almost alike, and mark the one to keep."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), threshold)
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str, *, speaker: str = "role") -> DataFrame:
+    """Render every conversation once for each participant, with the mask of what they said."""
+    return rotate_perspectives(read_corpus_table(spark, data_dir, "conversations"), speaker)
+
+
+def quality_scores(
+    spark: SparkSession, data_dir: str, *, max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
+    """Score every document's quality; a third of the labels is held out to judge the model by."""
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_is_held_out())
+    model = fit_quality_model(docs, labels, max_examples)
+    return score_quality(docs.withColumn("held_out", _is_held_out()), model).drop("text")
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
