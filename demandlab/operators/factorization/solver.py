@@ -1,4 +1,8 @@
-"""The array arithmetic that a task does on one block of examples."""
+"""The array arithmetic that a task does on one block of examples.
+
+Terms are the columns of a matrix, with the weight in row 0 and the factors below it. The
+derivatives of a term are the gradient of the loss, followed by the rows of its Hessian.
+"""
 
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -26,67 +30,114 @@ class MachineSettings(NamedTuple):
         """The penalty on a term's weight and on each of its factors."""
         return max(self.penalty, 1e-6) * np.array([0.5] + [1.0] * self.n_factors)
 
-
-class Fit(NamedTuple):
-    """Trained shared terms: a column per term, with the weight in row 0 and the factors below."""
-
-    settings: MachineSettings
-    shared: np.ndarray
-
-    @property
-    def derivatives_shape(self) -> tuple[int, ...]:
-        """The shape of what :func:`slope_and_curvature` gives."""
-        width, n_terms = self.shared.shape
-        return n_terms, 1 + width, width
-
     @property
-    def has_diverged(self) -> bool:
-        """Whether the steps were too large for the parameters to stay finite."""
-        return not np.isfinite(self.shared).all()
+    def n_solves(self) -> int:
+        """The Newton steps, from zero, that give an owner's term."""
+        return _LOGISTIC_SOLVES if self.logistic else 1
 
 
 class _Examples(NamedTuple):
     """A block's examples in the order of their owners, with a row of slots per shared field."""
 
     owner: np.ndarray
-    is_private: np.ndarray
     label: np.ndarray
     slots: np.ndarray
     values: np.ndarray
 
 
 class Block(NamedTuple):
-    """The ids that ``owner`` indexes, and the examples on both sides of the split."""
+    """Examples on both sides of the split.
 
+    Slots index ``digests``, which name the shared terms that the block uses. ``owner`` indexes
+    ``owners``, and ``owner_slots`` is -1 for those whose examples all lie in this block.
+    """
+
+    digests: np.ndarray
     owners: np.ndarray
+    owner_slots: np.ndarray
     train: _Examples
     valid: _Examples
 
 
-def pack_block(batches: list[pa.RecordBatch], vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Pack a partition. Slots count the bias and the numeric fields, then the vocabulary."""
+def pack_block(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack a partition. The digests of the bias and the numeric fields count from 0."""
     if not batches:
         return
     rows = pa.Table.from_batches(batches).sort_by([("owner", "ascending"), ("ticket", "ascending")])
-    owners, owner = np.unique(to_vector(rows["owner"]), return_inverse=True)
-    numbers, digests = to_matrix(rows["numbers"]).T, to_matrix(rows["digests"]).T
-    known = np.isin(digests, vocabulary)
-    found = (len(numbers) + np.searchsorted(vocabulary, digests)) * known
-    slots = np.vstack([np.indices(numbers.shape)[0], found]).astype(np.int32)
-    values = np.vstack([numbers, known])
-    used = values.any(axis=1)
-    is_private, label = to_vector(rows["is_private"]), to_vector(rows["label"])
-    examples = _Examples(owner, is_private, label, slots[used], values[used])
+    owners, firsts, owner = np.unique(to_vector(rows["owner"]), True, True)
+    numbers, named = to_matrix(rows["numbers"]).T, to_matrix(rows["digests"]).T
+    used = np.vstack([np.indices(numbers.shape)[0], named[1:]])
+    values = np.vstack([numbers, named[1:] != 0])
+    digests, busy = np.union1d(used, named[0]), named[0, firsts]
+    owner_slots = np.where(busy != 0, np.searchsorted(digests, busy), -1)
+
+    present = values.any(axis=1)
+    slots = np.searchsorted(digests, used[present]).astype(np.int32)
+    examples = _Examples(owner, to_vector(rows["label"]), slots, values[present])
     is_train = to_vector(rows["is_train"])
     halves = [array.compress(side, axis=-1) for side in (is_train, ~is_train) for array in examples]
-    yield pa.record_batch({"examples": [pack([owners, *halves])]})
+    packed = pack([digests, owners, owner_slots, *halves])
+    yield pa.record_batch({"block": [rows["ticket"][0]], "digests": [digests], "examples": [packed]})
 
 
-def unpack_block(record: dict) -> Block:
+def unpack_block(content: bytes) -> Block:
     """Read what :func:`pack_block` wrote."""
-    owners, *halves = unpack(record["examples"])
+    digests, owners, owner_slots, *halves = unpack(content)
     width = len(_Examples._fields)
-    return Block(owners, _Examples(*halves[:width]), _Examples(*halves[width:]))
+    train, valid = _Examples(*halves[:width]), _Examples(*halves[width:])
+    return Block(digests, owners, owner_slots, train, valid)
+
+
+def newton_steps(terms: np.ndarray, derivatives: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """Give what to subtract from each term. Only a diverged fit is singular; it gets NaN."""
+    hessians = derivatives[:, 1:] + penalties[..., None] * np.eye(len(terms))
+    gradients = derivatives[:, 0] + penalties * terms.T
+    try:
+        return np.linalg.solve(hessians, gradients[..., None])[..., 0].T
+    except np.linalg.LinAlgError:
+        return np.full_like(terms, np.nan)
+
+
+def owner_terms(block: Block, shared: np.ndarray, settings: MachineSettings) -> np.ndarray:
+    """Give the term of each of the block's owners."""
+    return _solve_owners(block, shared, _shared_part(block.train, shared), settings)
+
+
+def validation_errors(block: Block, shared: np.ndarray, settings: MachineSettings) -> float:
+    """Give the sum of the squared validation errors."""
+    valid, own = block.valid, owner_terms(block, shared, settings)
+    errors = _scores(valid, _shared_part(valid, shared), own) - valid.label
+    return errors @ errors
+
+
+def busy_derivatives(block: Block, shared: np.ndarray, settings: MachineSettings) -> np.ndarray:
+    """Give this block's share of the normal equations of the owners that span several blocks."""
+    is_busy, part = block.owner_slots >= 0, _shared_part(block.train, shared)
+    own = shared[:, block.owner_slots] * is_busy
+    totals = np.zeros((shared.shape[1], 1 + len(shared), len(shared)))
+    totals[block.owner_slots[is_busy]] = _owner_derivatives(block, part, own, settings)[is_busy]
+    return totals
+
+
+def shared_derivatives(block: Block, shared: np.ndarray, settings: MachineSettings) -> np.ndarray:
+    """Give the derivatives of every shared term, with the owners at their best.
+
+    The diagonal alone would not do. Where one user dominates a game, its factors all pull the same
+    way, and a step that treats them as independent overshoots several times.
+    """
+    train, part = block.train, _shared_part(block.train, shared)
+    own = _solve_owners(block, shared, part, settings)
+    slope, curvature = _loss_derivatives(_scores(train, part, own), train.label, settings)
+    _, inputs = part
+    inputs[1:] += own[1:].take(train.owner, axis=1)
+
+    totals = np.zeros((shared.shape[1], 1 + len(shared), len(shared)))
+    for slots, values in zip(train.slots, train.values):
+        order = np.argsort(slots, kind="stable")
+        change, slots, values = inputs.take(order, axis=1), slots[order], values[order]
+        change[1:] -= shared[1:].take(slots, axis=1) * values
+        _add_derivatives(totals, slots, change * values, slope[order], curvature[order])
+    return totals
 
 
 def _shared_part(examples: _Examples, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,9 +152,8 @@ def _shared_part(examples: _Examples, shared: np.ndarray) -> tuple[np.ndarray, n
     return scores, inputs
 
 
-def _scores(
-    examples: _Examples, partial: np.ndarray, inputs: np.ndarray, own: np.ndarray
-) -> np.ndarray:
+def _scores(examples: _Examples, part: tuple, own: np.ndarray) -> np.ndarray:
+    partial, inputs = part
     return partial + np.einsum("kn,kn->n", own.take(examples.owner, axis=1), inputs)
 
 
@@ -117,71 +167,32 @@ def _loss_derivatives(
 
 
 def _solve_owners(
-    train: _Examples,
-    partial: np.ndarray,
-    inputs: np.ndarray,
-    settings: MachineSettings,
-    n_owners: int,
+    block: Block, shared: np.ndarray, part: tuple, settings: MachineSettings
 ) -> np.ndarray:
-    """Find each private owner's best term for the given shared terms: a small ridge regression."""
-    penalties = settings.penalties
-    own = np.zeros((len(inputs), n_owners))
-    present, starts = np.unique(train.owner, return_index=True)
-    for _ in range(_LOGISTIC_SOLVES if settings.logistic else 1):
-        scores = _scores(train, partial, inputs, own)
-        slope, curvature = np.array(_loss_derivatives(scores, train.label, settings))
-        gradient = np.add.reduceat(inputs * (slope * train.is_private), starts, axis=1).T
-        gradient += own[:, present].T * penalties
-        hessian = np.tile(np.diag(penalties), (len(present), 1, 1))
-        for row, weighted in enumerate(inputs * curvature):
-            hessian[:, row, row:] += np.add.reduceat(inputs[row:] * weighted, starts, axis=1).T
-            hessian[:, row:, row] = hessian[:, row, row:]
-        own[:, present] -= solve_each(hessian, gradient).T
-    return own
-
-
-def solve_each(matrices: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Solve a stack of linear systems. Only a diverged fit has singular ones; it gets NaN."""
-    try:
-        return np.linalg.solve(matrices, targets[..., None])[..., 0]
-    except np.linalg.LinAlgError:
-        return np.full_like(targets, np.nan)
-
+    """Each owner's best term is a small ridge regression; busy owners come with theirs solved."""
+    own = np.zeros((len(shared), len(block.owners)))
+    for _ in range(settings.n_solves):
+        own -= newton_steps(own, _owner_derivatives(block, part, own, settings), settings.penalties)
+    return np.where(block.owner_slots >= 0, shared[:, block.owner_slots], own)
 
-def owner_terms(block: Block, fit: Fit) -> np.ndarray:
-    """Give the term of each of the block's owners, zero for those that have none of their own."""
-    part = _shared_part(block.train, fit.shared)
-    return _solve_owners(block.train, *part, fit.settings, len(block.owners))
-
-
-def validation_errors(block: Block, fit: Fit) -> np.ndarray:
-    """Give the sum of the squared validation errors, and their number."""
-    valid, own = block.valid, owner_terms(block, fit)
-    errors = _scores(valid, *_shared_part(valid, fit.shared), own) - valid.label
-    return np.array([errors @ errors, len(errors)])
 
+def _owner_derivatives(
+    block: Block, part: tuple, own: np.ndarray, settings: MachineSettings
+) -> np.ndarray:
+    train, totals = block.train, np.zeros((own.shape[1], 1 + len(own), len(own)))
+    slope, curvature = _loss_derivatives(_scores(train, part, own), train.label, settings)
+    _add_derivatives(totals, train.owner, part[1], slope, curvature)
+    return totals
 
-def slope_and_curvature(block: Block, fit: Fit) -> np.ndarray:
-    """Give every shared term its gradient of the loss, followed by the rows of its Hessian.
 
-    The diagonal alone would not do. Where one user dominates a game, its factors all pull the same
-    way, and a step that treats them as independent overshoots several times.
-    """
-    owners, train, _ = block
-    partial, inputs = _shared_part(train, fit.shared)
-    own = _solve_owners(train, partial, inputs, fit.settings, len(owners))
-    scores = _scores(train, partial, inputs, own)
-    slope, curvature = _loss_derivatives(scores, train.label, fit.settings)
-    inputs[1:] += own[1:].take(train.owner, axis=1)
-
-    totals = np.zeros(fit.derivatives_shape)
-    for slots, values in zip(train.slots, train.values):
-        order = np.argsort(slots)
-        present, starts = np.unique(slots[order], return_index=True)
-        for slot, rows in zip(present, np.split(order, starts[1:])):
-            change, value = inputs.take(rows, axis=1), values[rows]
-            change[1:] -= fit.shared[1:, [slot]] * value
-            change *= value
-            totals[slot, 0] += change @ slope[rows]
-            totals[slot, 1:] += (change * curvature[rows]) @ change.T
-    return totals
+def _add_derivatives(
+    totals: np.ndarray, terms: np.ndarray, inputs: np.ndarray, slope: np.ndarray, bend: np.ndarray
+) -> None:
+    """Sum over examples that come in the order of their ``terms``."""
+    starts = np.flatnonzero(np.diff(terms, prepend=-1))
+    sums = np.empty((1 + len(inputs), len(inputs), len(starts)))
+    sums[0] = np.add.reduceat(inputs * slope, starts, axis=1)
+    for row, weighted in enumerate(inputs * bend):
+        products = np.add.reduceat(inputs[row:] * weighted, starts, axis=1)
+        sums[1 + row, row:] = sums[1 + row :, row] = products
+    totals[terms[starts]] += sums.transpose(2, 0, 1)

@@ -1,55 +1,87 @@
-"""Training factorization machines on data with any number of users.
+"""Training factorization machines on data with any number of users and items.
 
 MLlib keeps all of a machine's parameters in one broadcast vector, which grows with the users. Here
 the examples are shuffled once, so that each ordinary user lies within one block. In every pass a
-task solves for its users' terms on the spot and reports only the slope and curvature of the loss
-for the shared terms: games, devices, attributes, and users too busy for one block. Those take a
-damped Newton step, and only they are broadcast. One pass serves several settings at once.
+task solves for its users' terms on the spot and reports only the derivatives of the loss for the
+shared terms: games, devices and attributes. Those take a damped Newton step. A user who is too busy
+for one block is spread over all, and gets the same solution from their summed normal equations. One
+pass serves several settings at once.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandlab.operators.blocks import from_matrix, records, sum_over_blocks, to_vector
+from demandlab.operators.blocks import from_matrix, to_matrix, to_vector
+from demandlab.operators.factorization import solver
 from demandlab.operators.factorization.machine import BIAS, compressed, encoded_number, term_name
-from demandlab.operators.factorization.solver import (
-    Block,
-    Fit,
-    MachineSettings,
-    owner_terms,
-    pack_block,
-    slope_and_curvature,
-    solve_each,
-    unpack_block,
-    validation_errors,
-)
+from demandlab.operators.factorization.sharing import BroadcastTerms, JoinedTerms
+from demandlab.operators.factorization.solver import Block, MachineSettings
 from demandlab.operators.joins import lookup_join
-from demandlab.session import checkpoint, materialize, task_count
+from demandlab.session import checkpoint, local_table, materialize, task_count
 
 BLOCK_ROWS = 200_000
 BUSY_ROWS = 10_000
-TERMS_PER_FIELD = 32_768
+MAX_BROADCAST_CELLS = 1 << 22
 _MOMENTUM = 0.5
-_INITIAL_SPREAD = 0.1
+_INITIAL_RANGE = 0.17
 # A shared term's factor penalty grows by one share per this many examples. With a fixed penalty,
 # more users would inflate the game factors until the users' own penalty had no effect.
 _EXAMPLES_PER_PENALTY = 150
-_BIAS_SLOT = 0
+# A term's state starts with these facts. Each model's parameters and their velocities follow.
+_N_TRAIN, _DAMPING, _IS_BIAS, _IS_OWNER, _N_FACTS = range(5)
+
+SharedTerms = BroadcastTerms | JoinedTerms
+
+
+class _Model(NamedTuple):
+    """Settings, and where the model's numbers start in a term's state."""
+
+    settings: MachineSettings
+    start: int
+
+    @property
+    def width(self) -> int:
+        return 1 + self.settings.n_factors
+
+    @property
+    def n_derivatives(self) -> int:
+        return self.width * (1 + self.width)
+
+    @property
+    def parameters(self) -> slice:
+        return slice(self.start, self.start + self.width)
+
+    @property
+    def velocities(self) -> slice:
+        return slice(self.start + self.width, self.start + 2 * self.width)
+
+
+class Fit(NamedTuple):
+    """One trained model among the shared terms of all that were trained with it."""
+
+    model: _Model
+    shared: SharedTerms
+
+    @property
+    def has_diverged(self) -> bool:
+        """Whether the steps were too large for the parameters to stay finite."""
+        return not self.shared.are_finite(self.model.parameters)
 
 
 class MachineTrainer:
     """Examples in blocks, ready for any number of fits.
 
     ``examples`` holds a unique ``key``, ``label``, ``is_train`` and the fields; it is read more
-    than once. Of the ``categorical`` fields, the first (the owner, such as the user) has any number
-    of integer values, and the second is the item. Everything is learned from training rows alone.
-
-    The values of each shared field are counted. A field with more than ``terms_per_field`` is
-    hashed into that many terms (Weinberger et al. 2009), which bounds what is broadcast.
+    than once. Of the ``categorical`` fields, the first (the owner, such as the user) has integer
+    values, and the second is the item. Every value has its own term, learned from training rows
+    alone. ``busy_rows`` and ``max_broadcast_cells`` only decide how the work is laid out.
     """
 
     def __init__(
@@ -59,9 +91,9 @@ class MachineTrainer:
         categorical: Sequence[str],
         numeric: Sequence[str] = (),
         busy_rows: int = BUSY_ROWS,
-        terms_per_field: int = TERMS_PER_FIELD,
+        max_broadcast_cells: int = MAX_BROADCAST_CELLS,
     ):
-        self._spark = examples.sparkSession
+        self._spark, self._max_broadcast_cells = examples.sparkSession, max_broadcast_cells
         self._categorical, self._owner = list(categorical), categorical[0]
         label = F.when(F.col("is_train"), F.col("label"))
         numbers = [F.when(F.col("is_train"), compressed(name)) for name in numeric]
@@ -72,163 +104,180 @@ class MachineTrainer:
             name: (mean or 0.0, 2 * (sd or 1.0)) for name, (mean, sd) in zip(numeric, moments)
         }
 
-        values = materialize(self._shared_values(examples, busy_rows))
-        sizes = dict(values.groupBy("term").count().collect())
-        self._digests = [
-            _digest(name, sizes.get(term_name(name), 0), terms_per_field) for name in categorical
-        ]
-        self._values = values.withColumn("digest", F.coalesce(*self._digests))
-        trained = self._values.groupBy("digest", "term").agg(F.sum("n_train").alias("n_train"))
-        self._vocabulary = trained.where(F.col("n_train") > 0).toArrow().sort_by("digest")
-        self._n_fixed = 1 + len(numeric)
-        self._blocks = checkpoint(self._pack(examples, key, n_rows))
+        self._values = materialize(self._shared_values(examples, busy_rows))
+        self._n_terms, self._n_busy = self._values.agg(F.count("*"), F.count(self._owner)).first()
+        self._n_blocks = task_count(self._spark, n_rows, BLOCK_ROWS)
+        self._blocks = checkpoint(self._pack(examples, key))
 
     def fit(self, candidates: Sequence[MachineSettings], seed: int = 42) -> list[Fit]:
         """Train the shared terms under each of the settings. A diverged fit holds NaN."""
-        fixed = np.zeros(self._n_fixed)
-        item = term_name(self._categorical[1])
-        is_item = np.concatenate([fixed, to_vector(self._vocabulary["term"]) == item]) > 0
-        counts = np.concatenate([fixed, to_vector(self._vocabulary["n_train"])])
-        # Fields other than the item all move the same mean, so they share one step between them.
-        damping = np.where(is_item, 1.0, 1 / (len(self._categorical) + len(self._scaling)))
-
-        fits = [self._start(settings, is_item, seed) for settings in candidates]
-        velocities = [np.zeros_like(fit.shared) for fit in fits]
+        for settings in candidates:
+            if settings.n_factors < 1 or settings.learning_rate <= 0 or settings.penalty < 0:
+                raise ValueError(f"Settings out of range: {settings}")
+        starts = accumulate((2 + 2 * each.n_factors for each in candidates), initial=_N_FACTS)
+        models = list(map(_Model, candidates, starts))
+        shared = self._settle_busy_owners(self._start(models, seed), models)
         for number in range(max(settings.n_passes for settings in candidates)):
-            active = {i: fit for i, fit in enumerate(fits) if number < fit.settings.n_passes}
-            totals = self._sum(active, slope_and_curvature, lambda fit: fit.derivatives_shape)
-            for model, fit in active.items():
-                with np.errstate(all="ignore"):
-                    step = damping * _newton_step(fit, totals[model], counts)
-                    velocities[model] = _MOMENTUM * velocities[model] - step
-                    fits[model] = fit._replace(shared=fit.shared + velocities[model])
-        return fits
+            active = [model for model in models if number < model.settings.n_passes]
+            shared = _pass(shared, active, _of_model(solver.shared_derivatives), _move_shared)
+            shared = self._settle_busy_owners(shared, active)
+        return [Fit(model, shared) for model in models]
 
     def validation_rmse(self, fits: Sequence[Fit]) -> list[float | None]:
-        """Measure each fit on the rows that are not for training; None if it diverged."""
-        totals = self._sum(dict(enumerate(fits)), validation_errors, lambda _: (2,))
-        return [
-            float(np.sqrt(squares / n)) if n and np.isfinite(squares) else None
-            for squares, n in totals.values()
-        ]
+        """Measure the fits of one call on the rows that are not for training; None if diverged."""
+        models, measure = [fit.model for fit in fits], _of_model(solver.validation_errors)
+
+        def describe(block: Block, states: np.ndarray) -> pa.RecordBatch:
+            squares = [measure(block, states, model) for model in models]
+            return pa.record_batch({"n": [len(block.valid.label)], "squares": [squares]})
+
+        errors = fits[0].shared.per_block(describe, "n bigint, squares array<double>")
+        sums = [F.sum(F.col("squares")[at]) for at in range(len(fits))]
+        n, *squares = errors.agg(F.sum("n"), *sums).first()
+        return [(total / n) ** 0.5 if n and np.isfinite(total) else None for total in squares]
 
     def terms(self, fit: Fit) -> DataFrame:
         """Build the whole model as the table that :class:`Machine` scores with."""
-        shared = self._spark.sparkContext.broadcast(fit.shared)
-        owner, settings = self._owner, fit.settings
-
-        def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in map(unpack_block, records(batches)):
-                solved = np.unique(block.train.owner[block.train.is_private])
-                own = owner_terms(block, Fit(settings, shared.value))[:, solved]
-                yield pa.record_batch({owner: block.owners[solved], **_parameters(own)})
-
-        private = self._blocks.mapInArrow(
-            solve, f"{owner} bigint, weight double, factors array<double>"
-        ).withColumn("term", F.lit(term_name(owner)))
-
-        centers, scales = zip((None, None), *self._scaling.values())
-        fixed = {
-            "term": [BIAS, *self._scaling],
-            **_parameters(fit.shared[:, : self._n_fixed]),
-            "center": pa.array(centers, pa.float64()),
-            "scale": pa.array(scales, pa.float64()),
-        }
-        learned = {
-            "digest": self._vocabulary["digest"],
-            **_parameters(fit.shared[:, self._n_fixed :]),
-        }
+        owner, model, solve = self._owner, fit.model, _of_model(solver.owner_terms)
+
+        def describe(block: Block, states: np.ndarray) -> pa.RecordBatch:
+            solved = np.setdiff1d(block.train.owner, np.flatnonzero(block.owner_slots >= 0))
+            own = solve(block, states, model)[:, solved]
+            parameters = {"weight": own[0], "factors": from_matrix(own[1:].T)}
+            return pa.record_batch({owner: block.owners[solved], **parameters})
+
+        schema = f"{owner} bigint, weight double, factors array<double>"
+        private = fit.shared.per_block(describe, schema).withColumn("term", F.lit(term_name(owner)))
+        weight = F.col("state")[model.start].alias("weight")
+        factors = F.slice("state", model.start + 2, model.width - 1).alias("factors")
         return (
-            self._values.join(self._spark.createDataFrame(pa.table(learned)), "digest")
-            .select("term", *self._categorical, "weight", "factors")
-            .unionByName(self._spark.createDataFrame(pa.table(fixed)), allowMissingColumns=True)
+            self._values.where(~F.col("n_train").eqNullSafe(0))
+            .join(fit.shared.table, "digest")
+            .select("term", *self._categorical, weight, factors, "center", "scale")
             .unionByName(private, allowMissingColumns=True)
         )
 
     def _shared_values(self, examples: DataFrame, busy_rows: int) -> DataFrame:
-        """Count the values that may get a shared term: all but those of ordinary owners."""
+        """List the shared terms: the bias, numeric fields, and all values but ordinary owners."""
         fields = self._categorical
+        scalings = enumerate({BIAS: (None, None), **self._scaling}.items())
+        fixed = [(digest, name, *scaling) for digest, (name, scaling) in scalings]
+        schema = "digest bigint, term string, center double, scale double"
         term = F.coalesce(*[F.when(F.col(c).isNotNull(), term_name(c)) for c in fields])
         return (
             examples.groupingSets([[name] for name in fields], *fields)
             .agg(F.count("*").alias("n_rows"), F.count_if("is_train").alias("n_train"))
             .dropna(how="all", subset=fields)
             .where(F.col(self._owner).isNull() | (F.col("n_rows") > busy_rows))
-            .withColumn("term", term)
+            .withColumns({"term": term, "digest": F.coalesce(*map(_digest, fields))})
+            .unionByName(local_table(self._spark, fixed, schema), allowMissingColumns=True)
         )
 
-    def _pack(self, examples: DataFrame, key: str, n_rows: int) -> DataFrame:
-        busy = self._values.select(self._owner, F.lit(True).alias("_busy")).dropna()
-        is_private = F.col("_busy").isNull()
-        shared = [F.when(~is_private, self._digests[0]), *self._digests[1:]]
+    def _pack(self, examples: DataFrame, key: str) -> DataFrame:
+        def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return solver.pack_block(list(batches))
+
+        busy = self._values.select(self._owner, F.col("digest").alias("_busy")).dropna()
+        shared = [F.col("_busy"), *map(_digest, self._categorical[1:])]
         numbers = [encoded_number(name, *scaling) for name, scaling in self._scaling.items()]
         encoded = lookup_join(examples, busy, [self._owner], "left").select(
             F.col(self._owner).cast("bigint").alias("owner"),
             F.xxhash64(key).alias("ticket"),
-            is_private.alias("is_private"),
             F.col("label").cast("double"),
             "is_train",
             F.array(*map(F.zeroifnull, shared)).alias("digests"),
             F.array(F.lit(1.0), *numbers).alias("numbers"),
         )
-        home = F.when(F.col("is_private"), F.col("owner")).otherwise(F.col("ticket"))
-        digests = self._spark.sparkContext.broadcast(to_vector(self._vocabulary["digest"]))
-        return encoded.repartition(task_count(self._spark, n_rows, BLOCK_ROWS), home).mapInArrow(
-            lambda batches: pack_block(list(batches), digests.value), "examples binary"
-        )
+        home = F.when(F.col("digests")[0] == 0, F.col("owner")).otherwise(F.col("ticket"))
+        schema = "block bigint, digests array<bigint>, examples binary"
+        return encoded.repartition(self._n_blocks, home).mapInArrow(pack, schema)
 
-    def _start(self, settings: MachineSettings, is_item: np.ndarray, seed: int) -> Fit:
-        if settings.n_factors < 1 or settings.learning_rate <= 0 or settings.penalty < 0:
-            raise ValueError(f"Settings out of range: {settings}")
-        random = np.random.default_rng(seed % 2**32)
-        shared = random.normal(0, _INITIAL_SPREAD, (1 + settings.n_factors, len(is_item))) * is_item
-        shared[0] = 0.0
-        mean = self.train_mean or 0.0
+    def _start(self, models: Sequence[_Model], seed: int) -> SharedTerms:
+        """The bias starts at the mean, and an item's factors at hashes of its digest."""
+        is_owner, is_item = (F.col("term") == term_name(name) for name in self._categorical[:2])
+        is_bias, mean = F.col("digest") == 0, self.train_mean or 0.0
         share = np.clip(mean, 0.001, 0.999)
-        shared[0, _BIAS_SLOT] = np.log(share / (1 - share)) if settings.logistic else mean
-        return Fit(settings, shared)
+        # Fields other than the item all move the same mean, so they share one step between them.
+        damping = 1 / (len(self._categorical) + len(self._scaling))
+        state = [F.col("n_train"), F.when(is_item, 1.0).when(~is_owner, damping), is_bias, is_owner]
+        for settings, _ in models:
+            bias = float(np.log(share / (1 - share))) if settings.logistic else mean
+            draws = (F.xxhash64("digest", F.lit(seed), F.lit(k)) for k in range(settings.n_factors))
+            factors = [F.when(is_item, draw * (_INITIAL_RANGE / 2**63)) for draw in draws]
+            state += [F.when(is_bias, bias), *factors, *[F.lit(0.0)] * (1 + settings.n_factors)]
+        numbers = F.array(*[F.zeroifnull(number.cast("double")) for number in state])
+        table = self._values.select("digest", numbers.alias("state"))
+
+        if self._n_terms * sum(model.n_derivatives for model in models) <= self._max_broadcast_cells:
+            digests, states = table.toArrow().sort_by("digest").columns
+            return BroadcastTerms(self._blocks, to_vector(digests), to_matrix(states))
+        uses = materialize(self._blocks.select("block", F.explode("digests").alias("digest")))
+        return JoinedTerms(self._blocks, self._n_blocks, uses, materialize(table), self._n_terms)
+
+    def _settle_busy_owners(self, shared: SharedTerms, models: Sequence[_Model]) -> SharedTerms:
+        """Take the Newton steps that a block takes for its own users, with one pass for each."""
+        n_solves = max(model.settings.n_solves for model in models) if self._n_busy else 0
+        for number in range(n_solves):
+            active = [model for model in models if number < model.settings.n_solves]
+            measure, move = (partial(each, number == 0) for each in (_measure_busy, _move_busy))
+            shared = _pass(shared, active, measure, move)
+        return shared
+
+
+def _pass(
+    shared: SharedTerms, models: Sequence[_Model], measure: Callable, move: Callable
+) -> SharedTerms:
+    """Sum each model's derivatives over the blocks, and let ``move`` change the states by them."""
+    ends = list(accumulate(model.n_derivatives for model in models))
+
+    def measure_all(block: Block, states: np.ndarray) -> np.ndarray:
+        return np.hstack([measure(block, states, m).reshape(len(states), -1) for m in models])
+
+    def step(states: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        states = states.copy()
+        with np.errstate(all="ignore"):
+            for model, own in zip(models, np.hsplit(totals, ends)):
+                move(states, own.reshape(len(states), -1, model.width), model)
+        return states
+
+    return shared.updated(measure_all, ends[-1], step)
 
-    def _sum(
-        self,
-        fits: dict[int, Fit],
-        measure: Callable[[Block, Fit], np.ndarray],
-        shape: Callable[[Fit], tuple[int, ...]],
-    ) -> dict[int, np.ndarray]:
-        """Make one pass over the blocks for all the given fits."""
-        settings = {model: fit.settings for model, fit in fits.items()}
-        shared = self._spark.sparkContext.broadcast({m: fit.shared for m, fit in fits.items()})
-
-        def measure_each(record: dict) -> list[tuple[int, np.ndarray]]:
-            block = unpack_block(record)
-            with np.errstate(all="ignore"):
-                return [(m, measure(block, Fit(settings[m], shared.value[m]))) for m in settings]
-
-        shapes = {model: shape(fit) for model, fit in fits.items()}
-        try:
-            with np.errstate(all="ignore"):
-                return sum_over_blocks(self._blocks, measure_each, shapes)
-        finally:
-            shared.destroy()
-
-
-def _newton_step(fit: Fit, derivatives: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Add the penalties of terms with ``n`` examples each. The bias has none, and no factors."""
-    penalties = np.tile(fit.settings.penalties, (len(n), 1))
-    penalties[:, 1:] *= 1 + n[:, None] / _EXAMPLES_PER_PENALTY
-    gradients = derivatives[:, 0] + penalties * fit.shared.T
-    steps = solve_each(derivatives[:, 1:] + penalties[:, None] * np.eye(len(fit.shared)), gradients)
-    slope, curvature = derivatives[_BIAS_SLOT, :2, 0]
-    steps[_BIAS_SLOT] = 0.0
-    steps[_BIAS_SLOT, 0] = slope / (curvature or 1.0)
-    return fit.settings.learning_rate * steps.T
-
-
-def _digest(column: str, n_values: int, n_terms: int) -> Column:
-    """Name a value's term by 64 bits, so that long texts never reach the tasks."""
-    value = F.col(column)
-    term = value if n_values <= n_terms else F.pmod(F.xxhash64(value), F.lit(n_terms))
-    return F.when(value.isNotNull(), F.xxhash64(F.lit(column), term))
 
+def _of_model(compute: Callable) -> Callable:
+    """Let a function of the solver take its terms from the states of several models."""
 
-def _parameters(terms: np.ndarray) -> dict[str, pa.Array]:
-    return {"weight": pa.array(terms[0]), "factors": from_matrix(terms[1:].T)}
+    def compute_for(block: Block, states: np.ndarray, model: _Model):
+        with np.errstate(all="ignore"):
+            return compute(block, states[:, model.parameters].T.copy(), model.settings)
+
+    return compute_for
+
+
+def _move_shared(states: np.ndarray, derivatives: np.ndarray, model: _Model) -> None:
+    """The bias has no penalty and no factors."""
+    penalties = np.tile(model.settings.penalties, (len(states), 1))
+    penalties[:, 1:] *= 1 + states[:, [_N_TRAIN]] / _EXAMPLES_PER_PENALTY
+    steps = solver.newton_steps(states[:, model.parameters].T, derivatives, penalties).T
+    for bias in np.flatnonzero(states[:, _IS_BIAS]):
+        slope, curvature = derivatives[bias, :2, 0]
+        steps[bias], steps[bias, 0] = 0.0, slope / (curvature or 1.0)
+    states[:, model.velocities] *= _MOMENTUM
+    states[:, model.velocities] -= model.settings.learning_rate * states[:, [_DAMPING]] * steps
+    states[:, model.parameters] += states[:, model.velocities]
+
+
+def _measure_busy(from_zero: bool, block: Block, states: np.ndarray, model: _Model) -> np.ndarray:
+    states = np.where(from_zero * states[:, [_IS_OWNER]], 0.0, states)
+    return _of_model(solver.busy_derivatives)(block, states, model)
+
+
+def _move_busy(from_zero: bool, states: np.ndarray, derivatives: np.ndarray, model: _Model) -> None:
+    is_owner = states[:, _IS_OWNER] > 0
+    own = np.where(from_zero, 0.0, states[is_owner, model.parameters]).T
+    steps = solver.newton_steps(own, derivatives[is_owner], model.settings.penalties)
+    states[is_owner, model.parameters] = (own - steps).T
+
+
+def _digest(column: str) -> Column:
+    """Name a value's term by 64 bits, so that long texts never reach the tasks."""
+    return F.when(F.col(column).isNotNull(), F.xxhash64(F.lit(column), column))
