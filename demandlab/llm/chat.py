@@ -16,7 +16,7 @@ _BREAKER = "\N{ZERO WIDTH SPACE}"
 
 
 class Template(NamedTuple):
-    """The markers around a message. A header with role and name, and a line break, follow ``start``."""
+    """The markers around a message. A line with the role and the name follows ``start``."""
 
     start: str = "<|im_start|>"
     end: str = "<|im_end|>"
@@ -36,8 +36,8 @@ def rotate_perspectives(
     A conversation of more than ``part_turns`` turns comes in several parts, numbered from 0, whose
     texts add up to the whole. Repeated rows count once, and rows without ``conv_id`` are left out.
     Turns without a number come last, and ties are ordered by speaker and text. A null text is empty
-    and a null speaker is 'unknown'. So that no turn can pose as another, markers inside a text get a
-    zero-width space and names are percent-encoded.
+    and a null speaker is 'unknown'. So that no turn can pose as another, markers inside a text get
+    a zero-width space and names are percent-encoded.
     """
     if part_turns < 1 or min(map(len, template)) < 2:
         raise ValueError("part_turns must be positive, and markers at least two characters long")

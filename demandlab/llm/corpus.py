@@ -9,7 +9,9 @@ from demandlab.functions.numbers import as_column
 from demandlab.llm.scratch import lasting_table
 from demandlab.llm.tasks import map_rows
 
-_CHUNK_SCHEMA = "row bigint, chunk int, n_chunks int, origin bigint, start int, end int, text string"
+_CHUNK_SCHEMA = (
+    "row bigint, chunk int, n_chunks int, origin bigint, start int, end int, text string"
+)
 
 
 def text_or_empty(text: Column | str = "text") -> Column:

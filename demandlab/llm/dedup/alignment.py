@@ -24,7 +24,7 @@ def within_edits(left: np.ndarray, right: np.ndarray, limit: int) -> bool:
 
 
 def banded_distance(left: np.ndarray, right: np.ndarray, band: int) -> int:
-    """Bound the distance from above; exactly, if a best alignment strays at most ``band`` diagonals.
+    """Bound the distance from above; exactly, if a best alignment strays by ``band`` at most.
 
     This is Myers' (1999) bit-parallel recurrence on the rows ``low`` to ``high``, which slide down
     with the band. Bit ``i`` of ``rises`` or ``falls`` says that the column gains or loses one from
@@ -47,7 +47,8 @@ def banded_distance(left: np.ndarray, right: np.ndarray, band: int) -> int:
             equal = int.from_bytes(packed, "little")
             level = (((equal & rises) + rises) ^ rises) | equal | falls
             gains = (falls | ~(level | rises)) << 1 | 1
-            rises, falls = ((rises & level) << 1 | ~(level | gains)) & inside, gains & level & inside
+            falls = gains & level & inside
+            rises = ((rises & level) << 1 | ~(level | gains)) & inside
     return top + rises.bit_count() - falls.bit_count() + len(rows) - high
 
 

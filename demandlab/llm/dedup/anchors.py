@@ -34,7 +34,8 @@ def find_segments(
             whole = low + start + window_bytes <= own[text + 1]
             text, start, n_windows = text[whole], start[whole], n_windows[whole]
             content, end = block.data, start + n_windows + window_bytes - 1
-            digests = [xxh3_64_intdigest(content[a:b]) for a, b in zip(start.tolist(), end.tolist())]
+            spans = map(slice, start.tolist(), end.tolist())
+            digests = [xxh3_64_intdigest(content[span]) for span in spans]
             yield {
                 "text": part.start + text,
                 "start": low + start - own[text],

@@ -94,7 +94,7 @@ def _sketch(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _shared_keys(keyed: DataFrame) -> DataFrame:
-    """Give a row for each key of a document that others have too, as ``bucket`` and its ``count``."""
+    """Give a row for each key of a document that others have too: a ``bucket`` with a ``count``."""
     entries = keyed.select("doc_id", "size", F.explode("keys").alias("bucket"))
     return lookup_join(entries, entries.groupBy("bucket").count().where("count > 1"), ["bucket"])
 
@@ -133,10 +133,10 @@ def _link(buckets: DataFrame, texts: DataFrame, likeness: Likeness, scratch: Scr
 
 def _pairs(members: DataFrame, leaders: DataFrame, threshold: float) -> DataFrame:
     """Pair members with their leaders of other classes, where they may share enough shingles."""
-    leaders = leaders.select("bucket", F.struct("doc_id", "size", "reach", "class_id").alias("lead"))
+    lead = F.struct("doc_id", "size", "reach", "class_id").alias("lead")
     needed = _least_shared(F.greatest("size", "lead.size"), threshold)
     return (
-        lookup_join(members, leaders, ["bucket"])
+        lookup_join(members, leaders.select("bucket", lead), ["bucket"])
         .where(F.col("class_id") != F.col("lead.class_id"))
         .where(F.least("reach", "lead.reach") >= needed)
         .select(F.least("doc_id", "lead.doc_id"), F.greatest("doc_id", "lead.doc_id"))

@@ -65,7 +65,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 200, keep_first: bool = Tru
 
 
 def mark_repeats(docs: DataFrame, min_bytes: int = 200, keep_first: bool = True) -> DataFrame:
-    """Add each document's :func:`repeated_spans` as ``removed``, and the other bytes as ``kept``."""
+    """Add each document's :func:`repeated_spans` as ``removed``, and the rest as ``kept`` bytes."""
     cut = _cut(docs, min_bytes, keep_first, whole_characters=False)
     return cut.withColumn("doc", F.col("doc").dropFields("removed", "kept")).select(
         "doc.*", "removed", "kept"
@@ -122,7 +122,8 @@ def _with_text(segments: DataFrame, pieces: DataFrame, min_bytes: int) -> DataFr
     def extract(doc_id: int, origin: int, text: bytes, wanted: list[dict]) -> Iterator[tuple]:
         for start, n_windows, anchor, load in map(dict.values, wanted):
             low = start - origin
-            yield doc_id, start, n_windows, anchor, load, text[low : low + n_windows + min_bytes - 1]
+            high = low + n_windows + min_bytes - 1
+            yield doc_id, start, n_windows, anchor, load, text[low:high]
 
     wanted = F.collect_list(F.struct("start", "n_windows", "anchor", "load")).alias("wanted")
     joined = pieces.join(segments.groupBy("doc_id", "origin").agg(wanted), ["doc_id", "origin"])
@@ -180,12 +181,14 @@ def _merge(runs: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _cut(docs: DataFrame, min_bytes: int, keep_first: bool, whole_characters: bool) -> DataFrame:
-    """Give each document as the struct ``doc``, with the spans ``removed`` and the bytes ``kept``."""
+    """Give each document as the struct ``doc``, with its ``removed`` spans and ``kept`` bytes."""
 
     def remainder(content: bytes, spans: list[dict]) -> bytes:
         borders = [0, *(border for span in spans for border in span.values()), len(content)]
         parts = (content[start:end] for start, end in zip(borders[::2], borders[1::2]))
-        return b"".join(p.decode(errors="ignore").encode() if whole_characters else p for p in parts)
+        if whole_characters:
+            parts = (part.decode(errors="ignore").encode() for part in parts)
+        return b"".join(parts)
 
     @F.arrow_udf("binary")
     def cut_out(contents: pa.Array, spans: pa.Array) -> pa.Array:

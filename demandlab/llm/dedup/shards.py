@@ -31,7 +31,7 @@ def unit_vectors(rows: pa.Table) -> np.ndarray:
 
 
 class Shard:
-    """The rows of :func:`index_shard`, ready to find those with a cosine of ``threshold`` or more."""
+    """The rows of :func:`index_shard`, ready to be searched for cosines from ``threshold`` on."""
 
     def __init__(self, rows: pa.Table, threshold: float):
         rows = rows.sort_by([("draw", "ascending"), ("vec_id", "ascending")])
@@ -92,7 +92,7 @@ class Shard:
             beam *= 2
 
     def _in_reach(self, queries: np.ndarray, found: np.ndarray) -> np.ndarray:
-        """A vector lies within the threshold's angle of its node, so a link's node within twice it."""
+        """A vector is within the threshold's angle of its node, so twice that angle is enough."""
         least = np.cos(min(np.pi, 2 * np.arccos(self._threshold))) - 1e-3
-        near = [own[self._graph.vectors[own] @ query >= least] for query, own in zip(queries, found)]
-        return np.concatenate(near)
+        cosines = [self._graph.vectors[nodes] @ query for query, nodes in zip(queries, found)]
+        return found[np.array(cosines) >= least]

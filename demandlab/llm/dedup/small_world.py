@@ -92,7 +92,7 @@ def _file_under(
 def _beam_search(
     vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Follow the links of the best nodes seen, until those of all in the beam have been followed."""
+    """Follow the links of the best nodes seen, until none in the beam has any left to follow."""
     found = np.full((len(queries), beam), _NONE, np.int32)
     scores = np.full(found.shape, -np.inf, np.float32)
     # 0 is unseen, 1 seen and 2 followed. The padding -1 lands in a last column that is always 2.

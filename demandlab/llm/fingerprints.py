@@ -85,14 +85,16 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
         for docs, change in ((before, "removed"), (after, "added"))
     )
     with Scratch(before.sparkSession) as scratch:
-        changed = scratch.table(old.join(new, "doc_id", "full").where("!(removed.root <=> added.root)"))
+        is_equal = F.col("removed.root").eqNullSafe(F.col("added.root"))
+        changed = scratch.table(old.join(new, "doc_id", "full").where(~is_equal))
         trees = changed.unpivot("doc_id", ["removed", "added"], "change", "tree")
         branches = F.posexplode("tree.sections").alias("section", "branch")
         sections = trees.select("*", branches).select("doc_id", "change", "section", "branch.*")
         opened = _unmatched(sections, "section")
         paragraphs = opened.select("doc_id", "change", "section", F.inline("paragraphs"))
         edits = _unmatched(paragraphs, "line").select("doc_id", "change", "section", "line")
-        return lasting_table(changed.select("doc_id").join(edits, "doc_id", "left").fillna("reordered"))
+        listed = changed.select("doc_id").join(edits, "doc_id", "left")
+        return lasting_table(listed.fillna({"change": "reordered"}))
 
 
 def _unmatched(nodes: DataFrame, place: str) -> DataFrame:

@@ -50,7 +50,8 @@ def fit_quality_model(
     drawn = single.withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
     sample = F.broadcast(drawn.orderBy("draw", "doc_id").limit(max_examples))
     features = _from_features(spark, vectors, from_matrix, "array<float>").alias("features")
-    described = docs.select("doc_id", "text").join(sample, "doc_id").select(*drawn.columns, features)
+    labelled = docs.select("doc_id", "text").join(sample, "doc_id")
+    described = labelled.select(*drawn.columns, features)
     with Scratch(spark) as scratch:
         once = described.groupBy(drawn.columns).agg(F.max("features").alias("features"))
         examples = scratch.table(once).toArrow().sort_by("draw")

@@ -7,6 +7,7 @@ hashed into a fixed number of slots, which bounds the model at 16 MB for a corpu
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,9 @@ _SIGNS = (1, -1, 1, -1)
 _NEIGHBOURS = 2
 _N_BLOCKS = 512
 _CACHED_WORDS = 300_000
+_WORDS_AT_ONCE = 1 << 18
 
-# Runs of symbols and line breaks count as words, and case is kept: all three say much about quality.
+# Runs of symbols and line breaks count as words, and case is kept, as they say much about quality.
 _WORD = re.compile(r"\w+|[^\w\s]+|\n")
 
 
@@ -63,7 +65,7 @@ def fit_word_vectors(docs: DataFrame) -> np.ndarray:
 
 
 def pool(words: Sequences, vectors: np.ndarray) -> np.ndarray:
-    """Describe each text by its word vectors: their mean, spread, number and share of distinct ones.
+    """Describe each text by its word vectors: their mean, spread, number and distinct share.
 
     A text without words is all zeros.
     """
@@ -94,9 +96,10 @@ def _index_places() -> np.ndarray:
 def _add_contexts(sums: np.ndarray, words: Sequences, places: np.ndarray) -> None:
     slots = words.values
     text = np.repeat(np.arange(len(words.lengths()), dtype=np.int32), words.lengths())
-    for distance in range(1, _NEIGHBOURS + 1):
-        together = text[:-distance] == text[distance:]
-        pair = slots[:-distance][together].astype(int), slots[distance:][together].astype(int)
+    for distance, start in product(range(1, _NEIGHBOURS + 1), range(0, len(slots), _WORDS_AT_ONCE)):
+        left = np.arange(start, min(start + _WORDS_AT_ONCE, len(slots) - distance))
+        left = left[text[left] == text[left + distance]]
+        pair = slots[left].astype(int), slots[left + distance].astype(int)
         for word, neighbour in (pair, pair[::-1]):
             first_cell = word * N_DIMENSIONS
             for sign, place in zip(_SIGNS, places):

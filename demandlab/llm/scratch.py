@@ -35,7 +35,7 @@ def lasting_table(rows: DataFrame) -> DataFrame:
 
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:
-    """Shuffle files are released as soon as the table stands, as nothing is recomputed from them."""
+    """Shuffle files are released once the table stands, as nothing is recomputed from them."""
     spark = rows.sparkSession
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")

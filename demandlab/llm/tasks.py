@@ -19,7 +19,7 @@ _ROWS_PER_BATCH = 128
 
 
 def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
-    """Broadcast ``build`` and call it once in each Python worker, so that tasks share the result."""
+    """Broadcast ``build`` and call it once in each Python worker, whose tasks share the result."""
     shared = spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
 
     def built():

@@ -10,7 +10,7 @@ _MAX_THRESHOLDS = 256
 
 
 def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> np.ndarray:
-    """Put each item, the largest first, into the fullest bin that holds it; give the bin numbers."""
+    """Put each item, the largest first, into the fullest bin that holds it; give their bins."""
     bins, n_bins = np.empty(len(sizes), np.int64), 0
     rooms, bins_with_room = [], defaultdict(list)
     order = np.argsort(-sizes, kind="stable")

@@ -86,7 +86,8 @@ def pack_pieces(
         for attempt in range(max_exchanges):
             certificates = scratch.table(plan.select(*_PLACE[2:]).distinct())
             has_gap = F.col("n_sequences") > F.col("lower_bound")
-            n_sequences, n_gaps = certificates.agg(F.sum("n_sequences"), F.count_if(has_gap)).first()
+            totals = certificates.agg(F.sum("n_sequences"), F.count_if(has_gap))
+            n_sequences, n_gaps = totals.first()
             if n_gaps < 2 or n_sequences == n_before:
                 break
             plan = scratch.table(_exchange(plan, certificates.where(has_gap), attempt, capacity))
@@ -109,13 +110,13 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             "n_tokens",
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.reduce("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
         )
     )
 
 
 def _exchange(plan: DataFrame, with_gaps: DataFrame, attempt: int, capacity: int) -> DataFrame:
-    """Pair the partitions that have gaps at random, and repack each pair if that saves a sequence."""
+    """Pair the partitions with gaps at random, and repack each pair if that saves a sequence."""
 
     def repack(pair: pa.Table) -> pa.Table:
         pair = _in_order(pair.drop_columns("pair"))

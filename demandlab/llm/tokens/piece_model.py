@@ -39,9 +39,10 @@ class PieceModel:
         entries = [dict(_fields(entry)) for number, entry in fields if number == _PIECES]
         types = [entry.get(_PIECE_TYPE, _NORMAL) for entry in entries]
         if kind not in (_UNIGRAM, _BPE) or {_USER_DEFINED, _UNUSED} & set(types):
-            raise ValueError("Only unigram and BPE models without user-defined pieces are supported")
+            raise ValueError("The model must be unigram or BPE, without user-defined pieces")
 
-        texts = [self._library.id_to_piece(at).replace(_SPACE_MARK, " ") for at in range(len(types))]
+        pieces = map(self._library.id_to_piece, range(len(types)))
+        texts = [piece.replace(_SPACE_MARK, " ") for piece in pieces]
         self._ids = {text: at for at, text in enumerate(texts) if types[at] == _NORMAL}
         self._is_bpe, self._has_bytes = kind == _BPE, _BYTE in types
         self._scores = {text: self._library.get_score(at) for text, at in self._ids.items()}
@@ -57,8 +58,7 @@ class PieceModel:
 
         self._is_literal = np.isin(types, (_NORMAL, _BYTE))
         self._is_normal = np.equal(types, _NORMAL)
-        spell = {_BYTE: lambda text: bytes.fromhex(text[3:5])}
-        self._spellings = pa.array([spell.get(t, str.encode)(text) for t, text in zip(types, texts)])
+        self._spellings = pa.array(map(_spell, texts, types))
 
     def normalize(self, text: str | None) -> str:
         """Apply the model's normalization, which may add a space in front."""
@@ -104,6 +104,11 @@ class PieceModel:
         return not is_spanned and (self._has_bytes or blank in self._ids)
 
 
+def _spell(text: str, piece_type: int) -> bytes:
+    """A byte piece is written like <0x0A>."""
+    return bytes.fromhex(text[3:5]) if piece_type == _BYTE else text.encode()
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """Read the top level of a protocol buffer as field numbers and values."""
     at = 0

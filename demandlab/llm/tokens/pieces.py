@@ -62,7 +62,8 @@ def encode_pieces(docs: DataFrame, model_file: str, chunk_chars: int = 16_384) -
         placed = chunks.join(states, ["row", "chunk"])
         parts = lasting_table(map_rows(placed, backtrace, "row bigint, chunk int, ids array<int>"))
     ids = F.flatten(F.sort_array(F.collect_list(F.struct("chunk", "ids")))["ids"]).alias("ids")
-    joined = long.select("row", "others").join(parts.repartition("row").groupBy("row").agg(ids), "row")
+    assembled = parts.repartition("row").groupBy("row").agg(ids)
+    joined = long.select("row", "others").join(assembled, "row")
     return encoded.unionByName(joined.select("others.*", "ids"))
 
 
@@ -111,6 +112,7 @@ def _border_states(matrices: DataFrame, last_chunk: int, scratch: Scratch) -> Da
         bounded = runs.withColumns({"entry": F.lit(0), "exit": F.lit(0)})
     else:
         products = scratch.table(map_rows(runs, multiply, _MATRIX_SCHEMA))
-        bounded = runs.join(_border_states(products, last_chunk // FAN_IN, scratch), ["row", "chunk"])
+        outer_states = _border_states(products, last_chunk // FAN_IN, scratch)
+        bounded = runs.join(outer_states, ["row", "chunk"])
     schema = "row bigint, chunk int, entry int, exit int"
     return scratch.table(map_rows(bounded.drop("chunk"), divide, schema))

@@ -87,7 +87,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_shuffled(spark: SparkSession, folder: str, seed: int) -> DataFrame:
-    """Read ``doc_id`` and ``ids`` in a random order that the seed fixes; only the index is sorted."""
+    """Read ``doc_id`` and ``ids`` in the seed's random order; only the index is sorted."""
     index = read_index(spark, folder)
     return fetch_records(index.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id"), folder)
 

@@ -88,7 +88,7 @@ class WordCache:
         return np.flatnonzero(is_cut) + (start + 1)
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        """Words are first told apart among themselves, in a table that is small enough to be fast."""
+        """Words are first told apart among themselves, in a table small enough to be fast."""
         local, n_known = words.dictionary_encode(), len(self._words)
         merged = pa.concat_arrays([self._words, local.dictionary]).dictionary_encode()
         self._words, places = merged.dictionary, merged.indices[n_known:].to_numpy()

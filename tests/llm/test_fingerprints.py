@@ -40,7 +40,7 @@ def test_an_inserted_paragraph_disturbs_no_other_section(spark):
 
 
 def test_likeness_is_the_share_of_common_paragraphs(spark):
-    cases = [("a\nbbb", "a\nccccc", 2 / 12), ("a", "b", 0.0), (None, "", 1.0), ("a\na\nb", "a", 0.5)]
+    cases = [("a\nbbb", "a\nccc", 0.2), ("a", "b", 0.0), (None, "", 1.0), ("a\na\nb", "a", 0.5)]
     pairs = local_table(spark, cases, "left string, right string, expected double")
     found = pairs.withColumn("expected", likeness(merkle_tree("left"), merkle_tree("right")))
     assert_same_rows(found, cases)

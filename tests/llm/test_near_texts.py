@@ -120,7 +120,8 @@ def test_crowded_buckets_lose_no_link_and_are_not_expanded(spark, pairs_aligned)
 def test_dropping_keeps_whole_rows(spark):
     rows = [(2, "a b"), (2, "a b"), (3, "A  b"), (None, "c"), (4, None), (5, "")]
     docs = with_clashes(rows_of(spark, rows), "kept", "class_id", "size")
-    assert_same_rows(drop_near_duplicates(docs), [(2, "a b", *["own"] * 3), (4, None, *["own"] * 3)])
+    others = ["own"] * 3
+    assert_same_rows(drop_near_duplicates(docs), [(2, "a b", *others), (4, None, *others)])
 
 
 def test_no_documents_have_no_classes(spark):

@@ -69,11 +69,13 @@ def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
     rows = [(at, vector, 1) for at, vector in enumerate(unusable)]
     rows += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0], 1), (23, [1.0, 0.0], 2)]
-    linked = [(30, [1.0, 0.0], 1), (31, [1e300, 1e299], 1), (32, [1e-310, 0], 1), (33, [1, -0.0], 1)]
+    alike = [[1.0, 0.0], [1e300, 1e299], [1e-310, 0.0], [1.0, -0.0]]
+    linked = [(30 + at, vector, 1) for at, vector in enumerate(alike)]
     table = local_table(spark, [*rows, *linked, linked[0], (None, [1.0, 0.0], 1)], SCHEMA)
     expected = [(row[0], 0, row[0], True) for row in rows]
     expected += [(row[0], 3, 30, row[0] == 30) for row in linked]
-    assert_same_rows(near_duplicate_vectors(with_clashes(table, "vector", "node", "kept")), expected)
+    table = with_clashes(table, "vector", "node", "kept")
+    assert_same_rows(near_duplicate_vectors(table), expected)
 
 
 def test_no_vectors_have_no_components(spark):

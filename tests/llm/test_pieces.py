@@ -5,7 +5,6 @@ import random
 import struct
 
 import numpy as np
-import pytest
 from sentencepiece import SentencePieceProcessor
 
 from demandlab.llm import jobs
@@ -30,9 +29,9 @@ def assert_encoded_like_whole_texts(spark, texts, model_file, chunk_chars):
 
 def unigram_model(scores):
     """Write down a made-up unigram model: an unknown piece, and pieces with given scores."""
-    entries = [("<unk>", 0.0, 2), *((text, score, 1) for text, score in scores.items())]
+    entries = [(b"<unk>", 0.0, 2), *((text.encode(), score, 1) for text, score in scores.items())]
     fields = [
-        b"\x0a%c%b\x15%b\x18%c" % (len(text.encode()), text.encode(), struct.pack("<f", score), kind)
+        b"\x0a%c%b\x15%b\x18%c" % (len(text), text, struct.pack("<f", score), kind)
         for text, score, kind in entries
     ]
     return b"".join(b"\x0a%c%b" % (len(field), field) for field in fields)

@@ -43,7 +43,8 @@ def test_junk_copies_and_repeated_passages_go_and_the_rest_is_packed(spark, tmp_
 
 
 def test_null_and_empty_texts_without_labels_become_one_end_id(spark, tmp_path):
-    (sequence,) = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [None, ""], [])).collect()
+    folder = write_corpus(spark, tmp_path, [None, ""], [])
+    (sequence,) = corpus_pipeline.run(spark, folder).collect()
     assert (sequence.doc_ids, sequence.ids) == ([0], bytes(4))
 
 
