@@ -7,9 +7,9 @@ import json
 import logging
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 
 from pyspark.sql import DataFrame
 
@@ -20,10 +20,10 @@ Job = Callable[..., DataFrame]
 _PARSERS = {date: date.fromisoformat, bool: json.loads}
 
 
-def find_jobs() -> dict[str, Job]:
+def find_jobs(packages: Sequence[ModuleType] = (plans, streaming)) -> dict[str, Job]:
     """Find the public functions that need nothing by position but a session and a data folder."""
     jobs = {}
-    for package in (plans, streaming):
+    for package in packages:
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
@@ -32,13 +32,13 @@ def find_jobs() -> dict[str, Job]:
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """Describe every job by its own signature and docstring."""
     parser = argparse.ArgumentParser(prog="demandlab", description="Run a job on Spark.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
@@ -53,9 +53,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs or find_jobs()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     given, keywords = vars(arguments), {}
     for option in _options(arguments.job):

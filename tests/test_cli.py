@@ -17,7 +17,7 @@ def test_every_job_is_a_documented_command(capsys):
 
 def test_options_get_the_types_of_the_signature():
     words = "apply_demand_models in --output out --cutoff 2024-05-01 --learning-rate 0.5"
-    given = build_parser().parse_args(words.split())
+    given = build_parser(find_jobs()).parse_args(words.split())
     assert (given.output, given.cutoff, given.learning_rate) == ("out", date(2024, 5, 1), 0.5)
 
 
