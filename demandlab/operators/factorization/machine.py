@@ -70,13 +70,21 @@ class Machine:
         is_own = (F.col("term") == term_name(column)) & F.col(column).isNotNull()
         return self.terms.where(is_own).select(column, "weight", "factors")
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add the model's ``score`` and ``n_terms``. Values without a term contribute nothing."""
-        combined = self.combine(rows, [*self.categorical, *self.numeric])
+    def score(self, rows: DataFrame, **lookups: DataFrame) -> DataFrame:
+        """Add the model's ``score`` and ``n_terms``. Values without a term contribute nothing.
+
+        A table of ``lookups`` has one row per value of the field that it is named after. Its
+        columns are added in the same join as that field's terms.
+        """
+        combined = self.combine(rows, [*self.categorical, *self.numeric], **lookups)
         return combined.withColumn("score", F.col("weight") + self.bias).drop("weight", "factors")
 
     def combine(
-        self, rows: DataFrame, columns: Sequence[str], partitioned_by: str | None = None
+        self,
+        rows: DataFrame,
+        columns: Sequence[str],
+        partitioned_by: str | None = None,
+        **lookups: DataFrame,
     ) -> DataFrame:
         """Fold the terms that ``columns`` select into one ``weight`` and one array of ``factors``.
 
@@ -91,7 +99,9 @@ class Machine:
         fields_per_method = max(1, _FACTORS_PER_METHOD // self.n_factors)
         for number, column in enumerate(columns, start=1):
             weight = "weight" if number % (fields_per_method + 1) else _WEIGHT_IN_NEW_METHOD
-            rows = self._with_term(rows, column, column == partitioned_by).selectExpr(
+            if lookup := lookups.get(column):
+                kept += [f"`{name}`" for name in lookup.drop(column).columns]
+            rows = self._with_term(rows, column, column == partitioned_by, lookup).selectExpr(
                 *kept,
                 "n_terms + int(_weight is not null) n_terms",
                 f"{weight} + coalesce(_weight + {products}, 0d) weight",
@@ -100,7 +110,9 @@ class Machine:
         sums = ", ".join(f"_sum{i}" for i in indexes)
         return rows.selectExpr(*kept, "n_terms", "weight", f"array({sums}) factors")
 
-    def _with_term(self, rows: DataFrame, column: str, in_place: bool) -> DataFrame:
+    def _with_term(
+        self, rows: DataFrame, column: str, in_place: bool, lookup: DataFrame | None
+    ) -> DataFrame:
         if term := self.numeric.get(column):
             values = {f"_factor{i}": factor for i, factor in enumerate(term.factors)}
             values["_weight"] = term.weight
@@ -108,6 +120,8 @@ class Machine:
             return rows.withColumns({name: F.col("_value") * each for name, each in values.items()})
         factors = [f"coalesce(get(factors, {i}), 0d) _factor{i}" for i in range(self.n_factors)]
         terms = self.terms_of(column).selectExpr(column, "weight _weight", *factors)
+        if lookup:
+            terms = terms.join(lookup, column, "full")
         if in_place:
             return rows.join(terms, column, "left")
         return lookup_join(rows, terms, [column], "left")

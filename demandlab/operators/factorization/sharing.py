@@ -41,7 +41,7 @@ class BroadcastTerms(NamedTuple):
     states: np.ndarray
 
     def updated(self, measure: Measure, width: int, step: Step) -> Self:
-        """Add up ``width`` numbers per term over all blocks, and derive new states from the sums."""
+        """Add up ``width`` numbers per term over all blocks, and derive new states from them."""
         shared = self.blocks.sparkSession.sparkContext.broadcast((self.digests, self.states))
         shape = len(self.digests), width
 

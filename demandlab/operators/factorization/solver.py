@@ -77,7 +77,8 @@ def pack_block(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     is_train = to_vector(rows["is_train"])
     halves = [array.compress(side, axis=-1) for side in (is_train, ~is_train) for array in examples]
     packed = pack([digests, owners, owner_slots, *halves])
-    yield pa.record_batch({"block": [rows["ticket"][0]], "digests": [digests], "examples": [packed]})
+    name = rows["ticket"][0]
+    yield pa.record_batch({"block": [name], "digests": [digests], "examples": [packed]})
 
 
 def unpack_block(content: bytes) -> Block:

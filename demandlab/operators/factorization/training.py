@@ -208,7 +208,8 @@ class MachineTrainer:
         numbers = F.array(*[F.zeroifnull(number.cast("double")) for number in state])
         table = self._values.select("digest", numbers.alias("state"))
 
-        if self._n_terms * sum(model.n_derivatives for model in models) <= self._max_broadcast_cells:
+        n_cells = self._n_terms * sum(model.n_derivatives for model in models)
+        if n_cells <= self._max_broadcast_cells:
             digests, states = table.toArrow().sort_by("digest").columns
             return BroadcastTerms(self._blocks, to_vector(digests), to_matrix(states))
         uses = materialize(self._blocks.select("block", F.explode("digests").alias("digest")))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from demandlab.functions.metrics import regression_metrics
 from demandlab.functions.numbers import is_finite
 from demandlab.operators.factorization import Machine
-from demandlab.operators.joins import lookup_join
 from demandlab.operators.quantiles import area_under_roc
 from demandlab.plans.recommender.records import (
     SERVICE_FIELDS,
@@ -42,7 +41,7 @@ def fm_rating_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_errors(model: Machine, interactions: DataFrame, users: DataFrame) -> DataFrame:
     """Give regression metrics per current segment ('' if unknown) and for the scope 'all'."""
     segments = current_attributes(users, "user_id", ["segment"])
-    scored = lookup_join(_scored_ratings(model, interactions), segments, ["user_id"], "left")
+    scored = model.score(_rated_plays(interactions), user_id=segments)
     # One row without a rating keeps the overall row in the result when nothing is rated.
     rows = scored.select("segment", "rating", "score").unionByName(
         users.sparkSession.range(1).drop("id"), allowMissingColumns=True
@@ -69,11 +68,10 @@ def fm_like_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def like_auc(model: Machine, interactions: DataFrame) -> DataFrame:
     """Give each game's exact area under the ROC curve."""
-    scored = _scored_ratings(model, interactions.where(F.col("game_id").isNotNull()))
+    scored = model.score(_rated_plays(interactions.where(F.col("game_id").isNotNull())))
     names = {"n_positive": "n_liked", "n_negative": "n_other"}
     return area_under_roc(scored, ["game_id"], "score", is_liked()).withColumnsRenamed(names)
 
 
-def _scored_ratings(model: Machine, interactions: DataFrame) -> DataFrame:
-    rated = interactions.where(is_finite("rating"))
-    return model.score(distinct_plays(rated, *SERVICE_FIELDS, "rating"))
+def _rated_plays(interactions: DataFrame) -> DataFrame:
+    return distinct_plays(interactions.where(is_finite("rating")), *SERVICE_FIELDS, "rating")

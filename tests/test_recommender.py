@@ -7,17 +7,20 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from demandlab.operators.factorization import MachineSettings
+from demandlab.operators.factorization import Machine, MachineSettings
 from demandlab.plans.recommender.features import game_reach_approx
 from demandlab.plans.recommender.recommendations import (
     publish_recommendations,
     similar_users_approx,
 )
 from demandlab.plans.recommender.refresh import fm_warm_start, fold_in_new_users
+from demandlab.plans.recommender.scoring import rating_errors
 from demandlab.plans.recommender.training import train_like_classifier, train_recommender
+from demandlab.session import materialize
 from demandlab.sources.tables import read_table
-from tests.support import assert_same_rows, read_records, rmse, to_frame, write_tables
+from tests.support import assert_same_rows, final_plan, read_records, rmse, to_frame, write_tables
 
 CUTOFF = datetime(2025, 10, 1)
 COLUMNS = {"user": "user_id", "game": "game_id", "device": "device"}
@@ -162,3 +165,35 @@ def test_similar_users_leave_out_users_without_a_direction(spark, awkward_dir):
     users = {key for (term, key), vector in vectors.items() if term == "user" and vector[1:].any()}
     found = to_frame(similar_users_approx(spark, awkward_dir, k=100))
     assert sorted(zip(found.user_id, found.neighbor_id)) == sorted(itertools.permutations(users, 2))
+
+
+def test_rating_errors_split_a_dominant_user_with_games_broadcast(spark, configure):
+    configure(
+        {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+            "spark.sql.autoBroadcastJoinThreshold": "10k",
+        }
+    )
+    terms = spark.range(20_000).selectExpr(
+        "case when id < 5 then 'game' when id = 5 then 'device' else 'user' end term",
+        "if(id > 5, id, null) user_id",
+        "if(id < 5, id, null) game_id",
+        "if(id = 5, 'tv', null) device",
+        "1d weight",
+        "array(0d) factors",
+    )
+    plays = spark.range(0, 100_000, 1, 8).selectExpr(
+        "id interaction_id",
+        "if(id % 9 > 0, 6, 6 + id div 9) user_id",
+        "id % 5 game_id",
+        "'tv' device",
+        "3 + sin(id) rating",
+    )
+    users = spark.range(20_000).selectExpr("id user_id", "id record_id")
+    users = users.withColumns({"event_time": F.lit(CUTOFF), "segment": F.lit("all alike")})
+    errors = rating_errors(Machine.from_terms(materialize(terms)), materialize(plays), users)
+    assert {(row.n, round(row.mse, 3)) for row in errors.collect()} == {(100_000, 0.5)}
+    plan = final_plan(errors)
+    assert plan.count("BroadcastHashJoin") == 2 and plan.count("skew=true") == 1
