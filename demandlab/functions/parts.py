@@ -9,11 +9,6 @@ def by_month(time: str) -> Column:
     return F.trunc(F.col(time).cast("date"), "month").cast("string")
 
 
-def by_hash(key: str, n_parts: int = 16) -> Column:
-    """A fixed number of even parts, for tables that have no natural order."""
-    return F.pmod(F.xxhash64(key), F.lit(n_parts)).cast("string")
-
-
 def by_name(name: str) -> Column:
     """One part per name. A digest keeps apart names that differ only in case or punctuation."""
     readable = F.substring(F.regexp_replace(name, "[^A-Za-z0-9]", "_"), 1, 40)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlab.functions import parts
-from demandlab.operators.upserts import upsert_latest
+from demandlab.operators.ranking import latest_per_key
 from demandlab.reporting import report
 from demandlab.sources.schemas import check_schema
 from demandlab.sources.store import Store, Transaction
@@ -15,7 +15,7 @@ from demandlab.sources.tables import read_table
 
 
 class FeatureGroup(NamedTuple):
-    """How one input table is stored. The tables of a group that ``grows`` are kept in parts."""
+    """How one input table is stored. The history of a group that ``grows`` is kept by month."""
 
     name: str
     table: str
@@ -30,14 +30,15 @@ class FeatureGroup(NamedTuple):
         return self.key != self.record_id
 
     @property
-    def current_table(self) -> str:
-        """The table that holds each key's latest record."""
-        return f"{self.name}_current" if self.has_versions else f"{self.name}_history"
+    def updates_table(self) -> str:
+        """The table from which the current records are read."""
+        return f"{self.name}_updates" if self.has_versions else f"{self.name}_history"
 
     def ingest(self, change: Transaction, records: DataFrame) -> None:
         """Load one batch. Batches may come in any order, and more than once.
 
-        Writes ``<name>_rejected``, ``<name>_history`` and, with versions, ``<name>_current``.
+        Appends to ``<name>_rejected``, ``<name>_history`` and, with versions, ``<name>_updates``,
+        which gets the batch's latest whole record per key. Nothing stored is rewritten.
         """
         check_schema(records, self.table)
         required = [self.key, "event_time", *self.also_required]
@@ -50,20 +51,18 @@ class FeatureGroup(NamedTuple):
         month = parts.by_month("event_time") if self.grows else None
         fresh = change.append_new(f"{self.name}_history", accepted, [self.record_id], month)
         if self.has_versions:
-            upsert_latest(
-                change,
-                self.current_table,
-                fresh.withColumn("n_versions", F.lit(1)),
-                [self.key],
-                ["event_time", self.record_id],
-                parts.by_hash(self.key) if self.grows else None,
-                n_versions=F.sum("n_versions"),
-            )
-
-    def current(self, store: Store) -> DataFrame:
-        """Read each key's latest whole record, with ``n_versions``."""
-        rows = store.read(self.current_table)
-        return rows if self.has_versions else rows.withColumn("n_versions", F.lit(1).cast("bigint"))
+            updates = self._latest(fresh.withColumn("n_versions", F.lit(1)))
+            change.append(self.updates_table, updates)
+
+    def current(self, updates: DataFrame) -> DataFrame:
+        """Resolve rows of ``updates_table`` to each key's latest record, with ``n_versions``."""
+        if self.has_versions:
+            return self._latest(updates)
+        return updates.withColumn("n_versions", F.lit(1).cast("bigint"))
+
+    def _latest(self, records: DataFrame) -> DataFrame:
+        order = ["event_time", self.record_id]
+        return latest_per_key(records, [self.key], order, n_versions=F.sum("n_versions"))
 
 
 USERS = FeatureGroup("user", "user_features", key="user_id")
@@ -92,7 +91,7 @@ def ingest_feature_groups(
         for group, records in zip(FEATURE_GROUPS, inputs):
             group.ingest(change, records)
     listings = [
-        group.current(store).select(
+        group.current(store.read(group.updates_table)).select(
             F.lit(group.name).alias("feature_group"),
             F.col(group.key).alias("entity_id"),
             F.col(group.record_id).alias("record_id"),

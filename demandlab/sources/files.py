@@ -8,16 +8,23 @@ from functools import lru_cache
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from demandlab.session import is_local
+
 _SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:/")
 
 
 def qualify(spark: SparkSession, path: str) -> str:
-    """Give a path the scheme that Spark would assume, so that Spark and Arrow mean one place."""
+    """Give a path the scheme that Spark would assume, so that Spark and Arrow mean one place.
+
+    On a cluster, a bare path is refused if it would mean a different disk on every executor.
+    """
     path = os.fspath(path).rstrip("/")
     if _SCHEME.match(path):
         return path
     default = _default_filesystem(spark)
     if default.startswith("file:") or not _SCHEME.match(default):
+        if not is_local(spark):
+            raise ValueError(f"Name the storage of {path}; use file: for a folder that all share")
         return f"file:{os.path.abspath(path)}"
     if not path.startswith("/"):
         raise ValueError(f"Use an absolute path or a URI on {default}: {path}")

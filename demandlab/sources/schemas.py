@@ -86,6 +86,16 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "started_at": "timestamp_ntz",
         "completed_at": "timestamp_ntz",
     },
+    "trial_distributions": {
+        "trial_id": "bigint",
+        "param": "string",
+        "kind": "string",
+        "low": "double",
+        "high": "double",
+        "log_scale": "boolean",
+        "step": "double",
+        "choices": "array<string>",
+    },
     "user_features": {
         "record_id": "bigint",
         "user_id": "bigint",

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from demandlab.operators.joins import lookup_join
 from demandlab.session import local_table, scratch_folder
 from demandlab.sources import files
 
@@ -115,10 +116,23 @@ class Transaction(Store):
     ) -> DataFrame:
         """Add the rows whose keys the table lacks. Keys must be unique among the rows."""
         if table in self:
-            stored = self.read(table, self._parts_of(rows, part))
+            stored = self.matching(table, rows, keys, part)
             rows = rows.join(stored.select(*keys), list(keys), "left_anti").select(*rows.columns)
         return self.append(table, rows, part)
 
+    def matching(
+        self, table: str, probes: DataFrame, keys: Sequence[str], part: Column | None = None
+    ) -> DataFrame:
+        """Read the stored rows that have the keys of some probes.
+
+        Only the probes' parts are opened, and Parquet's statistics skip what lies outside the range
+        of their first key. Few probes are broadcast, so the stored rows are not shuffled.
+        """
+        label = F.lit(_WHOLE) if part is None else _label(part)
+        parts, low, high = probes.agg(F.collect_set(label), F.min(keys[0]), F.max(keys[0])).first()
+        nearby = self.read(table, parts).where(F.col(keys[0]).between(low, high))
+        return lookup_join(nearby, probes.select(*keys).distinct(), keys, "left_semi")
+
     def take_out(self, table: str, probes: DataFrame, part: Column | None) -> DataFrame | None:
         """Withdraw the parts that ``probes`` fall into, to be appended again in changed form.
 

@@ -10,13 +10,28 @@ from demandlab.sources.store import Store
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``data_dir/<table>.parquet``, or the table of that name if ``data_dir`` is a store.
 
-    One job's output can therefore be the next job's input.
+    One job's output can therefore be the next job's input. A plain table needs only Spark's reader.
     """
-    store = Store(spark, data_dir)
-    rows = store.read(table) if table in store else spark.read.parquet(table_path(data_dir, table))
+    try:
+        rows = spark.read.parquet(table_path(data_dir, table))
+    except AnalysisException as error:
+        store = Store(spark, data_dir) if error.getCondition() == "PATH_NOT_FOUND" else ()
+        if table not in store:
+            raise
+        rows = store.read(table)
     return check_schema(rows, table)
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame | None:
+    """Read a table that a folder need not have."""
+    try:
+        return read_table(spark, data_dir, table)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     """Read several tables of one folder."""
     return [read_table(spark, data_dir, table) for table in tables]

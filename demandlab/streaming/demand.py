@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from demandlab.functions import parts
 from demandlab.functions.dates import day_of
-from demandlab.operators.upserts import upsert_latest
+from demandlab.operators.upserts import append_latest, summed
 from demandlab.plans.demand.loading import ARRIVAL_ORDER, DAY_KEY
 from demandlab.sources.store import Transaction
 from demandlab.sources.tables import stream_table
 from demandlab.streaming.runner import CATCH_UP, Pace, feed
 
+_TOTAL_KEY = ("category", "sale_day")
+
 
 def stream_daily_demand(
     spark: SparkSession, data_dir: str, output: str | None = None, *, pace: Pace = CATCH_UP
@@ -21,24 +23,25 @@ def stream_daily_demand(
     totals right.
     """
     sales = stream_table(spark, data_dir, "daily_sales", pace.files_per_batch)
-    return feed("daily_totals", sales, output, update_daily_totals, pace)
+    return summed(feed("daily_totals", sales, output, update_daily_totals, pace), _TOTAL_KEY)
 
 
 def update_daily_totals(change: Transaction, sales: DataFrame) -> None:
-    """Upsert each store's days into ``store_days``, then total the touched months anew.
+    """Append the newer records to ``store_days``, and what they change to ``daily_totals``.
 
     A restatement thereby withdraws the record that it replaces, however late it comes.
     """
-    month = parts.by_month("sale_day")
     records = sales.withColumn("sale_day", day_of("sale_date")).select(
         *DAY_KEY, *ARRIVAL_ORDER, "is_promo", "units_sold"
     )
-    current = upsert_latest(change, "store_days", records, DAY_KEY, ARRIVAL_ORDER, month)
-    totals = current.groupBy("category", "sale_day").agg(
-        F.count("*").alias("n_stores"),
-        F.count("units_sold").alias("n_reported"),
-        F.count_if(F.col("is_promo") == 1).alias("n_promo"),
-        F.coalesce(F.sum("units_sold"), F.lit(0)).alias("units"),
+    day_first, month = DAY_KEY[::-1], parts.by_month("sale_day")
+    added, replaced = append_latest(change, "store_days", records, day_first, ARRIVAL_ORDER, month)
+    signed = added.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
+    amounts = signed.selectExpr(
+        *_TOTAL_KEY,
+        "sign as n_stores",
+        "if(units_sold is null, 0, sign) as n_reported",
+        "if(is_promo = 1, sign, 0) as n_promo",
+        "sign * coalesce(units_sold, 0) as units",
     )
-    change.take_out("daily_totals", records, month)
-    change.append("daily_totals", totals, month)
+    change.append("daily_totals", summed(amounts, _TOTAL_KEY))

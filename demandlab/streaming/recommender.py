@@ -9,7 +9,7 @@ from demandlab.functions import parts
 from demandlab.functions.dates import day_of
 from demandlab.functions.numbers import finite_or_null
 from demandlab.operators.factorization import Machine
-from demandlab.operators.upserts import upsert_sums
+from demandlab.operators.upserts import summed
 from demandlab.plans.recommender.ingest import USERS
 from demandlab.plans.recommender.records import SERVICE_FIELDS, distinct_plays, read_service_model
 from demandlab.sources.store import Transaction
@@ -17,6 +17,7 @@ from demandlab.sources.tables import stream_table
 from demandlab.streaming.runner import CATCH_UP, Pace, feed
 
 WINDOW_DAYS = 7
+_WINDOW_KEY = ("game_id", "last_day")
 
 
 def stream_user_features(
@@ -27,7 +28,7 @@ def stream_user_features(
     Serving then sees a change after one batch. The result is every user's current record.
     """
     records = stream_table(spark, data_dir, USERS.table, pace.files_per_batch)
-    return feed(USERS.current_table, records, output, USERS.ingest, pace).select(
+    return USERS.current(feed(USERS.updates_table, records, output, USERS.ingest, pace)).select(
         "user_id",
         "record_id",
         "event_time",
@@ -46,13 +47,13 @@ def stream_game_activity(
     A full week evens out weekdays, which makes these sums usable as popularity features.
     """
     plays = stream_table(spark, data_dir, "interactions", pace.files_per_batch)
-    totals = feed("game_activity", plays, output, update_game_activity, pace)
+    totals = summed(feed("game_activity", plays, output, update_game_activity, pace), _WINDOW_KEY)
     mean_rating = F.try_divide("rating_sum", "n_ratings")
     return totals.withColumn("mean_rating", mean_rating).drop("rating_sum")
 
 
 def update_game_activity(change: Transaction, interactions: DataFrame) -> None:
-    """Add the plays that ``counted_plays`` lacks to the sliding windows of ``game_activity``.
+    """Append to ``game_activity`` what the plays that ``counted_plays`` lacks add to each window.
 
     Plays are summed per day first; only those sums are repeated for the seven windows.
     """
@@ -75,8 +76,7 @@ def update_game_activity(change: Transaction, interactions: DataFrame) -> None:
         .withColumn("last_day", F.date_add("day", "offset"))
         .drop("day", "offset")
     )
-    month = parts.by_month("last_day")
-    upsert_sums(change, "game_activity", windows, ["game_id", "last_day"], month)
+    change.append("game_activity", summed(windows, _WINDOW_KEY))
 
 
 def stream_rating_errors(
@@ -88,7 +88,7 @@ def stream_rating_errors(
     """
     plays = stream_table(spark, data_dir, "interactions", pace.files_per_batch)
     update = partial(update_rating_errors, model=read_service_model(spark, data_dir))
-    totals = feed("daily_errors", plays, output, update, pace)
+    totals = summed(feed("daily_errors", plays, output, update, pace), ["event_day"])
     return totals.select(
         "event_day",
         "n_scored",
@@ -100,7 +100,7 @@ def stream_rating_errors(
 
 
 def update_rating_errors(change: Transaction, interactions: DataFrame, model: Machine) -> None:
-    """Write each new play's score to ``scores``, and add it to the sums in ``daily_errors``."""
+    """Write each new play's score to ``scores``, and append their sums to ``daily_errors``."""
     plays = distinct_plays(
         interactions,
         *SERVICE_FIELDS,
@@ -118,4 +118,4 @@ def update_rating_errors(change: Transaction, interactions: DataFrame, model: Ma
         (error * error).alias("squared_errors"),
         F.abs(error).alias("absolute_errors"),
     )
-    upsert_sums(change, "daily_errors", amounts, ["event_day"])
+    change.append("daily_errors", summed(amounts, ["event_day"]))

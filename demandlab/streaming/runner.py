@@ -2,8 +2,8 @@
 
 No record is ever too late, so no job uses a watermark. What a job has to remember without limit,
 such as the plays it has seen, lives in the store's tables rather than in executor memory, and a
-batch reads only the parts that it touches. After a stop Spark delivers the last batch again; every
-update is written so that this changes nothing.
+batch only appends what it changes. After a stop Spark delivers the last batch again; every update
+is written so that this changes no result.
 """
 
 from collections.abc import Callable

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlab.functions import parts
 from demandlab.functions.numbers import finite_or_null
 from demandlab.functions.paths import STUDY_FOLDER
 from demandlab.functions.trials import maximizes, scored_value, standing
 from demandlab.operators.joins import lookup_join
-from demandlab.operators.upserts import replace_keys, upsert_latest
+from demandlab.operators.ranking import latest_per_key
+from demandlab.operators.upserts import append_latest
 from demandlab.plans.studies.files import FILE_KEY, study_files
 from demandlab.reporting import report
 from demandlab.session import materialize
-from demandlab.sources.store import Transaction
+from demandlab.sources.store import Store, Transaction
 from demandlab.sources.study_files import (
     archived_study_columns,
     archived_trial_columns,
@@ -21,6 +21,8 @@ from demandlab.sources.study_files import (
 from demandlab.sources.tables import read_table, stream_table
 from demandlab.streaming.runner import CATCH_UP, Pace, feed
 
+_UPLOAD_ORDER = ("uploaded_at", *FILE_KEY)
+
 
 def stream_best_trials(
     spark: SparkSession, data_dir: str, output: str | None = None, *, pace: Pace = CATCH_UP
@@ -29,7 +31,8 @@ def stream_best_trials(
 
     The state is one small row per study, which Spark's streaming aggregation holds. It keeps the
     lowest and the highest trial, so that trials are reduced before they meet their study's
-    direction. After each batch the changed studies are published to ``study_standings``.
+    direction. After each batch the changed studies are appended to ``study_standings``, where a
+    study's row with the most trials counts.
     """
     aims = read_table(spark, data_dir, "studies").select("study_id", maximizes().alias("maximizes"))
     trials = stream_table(spark, data_dir, "trials", pace.files_per_batch)
@@ -55,10 +58,10 @@ def stream_best_trials(
         leader = best.trial_number.alias("best_number"), best.value.alias("best_value")
         known = materialize(changed).join(aims, "study_id")
         standings = known.select("study_id", *counts, *leader, "last_completed")
-        keys, part = known.select("study_id"), parts.by_hash("study_id")
-        replace_keys(change, "study_standings", standings, keys, part)
+        change.append("study_standings", standings)
 
-    return feed("study_standings", totals, output, publish, pace)
+    published = feed("study_standings", totals, output, publish, pace)
+    return latest_per_key(published, ["study_id"], ["n_trials"])
 
 
 def stream_study_files(
@@ -76,12 +79,16 @@ def stream_study_files(
     """
     artifacts = stream_table(spark, data_dir, "run_artifacts", pace.files_per_batch)
     files = study_files(artifacts, folder, "uploaded_at")
-    current = feed("current_trials", files, output, update_studies, pace)
+    output = Store(spark, output).folder
+    uploads = feed("uploaded_studies", files, output, update_studies, pace)
+    latest = latest_per_key(uploads, ["study_name"], _UPLOAD_ORDER).select(*_UPLOAD_ORDER)
+    trials = Store(spark, output).read("uploaded_trials")
+    current = lookup_join(trials, latest, _UPLOAD_ORDER, "left_semi")
     return current.select("study_name", "trial_number", "run_id", "state", "value")
 
 
 def update_studies(change: Transaction, files: DataFrame) -> None:
-    """Keep each name's latest upload in ``current_studies`` and its trials in ``current_trials``.
+    """Append newer uploads to ``uploaded_studies``, and their trials to ``uploaded_trials``.
 
     Files without a usable study go to ``rejected_files`` and replace nothing.
     """
@@ -89,16 +96,9 @@ def update_studies(change: Transaction, files: DataFrame) -> None:
     skipped = change.append_new("rejected_files", rejected, FILE_KEY)
     report(skipped, "Study file skipped", [*FILE_KEY, "status"])
 
-    part = parts.by_hash("study_name")
-    order = ["uploaded_at", *FILE_KEY]
-    uploads = studies.where("is_first").select(*order, *archived_study_columns())
-    current = upsert_latest(change, "current_studies", uploads, ["study_name"], order, part)
-    winners = current.join(uploads, order, "left_semi")
-    winning = lookup_join(trials.where("is_first"), winners.select(*order), order, "left_semi")
-    fresh = winning.select(
-        "study_name",
-        "run_id",
-        finite_or_null(F.col("values")[0]).alias("value"),
-        *archived_trial_columns(),
-    )
-    replace_keys(change, "current_trials", fresh, winners.select("study_name"), part)
+    uploads = studies.where("is_first").select(*_UPLOAD_ORDER, *archived_study_columns())
+    added, _ = append_latest(change, "uploaded_studies", uploads, ["study_name"], _UPLOAD_ORDER)
+    own = lookup_join(trials.where("is_first"), added, _UPLOAD_ORDER, "left_semi")
+    value = finite_or_null(F.col("values")[0]).alias("value")
+    columns = ["study_name", *_UPLOAD_ORDER, value, *archived_trial_columns()]
+    change.append("uploaded_trials", own.select(columns))

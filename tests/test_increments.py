@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from demandlab.cli import find_jobs
 from demandlab.definitions import sql_definitions
 from demandlab.plans.recommender.encoding import extend_feature_index
+from demandlab.sources.schemas import SCHEMAS
 from demandlab.sources.store import Store, Transaction
 from demandlab.streaming.runner import Pace
 from demandlab.streaming.studies import stream_study_files
@@ -85,6 +86,31 @@ def test_a_stream_stopped_right_after_publishing_doubles_nothing(
     assert_matches_sql(run().toArrow(), DEFINITIONS[name], awkward_dir)
 
 
+def plain_record(table, number):
+    """Make a record with a key of its own; all fall on one day."""
+    day = datetime(2025, 1, 1)
+    record = {name: number for name in SCHEMAS[table] if name.endswith("_id")}
+    record |= {name: day for name, kind in SCHEMAS[table].items() if kind == "timestamp_ntz"}
+    if table == "run_artifacts":
+        content = study_file((f"s{number}", 1))
+        record |= {"run_id": str(number), "path": "study_db/s.db", "content": content}
+    return record
+
+
+@pytest.mark.parametrize("name, table", [*STREAMS.items(), ("stream_study_files", "run_artifacts")])
+def test_a_small_batch_writes_few_rows_into_a_large_store(spark, tmp_path, name, table):
+    studies = [{"study_id": number} for number in range(3100)]
+    data_dir = write_tables(tmp_path, studies=studies, fm_weights=[])
+
+    def rows_written(numbers):
+        deliver(tmp_path, table, numbers.start, [plain_record(table, n) for n in numbers])
+        JOBS[name](spark, data_dir, f"{tmp_path}/out")
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("out/**/*.parquet"))
+
+    before = rows_written(range(3000))
+    assert 100 <= rows_written(range(3000, 3100)) - before <= 800
+
+
 def test_uploads_replace_trials_only_if_they_are_newer_and_intact(spark, tmp_path):
     def upload(**contents):
         rows = [

@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from demandlab.operators.upserts import upsert_sums
+from demandlab.operators.upserts import upsert_latest
 from demandlab.plans.demand.training import prepare_training_table
 from demandlab.session import local_table, shared_folder
+from demandlab.sources import files
 from demandlab.sources.schemas import SchemaError
 from demandlab.sources.store import Store
 from demandlab.sources.tables import read_table, stream_table
@@ -45,12 +46,12 @@ def test_an_update_rewrites_only_the_parts_that_it_touches(spark):
     def add(*amounts):
         with store.transaction() as change:
             rows = local_table(spark, amounts, "key string, n long")
-            upsert_sums(change, "totals", rows, ["key"], part)
+            upsert_latest(change, "totals", rows, ["key"], ["n"], part)
         return {name: store.read("totals", [name]).inputFiles() for name in ("a", "b/%")}
 
     before, after = add(("a", 1), ("b/%", 2), (None, 3)), add(("b/%", 3), (None, 4), ("c", 5))
     assert before["a"] == after["a"] and before["b/%"] != after["b/%"]
-    assert_same_rows(store.read("totals"), [("a", 1), ("b/%", 5), (None, 7), ("c", 5)])
+    assert_same_rows(store.read("totals"), [("a", 1), ("b/%", 3), (None, 4), ("c", 5)])
 
 
 def test_many_appends_leave_few_folders(spark, monkeypatch):
@@ -100,3 +101,15 @@ def test_only_a_local_session_may_lack_a_shared_folder():
     assert Path(shared_folder(session_on("local[2]", {}))).is_dir()
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(session_on("yarn", {}))
+
+
+def test_a_cluster_refuses_a_path_on_each_executors_own_disk(monkeypatch):
+    monkeypatch.setattr(files, "_default_filesystem", lambda _: "file:///")
+    assert files.qualify(session_on("yarn", {}), "file:/mount") == "file:/mount"
+    with pytest.raises(ValueError, match="Name the storage"):
+        files.qualify(session_on("yarn", {}), "/mount")
+
+
+def test_a_plain_table_is_read_by_spark_alone(spark, small_dir, monkeypatch):
+    monkeypatch.delattr(files, "locate")
+    assert read_table(spark, small_dir, "experiments").count() > 0
