@@ -35,6 +35,11 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (as_column(end) - as_column(start)).cast("decimal(18,6)")
 
 
+def utc_time() -> datetime:
+    """The present moment in UTC, without a time zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def utc_now() -> Column:
     """The moment of this call in UTC, as a constant that task retries cannot change."""
-    return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    return F.lit(utc_time().isoformat()).cast("timestamp_ntz")
