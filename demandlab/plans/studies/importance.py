@@ -22,7 +22,6 @@ from demandlab.sources.tables import read_tables
 # Trees of depth 2 combine at most two parameters, so single effects and pairs explain them fully.
 SURROGATE_SETTINGS = TreeSettings(n_trees=30, max_depth=2, learning_rate=0.2, min_leaf=3)
 N_LEVELS = 16
-MIN_COVERAGE = 0.1
 _EFFECT = pa.struct({"axes": pa.list_(pa.int32()), "importance": pa.float64()})
 
 
@@ -44,36 +43,43 @@ def param_importance(studies: DataFrame, trials: DataFrame, min_trials: int = 10
     ``importance`` values sum to 1, or are all 0 if nothing matters. ``surrogate_r2`` tells how well
     the model fits the trials, and so how far to trust the rest.
 
-    A study takes part with ``min_trials`` scored trials, and a parameter if a tenth of them set it.
+    A study takes part with ``min_trials`` scored trials, and every parameter that one of them sets
+    gets a row.
     """
-    rows, spaces = _encode(trials, min_trials)
-    requests = spaces.join(studies.select("study_id", "study_name"), "study_id").withColumn(
+    rows, spaces, unused = _encode(trials, min_trials)
+    names = studies.select("study_id", "study_name")
+    requests = spaces.join(names, "study_id").withColumn(
         "settings", settings_column(SURROGATE_SETTINGS)
     )
     decompose = F.arrow_udf(_decompose, "array<struct<axes:array<int>,importance:double>>")
     unexplained = F.try_divide(F.element_at("train_rmse", -1), F.element_at("train_rmse", 1))
-    return (
-        TrainingSet(rows, ["study_id"], "trial_id", "value")
+    fits = materialize(
+        TrainingSet(rows, ["study_id"], "trial_id", "value", binned=True)
         .fit(requests)
         .withColumn("effects", decompose("model.trees", "shares"))
-        .select("*", F.inline_outer("effects"))
-        .select(
-            "study_id",
-            "study_name",
-            F.get("params", F.get("axes", 0)).alias("param"),
-            F.get("params", F.get("axes", 1)).alias("other_param"),
-            "n_trials",
-            "importance",
-            (1 - unexplained * unexplained).alias("surrogate_r2"),
-        )
+        .withColumn("surrogate_r2", 1 - unexplained * unexplained)
+        .select("study_id", "params", "effects", "n_trials", "surrogate_r2")
+    )
+    modelled = fits.select("*", F.inline("effects")).select(
+        "study_id",
+        F.get("params", F.get("axes", 0)).alias("param"),
+        F.get("params", F.get("axes", 1)).alias("other_param"),
+        "n_trials",
+        "importance",
+    )
+    effects = modelled.unionByName(unused.withColumn("importance", F.lit(0.0)), True)
+    described = names.join(fits.select("study_id", "surrogate_r2"), "study_id", "left")
+    return lookup_join(effects, described, ["study_id"]).select(
+        *names.columns, *modelled.columns[1:], "surrogate_r2"
     )
 
 
-def _encode(trials: DataFrame, min_trials: int) -> tuple[DataFrame, DataFrame]:
+def _encode(trials: DataFrame, min_trials: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Turn settings into levels, and give each study's parameters with the share of each level.
 
     Levels are equal-frequency bins: of numbers by size, of words by their mean objective. A trial
-    that lacks a parameter is at one further level.
+    that lacks a parameter is at one further level. Parameters with too few trials to fill a leaf
+    can be in no tree; they take up no column and are listed apart.
     """
     word = F.when(F.col("number").isNull(), F.col("setting"))
     settings = scored_settings(trials).withColumn("word", word).drop("setting")
@@ -89,29 +95,30 @@ def _encode(trials: DataFrame, min_trials: int) -> tuple[DataFrame, DataFrame]:
         .agg(F.map_from_entries(F.collect_list(F.struct("param", "level"))).alias("levels"))
     )
     sizes = by_trial.groupBy("study_id").agg(F.count("*").alias("n_trials"))
-    spaces = materialize(_spaces(levels, sizes.where(F.col("n_trials") >= min_trials)))
+    axes = materialize(_axes(levels, sizes.where(F.col("n_trials") >= min_trials)))
+    fills_leaf = F.col("n_set") >= SURROGATE_SETTINGS.min_leaf
+    spaces = materialize(
+        axes.where(fills_leaf)
+        .groupBy("study_id", "n_trials")
+        .agg(F.sort_array(F.collect_list(F.struct("param", "shares"))).alias("axes"))
+        .selectExpr("study_id", "n_trials", "axes.param as params", "axes.shares as shares")
+    )
 
     def level_of(param: Column) -> Column:
         return F.coalesce(F.col("levels")[param], F.lit(N_LEVELS)).cast("double")
 
     rows = lookup_join(by_trial, spaces.select("study_id", "params"), ["study_id"])
     features = F.transform("params", level_of).alias("features")
-    return checkpoint(rows.select("study_id", "trial_id", "value", features)), spaces
+    unused = axes.where(~fills_leaf).select(*AXIS, "n_trials")
+    return checkpoint(rows.select("study_id", "trial_id", "value", features)), spaces, unused
 
 
-def _spaces(levels: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The coverage rule bounds a study's parameters by ten times those of its average trial."""
+def _axes(levels: DataFrame, sizes: DataFrame) -> DataFrame:
     per_level = [F.expr(f"sum(if(level = {level}, n, 0))") for level in range(N_LEVELS)]
     axes = levels.groupBy(*AXIS).agg(F.array(*per_level).alias("counts"), F.sum("n").alias("n_set"))
     counts = F.array_append("counts", F.col("n_trials") - F.col("n_set"))
     shares = F.transform(counts, lambda count: count / F.col("n_trials")).alias("shares")
-    return (
-        lookup_join(axes, sizes, ["study_id"])
-        .where(F.col("n_set") >= MIN_COVERAGE * F.col("n_trials"))
-        .groupBy("study_id", "n_trials")
-        .agg(F.sort_array(F.collect_list(F.struct("param", shares))).alias("axes"))
-        .selectExpr("study_id", "n_trials", "axes.param as params", "axes.shares as shares")
-    )
+    return lookup_join(axes, sizes, ["study_id"]).select(*AXIS, "n_trials", "n_set", shares)
 
 
 def _decompose(forests: pa.Array, shares: pa.Array) -> pa.Array:
