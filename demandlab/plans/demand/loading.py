@@ -14,12 +14,14 @@ from demandlab.operators.upserts import upsert_latest
 from demandlab.plans.configs import parse_configs
 from demandlab.plans.demand.records import distinct_sales
 from demandlab.reporting import report
+from demandlab.session import materialize, task_count
 from demandlab.sources.schemas import check_schema
 from demandlab.sources.store import Store
 from demandlab.sources.tables import read_table, read_tables
 
 DAY_KEY = ("store_id", "category", "sale_day")
 ARRIVAL_ORDER = ("received_at", "sale_id")
+_DAYS_PER_TASK = 5_000_000
 
 
 def load_daily_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -86,11 +88,11 @@ def fill_sales_calendar(spark: SparkSession, data_dir: str, *, n_days: int = 100
 def on_calendar(sales: DataFrame, n_days: int = 1000) -> DataFrame:
     """Give each series the ``n_days`` days up to the table's last, with the day's latest units."""
     sales = sales.withColumn("sale_day", day_of("sale_date"))
+    series = materialize(sales.groupBy("store_id", "category").agg(F.max("sale_day").alias("last")))
+    n_series, last_day = series.agg(F.count("*"), F.max("last")).first()
     calendar = (
-        sales.select("store_id", "category")
-        .distinct()
-        .withColumn("last_day", sales.agg(F.max("sale_day")).scalar())
-        .repartition(sales.sparkSession.sparkContext.defaultParallelism)
+        series.select("store_id", "category", F.lit(last_day).cast("date").alias("last_day"))
+        .repartition(task_count(sales.sparkSession, n_series * n_days, _DAYS_PER_TASK))
         .withColumn("sale_day", F.explode(days_ending(F.col("last_day"), n_days)))
     )
     records = distinct_sales(sales, *DAY_KEY, "received_at", "units_sold")
