@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlab.functions.dates import utc_now
+from demandlab.functions.dates import utc_now, utc_time
 from demandlab.functions.metrics import regression_metrics
 from demandlab.functions.text import named_map
 from demandlab.operators.factorization import Machine, MachineSettings, MachineTrainer
@@ -26,9 +26,11 @@ from demandlab.plans.studies.search import (
     TRIAL_KEY,
     Evaluation,
     Search,
+    rows_digest,
+    trial_run_id,
     with_identity,
 )
-from demandlab.plans.tracking.run_log import as_runs, log_runs, run_id_of
+from demandlab.plans.tracking.run_log import as_runs, log_models, log_runs, run_id_of
 from demandlab.session import local_table
 from demandlab.sources.schemas import SEARCH_SPACE_TYPE
 from demandlab.sources.store import Store, Transaction
@@ -121,22 +123,30 @@ def tune_recommender(
     """Search the rating model's hyperparameters as one study, and return one row per trial.
 
     A wave's trials share their passes over the data. Besides what :class:`Search` records, the
-    store gets the best ``model`` and its held-out ``predictions``.
+    store gets the best ``model`` and its held-out ``predictions``. A restart goes on where it
+    stopped, unless the examples have changed: then a new study begins.
     """
     if n_trials < 1:
         raise ValueError(f"n_trials must be positive, not {n_trials}")
     tables = read_tables(spark, data_dir, *FEATURE_TABLES)
     examples = split_examples(*tables, CORE_FIELDS, test_size, seed)
     trainer = _trainer(examples, CORE_FIELDS)
-    study = _study(spark, experiment_name, n_trials, test_size, seed)
+    (digest,) = examples.agg(rows_digest("interaction_id", *CORE_FIELDS, "label")).first()
+    conditions = map(F.lit, (test_size, seed, digest))
+    described = _study(spark, experiment_name, n_trials, test_size)
+    study = with_identity(described, ["experiment_name"], *conditions)
     store = Store(spark, output)
     search = Search(store, study, lambda proposals: _evaluate(trainer, proposals, seed), seed)
     results = search.run()
     with store.transaction() as change:
         search.record(change, results)
         terms = change.replace("model", search.best_models(results).drop(*TRIAL_KEY))
-        held_out = examples.where(~is_train())
-        change.replace("predictions", _rating_predictions(Machine.from_terms(terms), held_out))
+        scored = _rating_predictions(Machine.from_terms(terms), examples.where(~is_train()))
+        names = {"interaction_id": "key", "rating": "label"}
+        labelled = change.replace("predictions", scored).withColumnsRenamed(names)
+        for (run_id,) in results.where("is_best").select(trial_run_id()).collect():
+            owner = {"run_id": F.lit(run_id)}
+            log_models(change, terms.withColumns(owner), labelled.withColumns(owner))
 
     mean = F.when(~is_train(), F.lit(trainer.train_mean).cast("double"))
     n_train = F.count_if(is_train()).alias("n_train")
@@ -198,9 +208,10 @@ def _rating_predictions(model: Machine, examples: DataFrame) -> DataFrame:
 
 def _evaluate(trainer: MachineTrainer, proposals: DataFrame, seed: int) -> Evaluation:
     trials = sorted(proposals.select(*TRIAL_KEY, "params").collect())
+    started = utc_time()
     fits = trainer.fit([_settings(trial.params) for trial in trials], seed)
     errors = trainer.validation_rmse(fits)
-    scores = [(trial.study_id, trial.trial_number, rmse) for trial, rmse in zip(trials, errors)]
+    scores = [(*trial[:2], rmse, None, started, utc_time()) for trial, rmse in zip(trials, errors)]
     best = min(range(len(fits)), key=lambda index: (errors[index] is None, errors[index] or 0))
     owner = {name: F.lit(trials[best][name]).cast("bigint") for name in TRIAL_KEY}
     return Evaluation(
@@ -217,9 +228,7 @@ def _settings(params: dict[str, str]) -> MachineSettings:
     )
 
 
-def _study(
-    spark: SparkSession, experiment_name: str, n_trials: int, test_size: float, seed: int
-) -> DataFrame:
+def _study(spark: SparkSession, experiment_name: str, n_trials: int, test_size: float) -> DataFrame:
     job_params = {"n_trials": str(n_trials), "test_size": str(test_size)}
     study = local_table(
         spark,
@@ -227,4 +236,4 @@ def _study(
         "job_name string, experiment_name string, n_trials bigint,"
         f" job_params map<string,string>, search_space {SEARCH_SPACE_TYPE}",
     )
-    return with_identity(study, ["experiment_name"], F.lit(test_size), F.lit(seed))
+    return study.withColumn("attrs", F.col("job_params"))

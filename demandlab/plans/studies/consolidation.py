@@ -16,11 +16,11 @@ from demandlab.functions.trials import first_objective
 from demandlab.operators.joins import lookup_join
 from demandlab.operators.ranking import latest_per_key, top_per_group, with_running_sums
 from demandlab.plans.studies.files import FILE_KEY, decode_and_report, study_files
-from demandlab.plans.tracking.artifacts import OVERWRITE_ORDER
+from demandlab.plans.tracking.artifacts import OVERWRITE_ORDER, list_run_folders
 from demandlab.plans.tracking.runs import read_live_runs
 from demandlab.reporting import report
 from demandlab.session import materialize
-from demandlab.sources.artifacts import list_artifacts, read_artifacts
+from demandlab.sources.artifacts import read_artifacts
 from demandlab.sources.store import Store, Transaction
 from demandlab.sources.study_files import archived_study_columns, archived_trial_columns
 from demandlab.sources.tables import read_table, read_tables
@@ -42,11 +42,12 @@ def consolidate_studies(
 
     Where runs of one experiment hold the same path, the run that started last counts. Files come
     from the artifact table, or from the run folders below ``artifact_root``. Bad files go to
-    ``rejected_files``; all copies of a name that occurs twice go to ``name_conflicts``.
+    ``rejected_files``, folders that cannot be listed to ``unlisted_folders``, and all copies of a
+    name that occurs twice to ``name_conflicts``.
     """
     with Store(spark, output).transaction() as change:
         runs = read_live_runs(change, data_dir, experiments)
-        files = _current_files(runs, data_dir, folder, artifact_root)
+        files = _current_files(change, runs, data_dir, folder, artifact_root)
         decoded = decode_and_report(change, files)
         unique = _reject_conflicts(change, decoded.studies.where("is_first"), FILE_KEY)
         studies, trials = _with_new_ids(unique, decoded.trials, 0, 0, "experiment_name", "run_id")
@@ -148,7 +149,7 @@ def append_uploads(change: Transaction, files: DataFrame) -> DataFrame:
 
 
 def _current_files(
-    runs: DataFrame, data_dir: str, folder: str, artifact_root: str | None
+    change: Transaction, runs: DataFrame, data_dir: str, folder: str, artifact_root: str | None
 ) -> DataFrame:
     """Choose among equal paths by the files' keys alone, and fetch only the chosen contents."""
     owners = runs.select("run_id", "experiment_name", "start_time")
@@ -158,10 +159,8 @@ def _current_files(
         return materialize(latest.select(*FILE_KEY, "experiment_name"))
 
     if artifact_root is not None:
-        listed = list_artifacts(owners, artifact_root)
-        failed = F.col("error").isNotNull()
-        report(listed.where(failed), "Folder not listed", [*FILE_KEY, "error"], logging.ERROR)
-        return read_artifacts(newest(listed.where(~failed & is_study_file(folder))), artifact_root)
+        listed = list_run_folders(change, owners, artifact_root)
+        return read_artifacts(newest(listed.where(is_study_file(folder))), artifact_root)
     artifacts = read_table(runs.sparkSession, data_dir, "run_artifacts")
     files = study_files(artifacts, folder).where(F.col("content").isNotNull())
     return files.join(newest(lookup_join(files.drop("content"), owners, ["run_id"])), [*FILE_KEY])

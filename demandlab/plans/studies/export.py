@@ -5,16 +5,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlab.functions.paths import STUDY_FOLDER
-from demandlab.operators.joins import lookup_join
+from demandlab.functions.dates import utc_now
+from demandlab.functions.paths import study_file_path
+from demandlab.plans.tracking.run_log import as_runs, log_runs, run_id_of
 from demandlab.reporting import report
 from demandlab.session import use_all_cores
 from demandlab.sources.artifacts import write_artifacts
 from demandlab.sources.store import Store
-from demandlab.sources.study_files import encode_studies, trial_for_file
-from demandlab.sources.tables import read_tables
-
-TRIALS_PER_FILE = 50_000
+from demandlab.sources.study_files import encode_studies, with_distributions
+from demandlab.sources.tables import read_optional_table, read_tables
 
 
 def export_study_files(
@@ -23,42 +22,34 @@ def export_study_files(
     output: str | None = None,
     *,
     destination: str | None = None,
-    trials_per_file: int = TRIALS_PER_FILE,
+    experiment_name: str = "exported-studies",
 ) -> DataFrame:
-    """Write every study of an archive or a merged store as study files, and list the files.
+    """Write every study of an archive or a merged store as one whole file, and list the files.
 
-    A file lies at ``destination/study_id/path``, by default below ``output/artifacts``.
+    A file lies at ``destination/run_id/path``, by default below ``output/artifacts``. Each is
+    logged as a run of ``experiment_name``, so the output can be consolidated again. Parameters keep
+    their distributions, whether a merged store holds them or the table ``trial_distributions``.
     """
     studies, trials = read_tables(spark, data_dir, "studies", "trials")
-    files = as_study_files(studies, trials, trials_per_file)
+    sizes = trials.groupBy("study_id").agg(F.count("*").alias("n_trials"))
+    trials = use_all_cores(trials)
+    if distributions := read_optional_table(spark, data_dir, "trial_distributions"):
+        trials = with_distributions(trials, distributions)
+    run_id = run_id_of("export", "study_id")
+    places = {"run_id": run_id, "path": study_file_path()}
+    files = encode_studies(studies, trials).withColumns(places)
+    runs = as_runs(
+        studies.withColumn("experiment_name", F.lit(experiment_name)),
+        run_id=run_id,
+        run_name=F.col("study_name"),
+        status=F.lit("FINISHED"),
+        start_time=utc_now(),
+    )
+    listed = studies.select("study_id", "study_name").join(sizes, "study_id", "left").fillna(0)
     with Store(spark, output).transaction() as change:
-        located = files.withColumn("run_id", F.col("study_id").cast("string"))
-        copies = write_artifacts(located, destination or f"{change.folder}/artifacts")
-        exported = change.replace("exported_files", copies.drop("run_id"))
+        copies = write_artifacts(files, destination or f"{change.folder}/artifacts")
+        exported = change.replace("exported_files", listed.join(copies, "study_id"))
+        log_runs(change, runs)
     failed = exported.where(F.col("error").isNotNull())
     report(failed, "Study file not written", ["study_id", "path", "error"], logging.ERROR)
     return exported
-
-
-def as_study_files(
-    studies: DataFrame, trials: DataFrame, trials_per_file: int = TRIALS_PER_FILE
-) -> DataFrame:
-    """Give the ``path``, ``n_trials`` and ``content`` of each study's files.
-
-    A file holds one range of ``trials_per_file`` trial numbers, so most studies have one file and
-    none has to fit in one task. Parameters keep their ``distributions`` where trials have them.
-    """
-    if "distributions" not in trials.columns:
-        trials = trials.withColumn("distributions", F.lit(None).cast("map<string,string>"))
-    volumes = (
-        use_all_cores(trials)
-        .groupBy("study_id", F.floor(F.col("trial_number") / trials_per_file).alias("volume"))
-        .agg(F.collect_list(trial_for_file(F.col("distributions"))).alias("trials"))
-    )
-    without_trials = studies.join(trials.select("study_id").distinct(), "study_id", "left_anti")
-    contents = lookup_join(volumes, studies, ["study_id"]).unionByName(
-        without_trials.withColumns({"volume": F.lit(0), "trials": F.array()})
-    )
-    path = F.format_string(f"{STUDY_FOLDER}/%d.db", "volume").alias("path")
-    n_trials = F.size("trials").alias("n_trials")
-    return encode_studies(contents, "study_id", "study_name", path, n_trials)

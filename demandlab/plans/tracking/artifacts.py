@@ -13,8 +13,8 @@ from demandlab.operators.ranking import latest_per_key
 from demandlab.plans.tracking.runs import is_live, read_live_runs
 from demandlab.reporting import report
 from demandlab.session import use_all_cores
-from demandlab.sources.artifacts import list_artifacts, write_artifacts
-from demandlab.sources.store import Store
+from demandlab.sources.artifacts import list_artifacts, read_artifacts, write_artifacts
+from demandlab.sources.store import Store, Transaction
 from demandlab.sources.tables import read_table, read_tables
 
 PREDICTIONS_PATH = "eval/predictions.csv"
@@ -30,6 +30,7 @@ def collect_run_artifacts(
     experiments: Sequence[str] | None = None,
     folder: str = STUDY_FOLDER,
     destination: str | None = None,
+    artifact_root: str | None = None,
 ) -> DataFrame:
     """Copy the study artifacts of some experiments' live runs into one folder tree.
 
@@ -38,20 +39,35 @@ def collect_run_artifacts(
 
     A file is taken if its top-level entry contains ``folder``. It goes to
     ``destination/run_id/path``, by default below ``output/artifacts``, so runs never overwrite each
-    other. The table ``copies`` also says why a file could not be copied.
+    other. The table ``copies`` also says why a file could not be copied. Files come from the
+    artifact table, or from the run folders below ``artifact_root``.
     """
-    artifacts = read_table(spark, data_dir, "run_artifacts").where(in_folder(folder))
     with Store(spark, output).transaction() as change:
         runs = read_live_runs(change, data_dir, experiments).select("run_id", "experiment_name")
-        selected = lookup_join(artifacts.select("run_id", "path", "content"), runs, ["run_id"])
+        if artifact_root is None:
+            artifacts = read_table(spark, data_dir, "run_artifacts").where(in_folder(folder))
+            selected = lookup_join(artifacts.select("run_id", "path", "content"), runs, ["run_id"])
+            readable = artifacts.where(F.col("content").isNotNull())
+        else:
+            readable = list_run_folders(change, runs, artifact_root).where(in_folder(folder))
+            selected = read_artifacts(readable, artifact_root)
         destination = destination or f"{change.folder}/artifacts"
-        copies = change.replace("copies", write_artifacts(selected, destination))
+        copies = change.replace("copies", write_artifacts(selected, destination, readable))
     failed = F.col("error").isNotNull()
     report(copies.where(failed), "Artifact not copied", ["run_id", "path", "error"], logging.ERROR)
     status = F.when(failed, "error").otherwise("copied").alias("status")
     return copies.select("run_id", "path", "experiment_name", status, "size_bytes", "sha256")
 
 
+def list_run_folders(change: Transaction, runs: DataFrame, artifact_root: str) -> DataFrame:
+    """Repeat each run for its files; folders that cannot be listed go to ``unlisted_folders``."""
+    listed, failed = list_artifacts(runs, artifact_root), F.col("error").isNotNull()
+    unlisted = listed.where(failed).select("run_id", "path", "error")
+    errors = change.replace("unlisted_folders", unlisted)
+    report(errors, "Folder not listed", errors.columns, logging.ERROR)
+    return listed.where(~failed).drop("size_bytes", "error")
+
+
 def list_run_artifacts(
     spark: SparkSession,
     data_dir: str,
@@ -74,7 +90,8 @@ def list_run_artifacts(
         if artifact_root is None:
             artifact_root = f"{change.folder}/artifacts"
             artifacts = read_table(spark, data_dir, "run_artifacts")
-            copies = write_artifacts(artifacts.select("run_id", "path", "content"), artifact_root)
+            files = artifacts.select("run_id", "path", "content")
+            copies = write_artifacts(files, artifact_root, files.dropna())
             change.replace("unexported_artifacts", copies.where(failed))
         manifest = change.replace("manifest", list_artifacts(runs, artifact_root))
     report(manifest.where(failed), "Folder not listed", ["run_id", "path", "error"], logging.ERROR)

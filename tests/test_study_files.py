@@ -24,7 +24,7 @@ from demandlab.sources.study_files import (
 from demandlab.sources.tables import read_table
 from demandlab.streaming.studies import stream_study_files
 from tests.databases import opened, status_of
-from tests.support import as_tuples, assert_same_rows, read_records
+from tests.support import as_tuples, assert_same_rows, read_records, write_tables
 
 TRIALS = """
     SELECT study_name, number,
@@ -183,16 +183,15 @@ def test_appending_twice_adds_each_new_study_once(spark, data_dir, intact, tmp_p
 
 
 def test_exported_files_decode_to_the_archive(spark, data_dir, tmp_path):
-    manifest = export_study_files(spark, data_dir, destination=str(tmp_path), trials_per_file=100)
-    assert max(row.n_trials for row in manifest.collect()) <= 100
-    located = manifest.selectExpr("study_id", "string(study_id) as run_id", "path")
+    manifest = export_study_files(spark, data_dir, destination=str(tmp_path))
+    located = manifest.select("study_id", "run_id", "path")
     rejected, studies, trials = decode_files(read_artifacts(located, str(tmp_path)))
     assert rejected.isEmpty()
 
-    names = ["study_id", "study_name", "directions"]
+    names = ["study_id", "study_name", "job_name", "directions"]
     archive = read_table(spark, data_dir, "studies").select(*names)
     decoded = studies.select("study_id", *archived_study_columns())
-    assert_same_rows(decoded.select(*names).distinct(), archive)
+    assert_same_rows(decoded.select(*names), archive)
 
     def comparable(rows):
         params = F.transform_values(
@@ -209,6 +208,38 @@ def test_exported_files_decode_to_the_archive(spark, data_dir, tmp_path):
     )
 
 
+def export_and_merge(spark, data_dir, folder):
+    export_study_files(spark, data_dir, f"{folder}/exported")
+    options = {"experiments": ["exported-studies"], "artifact_root": f"{folder}/exported/artifacts"}
+    consolidate_studies(spark, f"{folder}/exported", f"{folder}/again", **options)
+    return Store(spark, f"{folder}/again")
+
+
+def test_a_large_study_survives_export_and_consolidation_whole(spark, tmp_path):
+    study = dict(study_name="big", job_name='a "job"', directions=["MINIMIZE"], attrs={"k": "v"})
+    trials = [
+        dict(trial_id=n, study_id=1, trial_number=n, params={"x": "3"}, attrs={"n": str(n)})
+        for n in range(50_001)
+    ]
+    ranges = [dict(trial_id=n, param="x", kind="int", low=1.0, high=5.0 - 3 * n) for n in (0, 1)]
+    tables = {"studies": [study | {"study_id": 1}], "trials": trials, "trial_distributions": ranges}
+    merged = export_and_merge(spark, write_tables(tmp_path, **tables), tmp_path)
+    assert [row.asDict() for row in merged.read("studies").select(*study).collect()] == [study]
+    intact = merged.read("trials").where("attrs.n = trial_number and params.x = '3'")
+    assert intact.count() == 50_001
+    high = F.get_json_object("distributions.x", "$.attributes.high")
+    first = merged.read("trials").where("trial_number < 2").select("trial_number", high)
+    assert_same_rows(first, [(0, "5.0"), (1, "3.0")])
+
+
+def test_stored_attributes_are_exported_as_they_were(spark, awkward_dir, tmp_path):
+    consolidate_studies(spark, awkward_dir, f"{tmp_path}/merged")
+    merged = Store(spark, f"{tmp_path}/merged")
+    stores = merged, export_and_merge(spark, merged.folder, tmp_path)
+    for table in ("studies", "trials"):
+        assert_same_rows(*(s.read(table).select("user_attrs", "system_attrs") for s in stores))
+
+
 def test_the_stream_keeps_the_latest_upload_of_each_study(spark, data_dir, intact):
     current = last_per(intact, lambda f: f["name"], lambda f: (f["uploaded_at"], f["key"]))
     expected = [

@@ -7,7 +7,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from demandlab.functions.dates import utc_now
+from demandlab.plans.demand.sessions import finish_searches, start_searches
 from demandlab.plans.demand.tuning import (
+    DEFAULT_SEARCH_SPACE,
     score_with_best_models,
     tune_demand_job,
     tune_demand_models,
@@ -15,13 +18,14 @@ from demandlab.plans.demand.tuning import (
 from demandlab.plans.recommender.training import tune_recommender
 from demandlab.plans.studies.consolidation import consolidate_studies
 from demandlab.plans.studies.outcomes import best_trials
+from demandlab.plans.studies.progress import study_resume_plan
 from demandlab.plans.studies.search import TRIAL_KEY, Evaluation, Search
 from demandlab.plans.tracking.runs import experiment_leaderboard
 from demandlab.session import local_table
 from demandlab.sources.schemas import SEARCH_SPACE_TYPE
 from demandlab.sources.store import Store
 from demandlab.sources.tables import read_table
-from tests.support import assert_same_rows, read_records, rmse, to_frame
+from tests.support import assert_same_rows, read_records, rmse, to_frame, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +79,11 @@ def test_a_jobs_best_models_score_any_records(spark, tuned, medium_dir):
     assert len(both) and (both.prediction_x == both.prediction_y).all()
 
 
-def test_a_search_can_be_consolidated_and_analysed(spark, tuned, tmp_path):
+def with_configs(folder, data_dir):
+    return write_tables(folder, tuning_configs=read_records(data_dir, "tuning_configs"))
+
+
+def test_a_search_can_be_consolidated_and_analysed(spark, tuned, medium_dir, tmp_path):
     trials, store = tuned
     names = sorted(set(trials.experiment_name))
     merged = to_frame(consolidate_studies(spark, store.folder, str(tmp_path), experiments=names))
@@ -84,7 +92,9 @@ def test_a_search_can_be_consolidated_and_analysed(spark, tuned, tmp_path):
         best_trials(spark, str(tmp_path)).drop("study_id"),
         best_trials(spark, store.folder).drop("study_id"),
     )
-    leaders = experiment_leaderboard(spark, store.folder, k=1).select("experiment_name", "rmse")
+    assert study_resume_plan(spark, with_configs(tmp_path, medium_dir)).count() == len(merged)
+    leaders = experiment_leaderboard(spark, store.folder, k=1).where("has_model")
+    leaders = leaders.select("experiment_name", "rmse")
     assert_same_rows(leaders, trials.groupby("experiment_name").rmse.min().items())
 
 
@@ -97,6 +107,58 @@ def test_a_finished_search_changes_nothing_when_run_again(spark, tuned, medium_d
     assert counts == {table: store.read(table).count() for table in store.tables}
 
 
+def small_search(folder, data_dir, n_trials, tripled=None):
+    """Write one job for two categories, one of which may have sold three times as much."""
+    sales = [
+        sale | {"units_sold": (sale["units_sold"] or 0) * (3 if sale["category"] == tripled else 1)}
+        for sale in read_records(data_dir, "daily_sales")
+    ]
+    config = {
+        "job_name": "job",
+        "category": '["phones", "routers"]',
+        "n_trials": str(n_trials),
+        "experiment_name": "e",
+        "test_size": "0.25",
+        "search_space": list(DEFAULT_SEARCH_SPACE),
+    }
+    return write_tables(folder, daily_sales=sales, tuning_configs=[config])
+
+
+def test_changed_sales_get_a_new_study_on_the_same_output(spark, small_dir, tmp_path):
+    before, after = (
+        to_frame(tune_demand_models(spark, data_dir, f"{tmp_path}/out")).set_index("category")
+        for data_dir in (small_search(tmp_path / c, small_dir, 1, c) for c in ("none", "routers"))
+    )
+    assert after.rmse.phones == before.rmse.phones and after.rmse.routers != before.rmse.routers
+    store = Store(spark, f"{tmp_path}/out")
+    saved = to_frame(store.read("predictions").join(store.read("best_models"), "study_id"))
+    errors = (saved.prediction - saved.units_sold).groupby(saved.category).apply(rmse).items()
+    assert_same_rows(errors, after.rmse.items())
+    assert store.read("trials").count() == 3
+
+
+def test_a_second_session_resumes_from_consolidated_files(spark, small_dir, tmp_path):
+    output = f"{tmp_path}/out"
+    first = to_frame(start_searches(spark, small_search(tmp_path / "1", small_dir, 3), output))
+    later_dir = small_search(tmp_path / "2", small_dir, 3, tripled="routers")
+    final = to_frame(finish_searches(spark, later_dir, output))
+    assert len(first.drop(columns="is_best").merge(final)) == 4 and set(first.session) == {1}
+    resumed = final[final.session == 2][["job_name", "category", "trial_number"]]
+    assert resumed.values.tolist() == [["job", "phones", 2]]
+    assert final.started_at.is_unique and (final.started_at < final.completed_at).all()
+
+    log = Store(spark, output)
+    assert_same_rows(log.read("refused_studies").drop("study_name"), [("job", "routers")])
+    runs = log.read("runs").where("trial_id is not null")
+    times = to_frame(runs).sort_values("start_time")[["start_time", "end_time"]].values
+    assert (times == final.sort_values("started_at")[["started_at", "completed_at"]].values).all()
+    files = runs.join(log.read("run_artifacts"), "run_id").select("metrics.rmse", "path").collect()
+    for path in ("model/part-00000.jsonl", "eval/predictions-00000.csv"):
+        assert {(best, path) for best in final[final.is_best].rmse} <= set(files)
+    merged = read_table(spark, f"{output}/session2/merged", "trials").collect()
+    assert {json.loads(t.distributions["n_trees"])["attributes"]["high"] for t in merged} == {200}
+
+
 def test_a_single_job_takes_its_parameters_as_strings(spark, awkward_dir):
     options = {"category": '["flat", "lone"]', "experiment_name": "e", "test_size": ".1"}
     (trial,) = tune_demand_job(spark, awkward_dir, n_trials="1", **options).collect()
@@ -121,9 +183,10 @@ def test_the_recommender_search_keeps_its_best_model(spark, medium_dir, tmp_path
 
 def toy_studies(spark, n_studies, n_trials):
     space = [("x", "float", 0.0, 1.0, False, None)]
-    cases = [(key, f"s{key}", "job", "toy", n_trials, space, {}) for key in range(n_studies)]
+    cases = [(key, f"s{key}", "job", "toy", n_trials, space, {}, {}) for key in range(n_studies)]
     schema = f"""study_id long, study_name string, job_name string, experiment_name string,
-        n_trials long, search_space {SEARCH_SPACE_TYPE}, job_params map<string,string>"""
+        n_trials long, search_space {SEARCH_SPACE_TYPE}, job_params map<string,string>,
+        attrs map<string,string>"""
     return local_table(spark, cases, schema)
 
 
@@ -135,12 +198,33 @@ def toy_objective(attempts: Counter, fails, error=RuntimeError):
         attempts.update(keys)
         if any(fails(*key) for key in keys):
             raise error("failure made up for the test")
-        scores = proposals.select(*TRIAL_KEY, F.col("params.x").cast("double").alias("rmse"))
-        return Evaluation(scores, scores)
+        return toy_evaluation(proposals, F.lit(False))
 
     return objective
 
 
+def toy_evaluation(proposals, fails):
+    outcome = {
+        "rmse": F.when(~fails, F.col("params.x").cast("double")),
+        "error": F.when(fails, "failure made up for the test"),
+        "started_at": utc_now(),
+        "completed_at": utc_now(),
+    }
+    scores = proposals.withColumns(outcome).drop("params")
+    return Evaluation(scores, scores)
+
+
+def test_a_failing_study_makes_no_healthy_trial_run_twice(spark):
+    attempts = Counter()
+
+    def objective(proposals):
+        attempts.update(map(tuple, proposals.select(*TRIAL_KEY).collect()))
+        return toy_evaluation(proposals, F.col("study_id") == 0)
+
+    assert Search(Store(spark), toy_studies(spark, 2, 4), objective).run().count() == 4
+    assert attempts == {(0, 0): 3, (0, 1): 3} | {(1, number): 1 for number in range(4)}
+
+
 def test_a_restart_repeats_no_finished_trial(spark):
     store, studies, attempts = Store(spark), toy_studies(spark, 1, 2), Counter()
     stopping = toy_objective(attempts, lambda _, number: number == 1, KeyboardInterrupt)
