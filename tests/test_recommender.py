@@ -167,7 +167,7 @@ def test_similar_users_leave_out_users_without_a_direction(spark, awkward_dir):
     assert sorted(zip(found.user_id, found.neighbor_id)) == sorted(itertools.permutations(users, 2))
 
 
-def test_rating_errors_split_a_dominant_user_with_games_broadcast(spark, configure):
+def test_a_dominant_user_is_split_with_games_broadcast(spark, configure, many_partitions):
     configure(
         {
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
