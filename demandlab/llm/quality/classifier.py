@@ -9,7 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlab.llm.quality.network import Network, fit_network
-from demandlab.llm.quality.word_vectors import N_FEATURES, fit_word_vectors, pool, word_reader
+from demandlab.llm.quality.word_vectors import (
+    FEATURE_EMPHASIS,
+    N_FEATURES,
+    fit_word_vectors,
+    pool,
+    word_reader,
+)
 from demandlab.llm.scratch import Scratch
 from demandlab.llm.tasks import per_worker, text_portions
 from demandlab.operators.blocks import from_matrix, pack, to_vector, unpack
@@ -56,7 +62,8 @@ def fit_quality_model(
         once = described.groupBy(drawn.columns).agg(F.max("features").alias("features"))
         examples = scratch.table(once).toArrow().sort_by("draw")
     matrix = to_vector(examples["features"].combine_chunks().flatten()).reshape(-1, N_FEATURES)
-    return QualityModel(vectors, fit_network(matrix, to_vector(examples["quality"]), seed))
+    network = fit_network(matrix, to_vector(examples["quality"]), seed, FEATURE_EMPHASIS)
+    return QualityModel(vectors, network)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -31,10 +31,13 @@ class Network(NamedTuple):
         return _sigmoid(self.logits(features) / self.temperature)
 
 
-def fit_network(features: np.ndarray, labels: np.ndarray, seed: int) -> Network:
+def fit_network(
+    features: np.ndarray, labels: np.ndarray, seed: int, emphasis: np.ndarray | float = 1.0
+) -> Network:
     """Fit the weights on four fifths of the examples, and the temperature on the others.
 
-    Without any example, the network gives one half for everything.
+    Features are scaled to a spread of ``emphasis``; the greater it is, the less they are held back
+    by noise and weight penalty. Without any example, the network gives one half for everything.
     """
     draw, n_features = np.random.default_rng(seed), features.shape[1]
     weights = draw.normal(0, 0.1 / n_features**0.5, (n_features, _HIDDEN_UNITS))
@@ -44,7 +47,7 @@ def fit_network(features: np.ndarray, labels: np.ndarray, seed: int) -> Network:
 
     is_spare = np.arange(1, len(labels) + 1) % _CALIBRATION_EVERY == 0
     inputs = features[~is_spare]
-    center, scale = inputs.mean(axis=0), inputs.std(axis=0) + 1e-3
+    center, scale = inputs.mean(axis=0), (inputs.std(axis=0) + 1e-3) / emphasis
     _descend(layers, (inputs - center) / scale, labels[~is_spare], draw)
     network = Network(center, scale, layers)
     temperature = fit_temperature(network.logits(features[is_spare]), labels[is_spare])

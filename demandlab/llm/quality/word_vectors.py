@@ -20,9 +20,11 @@ from demandlab.operators.blocks import records
 
 N_SLOTS = 1 << 16
 N_DIMENSIONS = 64
-N_FEATURES = 2 * N_DIMENSIONS + 2
+# Features without a direction carry over to words that no label covers, so they count for more.
+FEATURE_EMPHASIS = np.repeat([1.0, 4.0], [2 * N_DIMENSIONS, 4])
+N_FEATURES = len(FEATURE_EMPHASIS)
 _SIGNS = (1, -1, 1, -1)
-_NEIGHBOURS = 2
+_DISTANCES = (1, 2)
 _N_BLOCKS = 512
 _CACHED_WORDS = 300_000
 _WORDS_AT_ONCE = 1 << 18
@@ -65,18 +67,22 @@ def fit_word_vectors(docs: DataFrame) -> np.ndarray:
 
 
 def pool(words: Sequences, vectors: np.ndarray) -> np.ndarray:
-    """Describe each text by its word vectors: their mean, spread, number and distinct share.
+    """Describe each text by its word vectors. A text without words is all zeros.
 
-    A text without words is all zeros.
+    The features are the vectors' mean and spread in each dimension, and four that do not depend on
+    any direction: their total spread, their number, the share of distinct ones, and how often one
+    recurs among its nearest neighbours.
     """
     features = np.zeros((len(words.lengths()), N_FEATURES), np.float32)
     for row, slots in zip(features, words.each()):
-        if len(slots):
+        if n_words := len(slots):
             distinct, counts = np.unique(slots, return_counts=True)
-            own, shares = vectors[distinct], (counts / len(slots)).astype(np.float32)
+            own, shares = vectors[distinct], (counts / n_words).astype(np.float32)
             mean = np.einsum("w,wd->d", shares, own)
-            spread = np.sqrt(np.einsum("w,wd->d", shares, np.square(own - mean)))
-            row[:] = np.concatenate([mean, spread, [np.log1p(len(slots)), len(own) / len(slots)]])
+            variance = np.einsum("w,wd->d", shares, np.square(own - mean))
+            n_echoes = sum(np.count_nonzero(slots[gap:] == slots[:-gap]) for gap in _DISTANCES)
+            overall = [variance.sum(), np.log1p(n_words), len(own) / n_words, n_echoes / n_words]
+            row[:] = np.concatenate([mean, np.sqrt(variance), overall])
     return features
 
 
@@ -96,7 +102,7 @@ def _index_places() -> np.ndarray:
 def _add_contexts(sums: np.ndarray, words: Sequences, places: np.ndarray) -> None:
     slots = words.values
     text = np.repeat(np.arange(len(words.lengths()), dtype=np.int32), words.lengths())
-    for distance, start in product(range(1, _NEIGHBOURS + 1), range(0, len(slots), _WORDS_AT_ONCE)):
+    for distance, start in product(_DISTANCES, range(0, len(slots), _WORDS_AT_ONCE)):
         left = np.arange(start, min(start + _WORDS_AT_ONCE, len(slots) - distance))
         left = left[text[left] == text[left + distance]]
         pair = slots[left].astype(int), slots[left + distance].astype(int)
