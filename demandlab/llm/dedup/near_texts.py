@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,12 +26,14 @@ from demandlab.llm.dedup.components import connected_components
 from demandlab.llm.dedup.order_minhash import Shingler, label_occurrences, sketch
 from demandlab.llm.scratch import Scratch, lasting_table
 from demandlab.llm.tasks import text_batches
+from demandlab.operators.blocks import meet_in_blocks, pack, to_vector, unpack
 from demandlab.operators.joins import lookup_join
 from demandlab.operators.ranking import top_per_group
 
 CROWDED_BUCKET = 32
 _ROUNDING = 1e-6
 _PAIR = ["doc_id", "other_id"]
+_MEMBER = ["bucket", "doc_id", "size", "reach"]
 
 
 class Likeness(NamedTuple):
@@ -124,7 +127,7 @@ def _link(buckets: DataFrame, texts: DataFrame, likeness: Likeness, scratch: Scr
         crowded = members.where(F.col("count") > CROWDED_BUCKET)
         if is_first and not crowded.isEmpty():
             rare = _rare_buckets(texts.join(crowded, "doc_id", "left_semi"), likeness, scratch)
-            small = members.where(F.col("count") <= CROWDED_BUCKET).select(rare.columns)
+            small = members.where(F.col("count") <= CROWDED_BUCKET).select(_MEMBER)
             members = scratch.table(_still_open(small.union(rare), roots))
         if members.isEmpty():
             return roots
@@ -169,7 +172,7 @@ def _still_open(members: DataFrame, roots: DataFrame) -> DataFrame:
     """Give the members their present classes, and keep the buckets that hold more than one."""
     sizes = roots.groupBy("root").agg(F.count("*").alias("turn"))
     classes = lookup_join(roots, sizes, ["root"]).union(sizes.select("root", "root", "turn"))
-    members = members.select("bucket", "doc_id", "size", "reach")
+    members = members.select(_MEMBER)
     labelled = members.join(classes.toDF("doc_id", "class_id", "turn"), "doc_id", "left")
     labelled = labelled.withColumn("class_id", F.coalesce("class_id", "doc_id")).fillna(0, "turn")
     is_mixed = (F.min("class_id") < F.max("class_id")).alias("mixed")
@@ -178,21 +181,45 @@ def _still_open(members: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _rare_buckets(texts: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
-    """Put each text into the buckets of those shingles that could be the rarest it shares."""
+    """Put each text into the buckets of those shingles that could be the rarest it shares.
+
+    Texts are taken in blocks, each named after its first. A block lists a shingle once more for
+    every doubling of its uses, so common passages cost few rows. The totals still tell which
+    shingles are shared at all, and put those in one order, which is all that the filter needs.
+    """
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(likeness.shingle_words)
         for batch in text_batches(batches):
-            keys = [label_occurrences(own).view(np.int64) for own in shingler.each(batch["text"])]
-            columns = {"doc_id": batch["doc_id"], "size": list(map(len, keys)), "keys": keys}
-            yield pa.record_batch(columns)
-
-    keyed = scratch.table(texts.mapInArrow(label, "doc_id bigint, size bigint, keys array<bigint>"))
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket")
-    ranked = _shared_keys(keyed).withColumn("reach", F.row_number().over(commonest_first))
-    rare = ranked.where(F.col("reach") >= _least_shared(F.col("size"), likeness.threshold))
-    return scratch.table(rare.drop("count"))
-
+            each = [label_occurrences(own).view(np.int64) for own in shingler.each(batch["text"])]
+            distinct, n_uses = np.unique(np.concatenate(each), return_counts=True)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"][:1],
+                    "size": [len(distinct)],
+                    "keys": [np.repeat(distinct, np.frexp(n_uses)[1])],
+                    "members": [pack([to_vector(batch["doc_id"]), *each])],
+                }
+            )
 
-def _least_shared(size: Column, threshold: float) -> Column:
+    def choose(block: pa.Table, shared: pa.Table) -> pa.Table:
+        commonest_first = shared.sort_by([("count", "descending"), ("bucket", "ascending")])
+        order = pd.Index(to_vector(commonest_first["bucket"].unique()))
+        (doc_ids, *each), rows = unpack(block["members"][0].as_py()), []
+        for doc_id, own in zip(doc_ids, each):
+            ranks = order.get_indexer(own)
+            buckets = order.values[np.sort(ranks[ranks >= 0])]
+            reach = np.arange(1, len(buckets) + 1)
+            is_rare = reach >= _least_shared(len(own), likeness.threshold)
+            rows.append(np.broadcast_arrays(buckets[is_rare], doc_id, len(own), reach[is_rare]))
+        return pa.table(list(np.hstack(rows)), _MEMBER)
+
+    schema = "doc_id bigint, size bigint, keys array<bigint>, members binary"
+    blocks = scratch.table(texts.mapInArrow(label, schema))
+    sides, n_tasks = (blocks.drop("keys"), _shared_keys(blocks)), blocks.count()
+    schema = ", ".join(f"{name} bigint" for name in _MEMBER)
+    return scratch.table(meet_in_blocks(*sides, ["doc_id"], n_tasks, choose, schema))
+
+
+def _least_shared[T: (Column, float)](size: T, threshold: float) -> T:
     return size * threshold - _ROUNDING
