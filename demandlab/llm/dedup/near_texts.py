@@ -164,7 +164,7 @@ def _align(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
             yield batch.select(_PAIR).append_column("linked", pa.array(list(linked)))
 
     joined = lookup_join(pairs, texts.toDF("other_id", "other"), ["other_id"])
-    spread = lookup_join(joined, texts, ["doc_id"]).hint("rebalance", *_PAIR)
+    spread = lookup_join(joined, texts, ["doc_id"]).repartition(*_PAIR)
     return spread.mapInArrow(align, "doc_id bigint, other_id bigint, linked boolean")
 
 
