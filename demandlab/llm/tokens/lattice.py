@@ -35,13 +35,20 @@ class Lattice:
         first, last = self._meets
         return max_plus(self._scores(self._entries, [first]), self._scores([last], self._exits))
 
-    def backtrace(self, entry: int, exit: int) -> np.ndarray:
-        """Give the ids on the best path after an entry state, up to and including an exit state."""
+    @property
+    def whole_words(self) -> str:
+        """The text between the first and the last place where all paths meet."""
+        return self._text[self._meets[0][0] : self._meets[1][0]] if self._meets else ""
+
+    def backtrace(self, entry: int, exit: int, between: np.ndarray) -> np.ndarray:
+        """Give the ids on the best path after an entry state, up to and including an exit state.
+
+        ``between`` holds the ids of :attr:`whole_words`.
+        """
         source, target = self._entries[entry], self._exits[exit]
         if not self._meets:
             return self._path(source, target)
         first, last = self._meets
-        between = self._model.encode_words([self._text[first[0] : last[0]]]).values
         return np.concatenate([self._path(source, first), between, self._path(last, target)])
 
     def _states(self, border: int) -> list[Piece]:

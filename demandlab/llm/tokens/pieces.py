@@ -1,6 +1,6 @@
 """SentencePiece encoding and decoding, with giant documents encoded by a parallel scan."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 from itertools import pairwise
 
@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from demandlab.llm.corpus import overlapping_chunks, split_by_length
 from demandlab.llm.scratch import Scratch, lasting_table
-from demandlab.llm.tasks import BATCH_BYTES, map_rows, per_worker, portions, text_portions
+from demandlab.llm.tasks import (
+    BATCH_BYTES,
+    map_rows,
+    per_worker,
+    portions,
+    text_batches,
+    text_portions,
+)
 from demandlab.llm.tokens.encoder import read_vocabulary
 from demandlab.llm.tokens.lattice import Lattice, max_plus, states_along
 from demandlab.llm.tokens.piece_model import PieceModel
@@ -47,8 +54,16 @@ def encode_pieces(docs: DataFrame, model_file: str, chunk_chars: int = 16_384) -
     def transfer(row, chunk, text, start, end) -> Iterator[tuple]:
         yield row, chunk, Lattice(model(), text, start, end).transfer_matrix().tolist()
 
-    def backtrace(row, chunk, text, start, end, entry, exit) -> Iterator[tuple]:
-        yield row, chunk, Lattice(model(), text, start, end).backtrace(entry, exit)
+    def backtrace(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            chunks = batch.to_pylist()
+            lattices = [Lattice(model(), own["text"], own["start"], own["end"]) for own in chunks]
+            words = model().encode_words([lattice.whole_words for lattice in lattices])
+            ids = [
+                lattice.backtrace(own["entry"], own["exit"], between)
+                for lattice, own, between in zip(lattices, chunks, words.each())
+            ]
+            yield batch.select(["row", "chunk"]).append_column("ids", pa.array(ids))
 
     short, long = split_by_length(docs.drop("ids"), chunk_chars)
     encoded = short.select("others.*", encode_whole("text").alias("ids"))
@@ -60,7 +75,7 @@ def encode_pieces(docs: DataFrame, model_file: str, chunk_chars: int = 16_384) -
         matrices = scratch.table(map_rows(chunks, transfer, _MATRIX_SCHEMA))
         states = _border_states(matrices, matrices.agg(F.max("chunk")).first()[0], scratch)
         placed = chunks.join(states, ["row", "chunk"])
-        parts = lasting_table(map_rows(placed, backtrace, "row bigint, chunk int, ids array<int>"))
+        parts = lasting_table(placed.mapInArrow(backtrace, "row bigint, chunk int, ids array<int>"))
     ids = F.flatten(F.sort_array(F.collect_list(F.struct("chunk", "ids")))["ids"]).alias("ids")
     assembled = parts.repartition("row").groupBy("row").agg(ids)
     joined = long.select("row", "others").join(assembled, "row")

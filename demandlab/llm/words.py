@@ -49,7 +49,8 @@ class WordCache:
     """Cuts texts into words and strings together the numbers that ``encode_words`` gives for them.
 
     ``cuts`` says between which bytes a word may end; none ends in white space, and no byte is left
-    out. The ``max_words`` most used words are remembered from call to call.
+    out. The ``max_words`` most used words are remembered from call to call. Every call goes
+    through all of them once, so it pays to pass many texts at a time.
     """
 
     def __init__(
