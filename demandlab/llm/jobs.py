@@ -11,7 +11,7 @@ from demandlab.llm.dedup.repeats import mark_repeats
 from demandlab.llm.quality.classifier import MAX_EXAMPLES, fit_quality_model, score_quality
 from demandlab.llm.tokens.counts import count_tokens
 from demandlab.llm.tokens.packing import cut_pieces, pack_pieces
-from demandlab.llm.tokens.pieces import decode_pieces, encode_pieces
+from demandlab.llm.tokens.pieces import encode_pieces
 from demandlab.llm.tokens.records import read_records, write_records
 from demandlab.session import scratch_folder
 from demandlab.sources.tables import table_path
@@ -43,14 +43,9 @@ def sentence_pieces(
     spark: SparkSession, data_dir: str, *, model_file: str = PIECE_MODEL
 ) -> DataFrame:
     """Encode every document with a SentencePiece model, and check that the ids decode to it."""
-    digest = F.sha2(text_or_empty(), 256)
-    docs = read_corpus_table(spark, data_dir).select("doc_id", "text", digest.alias("sha256"))
-    return decode_pieces(encode_pieces(docs, model_file), model_file).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        "ids",
-        (digest == F.col("sha256")).alias("round_trip"),
-    )
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
+    return encode_pieces(docs, model_file).select("doc_id", n_tokens, "ids", "round_trip")
 
 
 def packed_pieces(

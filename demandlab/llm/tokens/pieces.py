@@ -1,12 +1,13 @@
 """SentencePiece encoding and decoding, with giant documents encoded by a parallel scan."""
 
+import operator
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlab.llm.corpus import overlapping_chunks, split_by_length
@@ -29,10 +30,11 @@ _MATRIX_SCHEMA = "row bigint, chunk int, matrix array<array<double>>"
 
 
 def encode_pieces(docs: DataFrame, model_file: str, chunk_chars: int = 16_384) -> DataFrame:
-    """Replace each row's ``text`` by its ``ids``, without begin or end ids.
+    """Replace each row's ``text`` by its ``ids``, and ``round_trip`` if they decode to it again.
 
-    Null and empty texts have no ids, and every row is answered on its own. A BPE model gives the
-    library's ids; a unigram model may choose differently among paths of equal score.
+    No begin or end id is added. Null and empty texts have no ids, and every row is answered on its
+    own. A BPE model gives the library's ids; a unigram model may choose differently among paths of
+    equal score.
 
     A text of more than ``chunk_chars`` is cut into chunks without regard for words. Each chunk
     yields a matrix between the states at its borders, products of these matrices fix the state at
@@ -44,12 +46,15 @@ def encode_pieces(docs: DataFrame, model_file: str, chunk_chars: int = 16_384) -
         raise ValueError(f"chunk_chars must be at least {2 * longest} for this model")
     model = _shared_model(spark, content)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("ids array<int>, round_trip boolean")
     def encode_whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in text_portions(texts):
-                ids = model().encode_words(list(map(model().normalize, texts[part].to_pylist())))
-                yield pa.ListArray.from_arrays(ids.borders.astype(np.int32), ids.values)
+                given = texts[part].to_pylist()
+                ids = model().encode_words(list(map(model().normalize, given)))
+                lists = pa.ListArray.from_arrays(ids.borders.astype(np.int32), ids.values)
+                are_equal = pa.array(map(operator.eq, model().decode(ids), given), pa.bool_())
+                yield pa.StructArray.from_arrays([lists, are_equal], ["ids", "round_trip"])
 
     def transfer(row, chunk, text, start, end) -> Iterator[tuple]:
         yield row, chunk, Lattice(model(), text, start, end).transfer_matrix().tolist()
@@ -65,8 +70,8 @@ def encode_pieces(docs: DataFrame, model_file: str, chunk_chars: int = 16_384) -
             ]
             yield batch.select(["row", "chunk"]).append_column("ids", pa.array(ids))
 
-    short, long = split_by_length(docs.drop("ids"), chunk_chars)
-    encoded = short.select("others.*", encode_whole("text").alias("ids"))
+    short, long = split_by_length(docs.drop("ids", "round_trip"), chunk_chars)
+    encoded = short.withColumn("result", encode_whole("text")).select("others.*", "result.*")
     if long.isEmpty():
         return encoded
     with Scratch(spark) as scratch:
@@ -78,8 +83,9 @@ def encode_pieces(docs: DataFrame, model_file: str, chunk_chars: int = 16_384) -
         parts = lasting_table(placed.mapInArrow(backtrace, "row bigint, chunk int, ids array<int>"))
     ids = F.flatten(F.sort_array(F.collect_list(F.struct("chunk", "ids")))["ids"]).alias("ids")
     assembled = parts.repartition("row").groupBy("row").agg(ids)
-    joined = long.select("row", "others").join(assembled, "row")
-    return encoded.unionByName(joined.select("others.*", "ids"))
+    digests = long.select("row", "others", F.sha2("text", 256).alias("digest"))
+    round_trip = (F.sha2(_decoded(model), 256) == F.col("digest")).alias("round_trip")
+    return encoded.unionByName(digests.join(assembled, "row").select("others.*", "ids", round_trip))
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -88,7 +94,10 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     Null and empty lists give an empty text, and an id outside the model is an error.
     """
     model = _shared_model(encoded.sparkSession, read_vocabulary(model_file))
+    return encoded.withColumn("text", _decoded(model))
 
+
+def _decoded(model: Callable[[], PieceModel]) -> Column:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
@@ -98,7 +107,7 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
                 ids = Sequences(lists[part].flatten().to_numpy(), borders)
                 yield pa.array(model().decode(ids), pa.string())
 
-    return encoded.withColumn("text", decode("ids"))
+    return decode("ids")
 
 
 def _shared_model(spark: SparkSession, content: bytes) -> Callable[[], PieceModel]:

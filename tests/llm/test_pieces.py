@@ -23,7 +23,9 @@ def library(model_file=PIECE_MODEL):
 
 
 def assert_encoded_like_whole_texts(spark, texts, model_file, chunk_chars):
-    expected = enumerate(library(model_file).encode([text or "" for text in texts]))
+    model, given = library(model_file), [text or "" for text in texts]
+    encoded = enumerate(model.encode(given))
+    expected = [(at, ids, (model.decode(ids) or "") == given[at]) for at, ids in encoded]
     assert_same_rows(encode_pieces(documents(spark, texts), model_file, chunk_chars), expected)
 
 
@@ -70,7 +72,7 @@ def test_any_ids_decode_as_in_the_library(spark):
 def test_every_row_is_answered_and_keeps_its_other_columns(spark):
     text = prose(3, 40_000)
     rows = with_clashes(rows_of(spark, [(1, text), (1, text), (None, text)]), "row", "ids", "chunk")
-    expected = [(doc_id, "own", "own", library().encode(text)) for doc_id in (1, 1, None)]
+    expected = [(doc_id, "own", "own", library().encode(text), True) for doc_id in (1, 1, None)]
     assert_same_rows(encode_pieces(rows, PIECE_MODEL), expected)
 
 
