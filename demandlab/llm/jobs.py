@@ -8,6 +8,7 @@ from demandlab.llm.corpus import text_or_empty
 from demandlab.llm.dedup.near_texts import Likeness, near_duplicate_classes
 from demandlab.llm.dedup.near_vectors import near_duplicate_vectors
 from demandlab.llm.dedup.repeats import mark_repeats
+from demandlab.llm.fingerprints import merkle_tree
 from demandlab.llm.quality.classifier import MAX_EXAMPLES, fit_quality_model, score_quality
 from demandlab.llm.tokens.counts import count_tokens
 from demandlab.llm.tokens.packing import cut_pieces, pack_pieces
@@ -104,6 +105,11 @@ def near_duplicate_embeddings(
     return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), threshold)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's Merkle tree, to be stored and compared with later versions."""
+    return read_corpus_table(spark, data_dir).select("doc_id", merkle_tree().alias("tree"))
+
+
 def chat_perspectives(spark: SparkSession, data_dir: str, *, speaker: str = "role") -> DataFrame:
     """Render every conversation once for each participant, with the mask of what they said."""
     return rotate_perspectives(read_corpus_table(spark, data_dir, "conversations"), speaker)

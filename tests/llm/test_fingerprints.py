@@ -4,10 +4,11 @@ import hashlib
 
 from pyspark.sql import functions as F
 
+from demandlab.llm import jobs
 from demandlab.llm.fingerprints import likeness, locate_edits, merkle_tree
 from demandlab.session import local_table
 from tests.llm.texts import ODD_TEXTS, documents, prose, rows_of, with_clashes
-from tests.support import as_tuples, assert_same_rows, final_plan
+from tests.support import as_tuples, assert_same_rows, final_plan, read_records
 
 
 def digest(*parts):
@@ -60,3 +61,9 @@ def test_edits_are_located_by_line(spark):
 
 def test_no_documents_have_no_edits(spark):
     assert locate_edits(documents(spark, []), documents(spark, [])).collect() == []
+
+
+def test_the_job_fingerprints_the_sample(spark, small_dir):
+    roots = [(doc["doc_id"], root_of(doc["text"])) for doc in read_records(small_dir, "documents")]
+    trees = jobs.document_fingerprints(spark, small_dir)
+    assert_same_rows(trees.select("doc_id", "tree.root"), roots)
