@@ -15,8 +15,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     try:
         rows = spark.read.parquet(table_path(data_dir, table))
     except AnalysisException as error:
-        store = Store(spark, data_dir) if error.getCondition() == "PATH_NOT_FOUND" else ()
-        if table not in store:
+        if not _is_missing(error) or table not in (store := Store(spark, data_dir)):
             raise
         rows = store.read(table)
     return check_schema(rows, table)
@@ -27,7 +26,7 @@ def read_optional_table(spark: SparkSession, data_dir: str, table: str) -> DataF
     try:
         return read_table(spark, data_dir, table)
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        if not _is_missing(error):
             raise
         return None
 
@@ -60,3 +59,7 @@ def stream_table(
 def table_path(data_dir: str, table: str) -> str:
     """Locate a table's file, or folder of files."""
     return f"{data_dir}/{table}.parquet"
+
+
+def _is_missing(error: AnalysisException) -> bool:
+    return error.getCondition() == "PATH_NOT_FOUND"
