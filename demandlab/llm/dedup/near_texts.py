@@ -29,8 +29,10 @@ from demandlab.llm.tasks import text_batches
 from demandlab.operators.blocks import meet_in_blocks, pack, to_vector, unpack
 from demandlab.operators.joins import lookup_join
 from demandlab.operators.ranking import top_per_group
+from demandlab.session import task_count
 
 CROWDED_BUCKET = 32
+_TEXTS_PER_TASK = 10_000
 _ROUNDING = 1e-6
 _PAIR = ["doc_id", "other_id"]
 _MEMBER = ["bucket", "doc_id", "size", "reach"]
@@ -97,9 +99,10 @@ def _sketch(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _shared_keys(keyed: DataFrame) -> DataFrame:
-    """Give a row for each key of a document that others have too: a ``bucket`` with a ``count``."""
-    entries = keyed.select("doc_id", "size", F.explode("keys").alias("bucket"))
-    return lookup_join(entries, entries.groupBy("bucket").count().where("count > 1"), ["bucket"])
+    """List each row's distinct keys that occur twice or more in all: ``bucket`` and ``count``."""
+    counts = keyed.select(F.explode("keys").alias("bucket")).groupBy("bucket").count()
+    entries = keyed.select("doc_id", "size", F.explode(F.array_distinct("keys")).alias("bucket"))
+    return lookup_join(entries, counts.where("count > 1"), ["bucket"])
 
 
 def _link(buckets: DataFrame, texts: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
@@ -125,8 +128,10 @@ def _link(buckets: DataFrame, texts: DataFrame, likeness: Likeness, scratch: Scr
         followers = members.join(leaders, ["bucket", "doc_id"], "left_anti")
         members = scratch.table(_still_open(followers, roots))
         crowded = members.where(F.col("count") > CROWDED_BUCKET)
-        if is_first and not crowded.isEmpty():
-            rare = _rare_buckets(texts.join(crowded, "doc_id", "left_semi"), likeness, scratch)
+        if is_first and (n_crowded := crowded.select("doc_id").distinct().count()):
+            n_tasks = task_count(texts.sparkSession, n_crowded, _TEXTS_PER_TASK)
+            gathered = texts.join(crowded, "doc_id", "left_semi").repartition(n_tasks)
+            rare = _rare_buckets(gathered, likeness, scratch)
             small = members.where(F.col("count") <= CROWDED_BUCKET).select(_MEMBER)
             members = scratch.table(_still_open(small.union(rare), roots))
         if members.isEmpty():
