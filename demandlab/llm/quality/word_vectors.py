@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from demandlab.llm.tasks import binary_column, scramble, text_batches
+from demandlab.llm.tasks import scramble, text_batches
 from demandlab.llm.words import VISIBLE_BYTES, Sequences, WordCache, cuts_between
-from demandlab.operators.blocks import records
+from demandlab.operators.blocks import pack, records, unpack
 
 N_SLOTS = 1 << 16
 N_DIMENSIONS = 64
@@ -56,7 +56,7 @@ def fit_word_vectors(docs: DataFrame) -> np.ndarray:
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _to_blocks(_from_blocks(batches))
 
-    schema = "block bigint, cells binary, sums binary"
+    schema = "block bigint, sums binary"
     partial = docs.select("text").mapInArrow(sum_contexts, schema)
     total = partial.repartition("block").mapInArrow(add_up, schema).toArrow()
     sums = _from_blocks(total.to_batches()).reshape(N_SLOTS, -1).astype(np.float32)
@@ -113,18 +113,18 @@ def _add_contexts(sums: np.ndarray, words: Sequences, places: np.ndarray) -> Non
 
 
 def _to_blocks(sums: np.ndarray) -> pa.RecordBatch:
-    """Give the cells that are not zero, in one row per block that has any."""
-    cells, width = np.flatnonzero(sums != 0), len(sums) // _N_BLOCKS
-    borders = np.searchsorted(cells, np.arange(_N_BLOCKS + 1) * width)
-    columns = {"cells": (cells % width).astype(np.uint16), "sums": sums[cells]}
-    packed = {name: binary_column(own, borders).cast(pa.binary()) for name, own in columns.items()}
-    return pa.record_batch({"block": np.arange(_N_BLOCKS), **packed}).filter(np.diff(borders) > 0)
+    """Give a row for each block that has any sums, in the narrowest integers that hold them."""
+    blocks = sums.reshape(_N_BLOCKS, -1)
+    used = np.flatnonzero(blocks.any(axis=1))
+    narrow = (blocks[at].astype(np.min_scalar_type(-1 - np.abs(blocks[at]).max())) for at in used)
+    packed = pa.array([pack([block]) for block in narrow], pa.binary())
+    return pa.record_batch({"block": used, "sums": packed})
 
 
 def _from_blocks(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
     sums = np.zeros((_N_BLOCKS, N_SLOTS * N_DIMENSIONS // _N_BLOCKS), np.int64)
-    for block, cells, values in map(dict.values, records(batches)):
-        sums[block, np.frombuffer(cells, np.uint16)] += np.frombuffer(values, np.int64)
+    for record in records(batches):
+        sums[record["block"]] += unpack(record["sums"])[0]
     return sums.ravel()
 
 
