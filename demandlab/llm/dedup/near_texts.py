@@ -24,7 +24,7 @@ from demandlab.llm.corpus import identified_texts, one_per_id
 from demandlab.llm.dedup.alignment import within_edits
 from demandlab.llm.dedup.components import connected_components
 from demandlab.llm.dedup.order_minhash import Shingler, label_occurrences, sketch
-from demandlab.llm.scratch import Scratch, lasting_table
+from demandlab.llm.scratch import Scratch, lasting_table, unbounded
 from demandlab.llm.tasks import text_batches
 from demandlab.operators.blocks import meet_in_blocks, pack, to_vector, unpack
 from demandlab.operators.joins import lookup_join
@@ -66,7 +66,7 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
         firsts = sketched.groupBy("digest").agg(F.min("doc_id").alias("node"))
         members = scratch.table(lookup_join(sketched, firsts, ["digest"]).drop("digest"))
         buckets = scratch.table(_shared_keys(members.where("doc_id = node")))
-        wanted = scratch.table(texts.join(buckets, "doc_id", "left_semi"))
+        wanted = scratch.table(texts.join(unbounded(buckets), "doc_id", "left_semi"))
         roots = _link(buckets, wanted, likeness, scratch)
         labelled = lookup_join(members.select("doc_id", "node"), roots, ["node"], "left")
         classes = lasting_table(labelled.selectExpr("doc_id", "coalesce(root, node) as class_id"))
@@ -77,7 +77,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     """Keep the first document of each of the :func:`near_duplicate_classes`, unchanged."""
     docs = one_per_id(docs)
     dropped = near_duplicate_classes(docs, likeness).where("not kept")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return docs.join(unbounded(dropped), docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def _sketch(texts: DataFrame, likeness: Likeness) -> DataFrame:

@@ -34,6 +34,14 @@ def lasting_table(rows: DataFrame) -> DataFrame:
     return _write(rows, scratch_folder(rows.sparkSession, "table"))
 
 
+def unbounded(rows: DataFrame) -> DataFrame:
+    """Keep a table that grows with the corpus from being broadcast in a join.
+
+    Spark judges a stored table by its files, and ids take up many times more in memory than there.
+    """
+    return rows.hint("merge")
+
+
 def _write(rows: DataFrame, folder: str) -> DataFrame:
     """Shuffle files are released once the table stands, as nothing is recomputed from them."""
     spark = rows.sparkSession

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandlab.llm.corpus import identified_texts
-from demandlab.llm.scratch import Scratch, lasting_table
+from demandlab.llm.scratch import Scratch, lasting_table, unbounded
 from demandlab.llm.tasks import binary_column, ranks_within, text_batches
 from demandlab.llm.tokens.bins import best_fit_decreasing, lower_bound
 from demandlab.llm.tokens.encoder import shared_encoder
@@ -93,7 +93,7 @@ def pack_pieces(
             plan = scratch.table(_exchange(plan, certificates.where(has_gap), attempt, capacity))
             n_before = n_sequences
         places = lasting_table(plan.drop("length"))
-    return stored.join(places, _KEY)
+    return stored.join(unbounded(places), _KEY)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
