@@ -18,6 +18,7 @@ from demandlab.sources.store import Store, Transaction
 from demandlab.sources.tables import read_table, read_tables
 
 PREDICTIONS_PATH = "eval/predictions.csv"
+_NUMBERED_PREDICTIONS = r"\Aeval/predictions-[0-9]+\.csv\z"
 OVERWRITE_ORDER = ("start_time", "run_id")
 _NUMBER = r"-?[0-9]++(?:\.[0-9]++)?"
 
@@ -147,20 +148,27 @@ def path_collisions(runs: DataFrame, artifacts: DataFrame, folder: str = STUDY_F
     )
 
 
-def evaluate_logged_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_logged_predictions(
+    spark: SparkSession, data_dir: str, *, numbered: bool = False
+) -> DataFrame:
     """Recompute each run's validation metrics from the predictions that it saved.
 
     Runs then compare by one definition of error, whatever metrics they logged themselves.
+
+    Searches spread a run's predictions over numbered files; ``numbered`` evaluates those together,
+    in place of the single ``eval/predictions.csv``.
     """
-    return prediction_file_metrics(read_table(spark, data_dir, "run_artifacts"))
+    return prediction_file_metrics(read_table(spark, data_dir, "run_artifacts"), numbered)
 
 
-def prediction_file_metrics(artifacts: DataFrame, path: str = PREDICTIONS_PATH) -> DataFrame:
+def prediction_file_metrics(artifacts: DataFrame, numbered: bool = False) -> DataFrame:
     """Read CSV files of ``label,prediction`` lines; ``n_bad`` counts lines that are anything else.
 
     The header and empty lines count as neither good nor bad.
     """
-    logged = artifacts.where((F.col("path") == path) & F.col("content").isNotNull())
+    path = F.col("path")
+    is_wanted = path.rlike(_NUMBERED_PREDICTIONS) if numbered else path == PREDICTIONS_PATH
+    logged = artifacts.where(is_wanted & F.col("content").isNotNull())
     lines = F.posexplode(F.split(F.col("content").cast("string"), r"\r?\n"))
     is_data = (F.col("index") > 0) & (F.col("line") != "")
     good = F.when(is_data & F.col("line").rlike(rf"\A{_NUMBER},{_NUMBER}\z"), F.col("line"))
