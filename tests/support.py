@@ -5,6 +5,7 @@ import math
 import os
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -39,22 +40,32 @@ def to_frame(rows: DataFrame) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
 
-def arrow_table(table: str, records: Iterable[dict]) -> pa.Table:
+def records(names: str, *rows: Sequence) -> list[dict]:
+    """Name the values of rows; ``names`` are separated by blanks."""
+    return [dict(zip(names.split(), row, strict=True)) for row in rows]
+
+
+def day(number: int) -> datetime:
+    """The start of a day in January 2025."""
+    return datetime(2025, 1, number)
+
+
+def arrow_table(table: str, rows: Iterable[dict]) -> pa.Table:
     """Give records the declared schema of an input table; absent columns are null."""
     schema = to_arrow_schema(StructType.fromDDL(schema_text(SCHEMAS[table])))
-    return pa.Table.from_pylist(list(records), schema)
+    return pa.Table.from_pylist(list(rows), schema)
 
 
-def make_table(spark: SparkSession, table: str, records: Iterable[dict]) -> DataFrame:
+def make_table(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
     """Build an input table in memory."""
-    return spark.createDataFrame(arrow_table(table, records), schema_text(SCHEMAS[table]))
+    return spark.createDataFrame(arrow_table(table, rows), schema_text(SCHEMAS[table]))
 
 
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     """Write input tables into a folder that jobs can take as ``data_dir``."""
     folder.mkdir(parents=True, exist_ok=True)
-    for table, records in tables.items():
-        pq.write_table(arrow_table(table, records), folder / f"{table}.parquet")
+    for table, rows in tables.items():
+        pq.write_table(arrow_table(table, rows), folder / f"{table}.parquet")
     return str(folder)
 
 

@@ -1,25 +1,16 @@
 """Small cases worked out by hand, with the tables in which jobs set rows aside."""
 
 import math
-from datetime import datetime
 
 import pytest
 
 from demandlab.cli import find_jobs
 from demandlab.sources.store import Store
-from tests.support import assert_same_rows, write_tables
+from tests.support import assert_same_rows, day, records, write_tables
 
 JOBS = find_jobs()
 
 
-def records(names, *rows):
-    return [dict(zip(names.split(), row, strict=True)) for row in rows]
-
-
-def day(number):
-    return datetime(2025, 1, number)
-
-
 @pytest.fixture
 def run(spark, tmp_path, tmp_path_factory):
     """Run a job on some tables, always into the same output; give its result and its store."""
