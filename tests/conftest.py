@@ -2,6 +2,7 @@
 
 import pytest
 
+from demandlab.cli import find_jobs
 from demandlab.session import build_session
 from tests import awkward
 from tests.support import sample_dir, write_tables
@@ -43,6 +44,12 @@ def many_partitions(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def report(spark, tmp_path):
+    """Run a job by name on tables that are given as records."""
+    return lambda name, **tables: find_jobs()[name](spark, write_tables(tmp_path, **tables))
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     """Sample tables of a few thousand rows."""

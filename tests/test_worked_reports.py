@@ -3,8 +3,6 @@
 import math
 from datetime import date, datetime
 
-import pytest
-
 from demandlab.cli import find_jobs
 from tests.support import assert_same_rows, day, records, write_tables
 
@@ -16,12 +14,6 @@ def second(number):
     return datetime(2025, 1, 1, second=number)
 
 
-@pytest.fixture
-def report(spark, tmp_path):
-    """Run a job that stores nothing on some tables."""
-    return lambda name, **tables: JOBS[name](spark, write_tables(tmp_path, **tables))
-
-
 def test_the_calendar_shows_missing_and_restated_days(report):
     sales = [(1, day(1), day(1), 5), (1, day(1), day(1), 5), (2, day(1), day(2), 6)]
     sales += [(3, day(3), day(3), None), (4, datetime(2020, 1, 1), day(1), 9)]
@@ -207,3 +199,59 @@ def test_rating_errors_are_given_by_latest_segment_and_overall(report):
             ("all", "", 2, 2.5, 1.5, 0.375),
         ],
     )
+
+
+def scored_trials(*settings):
+    """Trials of one study, whose ids and values count from 0."""
+    rows = [(n, 1, n, "COMPLETE", [float(n)], params) for n, params in enumerate(settings)]
+    return records(f"trial_id {OUTCOME} params", *rows)
+
+
+def test_equal_numbers_share_a_slice_however_they_are_written(report):
+    settings = ({"x": text} for text in ("1", "1e0", "2", "10", "-3", "auto", "NaN"))
+    assert_same_rows(
+        report("param_slices", trials=scored_trials(*settings)),
+        [
+            (1, "x", 0, 1, -3.0, -3.0, 4.0, 4.0, 4.0),
+            (1, "x", 1, 2, 1.0, 1.0, 0.5, 0.0, 1.0),
+            (1, "x", 3, 1, 2.0, 2.0, 2.0, 2.0, 2.0),
+            (1, "x", 4, 1, 10.0, 10.0, 3.0, 3.0, 3.0),
+        ],
+    )
+
+
+def test_a_trial_without_a_partner_setting_still_shapes_the_bins_of_a_contour(report):
+    settings = [{"a": "2", "B": "5"}, {"a": "2", "B": "5"}, {"a": "3", "B": "4"}, {"a": "1"}]
+    assert_same_rows(
+        report("param_contours", trials=scored_trials(*settings, {"a": "0"})),
+        [(1, "B", "a", 1, 1, 2, 0.5), (1, "B", "a", 0, 2, 1, 2.0)],
+    )
+
+
+def test_words_come_before_numbers_on_an_axis_and_ties_take_their_middle(report):
+    positions = {"10": 0.875, "9": 0.5, "9.0": 0.5, "auto": 0.125}
+    assert_same_rows(
+        report("param_coordinates", trials=scored_trials(*({"x": text} for text in positions))),
+        [(1, n, "x", *place, float(n)) for n, place in enumerate(positions.items())],
+    )
+
+
+def test_the_manifest_tells_study_files_from_look_alikes(report):
+    paths = ["study_db/a b%.db", "study_db/.db", "study_db/x/y.db", "old_study_db/a.db", "_DONE"]
+    files = [("r", path, b"abc") for path in (*paths, "../outside")]
+    files += [("r", "unreadable", None), ("unknown", "study_db/a.db", b"abc")]
+    manifest = report(
+        "list_run_artifacts",
+        runs=records("run_id experiment_id lifecycle_stage", ("r", 1, "deleted"), ("s", 1, None)),
+        run_artifacts=records("run_id path content", *files),
+    )
+    assert_same_rows(
+        manifest,
+        [
+            ("r", "study_db/a b%.db", 1, "study_db", 3, True, True),
+            ("r", "study_db/.db", 1, "study_db", 3, True, False),
+            ("r", "study_db/x/y.db", 1, "study_db", 3, True, False),
+            ("r", "old_study_db/a.db", 1, "old_study_db", 3, True, False),
+            ("r", "_DONE", 1, "_DONE", 3, False, False),
+        ],
+    )
