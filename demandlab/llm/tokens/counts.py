@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tokenizers import Encoding
 
 from demandlab.llm.corpus import overlapping_chunks, split_by_length, text_or_empty
-from demandlab.llm.scratch import lasting_table
+from demandlab.llm.scratch import Scratch, lasting_table
 from demandlab.llm.tasks import map_rows, text_portions
 from demandlab.llm.tokens.encoder import Encoder, shared_encoder
 
 _WIDENING = 8
+_OVERLAPS_PER_CHUNK = 4
 _LOOKAHEAD_CHARS = 4
 _ENCODED_SCHEMA = "row bigint, chunk int, n_tokens int, head map<string,int>, tail map<string,int>"
 
@@ -28,8 +29,9 @@ def count_tokens(
 
     A text of more than ``chunk_chars`` is cut into chunks that reach ``overlap`` characters into
     their neighbours, and their encodings are spliced at stable boundaries. If two neighbours have
-    no such boundary in common, the document is tried again with a wider overlap. Chunks grow along
-    with it, so a text that is one unbroken word ends up being encoded in one piece.
+    no such boundary in common, those two are encoded again with a wider overlap. Once the overlap
+    outgrows the chunks, the document is cut into larger ones, so a text that is one unbroken word
+    ends up being encoded in one piece.
     """
     if min(chunk_chars, overlap) < 1:
         raise ValueError("chunk_chars and overlap must be positive")
@@ -45,16 +47,35 @@ def count_tokens(
         "n_bytes", F.octet_length(text_or_empty()).cast("bigint")
     )
     short, long = split_by_length(sized, chunk_chars)
-    result = short.select("others.*", count_whole("text").alias("n_tokens"))
-    pending = unaligned = long
-    while not unaligned.isEmpty():
-        chunks = overlapping_chunks(pending, max(chunk_chars, 4 * overlap), overlap)
-        counts = lasting_table(_splice(_encode_chunks(chunks, encoder)))
-        settled = long.select("row", "others").join(counts.where("aligned"), "row")
-        result = result.unionByName(settled.select("others.*", "n_tokens"))
-        unaligned = counts.where("not aligned")
-        pending, overlap = long.join(unaligned, "row", "left_semi"), overlap * _WIDENING
-    return result
+    counted = short.select("others.*", count_whole("text").alias("n_tokens"))
+    if long.isEmpty():
+        return counted
+    spliced = long.join(_count_in_chunks(long, encoder, chunk_chars, overlap), "row")
+    return counted.unionByName(spliced.select("others.*", "n_tokens"))
+
+
+def _count_in_chunks(
+    texts: DataFrame, encoder: Callable[[], Encoder], chunk_chars: int, overlap: int
+) -> DataFrame:
+    """Give each ``row`` its ``n_tokens``, widening overlaps until every seam is aligned."""
+
+    def cut(rows: DataFrame, width: int) -> DataFrame:
+        return overlapping_chunks(rows, max(chunk_chars, _OVERLAPS_PER_CHUNK * width), width)
+
+    with Scratch(texts.sparkSession) as scratch:
+        encoded = scratch.table(_encode_chunks(cut(texts, overlap), encoder))
+        while True:
+            spliced = scratch.table(_splice(encoded))
+            failed = spliced.where(F.isnull("own"))
+            if failed.isEmpty():
+                return lasting_table(spliced.groupBy("row").agg(F.sum("own").alias("n_tokens")))
+            overlap *= _WIDENING
+            borders_stay = _OVERLAPS_PER_CHUNK * overlap <= chunk_chars
+            key = ["row", "chunk"] if borders_stay else ["row"]
+            outdated = failed.selectExpr("row", "explode(array(chunk, chunk + 1)) as chunk")
+            wider = cut(texts.join(failed, "row", "semi"), overlap).join(outdated, key, "semi")
+            current = encoded.join(outdated, key, "anti")
+            encoded = scratch.table(current.unionByName(_encode_chunks(wider, encoder)))
 
 
 def _encode_chunks(chunks: DataFrame, encoder: Callable[[], Encoder]) -> DataFrame:
@@ -94,14 +115,9 @@ def _stable_boundaries(
 
 
 def _splice(encoded: DataFrame) -> DataFrame:
-    """Add up each document's chunks, less the tokens that lie beyond their common boundaries."""
+    """Give each chunk's tokens, less those counted twice at its end; null if that seam failed."""
     next_head = F.lead("head").over(Window.partitionBy("row").orderBy("chunk"))
     boundary = F.get(F.array_intersect(F.map_keys("tail"), F.map_keys("next_head")), 0)
     beyond = F.try_element_at("tail", boundary) + F.try_element_at("next_head", boundary)
     own = F.col("n_tokens") - F.when(F.col("tail").isNull(), 0).otherwise(beyond)
-    return (
-        encoded.withColumn("next_head", next_head)
-        .select("row", own.alias("own"))
-        .groupBy("row")
-        .agg(F.sum("own").alias("n_tokens"), F.every(F.col("own").isNotNull()).alias("aligned"))
-    )
+    return encoded.withColumn("next_head", next_head).select("row", "chunk", own.alias("own"))

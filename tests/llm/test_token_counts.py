@@ -55,6 +55,22 @@ def test_only_documents_that_fail_to_align_get_wider_overlaps(spark, overlaps_tr
     assert overlaps_tried == [(64, 2), (512, 1)]
 
 
+@BOTH
+def test_only_the_chunks_at_a_failed_seam_are_encoded_again(spark, vocabulary, monkeypatch):
+    encoded, encode = [], counts._encode_chunks
+
+    def noting(chunks, shared):
+        encoded.append(sorted(row.chunk for row in chunks.select("chunk").collect()))
+        return encode(chunks, shared)
+
+    monkeypatch.setattr(counts, "_encode_chunks", noting)
+    plain = prose(9, 5000)[:20_000]
+    texts = [plain[:7900] + "ab" * 100 + plain[8100:]]
+    result = count_tokens(documents(spark, texts), vocabulary, chunk_chars=4000, overlap=64)
+    assert_same_rows(result, expected_counts(vocabulary, texts))
+    assert encoded == [[0, 1, 2, 3, 4], [1, 2]]
+
+
 def test_a_tokenizer_of_another_kind_is_not_cut_into_words(spark, tmp_path):
     config = json.loads(encoder.read_vocabulary(BYTE_VOCABULARY))
     config["pre_tokenizer"]["add_prefix_space"] = True
