@@ -22,12 +22,14 @@ def text_or_empty(text: Column | str = "text") -> Column:
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out rows without an id; of rows that share one, keep that with the greatest content.
 
-    The ids are looked at first, so a table with unique ids is not shuffled.
+    Ties go to the row whose other columns, written as text, come last, so a repeated task keeps the
+    same row. The ids are looked at first, so a table with unique ids is not shuffled.
     """
     rows = rows.where(F.col(key).isNotNull())
     if rows.groupBy(key).count().where("count > 1").isEmpty():
         return rows
-    whole = rows.select(key, F.struct(content).alias("order"), F.struct("*").alias("row"))
+    order = F.struct(content, F.struct("*").dropFields(content).cast("string"))
+    whole = rows.select(key, order.alias("order"), F.struct("*").alias("row"))
     return whole.groupBy(key).agg(F.max_by("row", "order").alias("row")).select("row.*")
 
 
@@ -40,9 +42,10 @@ def identified_texts(docs: DataFrame) -> DataFrame:
 def split_by_length(docs: DataFrame, max_chars: int) -> tuple[DataFrame, DataFrame]:
     """Separate the short documents from the long ones, which are stored and numbered as ``row``.
 
-    Both have the columns ``text`` and ``others``, a struct of the remaining input columns.
+    Both have the columns ``text`` and ``others``, a struct of the input columns. As a struct cannot
+    be empty, it keeps a blank field ``text``, which callers drop.
     """
-    others = F.struct("*").dropFields("text").alias("others")
+    others = F.struct("*").withField("text", F.lit("")).alias("others")
     texts = docs.select(others, text_or_empty().alias("text"))
     is_long = (F.octet_length("text") > max_chars) & (F.length("text") > max_chars)
     numbered = texts.where(is_long).withColumn("row", F.monotonically_increasing_id())

@@ -47,11 +47,11 @@ def count_tokens(
         "n_bytes", F.octet_length(text_or_empty()).cast("bigint")
     )
     short, long = split_by_length(sized, chunk_chars)
-    counted = short.select("others.*", count_whole("text").alias("n_tokens"))
+    counted = short.select("others.*", count_whole("text").alias("n_tokens")).drop("text")
     if long.isEmpty():
         return counted
     spliced = long.join(_count_in_chunks(long, encoder, chunk_chars, overlap), "row")
-    return counted.unionByName(spliced.select("others.*", "n_tokens"))
+    return counted.unionByName(spliced.select("others.*", "n_tokens").drop("text"))
 
 
 def _count_in_chunks(

@@ -73,7 +73,7 @@ def encode_pieces(docs: DataFrame, model_file: str, chunk_chars: int = 16_384) -
     short, long = split_by_length(docs.drop("ids", "round_trip"), chunk_chars)
     encoded = short.withColumn("result", encode_whole("text")).select("others.*", "result.*")
     if long.isEmpty():
-        return encoded
+        return encoded.drop("text")
     with Scratch(spark) as scratch:
         cut = overlapping_chunks(long, chunk_chars, longest, lambda text: model().normalize(text))
         chunks = scratch.table(cut.drop("n_chunks", "origin"))
@@ -85,7 +85,8 @@ def encode_pieces(docs: DataFrame, model_file: str, chunk_chars: int = 16_384) -
     assembled = parts.repartition("row").groupBy("row").agg(ids)
     digests = long.select("row", "others", F.sha2("text", 256).alias("digest"))
     round_trip = (F.sha2(_decoded(model), 256) == F.col("digest")).alias("round_trip")
-    return encoded.unionByName(digests.join(assembled, "row").select("others.*", "ids", round_trip))
+    scanned = digests.join(assembled, "row").select("others.*", "ids", round_trip)
+    return encoded.unionByName(scanned).drop("text")
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
