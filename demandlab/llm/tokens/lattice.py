@@ -59,8 +59,7 @@ class Lattice:
         return [piece for start in starts for piece in self._pieces(start) if piece[1] >= border]
 
     def _pieces(self, start: int) -> list[Piece]:
-        ends = range(start + 1, min(start + self._model.longest, len(self._text)) + 1)
-        return [(start, end) for end in ends if self._model.is_piece(self._text[start:end])]
+        return [(start, end) for end in self._model.piece_ends(self._text, start)]
 
     def _spell(self, piece: Piece) -> str:
         return self._text[piece[0] : piece[1]]

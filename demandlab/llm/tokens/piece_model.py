@@ -1,5 +1,6 @@
 """A SentencePiece model: its pieces, their scores, and which piece may follow which."""
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -13,6 +14,7 @@ from demandlab.llm.words import VISIBLE_BYTES, Sequences, WordCache, cuts_betwee
 CACHED_WORDS = 500_000
 _CACHED_PAIRS = 100_000
 _SPACE_MARK = "▁"
+_NEVER = "(?!)"
 
 # Field numbers and values of the model file's protocol buffer.
 _PIECES, _TRAINER = 1, 2
@@ -23,12 +25,13 @@ _NO_NORMALIZER = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 
 class PieceModel:
-    """A unigram or BPE model without user-defined pieces. Its space mark is read as a space.
+    """A unigram or BPE model. Its space mark is read as a space.
 
     Both kinds choose a best path through the pieces of a text. A unigram model adds up the pieces'
     scores. The result of BPE is the only path on which each two neighbours would also come out as
     they are if they stood alone (Berglund and van der Merwe, 2023), so it scores every piece 0 and
-    forbids all other steps.
+    forbids all other steps. A BPE model may also have user-defined symbols, such as chat markers,
+    which are taken whole and never merged.
     """
 
     def __init__(self, content: bytes):
@@ -38,12 +41,18 @@ class PieceModel:
         kind = dict(_fields(dict(fields).get(_TRAINER, b""))).get(_MODEL_TYPE, _UNIGRAM)
         entries = [dict(_fields(entry)) for number, entry in fields if number == _PIECES]
         types = [entry.get(_PIECE_TYPE, _NORMAL) for entry in entries]
-        if kind not in (_UNIGRAM, _BPE) or {_USER_DEFINED, _UNUSED} & set(types):
-            raise ValueError("The model must be unigram or BPE, without user-defined pieces")
+        if kind not in (_UNIGRAM, _BPE) or _UNUSED in types:
+            raise ValueError("The model must be unigram or BPE, without unused pieces")
+        if kind == _UNIGRAM and _USER_DEFINED in types:
+            raise ValueError("Only a BPE model may have user-defined symbols")
 
         pieces = map(self._library.id_to_piece, range(len(types)))
         texts = [piece.replace(_SPACE_MARK, " ") for piece in pieces]
+        self._symbols = {text: at for at, text in enumerate(texts) if types[at] == _USER_DEFINED}
+        longest_first = sorted(self._symbols, key=len, reverse=True)
+        self._any_symbol = re.compile("|".join(map(re.escape, longest_first)) or _NEVER)
         self._ids = {text: at for at, text in enumerate(texts) if types[at] == _NORMAL}
+        self._ids |= self._symbols
         self._is_bpe, self._has_bytes = kind == _BPE, _BYTE in types
         self._scores = {text: self._library.get_score(at) for text, at in self._ids.items()}
         self._unknown_score = min(self._scores.values()) - 10
@@ -51,7 +60,7 @@ class PieceModel:
         self.step_score = lru_cache(_CACHED_PAIRS)(self._step_score)
 
         blanks = "".join(filter(self._starts_afresh, " \n"))
-        self.word_starts = f"(?<=[^\\x00- ])[{blanks}]" if blanks else "(?!)"
+        self.word_starts = f"(?<=[^\\x00- ])[{blanks}]" if blanks else _NEVER
         encode_words = partial(self._verbatim.encode, num_threads=1)
         cuts = cuts_between(VISIBLE_BYTES, blanks.encode())
         self._words = WordCache(encode_words, cuts, pa.int32(), CACHED_WORDS)
@@ -68,9 +77,18 @@ class PieceModel:
         """Encode normalized texts that no piece reaches into or out of."""
         return self._words.encode(pa.array(normalized, pa.large_string()))
 
-    def is_piece(self, text: str) -> bool:
-        """A single character is always a piece, if only an unknown one."""
-        return len(text) == 1 or text in self._ids
+    def piece_ends(self, text: str, start: int) -> list[int]:
+        """Find where a piece from ``start`` can end, looking up to twice ``longest`` ahead.
+
+        The longest symbol that starts there is the only choice, and no other piece covers the start
+        of one. A single character is always a piece, if only an unknown one.
+        """
+        symbol = self._any_symbol.search(text, start, start + 2 * self.longest)
+        if symbol and symbol.start() == start:
+            return [symbol.end()]
+        last = min(start + self.longest, symbol.start() if symbol else len(text))
+        longer = (end for end in range(start + 2, last + 1) if text[start:end] in self._ids)
+        return [start + 1, *longer]
 
     def ids_of(self, before: str, piece: str) -> list[int]:
         """Unknown characters become their bytes, or else one unknown id for a whole run of them."""
@@ -95,6 +113,8 @@ class PieceModel:
     def _step_score(self, before: str, piece: str) -> float:
         if not self._is_bpe:
             return self._scores.get(piece, self._unknown_score)
+        if before in self._symbols or piece in self._symbols:
+            return 0.0
         expected = (self.ids_of("", before) if before else []) + self.ids_of(before, piece)
         return 0.0 if self._verbatim.encode(before + piece) == expected else -np.inf
 

@@ -41,9 +41,9 @@ def encode_pieces(docs: DataFrame, model_file: str, chunk_chars: int = 16_384) -
     every border, and each chunk then traces its own part of the path.
     """
     spark, content = docs.sparkSession, read_vocabulary(model_file)
-    longest = PieceModel(content).longest
-    if chunk_chars < 2 * longest:
-        raise ValueError(f"chunk_chars must be at least {2 * longest} for this model")
+    overlap = 2 * PieceModel(content).longest
+    if chunk_chars < overlap:
+        raise ValueError(f"chunk_chars must be at least {overlap} for this model")
     model = _shared_model(spark, content)
 
     @F.arrow_udf("ids array<int>, round_trip boolean")
@@ -75,7 +75,7 @@ def encode_pieces(docs: DataFrame, model_file: str, chunk_chars: int = 16_384) -
     if long.isEmpty():
         return encoded.drop("text")
     with Scratch(spark) as scratch:
-        cut = overlapping_chunks(long, chunk_chars, longest, lambda text: model().normalize(text))
+        cut = overlapping_chunks(long, chunk_chars, overlap, lambda text: model().normalize(text))
         chunks = scratch.table(cut.drop("n_chunks", "origin"))
         matrices = scratch.table(map_rows(chunks, transfer, _MATRIX_SCHEMA))
         states = _border_states(matrices, matrices.agg(F.max("chunk")).first()[0], scratch)

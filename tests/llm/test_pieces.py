@@ -29,9 +29,8 @@ def assert_encoded_like_whole_texts(spark, texts, model_file, chunk_chars):
     assert_same_rows(encode_pieces(documents(spark, texts), model_file, chunk_chars), expected)
 
 
-def unigram_model(scores):
-    """Write down a made-up unigram model: an unknown piece, and pieces with given scores."""
-    entries = [(b"<unk>", 0.0, 2), *((text.encode(), score, 1) for text, score in scores.items())]
+def piece_fields(entries):
+    """Write down pieces by text, score and type, as a model file lists them."""
     fields = [
         b"\x0a%c%b\x15%b\x18%c" % (len(text), text, struct.pack("<f", score), kind)
         for text, score, kind in entries
@@ -39,6 +38,12 @@ def unigram_model(scores):
     return b"".join(b"\x0a%c%b" % (len(field), field) for field in fields)
 
 
+def unigram_model(scores):
+    """Write down a made-up unigram model: an unknown piece, and pieces with given scores."""
+    known = ((text.encode(), score, 1) for text, score in scores.items())
+    return piece_fields([(b"<unk>", 0.0, 2), *known])
+
+
 def test_the_product_is_associative():
     draw = np.random.default_rng(0)
     a, b, c = (draw.choice([-np.inf, 1, 2, 5], shape) for shape in ((2, 3), (3, 4), (4, 2)))
@@ -52,6 +57,16 @@ def test_merges_that_cross_chunks_over_several_levels(spark, monkeypatch):
     assert_encoded_like_whole_texts(spark, texts, PIECE_MODEL, 37)
 
 
+def test_user_defined_symbols_stay_whole_even_where_they_overlap(spark, tmp_path):
+    # The symbols are made up for the test; some overlap themselves or each other.
+    symbols = ["<|start_of_a_long_turn|>", "\n\n", "\n\n\n", "abab", "babb", "e▁th"]
+    added = piece_fields((symbol.encode(), 0.0, 4) for symbol in symbols)
+    (path := tmp_path / "symbols.model").write_bytes(read_vocabulary(PIECE_MODEL) + added)
+    fragments = [symbols[0], symbols[0][:-1], "\n", "\n\n", "ab", "b", " the", "other", "🙂"]
+    texts = ["".join(random.Random(seed).choices(fragments, k=80)) for seed in range(100)]
+    assert_encoded_like_whole_texts(spark, [*texts, "\n" * 200, "ab" * 151], str(path), 50)
+
+
 def test_a_unigram_path_can_hinge_on_a_far_chunk(spark, tmp_path):
     scores = {"▁": -1.0, "a": -9.0, "b": -7.0, "c": -9.0, "ab": -1.0, "ba": -1.03125, "bc": -0.25}
     scores |= {"▁a": -3.0, "d": -0.5}
