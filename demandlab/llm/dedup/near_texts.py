@@ -115,30 +115,41 @@ def _link(buckets: DataFrame, texts: DataFrame, likeness: Likeness, scratch: Scr
     members = buckets.withColumns(
         {"reach": F.col("size"), "class_id": F.col("doc_id"), "turn": typical}
     )
-    verdicts, n_leaders = None, 1
+    compared, n_leaders = None, 1
     while True:
         leaders = scratch.table(top_per_group(members, ["bucket"], ["turn", "doc_id"], n_leaders))
         pairs = _pairs(members, leaders, likeness.threshold)
-        pairs = pairs.join(verdicts, _PAIR, "left_anti") if verdicts else pairs
-        fresh = scratch.table(_align(pairs, texts, likeness))
-        is_first, verdicts = not verdicts, fresh.unionByName(verdicts) if verdicts else fresh
+        if is_first := compared is None:
+            compared = fresh = scratch.table(_align(pairs, texts, likeness))
+        else:
+            fresh = scratch.table(_align(pairs.join(compared, _PAIR, "left_anti"), texts, likeness))
+            compared = fresh.unionByName(compared)
         if is_first or not fresh.where("linked").isEmpty():
-            roots = connected_components(verdicts.where("linked").select(_PAIR), scratch)
+            roots = connected_components(compared.where("linked").select(_PAIR), scratch)
 
         followers = members.join(leaders, ["bucket", "doc_id"], "left_anti")
         members = scratch.table(_still_open(followers, roots))
-        crowded = members.where(F.col("count") > CROWDED_BUCKET)
-        if is_first and (n_crowded := crowded.select("doc_id").distinct().count()):
-            n_tasks = task_count(texts.sparkSession, n_crowded, _TEXTS_PER_TASK)
-            gathered = texts.join(crowded, "doc_id", "left_semi").repartition(n_tasks)
-            rare = _rare_buckets(gathered, likeness, scratch)
-            small = members.where(F.col("count") <= CROWDED_BUCKET).select(_MEMBER)
-            members = scratch.table(_still_open(small.union(rare), roots))
+        if is_first:
+            members = _divide_crowds(members, roots, texts, likeness, scratch)
         if members.isEmpty():
             return roots
         n_leaders = max(CROWDED_BUCKET, 8 * n_leaders)
 
 
+def _divide_crowds(
+    members: DataFrame, roots: DataFrame, texts: DataFrame, likeness: Likeness, scratch: Scratch
+) -> DataFrame:
+    """Move the members of crowded buckets into the buckets of their rarest shingles."""
+    is_crowded = F.col("count") > CROWDED_BUCKET
+    crowded = members.where(is_crowded)
+    if not (n_crowded := crowded.select("doc_id").distinct().count()):
+        return members
+    n_tasks = task_count(texts.sparkSession, n_crowded, _TEXTS_PER_TASK)
+    gathered = texts.join(crowded, "doc_id", "left_semi").repartition(n_tasks)
+    rare = _rare_buckets(gathered, likeness, scratch)
+    return scratch.table(_still_open(members.where(~is_crowded).select(_MEMBER).union(rare), roots))
+
+
 def _pairs(members: DataFrame, leaders: DataFrame, threshold: float) -> DataFrame:
     """Pair members with their leaders of other classes, where they may share enough shingles."""
     lead = F.struct("doc_id", "size", "reach", "class_id").alias("lead")
