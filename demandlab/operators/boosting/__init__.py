@@ -7,8 +7,10 @@ stores or hundreds of trials. Here groups are measured first:
   the models of all such groups are spread over the cluster.
 - A larger group is cut into many blocks. Its trees grow level by level from histograms that Spark
   adds up, and one pass over the blocks serves many models.
+- A search has enough trials to fill the cluster without that. Each trial of a larger group gets a
+  task that reads the binned blocks from the shared folder, unless they exceed ``trial_bytes``.
 
-Both ways use every training row and give the same model.
+All ways use every training row and give the same model.
 """
 
 from demandlab.operators.boosting.prediction import predict

@@ -110,6 +110,11 @@ def final_plan(rows: DataFrame) -> str:
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
+def started_jobs(spark: SparkSession) -> int:
+    """Count the Spark jobs of the session so far."""
+    return max(spark.sparkContext.statusTracker().getJobIdsForGroup(), default=-1) + 1
+
+
 def assert_mean(values, mean: float, variance: float) -> None:
     """Require a sample mean within five standard errors of its expectation."""
     assert abs(np.mean(values) - mean) <= 5 * math.sqrt(variance / len(values))
