@@ -6,6 +6,7 @@ rows again, and sends back only sums.
 
 import io
 import math
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -16,9 +17,9 @@ from pyspark.sql.types import StructType
 
 from demandlab.functions.numbers import as_column
 
-MAX_COLLECTED_CELLS = 1 << 21
 _TASKS_PER_CORE = 4
 _PIECE_CELLS = 1 << 13
+MAX_COLLECTED_CELLS = _PIECE_CELLS
 _PIECE_SCHEMA = "model bigint, start bigint, cells binary"
 
 
@@ -109,8 +110,9 @@ def sum_over_blocks(
     """Measure every block for several models at once, and add up each model's arrays.
 
     ``measure`` yields ``(model, array)`` for one row of ``blocks``, in the given ``shapes``. Each
-    task adds up its own blocks. If the tasks' subtotals could together exceed
-    ``MAX_COLLECTED_CELLS``, they are first added up in a shuffle, piece by piece.
+    task adds up its own blocks. Training calls this hundreds of times, so the driver gets each sum
+    once and compressed: unless the tasks' subtotals together stay within ``MAX_COLLECTED_CELLS``,
+    they are first added up in a shuffle, piece by piece.
     """
 
     def subtotals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,9 +145,10 @@ def _add_up(pairs: Iterable[tuple]) -> dict:
 
 def _to_pieces(pieces: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
     for (model, start), cells in pieces:
-        yield pa.record_batch({"model": [model], "start": [start], "cells": [cells.tobytes()]})
+        content = zlib.compress(cells.tobytes(), 1)
+        yield pa.record_batch({"model": [model], "start": [start], "cells": [content]})
 
 
 def _from_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for piece in records(batches):
-        yield (piece["model"], piece["start"]), np.frombuffer(piece["cells"])
+        yield (piece["model"], piece["start"]), np.frombuffer(zlib.decompress(piece["cells"]))

@@ -44,6 +44,22 @@ def many_partitions(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def collected_sums(spark, monkeypatch):
+    """The tables of sums over blocks that reach the driver during one test."""
+    frame, tables = type(spark.range(0)), []
+    collect = frame.toArrow
+
+    def noting(rows):
+        table = collect(rows)
+        if "cells" in table.column_names:
+            tables.append(table)
+        return table
+
+    monkeypatch.setattr(frame, "toArrow", noting)
+    return tables
+
+
 @pytest.fixture
 def report(spark, tmp_path):
     """Run a job by name on tables that are given as records."""

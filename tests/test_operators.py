@@ -149,6 +149,14 @@ def test_block_sums_with_and_without_a_shuffle(spark, monkeypatch, limit):
     assert all(np.array_equal(totals[model], n * pattern) for model, n in enumerate([20, 25, 0]))
 
 
+def test_block_sums_reach_the_driver_once_however_many_tasks_add_to_them(spark, collected_sums):
+    pattern = np.arange(1024.0)
+    totals = sum_over_blocks(spark.range(0, 8, 1, 8), lambda _: [(0, pattern)], {0: pattern.shape})
+    assert np.array_equal(totals[0], 8 * pattern)
+    (table,) = collected_sums
+    assert table.num_rows == 1 and table.nbytes < pattern.nbytes
+
+
 def test_linear_fit_is_accurate_far_from_zero_and_null_if_not_unique(spark):
     random = np.random.default_rng(4)
     a, b, noise = random.normal(size=(3, 80))
