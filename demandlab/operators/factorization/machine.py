@@ -8,13 +8,14 @@ number of users.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from demandlab.functions.numbers import finite_or_null
 from demandlab.operators.joins import lookup_join
+from demandlab.session import materialize
 
 BIAS = "bias"
 _NOT_FIELDS = ("term", "weight", "factors", "center", "scale")
@@ -48,6 +49,7 @@ class Machine:
     n_factors: int
     bias: float
     numeric: dict[str, Row] = field(default_factory=dict)
+    tables: dict[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def from_terms(cls, terms: DataFrame) -> "Machine":
@@ -68,7 +70,16 @@ class Machine:
     def terms_of(self, column: str) -> DataFrame:
         """The value, ``weight`` and ``factors`` of every term of one categorical field."""
         is_own = (F.col("term") == term_name(column)) & F.col(column).isNotNull()
-        return self.terms.where(is_own).select(column, "weight", "factors")
+        return self.tables.get(column, self.terms).where(is_own).select(column, "weight", "factors")
+
+    def apart_from(self, column: str) -> "Machine":
+        """Store the terms of the other fields apart from those of one field with many values.
+
+        Spark sizes a filtered table by all of its files. Among many users the few games would
+        look too large to broadcast, and the scored rows would be shuffled again for each field.
+        """
+        others = materialize(self.terms.where(F.col("term") != term_name(column)))
+        return replace(self, tables={name: others for name in self.categorical if name != column})
 
     def score(self, rows: DataFrame, **lookups: DataFrame) -> DataFrame:
         """Add the model's ``score`` and ``n_terms``. Values without a term contribute nothing.

@@ -54,12 +54,14 @@ def warm_start(
     Returns the model, and its bias and training error before the first step and after each. The
     plays are condensed and partitioned by user once; in each step only terms move.
     """
-    spark = interactions.sparkSession
+    spark, model = interactions.sparkSession, model.apart_from("user_id")
     cells = _rating_cells(model, interactions)
     n_tasks = task_count(spark, cells.count(), _CELLS_PER_TASK)
-    cells = cells.repartition(n_tasks, "user_id").persist()
+    cells = cells.repartition(n_tasks, "user_id").sortWithinPartitions("user_id").persist()
     trace = []
     try:
+        # Spark relies on the partitioning and order of a cache only once it is filled.
+        cells.count()
         for step in range(n_steps + 1):
             errors = _with_errors(cells, model)
             if step < n_steps:
@@ -71,6 +73,7 @@ def warm_start(
             trace.append((step, n or 0, model.bias, rmse))
             if n and step < n_steps:
                 model = Machine(moved.drop("n", "rmse"), model.n_factors, totals.weight)
+                model = model.apart_from("user_id")
     finally:
         cells.unpersist()
     return model, local_table(spark, trace, "step int, n bigint, bias double, rmse double")
@@ -112,20 +115,33 @@ def _error_totals() -> list[Column]:
 def _descend(model: Machine, errors: DataFrame, learning_rate: float) -> DataFrame:
     """Give the terms after one step, each with the ``n`` and ``rmse`` of its plays before it.
 
-    The bias has all plays, and gets a row if the model had none. No other term is added.
+    The bias has all plays, and gets a row if the model had none. No other term is added. A user's
+    sums meet the user's term where the plays lie, so only the other terms' sums are shuffled.
     """
-    pulls = [f"sum(n * error * factors[{index}]) / sum(n)" for index in range(model.n_factors)]
-    terms = [F.when(F.grouping(name) == 0, term_name(name)) for name in SERVICE_FIELDS]
-    means = errors.groupingSets([[], *[[name] for name in SERVICE_FIELDS]], *SERVICE_FIELDS).agg(
-        F.coalesce(*terms, F.lit(BIAS)).alias("term"),
-        F.expr("sum(n * error) / sum(n)").alias("mean_error"),
-        F.expr(f"array({', '.join(pulls)})").alias("pulls"),
-        *_error_totals(),
+    pulls = {f"pull{index}": f"n * error * factors[{index}]" for index in range(model.n_factors)}
+    summands = dict(n="n", errors="n * error", squares="n * (error * error + variance)", **pulls)
+    sums = [F.sum(F.expr(summand)).alias(name) for name, summand in summands.items()]
+    key, shared = ["term", *SERVICE_FIELDS], SERVICE_FIELDS[1:]
+    is_bias, is_user = F.col("term") == BIAS, F.col("term").eqNullSafe(term_name("user_id"))
+    users = model.terms.where(is_user).join(errors.groupBy("user_id").agg(*sums), "user_id", "left")
+
+    terms = [F.when(F.grouping(name) == 0, term_name(name)) for name in shared]
+    by_term = (
+        errors.groupBy(*shared)
+        .agg(*sums)
+        .groupingSets([[], *[[name] for name in shared]], *shared)
+        .agg(F.coalesce(*terms, F.lit(BIAS)).alias("term"), *[F.sum(c).alias(c) for c in summands])
+        .where(reduce(or_, [F.col(name).isNotNull() for name in shared], is_bias))
     )
-    key, is_bias = ["term", *SERVICE_FIELDS], F.col("term") == BIAS
-    has_value = reduce(or_, [F.col(name).isNotNull() for name in SERVICE_FIELDS])
-    both = model.terms.unionByName(means.where(is_bias | has_value), allowMissingColumns=True)
-    matched = both.groupBy(*key).agg(*[F.max(c).alias(c) for c in both.drop(*key).columns])
+    others = model.terms.where(~is_user).unionByName(by_term, allowMissingColumns=True)
+    merged = [F.max(name).alias(name) for name in ("weight", "factors", *summands)]
+    means = {
+        "mean_error": F.expr("errors / n"),
+        "pulls": F.when(F.col("n") > 0, F.array(*[F.col(name) / F.col("n") for name in pulls])),
+        "rmse": F.expr("sqrt(squares / n)"),
+    }
+    halves = (half.groupBy(*key).agg(*merged) for half in (users, others))
+    matched = DataFrame.union(*halves).withColumns(means)
 
     # A pull covers all factors of a play, so the term's own share is taken out again.
     error = F.col("mean_error")

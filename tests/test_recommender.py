@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandlab.operators.factorization import Machine, MachineSettings
+from demandlab.plans.recommender import refresh
 from demandlab.plans.recommender.features import game_reach_approx
 from demandlab.plans.recommender.recommendations import (
     publish_recommendations,
     similar_users_approx,
 )
-from demandlab.plans.recommender.refresh import fm_warm_start, fold_in_new_users
+from demandlab.plans.recommender.refresh import fm_warm_start, fold_in_new_users, warm_start
 from demandlab.plans.recommender.scoring import rating_errors
 from demandlab.plans.recommender.training import train_like_classifier, train_recommender
 from demandlab.session import materialize
@@ -197,3 +198,32 @@ def test_a_dominant_user_is_split_with_games_broadcast(spark, configure, many_pa
     assert {(row.n, round(row.mse, 3)) for row in errors.collect()} == {(100_000, 0.5)}
     plan = final_plan(errors)
     assert plan.count("BroadcastHashJoin") == 2 and plan.count("skew=true") == 1
+
+
+def test_plays_stay_in_place_while_a_model_of_many_users_is_refreshed(
+    spark, configure, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "50000"})
+    terms = spark.range(20_000).selectExpr(
+        "case when id < 5 then 'game' when id = 5 then 'device' else 'user' end term",
+        "if(id > 5, id, null) user_id",
+        "if(id < 5, id, null) game_id",
+        "if(id = 5, 'tv', null) device",
+        "sin(id) weight",
+        "array(cos(id)) factors",
+    )
+    plays = spark.range(40_000).selectExpr(
+        "id interaction_id", "id div 2 user_id", "id % 5 game_id", "'tv' device", "sin(id) rating"
+    )
+    plans, with_errors = [], refresh._with_errors
+
+    def noting(cells, model):
+        errors = with_errors(cells, model)
+        plans.append(errors._jdf.queryExecution().sparkPlan().toString())
+        return errors
+
+    monkeypatch.setattr(refresh, "_with_errors", noting)
+    _, trace = warm_start(Machine.from_terms(materialize(terms)), plays, n_steps=1)
+    before, after = trace.collect()
+    assert after.n == 40_000 and after.rmse < before.rmse
+    assert [plan.count("BroadcastHashJoin") for plan in plans] == [2, 2]
