@@ -5,15 +5,19 @@ derivatives of a term are the gradient of the loss, followed by the rows of its
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 
 from demandlab.operators.blocks import pack, to_matrix, to_vector, unpack
+from demandlab.operators.factorization.products import Groups
 
 _MIN_CURVATURE = 0.1
 _LOGISTIC_SOLVES = 3
+_MAX_COMBINATIONS = 1024
 
 
 class MachineSettings(NamedTuple):
@@ -36,16 +40,64 @@ class MachineSettings(NamedTuple):
         return _LOGISTIC_SOLVES if self.logistic else 1
 
 
-class _Examples(NamedTuple):
-    """A block's examples in the order of their owners, with a row of slots per shared field."""
+class _Bundle(NamedTuple):
+    """Fields that are summed at once, by the combinations of their terms; -1 stands for none."""
+
+    slots: np.ndarray
+    groups: Groups
+
+
+@dataclass
+class _Examples:
+    """A block's examples in the order of their owners.
+
+    Examples that agree in all shared fields have one ``context``. That is a column of ``slots`` and
+    ``values``, which have a row per shared field.
+    """
 
     owner: np.ndarray
     label: np.ndarray
+    context: np.ndarray
     slots: np.ndarray
     values: np.ndarray
 
-
-class Block(NamedTuple):
+    @property
+    def arrays(self) -> list[np.ndarray]:
+        return [self.owner, self.label, self.context, self.slots, self.values]
+
+    def where(self, is_kept: np.ndarray) -> Self:
+        used, context = np.unique(self.context[is_kept], return_inverse=True)
+        fields = self.slots.take(used, axis=1), self.values.take(used, axis=1)
+        return _Examples(self.owner[is_kept], self.label[is_kept], np.int32(context), *fields)
+
+    @cached_property
+    def by_owner(self) -> Groups:
+        return Groups(self.owner)
+
+    @cached_property
+    def is_indicator(self) -> np.ndarray:
+        """Which fields only select a term, and never scale it."""
+        return ((self.values == 0) | (self.values == 1)).all(axis=1)
+
+    @cached_property
+    def bundles(self) -> list[_Bundle]:
+        """Join the indicator fields, those with few terms first, while combinations stay few."""
+        fields, joined = np.where(self.values, self.slots, -1)[self.is_indicator], []
+        for slots in sorted(fields, key=lambda each: len(np.unique(each))):
+            members, combination = joined.pop() if joined else ([], 0)
+            found, both = np.unique((combination << 32) + np.int64(slots), return_inverse=True)
+            if members and len(found) > _MAX_COMBINATIONS:
+                joined.append((members, combination))
+                members, both = [], np.unique(slots, return_inverse=True)[1]
+            joined.append(([*members, slots], both))
+        return [
+            _Bundle(np.array(members)[:, np.unique(number, True)[1]], Groups(number[self.context]))
+            for members, number in joined
+        ]
+
+
+@dataclass
+class Block:
     """Examples on both sides of the split.
 
     Slots index ``digests``, which name the shared terms that the block uses. ``owner`` indexes
@@ -58,6 +110,11 @@ class Block(NamedTuple):
     train: _Examples
     valid: _Examples
 
+    @cached_property
+    def busy(self) -> _Examples:
+        """The training examples of the owners that span several blocks."""
+        return self.train.where((self.owner_slots >= 0).take(self.train.owner))
+
 
 def pack_block(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pack a partition. The digests of the bias and the numeric fields count from 0."""
@@ -73,9 +130,11 @@ def pack_block(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     present = values.any(axis=1)
     slots = np.searchsorted(digests, used[present]).astype(np.int32)
-    examples = _Examples(owner, to_vector(rows["label"]), slots, values[present])
+    samples, context = _distinct_columns(np.vstack([slots, values[present]]))
+    fields = slots[:, samples], values[present][:, samples]
+    examples = _Examples(np.int32(owner), to_vector(rows["label"]), context, *fields)
     is_train = to_vector(rows["is_train"])
-    halves = [array.compress(side, axis=-1) for side in (is_train, ~is_train) for array in examples]
+    halves = [array for side in (is_train, ~is_train) for array in examples.where(side).arrays]
     packed = pack([digests, owners, owner_slots, *halves])
     name = rows["ticket"][0]
     yield pa.record_batch({"block": [name], "digests": [digests], "examples": [packed]})
@@ -84,7 +143,7 @@ def pack_block(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def unpack_block(content: bytes) -> Block:
     """Read what :func:`pack_block` wrote."""
     digests, owners, owner_slots, *halves = unpack(content)
-    width = len(_Examples._fields)
+    width = len(halves) // 2
     train, valid = _Examples(*halves[:width]), _Examples(*halves[width:])
     return Block(digests, owners, owner_slots, train, valid)
 
@@ -113,10 +172,10 @@ def validation_errors(block: Block, shared: np.ndarray, settings: MachineSetting
 
 def busy_derivatives(block: Block, shared: np.ndarray, settings: MachineSettings) -> np.ndarray:
     """Give this block's share of the normal equations of the owners that span several blocks."""
-    is_busy, part = block.owner_slots >= 0, _shared_part(block.train, shared)
-    own = shared[:, block.owner_slots] * is_busy
-    totals = np.zeros((shared.shape[1], 1 + len(shared), len(shared)))
-    totals[block.owner_slots[is_busy]] = _owner_derivatives(block, part, own, settings)[is_busy]
+    busy, totals = block.busy, np.zeros((shared.shape[1], 1 + len(shared), len(shared)))
+    part = _shared_part(busy, shared)
+    table = _weighted(busy, part, _scores(busy, part, shared[:, block.owner_slots]), settings)
+    totals[block.owner_slots[busy.by_owner.names]] = busy.by_owner.products(table)
     return totals
 
 
@@ -128,72 +187,80 @@ def shared_derivatives(block: Block, shared: np.ndarray, settings: MachineSettin
     """
     train, part = block.train, _shared_part(block.train, shared)
     own = _solve_owners(block, shared, part, settings)
-    slope, curvature = _loss_derivatives(_scores(train, part, own), train.label, settings)
-    _, inputs = part
-    inputs[1:] += own[1:].take(train.owner, axis=1)
+    scores = _scores(train, part, own)
+    _, table = part
+    table[:-1] += np.pad(own[1:].T, [(0, 0), (2, 0)]).take(train.owner, axis=0)
+    table = _weighted(train, part, scores, settings)
 
     totals = np.zeros((shared.shape[1], 1 + len(shared), len(shared)))
-    for slots, values in zip(train.slots, train.values):
-        order = np.argsort(slots, kind="stable")
-        change, slots, values = inputs.take(order, axis=1), slots[order], values[order]
-        change[1:] -= shared[1:].take(slots, axis=1) * values
-        _add_derivatives(totals, slots, change * values, slope[order], curvature[order])
+    for bundle in train.bundles:
+        products = bundle.groups.products(table)
+        for slots in bundle.slots:
+            np.add.at(totals, slots[slots >= 0], products[slots >= 0])
+    # The table holds all factors of an example, so each term's own are taken out of its sums.
+    factors = np.pad(shared[1:].T, [(0, 0), (1, 0)])
+    totals -= totals[:, :, :1] * factors[:, None]
+    totals[:, 1:] -= totals[:, 1:2] * factors[:, :, None]
+
+    for slots, values in zip(train.slots[~train.is_indicator], train.values[~train.is_indicator]):
+        scale = values.take(train.context)[:, None]
+        change = (table[:-1, 1:] - table[:-1, 1:2] * scale * factors[slots[0]]) * scale
+        totals[slots[0]] += np.vstack([table[:-1, 0] @ change, change.T @ change])
     return totals
 
 
+def _distinct_columns(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give one place of each distinct column, and for every column which of those it equals."""
+    order = np.lexsort(matrix)
+    is_new = np.append(True, np.diff(matrix.take(order, axis=1)).any(axis=0))
+    numbers = np.empty_like(order)
+    numbers[order] = is_new.cumsum() - 1
+    return order[is_new], numbers
+
+
 def _shared_part(examples: _Examples, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Give each example's score from its shared terms, and what its owner's term multiplies."""
-    inputs = np.zeros((len(shared), len(examples.label)))
+    """Give each example's score from its shared terms, and a table for :class:`Groups`.
+
+    An example's row has room for the slope of its loss, then what its owner's term multiplies.
+    """
+    inputs = np.zeros((len(shared), examples.slots.shape[1]))
     inputs[0] = 1.0
-    scores = np.zeros(len(examples.label))
+    scores = np.zeros(inputs.shape[1])
     for slots, values in zip(examples.slots, examples.values):
         term = shared.take(slots, axis=1) * values
         scores += np.einsum("kn,kn->n", term, inputs)
         inputs[1:] += term[1:]
-    return scores, inputs
+    table = np.pad(inputs.T, [(0, 1), (1, 0)]).take(np.append(examples.context, -1), axis=0)
+    return scores.take(examples.context), table
 
 
 def _scores(examples: _Examples, part: tuple, own: np.ndarray) -> np.ndarray:
-    partial, inputs = part
-    return partial + np.einsum("kn,kn->n", own.take(examples.owner, axis=1), inputs)
+    partial, table = part
+    return partial + np.einsum("nk,nk->n", own.T.take(examples.owner, axis=0), table[:-1, 1:])
 
 
-def _loss_derivatives(
-    scores: np.ndarray, label: np.ndarray, settings: MachineSettings
-) -> tuple[np.ndarray, np.ndarray]:
+def _weighted(
+    examples: _Examples, part: tuple, scores: np.ndarray, settings: MachineSettings
+) -> np.ndarray:
+    """Complete the table, so that the products of its columns are the derivatives of the loss."""
+    _, table = part
     if not settings.logistic:
-        return scores - label, np.ones_like(scores)
+        table[:-1, 0] = scores - examples.label
+        return table
     chance = 0.5 + 0.5 * np.tanh(scores / 2)
-    return chance - label, np.maximum(chance * (1 - chance), _MIN_CURVATURE)
+    curvature = np.maximum(chance * (1 - chance), _MIN_CURVATURE)
+    table[:-1, 0] = (chance - examples.label) / curvature
+    return table * np.append(np.sqrt(curvature), 0.0)[:, None]
 
 
 def _solve_owners(
     block: Block, shared: np.ndarray, part: tuple, settings: MachineSettings
 ) -> np.ndarray:
     """Each owner's best term is a small ridge regression; busy owners come with theirs solved."""
-    own = np.zeros((len(shared), len(block.owners)))
-    for _ in range(settings.n_solves):
-        own -= newton_steps(own, _owner_derivatives(block, part, own, settings), settings.penalties)
+    train, own = block.train, np.zeros((len(shared), len(block.owners)))
+    trained = train.by_owner.names
+    for number in range(settings.n_solves):
+        scores = _scores(train, part, own) if number else part[0]
+        derivatives = train.by_owner.products(_weighted(train, part, scores, settings))
+        own[:, trained] -= newton_steps(own[:, trained], derivatives, settings.penalties)
     return np.where(block.owner_slots >= 0, shared[:, block.owner_slots], own)
-
-
-def _owner_derivatives(
-    block: Block, part: tuple, own: np.ndarray, settings: MachineSettings
-) -> np.ndarray:
-    train, totals = block.train, np.zeros((own.shape[1], 1 + len(own), len(own)))
-    slope, curvature = _loss_derivatives(_scores(train, part, own), train.label, settings)
-    _add_derivatives(totals, train.owner, part[1], slope, curvature)
-    return totals
-
-
-def _add_derivatives(
-    totals: np.ndarray, terms: np.ndarray, inputs: np.ndarray, slope: np.ndarray, bend: np.ndarray
-) -> None:
-    """Sum over examples that come in the order of their ``terms``."""
-    starts = np.flatnonzero(np.diff(terms, prepend=-1))
-    sums = np.empty((1 + len(inputs), len(inputs), len(starts)))
-    sums[0] = np.add.reduceat(inputs * slope, starts, axis=1)
-    for row, weighted in enumerate(inputs * bend):
-        products = np.add.reduceat(inputs[row:] * weighted, starts, axis=1)
-        sums[1 + row, row:] = sums[1 + row :, row] = products
-    totals[terms[starts]] += sums.transpose(2, 0, 1)

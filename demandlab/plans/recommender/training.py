@@ -141,7 +141,8 @@ def tune_recommender(
     with store.transaction() as change:
         search.record(change, results)
         terms = change.replace("model", search.best_models(results).drop(*TRIAL_KEY))
-        scored = _rating_predictions(Machine.from_terms(terms), examples.where(~is_train()))
+        model = Machine.from_terms(terms).apart_from("user_id")
+        scored = _rating_predictions(model, examples.where(~is_train()))
         names = {"interaction_id": "key", "rating": "label"}
         labelled = change.replace("predictions", scored).withColumnsRenamed(names)
         for (run_id,) in results.where("is_best").select(trial_run_id()).collect():
