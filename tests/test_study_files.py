@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -248,3 +249,20 @@ def test_the_stream_keeps_the_latest_upload_of_each_study(spark, data_dir, intac
         for name, number, _, state, value, *_ in file["first"]
     ]
     assert_same_rows(stream_study_files(spark, data_dir), expected)
+
+
+def test_a_task_holds_only_a_few_of_its_files_at_a_time(spark, monkeypatch):
+    def weigh_batches(files, kept, _, schema):
+        def weigh(batches):
+            return (pa.record_batch({"status": [str(batch.nbytes)]}) for batch in batches)
+
+        layout = spark.createDataFrame([], schema)
+        return files.mapInArrow(weigh, "status string").unionByName(layout, True)
+
+    monkeypatch.setattr("demandlab.sources.study_files.expand_rows", weigh_batches)
+    # Made-up content: only its size matters here.
+    files = spark.range(0, 400, 1, 1).selectExpr("binary(rpad(string(id), 100000)) content")
+    setting = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    sizes = [int(row.status) for row in decode_files(files).rejected.collect()]
+    assert sum(sizes) >= 40_000_000 and max(sizes) < 5_000_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == setting
