@@ -14,8 +14,10 @@ def spark():
     session = build_session(
         "local[*]",
         {
+            "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.retainedExecutions": "20",
             "spark.ui.showConsoleProgress": "false",
         },
     )
