@@ -25,7 +25,7 @@ from demandlab.llm.dedup.suffixes import (
     longest_previous_factors,
     sort_suffixes,
 )
-from demandlab.llm.scratch import Scratch, lasting_table
+from demandlab.llm.scratch import Scratch, lasting_table, unbounded
 from demandlab.llm.tasks import flat_bytes, map_rows, ranks_within, text_batches
 from demandlab.operators.blocks import to_vector
 from demandlab.operators.joins import lookup_join
@@ -52,7 +52,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 200, keep_first: bool = Tru
             candidates = scratch.table(_with_company(segments).drop("load"))
             firsts = scratch.table(_first_occurrences(candidates))
             spared = firsts if keep_first else firsts.where("n_copies = 1")
-            found.append(candidates.join(spared, ["doc_id", "start"], "left_anti"))
+            found.append(candidates.join(unbounded(spared), ["doc_id", "start"], "left_anti"))
 
             contested = scratch.table(_with_text(_with_company(firsts), pieces, min_bytes))
             is_crowded = (F.col("load") * min_bytes > SORT_BYTES) & F.lit(anchor_bytes < min_bytes)
@@ -107,7 +107,7 @@ def _with_company(segments: DataFrame) -> DataFrame:
     anchors = segments.groupBy("anchor").agg(
         F.sum("n_windows").alias("load"), is_shared.alias("shared")
     )
-    return lookup_join(segments, anchors.where("shared").drop("shared"), ["anchor"])
+    return lookup_join(segments, unbounded(anchors.where("shared").drop("shared")), ["anchor"])
 
 
 def _first_occurrences(segments: DataFrame) -> DataFrame:
@@ -126,7 +126,8 @@ def _with_text(segments: DataFrame, pieces: DataFrame, min_bytes: int) -> DataFr
             yield doc_id, start, n_windows, anchor, load, text[low:high]
 
     wanted = F.collect_list(F.struct("start", "n_windows", "anchor", "load")).alias("wanted")
-    joined = pieces.join(segments.groupBy("doc_id", "origin").agg(wanted), ["doc_id", "origin"])
+    lists = segments.groupBy("doc_id", "origin").agg(wanted)
+    joined = pieces.join(unbounded(lists), ["doc_id", "origin"])
     return map_rows(joined, extract, f"{_SPAN_SCHEMA}, anchor bigint, load bigint, text binary")
 
 
@@ -203,7 +204,7 @@ def _cut(docs: DataFrame, min_bytes: int, keep_first: bool, whole_characters: bo
     shortened = cut_out.asNondeterministic()(F.when(F.isnotnull("removed"), content), "removed")
     return (
         docs.select("doc_id", F.struct("*").alias("doc"))
-        .join(spans, "doc_id", "left")
+        .join(unbounded(spans), "doc_id", "left")
         .select(
             "doc",
             F.coalesce("removed", F.array()).alias("removed"),

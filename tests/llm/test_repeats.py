@@ -8,12 +8,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from demandlab.llm import jobs
+from demandlab.llm import jobs, scratch
 from demandlab.llm.dedup import anchors, repeats
 from demandlab.llm.dedup.repeats import mark_repeats, remove_repeats
 from demandlab.llm.dedup.suffixes import longest_previous_factors, sort_suffixes
 from tests.llm.texts import ODD_TEXTS, documents, prose, rows_of, with_clashes
-from tests.support import assert_same_rows, read_records
+from tests.support import assert_same_rows, final_plan, read_records
 
 
 def search_all_windows(docs, width, keep_first):
@@ -94,3 +94,17 @@ def test_the_job_removes_every_occurrence(spark, small_dir):
         n_bytes, digest = len(docs[doc_id].encode()), hashlib.sha256(kept).hexdigest()
         expected.append((doc_id, n_bytes, n_bytes - len(kept), len(spans), digest))
     assert_same_rows(jobs.repeated_passages(spark, small_dir), expected)
+
+
+def test_no_table_that_grows_with_the_corpus_is_broadcast(spark, monkeypatch):
+    plans, write = [], scratch._write
+
+    def noting(rows, folder):
+        plans.append(final_plan(rows))
+        return write(rows, folder)
+
+    monkeypatch.setattr(scratch, "_write", noting)
+    docs = spark.range(3).selectExpr("id doc_id", "concat(id, sha2('made up', 512)) text")
+    marked = mark_repeats(docs, min_bytes=50)
+    assert sorted(len(row.kept) for row in marked.collect()) == [1, 1, 129]
+    assert not any("BroadcastHashJoin" in plan for plan in [*plans, final_plan(marked)])
