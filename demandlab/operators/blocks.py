@@ -111,9 +111,9 @@ def sum_over_blocks(
     """Measure every block for several models at once, and add up each model's arrays.
 
     ``measure`` yields ``(model, array)`` for one row of ``blocks``, in the given ``shapes``. Each
-    task adds up its own blocks. Training calls this hundreds of times, so the driver gets each sum
-    once and compressed: unless the tasks' subtotals together stay within ``MAX_COLLECTED_CELLS``,
-    they are first added up in a shuffle, piece by piece.
+    task adds up its own blocks. The driver gets each sum once and compressed: unless the tasks'
+    subtotals together stay within ``MAX_COLLECTED_CELLS``, they are first added up in a shuffle,
+    piece by piece.
     """
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

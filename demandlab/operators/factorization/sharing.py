@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from demandlab.functions.numbers import is_finite
 from demandlab.operators.blocks import (
+    conclude_over_blocks,
     from_matrix,
     meet_in_blocks,
     records,
-    sum_over_blocks,
     to_matrix,
     to_vector,
 )
@@ -41,22 +41,36 @@ class BroadcastTerms(NamedTuple):
     states: np.ndarray
 
     def updated(self, measure: Measure, width: int, step: Step) -> Self:
-        """Add up ``width`` numbers per term over all blocks, and derive new states from them."""
+        """Add up ``width`` numbers per term over all blocks, and derive new states from them.
+
+        Tasks take the step page by page, and the driver gets only the states that it changed.
+        """
         shared = self.blocks.sparkSession.sparkContext.broadcast((self.digests, self.states))
         shape = len(self.digests), width
+        pages = [slice(first, first + _PAGE_TERMS) for first in range(0, shape[0], _PAGE_TERMS)]
 
         def measure_block(record: dict) -> list[tuple[int, np.ndarray]]:
             block, (digests, states) = unpack_block(record["examples"]), shared.value
             used, totals = np.searchsorted(digests, block.digests), np.zeros(shape)
             totals[used] = measure(block, states[used])
-            return [(0, totals)]
+            return [(number, totals[page]) for number, page in enumerate(pages)]
+
+        def move_page(number: int, totals: np.ndarray) -> np.ndarray:
+            page, (_, states) = pages[number], shared.value
+            moved = step(states[page], totals)
+            (changed,) = (moved != states[page]).any(axis=1).nonzero()
+            return np.column_stack([page.start + changed, moved[changed]])
 
+        examples, states = self.blocks.select("examples"), self.states.copy()
+        shapes = {number: (len(states[page]), width) for number, page in enumerate(pages)}
         try:
-            with np.errstate(all="ignore"):
-                totals = sum_over_blocks(self.blocks.select("examples"), measure_block, {0: shape})
+            changes = conclude_over_blocks(examples, measure_block, shapes, move_page)
         finally:
             shared.destroy()
-        return self._replace(states=step(self.states, totals[0]))
+        for cells in changes.values():
+            rows = cells.reshape(-1, 1 + states.shape[1])
+            states[rows[:, 0].astype(np.intp)] = rows[:, 1:]
+        return self._replace(states=states)
 
     def per_block(self, describe: Describe, schema: str) -> DataFrame:
         """Derive rows from each block."""
